@@ -1,0 +1,9 @@
+"""The results of the branching and export jobs, in DuckDB SQL."""
+
+_NUMBERS = "(SELECT row_number() OVER () AS n FROM traffic_passes)"
+
+SEQUENCE_PARITY_SPLIT = f"""
+SELECT n, CASE WHEN n % 2 = 0 THEN 'first' ELSE 'second' END AS branch_tag FROM {_NUMBERS}
+"""
+
+MODULO_PARTITIONED_FILES = f"SELECT (n % 4)::INTEGER AS partition_no, '(' || n || ',1)' AS line FROM {_NUMBERS}"
