@@ -27,7 +27,9 @@ def split_pieces(text: Column, separator: str = " ") -> Column:
 
 def lines_of(text: Column) -> Column:
     """Cut a file's content into lines that end at LF or CRLF. Empty content has no lines."""
-    return F.when(text != "", F.split(F.regexp_replace(text, r"\r?\n\z", ""), r"\r?\n"))
+    pieces = split_all(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    ends_empty = text.endswith("\n") | (text == "")
+    return F.slice(pieces, 1, F.array_size(pieces) - ends_empty.cast("int"))
 
 
 def is_single_line(text: Column) -> Column:

@@ -59,12 +59,12 @@ def accumulate(
     """
 
     def merge_earlier(partials: Iterator[tuple]) -> Iterator[tuple]:
-        for group, slices_of_key in groupby(partials, itemgetter(0)):
+        for group, of_key in groupby(partials, itemgetter(0)):
             state = rules.create()
-            for _, slice_no, pickled in slices_of_key:
+            for slice_no, of_slice in groupby(of_key, itemgetter(1)):
                 if slice_no > 0:
                     yield group, slice_no, pickle.dumps(state)
-                state = rules.merge(state, pickle.loads(pickled))
+                state = reduce(rules.merge, (pickle.loads(member[-1]) for member in of_slice), state)
 
     def scan(sorted_rows: Iterator[tuple]) -> Iterator[tuple]:
         for group, members in groupby(sorted_rows, itemgetter(0)):

@@ -1,11 +1,13 @@
 """Graph searches as loops of joins. Each step is checkpointed, so a lost executor costs one step."""
 
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstream.operators.lookups import BROADCAST_BYTES, Lookup
+from kerbstream.operators.tasks import map_tuples
 from kerbstream.storage import cut_lineage
 
 
@@ -22,23 +24,26 @@ def hops_from(links: DataFrame, origin: str) -> DataFrame:
         reached = cut_lineage(reached.unionByName(found).groupBy("node").agg(F.min("hops").alias("hops")))
 
 
-def connected_groups(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def connected_groups(
+    links: DataFrame, links_per_task: int = 100_000, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Return each ``node`` of undirected ``(a, b)`` links with ``group_id``, its least node, and ``group_size``.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Every node merges into the neighbour with the least hash, under a new hash in
-    each step. The graph shrinks by a constant factor per step, even if it is one long chain.
+    each step. The graph shrinks by a constant factor per step, even if it is one long chain. Once
+    a count shows that at most ``links_per_task`` links remain, a single task does the last merges.
     """
     links = cut_lineage(_undirected(links.toDF("a", "b")))
     merges: list[Lookup] = []
-    while not merges or not links.isEmpty():
+    while not merges or links.count() > links_per_task:
         merge = Lookup(_least_neighbours(links, seed=len(merges)), "node", "leader", broadcast_bytes)
         merges.append(merge)
         merged = merge.enrich(merge.enrich(links, "a", "new_a"), "b", "new_b").select("new_a", "new_b")
         links = cut_lineage(_undirected(merged.toDF("a", "b")).where(F.col("a") != F.col("b")))
 
     # Going back from the smallest graph to the whole, each node takes over its leader's root.
-    roots = merges.pop()
+    roots = Lookup(map_tuples(links.coalesce(1), _union_find, links.schema), "a", "b", broadcast_bytes)
     while merges:
         members = roots.enrich(merges.pop().entries("node", "leader"), "leader", "root", F.col("leader"))
         roots = Lookup(members, "node", "root", broadcast_bytes)
@@ -48,6 +53,21 @@ def connected_groups(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -
     return groups.enrich(members, "root", "group").select("node", "group.*")
 
 
+def _union_find(links: Iterator[tuple]) -> list[tuple]:
+    """Pair every node of the links with the root of its group."""
+    parents = {}
+
+    def root_of(node):
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[parent]
+        return node
+
+    for a, b in links:
+        parents[root_of(a)] = root_of(b)
+    return [(node, root_of(node)) for node in parents]
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 

@@ -6,6 +6,7 @@ how the work is divided: results are the same for any cuts.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,51 +32,45 @@ class Slices:
     hot_hashes: Sequence[int] = ()
     cuts_json: str = "[]"
 
-    @property
+    @cached_property
     def is_hot(self) -> Column:
         return _key_hash(self.keys).isin(list(self.hot_hashes))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, which rises with the order for a hot key and is 0 for all others."""
-        rows = rows.withColumn(SLICE, F.lit(0))
         if not self.hot_hashes:
-            return rows
-        cut_type = ArrayType(rows.select(*self.order).schema)
-        cuts = F.sort_array(F.from_json(F.lit(self.cuts_json), cut_type))
-        rows = rows.withColumn("_place", F.when(self.is_hot, F.struct(*self.order)))
+            return rows.withColumn(SLICE, F.lit(0))
+        cuts = F.sort_array(F.from_json(F.lit(self.cuts_json), ArrayType(rows.select(*self.order).schema)))
+        place = F.when(self.is_hot, F.struct(*self.order))
+        rows = rows.withColumns({SLICE: F.lit(0), "_cuts": cuts, "_place": place})
         # A binary search over the cuts, one projection per halving.
         for power in reversed(range((self.count - 1).bit_length())):
-            further = F.col(SLICE) + 2**power
-            is_passed = F.col("_place") >= F.get(cuts, further - 1)
-            rows = rows.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-        return rows.drop("_place")
+            further = f"{SLICE} + {2**power}"
+            rows = rows.withColumn(SLICE, F.expr(f"if(_place >= get(_cuts, {further} - 1), {further}, {SLICE})"))
+        return rows.drop("_cuts", "_place")
 
     def spread(self, sliced: DataFrame) -> DataFrame:
         """Add ``_task`` and shuffle by it. The slices of one key all go to different tasks."""
-        task = F.pmod(_key_hash(self.keys).cast("bigint") + F.col(SLICE), F.lit(self.count))
-        return sliced.withColumn(TASK, task.cast("int")).repartitionById(self.count, TASK)
+        task = F.pmod(F.shiftright(_key_hash(self.keys), 1) + F.col(SLICE), F.lit(self.count))
+        return sliced.withColumn(TASK, task).repartitionById(self.count, TASK)
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
     """Find the hot keys of ``rows``, at most four per task, and cuts that divide ``order`` evenly."""
     n_rows = rows.count()
     count = task_count(rows.sparkSession, n_rows)
-    if n_rows == 0:
+    if n_rows == 0 or count == 1:
         return Slices(keys, order, count)
-    sample = (
-        rows.select(_key_hash(keys).alias("hash"), F.struct(*order).alias("place"))
-        .sample(fraction=min(1.0, count * _SAMPLE_PER_TASK / n_rows), seed=1)
-        .agg(F.sort_array(F.collect_list(F.struct("hash", "place"))).alias("rows"))
-    )
-    hashes, places = F.col("rows.hash"), F.col("places")
     # Among sorted hashes, a hot one is still the same a long way further on.
-    reach = (F.size("hashes") * _HOT_SHARE_OF_TASK / count).cast("int")
-    is_repeated = F.filter("hashes", lambda value, at: value == F.get("hashes", at + reach))
-    positions = F.slice(F.sequence(F.lit(0), F.lit(count - 1)), 2, count - 1)
-    cuts = F.transform(positions, lambda at: F.get(places, (at / count * F.size(places)).cast("int")))
+    reach = f"int(size(hashes) * {_HOT_SHARE_OF_TASK} / {count})"
     hot_hashes, cuts_json = (
-        sample.select(hashes.alias("hashes"), F.sort_array("rows.place").alias("places"))
-        .select(F.array_distinct(is_repeated), F.to_json(F.array_compact(cuts)))
+        rows.sample(fraction=min(1.0, count * _SAMPLE_PER_TASK / n_rows), seed=1)
+        .select(_key_hash(keys).alias("hash"), F.struct(*order).alias("place"))
+        .selectExpr("sort_array(collect_list(hash)) AS hashes", "sort_array(collect_list(place)) AS places")
+        .selectExpr(
+            f"array_distinct(filter(hashes, (hash, i) -> hash = get(hashes, i + {reach})))",
+            f"to_json(transform(sequence(1, {count - 1}), i -> get(places, int(i / {count} * size(places)))))",
+        )
         .first()
     )
     return Slices(keys, order, count, hot_hashes, cuts_json)

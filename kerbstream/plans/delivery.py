@@ -14,6 +14,7 @@ from kerbstream.sinks.key_value import HASH, PLAIN, FolderStore, KeyValueSink, R
 from kerbstream.sinks.topics import as_records, last_per_key, open_topic
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
+from kerbstream.sources.files import read_partitioned_text
 from kerbstream.streaming.job import MAIN, Run, StreamJob
 
 
@@ -39,7 +40,7 @@ def hourly_line_archive(
     archive = str(job.destination / MAIN)
     writer = archive_writer(lines, "hour_bucket", "line", max(1, file_mib * 2**20 // mean_line_bytes))
     job.execute(writer.option("path", archive))
-    return spark.read.schema(lines.schema).text(archive).select("hour_bucket", "line")
+    return read_partitioned_text(spark, archive, "hour_bucket", "string")
 
 
 def word_count_table_upsert(

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from kerbstream.functions import text
 from kerbstream.functions.times import minute_key
+from kerbstream.operators import measures
 from kerbstream.operators.lookups import rows_with_keys
 from kerbstream.operators.records import REASON, accepted, rejected
 from kerbstream.operators.routing import union_tagged
+from kerbstream.operators.running import running
 from kerbstream.plans import formats
 from kerbstream.plans.enrichment import NO_CITY, current_cities
 from kerbstream.plans.inputs import topic_stream
@@ -20,6 +22,7 @@ from kerbstream.sources.feeds import Source
 from kerbstream.sources.files import watch_lines
 from kerbstream.sources.generated import literal_rows
 from kerbstream.sources.line_store import LineStore
+from kerbstream.sources.lines import number_lines, open_lines
 from kerbstream.sources.segments import SegmentReader, stream_segments
 from kerbstream.sources.topics import RECORD_ID, after_positions, end_positions, unseen_records
 from kerbstream.streaming.carry import Carry
@@ -120,9 +123,42 @@ def traffic_topic_ingest(
     return job.process(topic_stream(job, topic).select(*RECORD_ID, "msg_key", "msg_value"), step).output()
 
 
+def topic_pass_feed(spark: SparkSession, source: Source, run: Run = Run(), *, topic: str = "traffic") -> DataFrame:
+    """Merge the topic's partitions into the numbered feed ``traffic_passes`` that the traffic jobs read.
+
+    Valid messages are numbered in the order in which they were appended. Set the run's arrival slack
+    to how far one partition may lag behind the others; messages wait that long for their turn.
+    """
+    job = StreamJob(spark, source, run)
+    appended_ms = F.unix_millis("appended_at")
+
+    def step(fetched: DataFrame, carry: Carry) -> DataFrame:
+        passes = accepted(formats.TRAFFIC_MESSAGE.parse(unseen_records(fetched, carry))).drop("line")
+        due = carry.cache(carry.release("waiting", passes, ready=appended_ms < carry.frontier))
+        numbered = running(due, [], ["appended_at", *RECORD_ID], {"seq": measures.count()}, carry)
+        return numbered.select("seq", F.col("appended_at").alias("arrived_at"), *formats.TRAFFIC_MESSAGE.fields)
+
+    line = text.utf8_or_null(F.col("msg_value")).alias("line")
+    return job.process(topic_stream(job, topic).select(*RECORD_ID, "appended_at", line), step, clock=appended_ms).output()
+
+
 def watched_folder_ingest(spark: SparkSession, source: str, run: Run = Run()) -> DataFrame:
     """Append the lines of each text file that lands in the folder ``source`` to a table, exactly once."""
-    return StreamJob(spark, source, run).append(watch_lines(spark, source, run.files_per_batch))
+    return StreamJob(spark, source, run).append(watch_lines(spark, source, run.files_per_batch).drop("position"))
+
+
+def line_feed_capture(spark: SparkSession, source: str, run: Run = Run(), *, feed: str = "a") -> DataFrame:
+    """Number and stamp the live lines of a folder, topic or socket, which makes them a feed for other jobs.
+
+    ``source`` is a folder, ``kafka://<servers>/<topic>`` or ``socket://<host>:<port>``. The main
+    output has the columns of every feed of lines. The files of one batch are taken in order of name.
+    """
+    lines = open_lines(spark, source, run.files_per_batch).withColumn("arrived_at", F.current_timestamp())
+
+    def step(batch: DataFrame, carry: Carry) -> DataFrame:
+        return number_lines(batch, carry).select("seq", "arrived_at", F.lit(feed).alias("feed"), "file_name", "line")
+
+    return StreamJob(spark, source, run).process(lines, step).output()
 
 
 def segment_store_ingest(

@@ -25,6 +25,14 @@ FROM (SELECT *, string_split(text, chr(9)) AS f FROM {topic_texts("traffic")})
 WHERE event_ms IS NOT NULL AND speed IS NOT NULL
 """
 
+TOPIC_PASS_FEED = f"""
+SELECT row_number() OVER (ORDER BY appended_at, partition_no, offset_no) AS seq, appended_at AS arrived_at,
+    monitor_id, car_id, epoch_ms(event_ms)::TIMESTAMPTZ AS event_time, speed
+FROM ({TRAFFIC_TOPIC_INGEST})
+JOIN (SELECT DISTINCT partition_no, offset_no, appended_at FROM {topic_texts("traffic")})
+    USING (partition_no, offset_no)
+"""
+
 DISTINCT_PASS_STREAM = f"""
 SELECT min(seq) AS seq, monitor_id, car_id, event_ms, speed
 FROM {passes()}

@@ -51,8 +51,7 @@ def modulo_partitioned_files(
     """
     numbers = _numbers(spark, source, first, last)
     line = as_tuple_text(F.col("n"), F.lit(1))
-    written = export_text(numbers, line, F.expr(placement), partitions, _or_scratch(spark, destination))
-    return written.select(PARTITION, "line")
+    return export_text(numbers, line, F.expr(placement), partitions, _or_scratch(spark, destination))
 
 
 def key_partitioned_export(

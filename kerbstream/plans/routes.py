@@ -106,11 +106,11 @@ def next_monitor_model(
 
     The model is a first-order Markov chain. The share of right predictions is logged.
     """
-    moves = car_moves(pass_table(spark, source, *_STOP), long_stop)
+    moves = cut_lineage(car_moves(pass_table(spark, source, *_STOP), long_stop).drop("car_id", "seconds"))
     is_training = F.col("left_at") < F.lit(f"{train_before}Z").cast("timestamp")
     model = Lookup(commonest_destinations(moves.where(is_training)), *_LINK)
     tests = moves.where(~is_training).select("seq", "from_monitor", F.col("to_monitor").alias("actual_monitor"))
-    predictions = cut_lineage(model.enrich(tests, "from_monitor", "predicted_monitor"))
+    predictions = model.enrich(tests, "from_monitor", "predicted_monitor")
     log.info("share of right next-monitor predictions: %s", prediction_accuracy(predictions))
     return predictions
 

@@ -12,7 +12,12 @@ _ROWS_PER_TASK = 250_000
 
 def build_session(app_name: str = "kerbstream", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session in UTC without the web UI. The master comes from spark-submit or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python line of every column doubles the time to plan a micro-batch.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstream.functions.text import is_single_line
+from kerbstream.session import task_count
+from kerbstream.sources.files import read_partitioned_text
 
 PARTITION = "partition_no"
 
@@ -16,7 +18,8 @@ PARTITION = "partition_no"
 def export_by_key(rows: DataFrame, key: str, partitions: int, path: str) -> DataFrame:
     """Write Parquet partitions chosen by a hash of ``key`` alone, and return them read back."""
     placed = rows.withColumn(PARTITION, _partition_no(F.xxhash64(key), partitions))
-    return _export(placed.hint("rebalance", PARTITION), path)
+    # Equal ranges give a task a few small partitions, or a part of a large one.
+    return _export(placed.repartitionByRange(task_count(rows.sparkSession), PARTITION, F.hash(*rows.columns)), path)
 
 
 def export_evenly(rows: DataFrame, partitions: int, path: str) -> DataFrame:
@@ -33,7 +36,7 @@ def export_text(rows: DataFrame, line: Column, placement: Column, partitions: in
     """Write ``line`` to one text file per partition, ``placement`` modulo ``partitions``, and read it back."""
     placed = rows.select(line.alias("line"), _partition_no(placement, partitions).alias(PARTITION))
     placed.repartitionById(partitions, PARTITION).write.partitionBy(PARTITION).text(path)
-    return rows.sparkSession.read.schema(placed.schema).text(path)
+    return read_partitioned_text(rows.sparkSession, path, PARTITION, "int")
 
 
 def as_tuple_text(*columns: Column) -> Column:

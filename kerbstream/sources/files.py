@@ -22,16 +22,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.regexp_replace("value", r"\r\z", "").alias("line"))
 
 
+def read_partitioned_text(spark: SparkSession, path: str, partition: str, data_type: str) -> DataFrame:
+    """Read ``partition`` and ``line`` from text files in folders ``<partition>=<value>``, if there are any."""
+    lines = spark.read.text(path)
+    value = F.col(partition) if partition in lines.columns else F.lit(None)
+    return lines.select(value.cast(data_type).alias(partition), F.col("value").alias("line"))
+
+
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``file_name`` and ``line`` from every file that appears in ``folder``.
+    """Stream ``file_name``, ``line`` and ``position`` from every file that appears in ``folder``.
 
+    ``position`` is the byte at which the task that read the line entered the file.
     A file is read once, so it must appear whole: write it under a name that starts with ``_`` or
     ``.``, which is skipped, and then rename it.
     """
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(_file_name().alias("file_name"), F.col("value").alias("line"))
+    lines = reader.text(folder).select(_file_name(), "value", "_metadata.file_block_start")
+    return lines.toDF("file_name", "line", "position")
 
 
 def delimited_format(schema: str, separator: str) -> RecordFormat:

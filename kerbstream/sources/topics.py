@@ -11,13 +11,12 @@ RECORD_ID = ["partition_no", "offset_no"]
 
 
 def subscribe_to_kafka(
-    spark: SparkSession,
-    servers: str,
-    topic: str,
-    start: str = "earliest",
-    options: Mapping[str, str] | None = None,
+    spark: SparkSession, address: str, start: str = "earliest", options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Stream a Kafka topic as the feed ``topic_records``. Needs Spark's Kafka package."""
+    """Stream ``kafka://<servers>/<topic>`` as the feed ``topic_records``. Needs Spark's Kafka package."""
+    servers, _, topic = address.removeprefix("kafka://").partition("/")
+    if not servers or not topic:
+        raise ValueError(f"expected kafka://<servers>/<topic>, got {address!r}")
     settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": start}
     return from_kafka_columns(spark.readStream.format("kafka").options(**settings, **(options or {})).load())
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from copy import copy
+from os import PathLike
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -11,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 class SharedPath:
     """A file or folder reached through Hadoop, with the same schemes and credentials as Spark's readers."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | PathLike):
         context = spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(str(location))
         self.spark = spark
+        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(str(location))
         self._files = path.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
 
@@ -22,7 +25,9 @@ class SharedPath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self.spark, f"{self}/{name}")
+        child = copy(self)
+        child._path = self._new_path(f"{self}/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

@@ -85,7 +85,7 @@ class StreamJob:
         self.destination = SharedPath(spark, run.destination) if run.destination else scratch_path(spark)
         self._source = source
         self._outputs = TableFolder(self.destination)
-        self._checkpoint = SharedPath(spark, run.checkpoint or self.destination / "checkpoint")
+        self._checkpoint = SharedPath(spark, run.checkpoint) if run.checkpoint else self.destination / "checkpoint"
         self._end_signal = self._checkpoint / "end-of-input"
         self._is_watermarked = False
         self._open_checkpoint()
@@ -119,11 +119,15 @@ class StreamJob:
         self._end_signal.make_folder()
         end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
         end = self.spark.readStream.text(str(self._end_signal)).select(end_of_time.alias(time))
+        is_real = F.col(time) < end_of_time
+        # The end row is null in other columns, and the schema of the state may not change when it comes.
+        nullable = {each.name: F.when(is_real, F.col(each.name)) for each in stream.schema if not each.nullable}
         # As one condition on the time column, the filter can't be pushed below the watermark.
         return (
-            stream.unionByName(end, allowMissingColumns=True)
+            stream.withColumns(nullable)
+            .unionByName(end, allowMissingColumns=True)
             .withWatermark(time, delay or self.run.arrival_slack)
-            .where(F.when(F.col(time) < end_of_time, keep))
+            .where(F.when(is_real, keep))
         )
 
     def append(self, stream: DataFrame) -> DataFrame:
