@@ -67,7 +67,8 @@ def frequent_items(rows: DataFrame, column: str, rare_share: float, frequent_sha
         F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = sketches.agg(
+    # Spark can't combine zero sketches; under a group, empty input gives no row instead.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -19,6 +19,10 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # No result may depend on the session's zone, so the tests run in an awkward one.

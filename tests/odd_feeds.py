@@ -76,10 +76,15 @@ def deliver(folder: Path, name: str, rows: pa.Table | Sequence[tuple]) -> None:
     file_no = len(list(feed.iterdir()))
     draft = feed / "_draft"
     pq.write_table(rows if isinstance(rows, pa.Table) else table_of(name, rows), draft)
-    os.utime(draft, (START_MS / 1000 + file_no,) * 2)
+    backdate(draft, file_no)
     draft.rename(feed / f"part-{file_no}.parquet")
 
 
+def backdate(path: Path, file_no: int) -> None:
+    """Give files times a second apart, since a file stream takes the oldest first."""
+    os.utime(path, (START_MS / 1000 + file_no,) * 2)
+
+
 def write_shuffled(folder: Path, seed: int = 0) -> None:
     for name, table in tables(seed).items():
         order = random.Random(seed).sample(range(table.num_rows), table.num_rows)

@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,21 @@ def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(folder: Path, sql: str) -> list[tuple]:
+    with connect(folder) as database:
+        return database.sql(sql).fetchall()
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def flat(batches: Iterable[Iterable[tuple]]) -> list[tuple]:
+    return [row for batch in batches for row in batch]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row) for row in result.collect()]
 
