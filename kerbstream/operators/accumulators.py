@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbstream.operators.routing import union_present
 from kerbstream.operators.slicing import SLICE, plan_slices
 from kerbstream.operators.tasks import map_tuples
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
@@ -80,19 +81,17 @@ def accumulate(
         for group, state in _merge_neighbours(rules, partials):
             yield group, 0, pickle.dumps(state)
 
-    def partials_of(sliced_rows: DataFrame) -> DataFrame:
-        return carry.resume(f"accumulated-{value}", _accumulate_per_task(sliced_rows, [key, SLICE], value, rules))
-
     slices = plan_slices(rows, [key], [order])
     sliced = slices.assign(rows.select(key, order, value))
-    everything = partials_of(sliced)
-    carry.save(f"accumulated-{value}", map_tuples(_together(everything, key), merge_all, everything.schema))
+    saved = carry.load_keys(f"accumulated-{value}", [key], rows)
+    if not carry.is_last:
+        partials = union_present(_accumulate_per_task(sliced, [key, SLICE], value, rules), saved)
+        carry.save_keys(f"accumulated-{value}", [key], map_tuples(_together(partials, key), merge_all, partials.schema))
 
-    seeded = carry.resume(f"accumulated-{value}", sliced.withColumn(_STATE, F.lit(None).cast("binary")))
+    seeded = union_present(sliced.withColumn(_STATE, F.lit(None).cast("binary")), saved)
     if slices.hot_hashes:
-        hot = partials_of(sliced.where(slices.is_hot)).where(slices.is_hot)
-        seeds = map_tuples(_together(hot, key, SLICE), merge_earlier, hot.schema)
-        seeded = seeded.unionByName(seeds, allowMissingColumns=True)
+        hot = union_present(_accumulate_per_task(sliced.where(slices.is_hot), [key, SLICE], value, rules), saved)
+        seeded = union_present(seeded, map_tuples(_together(hot.where(slices.is_hot), key, SLICE), merge_earlier, hot.schema))
     in_order = slices.spread(seeded).sortWithinPartitions(key, order).select(key, order, value, _STATE)
     return map_tuples(in_order, scan, _schema(rows, [order, key], rules.result_schema))
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstream.functions.times import floor_to
-from kerbstream.operators import measures
+from kerbstream.operators.measures import total
+from kerbstream.operators.routing import union_present
 from kerbstream.operators.running import running
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
@@ -27,14 +28,20 @@ def count_windows(
 
     ``aggregates`` may use ``row_no``, a row's place in its key from 1. The result has the keys,
     ``last_row_no``, ``window_no`` from 1, and the aggregates. On a stream, each key's row count
-    and its last ``size - 1`` rows are carried.
+    and its last ``size`` rows are carried.
     """
     if size < 1 or slide < 1:
         raise ValueError("a count window needs a size and a slide of at least 1")
     state = "recent-" + "-".join(aggregates)
-    numbered = running(rows, keys, order, {ROW_NO: measures.count()}, carry)
-    recent = carry.cache_for_saving(carry.resume(state, numbered.withColumn("_is_new", F.lit(True))))
-    carry.save(state, last_rows(recent, keys, size - 1).drop("_is_new"))
+    saved = carry.load_keys(state, keys, rows)
+    counts = None if saved is None else saved.drop("last_rows")
+    numbered = running(union_present(rows.withColumn(ROW_NO, F.lit(1)), counts), keys, order, {ROW_NO: total(ROW_NO)})
+    earlier = None if saved is None else saved.select(*keys, F.inline("last_rows"))
+    recent = union_present(numbered.withColumn("_is_new", F.lit(True)), earlier)
+    if not carry.is_last:
+        recent = carry.cache(recent)
+        packed = F.collect_list(F.struct(*numbered.drop(*keys).columns)).alias("last_rows")
+        carry.save_keys(state, keys, last_rows(recent, keys, size).groupBy(*keys).agg(F.max(ROW_NO).alias(ROW_NO), packed))
 
     is_due = F.bool_or(F.col("_is_new") & (F.col(ROW_NO) == F.col(LAST_ROW_NO)))
     return (

@@ -2,7 +2,8 @@
 
 Spark's watermark moves between micro-batches, so what it drops depends on how the stream was cut,
 and it drops silently. Here a row's watermark is a column computed from the rows that arrived
-before it, which makes the verdict repeatable and lets late rows be routed.
+before it, which makes the verdict repeatable and lets late rows be routed. Where late rows are only
+to be dropped, :mod:`kerbstream.operators.closings` does so without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,29 +34,6 @@ def with_watermark(
     return running(rows, [], [arrival], {WATERMARK: measures.greatest(tick_ms - delay_ms).before()}, carry)
 
 
-def with_marker_watermark(
-    rows: DataFrame,
-    arrival: str,
-    time_ms: str,
-    is_marker: Column,
-    delay: str,
-    carry: Carry = WHOLE_TABLE,
-    *,
-    markers_only: bool = False,
-) -> DataFrame:
-    """Add a ``watermark_ms`` that only marker rows can move.
-
-    A marker vouches for the greatest time of all rows so far or, with ``markers_only``, for its own
-    time. It never vouches for less than the epoch.
-    """
-    if markers_only:
-        rows = rows.withColumn("vouched_ms", F.col(time_ms))
-    else:
-        rows = carry.cache(running(rows, [], [arrival], {"vouched_ms": measures.greatest(time_ms)}, carry))
-    tick = F.when(is_marker, F.greatest("vouched_ms", F.lit(0)))
-    return with_watermark(rows, arrival, tick, delay, carry).drop("vouched_ms")
-
-
 def judge_lateness(rows: DataFrame, time_ms: str, size: str, lateness: str) -> DataFrame:
     """Add each watermarked row's tumbling window, and whether it ``is_tardy`` or even ``is_too_late``.
 
@@ -83,14 +61,13 @@ def number_firings(judged: DataFrame, arrival: str, lateness: str, carry: Carry
     """
     kept = judged.where(~F.col("is_too_late"))
     fired = carry.release("unfired", kept, ready=F.col(END) <= carry.frontier)
-    counts = {"n_rows": measures.count(), "n_tardy": measures.total(F.col("is_tardy").cast("int"))}
-    is_live = F.col(END) + millis(lateness) > carry.frontier
+    weighted = carry.resume("fired", fired.withColumns({"n_rows": F.lit(1), "n_tardy": F.col("is_tardy").cast("int")}))
+    counts = {name: measures.total(name) for name in ("n_rows", "n_tardy")}
+    can_fire_again = weighted.where(F.col(END) + millis(lateness) > carry.frontier)
+    carry.save("fired", can_fire_again.groupBy(END).agg(*measures.merged(counts)))
     fired_on_time = (F.col("n_rows") > F.col("n_tardy")).cast("int")
-    return (
-        running(fired, [END], [arrival], counts, carry, keep_state=is_live)
-        .withColumn("firing_no", F.col("n_tardy") + fired_on_time)
-        .drop("n_tardy")
-    )
+    numbered = running(weighted, [END], [arrival], counts)
+    return numbered.withColumn("firing_no", F.col("n_tardy") + fired_on_time).drop("n_tardy")
 
 
 def rows_of_firing(numbered: DataFrame, window_start_ms: int, firing_no: int) -> DataFrame:

@@ -1,33 +1,36 @@
-"""Looking facts up in tables that are fixed or that change over time.
+"""Looking facts up in a fixed table.
 
-A table is measured before use. A small one is broadcast, so that the facts are not shuffled at all.
-A large one is joined by a shuffle in which hot keys are shared among tasks.
+The table is measured before use. A small one is broadcast, so that the facts are not shuffled at
+all. A large one is joined by a shuffle in which hot keys are shared among tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstream.operators import measures
-from kerbstream.operators.routing import newest
-from kerbstream.operators.running import running
 from kerbstream.operators.slicing import plan_slices
 from kerbstream.storage import cut_lineage
-from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# In a broadcast as-of join, a fact is compared with every version of its key.
-_BROADCAST_VERSIONS_PER_KEY = 64
+# Stores rows that are read more than once: ``cut_lineage``, or within a micro-batch its carry's ``cache``.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 class Lookup:
     """A table with one ``value`` per ``key``, read once and then applied to any number of batches."""
 
-    def __init__(self, entries: DataFrame, key: str, value: str, broadcast_bytes: int = BROADCAST_BYTES):
-        self._entries = cut_lineage(entries.select(F.col(key).alias("_key"), F.col(value).alias("_value")))
-        size = self._entries.agg(F.sum(_row_bytes())).first()[0] or 0
+    def __init__(
+        self,
+        entries: DataFrame,
+        key: str,
+        value: str,
+        broadcast_bytes: int = BROADCAST_BYTES,
+        keep: Keep = cut_lineage,
+    ):
+        self._entries = keep(entries.select(key, value).toDF("_key", "_value"))
+        size = self._entries.agg(F.sum(row_bytes())).first()[0] or 0
         self._fits_broadcast = size < broadcast_bytes
 
     def entries(self, key: str, value: str) -> DataFrame:
@@ -59,61 +62,15 @@ class Lookup:
         return facts.withColumn("_salt", salt), copies
 
 
-def rows_with_keys(rows: DataFrame, key: str, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def rows_with_keys(
+    rows: DataFrame, key: str, wanted: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, keep: Keep = cut_lineage
+) -> DataFrame:
     """Keep the rows whose ``key`` is in the only column of ``wanted``: a semi join that splits hot keys."""
-    keys = Lookup(wanted.toDF(key).distinct().withColumn("_is_wanted", F.lit(True)), key, "_is_wanted", broadcast_bytes)
+    entries = wanted.toDF(key).distinct().withColumn("_is_wanted", F.lit(True))
+    keys = Lookup(entries, key, "_is_wanted", broadcast_bytes, keep)
     return keys.enrich(rows, key, "_is_wanted").where("_is_wanted").drop("_is_wanted")
 
 
-def lookup_as_of(
-    facts: DataFrame,
-    updates: DataFrame,
-    key: str,
-    value: str,
-    *,
-    fact_time: str,
-    fact_id: str,
-    update_order: Sequence[str],
-    default: str | None = None,
-    carry: Carry = WHOLE_TABLE,
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
-    """Add to each fact the ``value`` of its key's last update at or before ``fact_time``.
-
-    ``update_order`` names the update's timestamp and then the columns that break ties. Updates with
-    a null key or value are ignored, and an entry is never removed. On a stream, versions that were
-    replaced before the frontier are forgotten.
-    """
-    usable = updates.select(key, value, *update_order).dropna(subset=[key, value])
-    known = carry.resume(f"versions-{value}", usable).withColumn("_time", F.unix_micros(update_order[0]))
-    still_needed = known.withColumn("_time", F.greatest("_time", F.lit(carry.frontier * 1000)))
-    carry.save(f"versions-{value}", newest(still_needed, [key, "_time"], update_order).drop("_time"))
-
-    versions = cut_lineage(newest(known, [key, "_time"], update_order).select(key, "_time", value))
-    per_key = versions.groupBy(key).agg(F.count("*").alias("versions"), F.sum(_row_bytes()).alias("bytes"))
-    most_versions, size = per_key.agg(F.max("versions"), F.sum("bytes")).fillna(0).first()
-    timed = facts.withColumn("_time", F.unix_micros(fact_time))
-    if size < broadcast_bytes and most_versions <= _BROADCAST_VERSIONS_PER_KEY:
-        found = _match_broadcast_versions(timed, versions, key, value)
-    else:
-        found = _fill_versions_forward(timed, versions, key, value, fact_id)
-    return found.select(*facts.columns, F.coalesce(value, F.lit(default)).alias(value))
-
-
-def _match_broadcast_versions(facts: DataFrame, versions: DataFrame, key: str, value: str) -> DataFrame:
-    until = F.lead("_time").over(Window.partitionBy(key).orderBy("_time"))
-    periods = versions.select(key, value, "_time", until).toDF("_key", value, "_from", "_until")
-    time = F.col("_time")
-    is_valid = (F.col("_from") <= time) & ((time < F.col("_until")) | F.col("_until").isNull())
-    return facts.join(F.broadcast(periods), (F.col(key) == F.col("_key")) & is_valid, "left")
-
-
-def _fill_versions_forward(facts: DataFrame, versions: DataFrame, key: str, value: str, fact_id: str) -> DataFrame:
-    # A version is null in the fact id, which puts it before the facts of the same instant.
-    timeline = facts.unionByName(versions, allowMissingColumns=True)
-    filled = running(timeline, [key], ["_time", fact_id], {value: measures.latest(value)})
-    return filled.where(F.col(fact_id).isNotNull())
-
-
-def _row_bytes() -> Column:
+def row_bytes() -> Column:
+    """Estimate the size of a row from its length as JSON."""
     return F.octet_length(F.to_json(F.struct("*")))

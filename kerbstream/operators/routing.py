@@ -44,5 +44,10 @@ def union_tagged(inputs: Mapping[str, DataFrame], tag: str) -> DataFrame:
 
 def connect(inputs: Mapping[str, DataFrame], tag: str) -> DataFrame:
     """Merge inputs of any schemas, with each input's name in ``tag`` and null for columns it lacks."""
-    tagged = (rows.select(F.lit(name).alias(tag), "*") for name, rows in inputs.items())
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return union_present(*(rows.select(F.lit(name).alias(tag), "*") for name, rows in inputs.items()))
+
+
+def union_present(*inputs: DataFrame | None) -> DataFrame:
+    """Merge those inputs that aren't ``None``, with null for the columns that one lacks."""
+    present = (rows for rows in inputs if rows is not None)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), present)

@@ -5,10 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstream.functions.times import floor_to
 from kerbstream.operators.measures import Measure, merged, values
+from kerbstream.operators.routing import union_present
 from kerbstream.operators.slicing import SLICE, TASK, plan_slices
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
+_TICKS_PER_SLICE = 1024
+
 
 def running(
     rows: DataFrame,
@@ -16,47 +20,52 @@ def running(
     order: Sequence[str],
     measures: Mapping[str, Measure],
     carry: Carry = WHOLE_TABLE,
-    keep_state: Column | None = None,
 ) -> DataFrame:
     """Add a column per measure, aggregated over the key's rows up to each row.
 
     This equals a window function over ``partitionBy(keys).orderBy(order)``, but a hot key, or a
-    whole table without keys, is shared among all tasks. Each of its slices starts with a seed row
-    that sums up the slices before it. On a stream, one seed per key stands for all earlier batches;
-    ``keep_state`` is a condition on the keys that lets finished ones be forgotten.
+    whole table without keys, is shared among all tasks. The ``order`` must be unique within a key.
 
-    The ``order`` columns must be unique within a key, and the first of them must not be null.
+    A row that is null in the first order column is a *seed*: it counts before all others and isn't
+    returned. Each slice of a hot key gets a seed that sums up the slices before it. On a stream,
+    one seed per key stands for all earlier batches.
     """
     slices = plan_slices(rows, keys, order)
     state = "running-" + "-".join(measures)
-    rows = carry.resume(state, rows.withColumns(values(measures)))
-    live = rows if keep_state is None else rows.where(keep_state)
-    carry.save(state, live.groupBy(*keys).agg(*merged(measures, order)))
-
+    rows = union_present(rows.withColumns(values(measures)), carry.load_keys(state, keys, rows))
+    if not carry.is_last:
+        carry.save_keys(state, keys, rows.groupBy(*keys).agg(*merged(measures, order)))
+    if not slices.hot_hashes:
+        return _scan(rows, keys, order, measures)
     sliced = slices.assign(rows)
-    if slices.hot_hashes:
-        earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        seeds = (
-            sliced.where(slices.is_hot)
-            .groupBy(*keys, SLICE)
-            .agg(*merged(measures, order))
-            .withColumns({name: each.merge(F.col(name)).over(earlier) for name, each in measures.items()})
-        )
-        sliced = slices.spread(sliced.unionByName(seeds, allowMissingColumns=True))
-        in_order = Window.partitionBy(*keys, TASK).orderBy(*order)
-    else:
-        in_order = Window.partitionBy(*keys).orderBy(*order)
+    seeded = union_present(sliced, _seeds(sliced.where(slices.is_hot), keys, order, measures))
+    return _scan(slices.spread(seeded), [*keys, TASK], order, measures).drop(SLICE, TASK)
+
+
+def running_over_ticks(rows: DataFrame, time: str, tick: int, measures: Mapping[str, Measure]) -> DataFrame:
+    """As :func:`running` without keys, for a table with at most one row per ``tick`` of ``time``.
+
+    Such a table is cut into slices by time alone, with no look at the data.
+    """
+    sliced = rows.withColumns({**values(measures), SLICE: floor_to(F.col(time), tick * _TICKS_PER_SLICE)})
+    return _scan(union_present(sliced, _seeds(sliced, [], [time], measures)), [SLICE], [time], measures).drop(SLICE)
+
+
+def _seeds(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*keys, SLICE).agg(*merged(measures, order))
+    return totals.withColumns({name: each.merge(F.col(name)).over(earlier) for name, each in measures.items()})
+
+
+def _scan(rows: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    in_order = Window.partitionBy(*groups).orderBy(*order)
 
     def so_far(name: str, measure: Measure) -> Column:
         frame = in_order.rowsBetween(Window.unboundedPreceding, 0 if measure.includes_current else -1)
         return measure.merge(F.col(name)).over(frame)
 
-    # Seeds are null in the order columns, which sorts them first and tells them from real rows.
-    return (
-        sliced.withColumns({name: so_far(name, measure) for name, measure in measures.items()})
-        .where(F.col(order[0]).isNotNull())
-        .drop(SLICE, TASK)
-    )
+    scanned = rows.withColumns({name: so_far(name, measure) for name, measure in measures.items()})
+    return scanned.where(F.col(order[0]).isNotNull())
 
 
 def concat_in_order(

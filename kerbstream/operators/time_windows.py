@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from kerbstream.functions.times import floor_to, millis
 from kerbstream.operators.measures import Measure, merged, total, values
-from kerbstream.operators.running import running
+from kerbstream.operators.running import running_over_ticks
 from kerbstream.session import task_count
-from kerbstream.storage import cut_lineage
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
 START = "window_start_ms"
@@ -22,6 +21,10 @@ END = "window_end_ms"
 FIRST = "_first_start"
 LAST = "_last_start"
 
+_OPEN = "open-windows"
+# Up to this many copies of a row cost less than a second shuffle.
+_FEW_WINDOWS = 4
+
 
 class TimeWindows:
     """Half-open windows of one ``size`` that start at every multiple of ``slide`` since the epoch."""
@@ -40,35 +43,25 @@ class TimeWindows:
         """Return the start of the latest window that holds ``time_ms``."""
         return floor_to(time_ms, self.slide)
 
-    def assign(self, rows: DataFrame, time_ms: Column, watermark_ms: Column | None = None) -> DataFrame:
-        """Give each row its span.
-
-        With ``watermark_ms``, the span leaves out the windows whose last millisecond the row's
-        watermark has reached, and a row that is left without a window is dropped.
-        """
-        if watermark_ms is None:
-            return rows.withColumns({FIRST: self.first_start(time_ms), LAST: self.last_start(time_ms)})
-        first = self.first_start(F.greatest(time_ms, watermark_ms + 1))
-        spans = rows.withColumns({FIRST: first, LAST: self.last_start(time_ms)})
-        return spans.where(F.col(FIRST) <= F.col(LAST))
+    def assign(self, rows: DataFrame, time_ms: Column) -> DataFrame:
+        """Give each row its span."""
+        return rows.withColumns({FIRST: self.first_start(time_ms), LAST: self.last_start(time_ms)})
 
     def closed(self, spans: DataFrame, carry: Carry) -> DataFrame:
         """Cut new and waiting spans down to the windows that close now, and carry the rest."""
-        spans = carry.resume("open-windows", spans)
-        if carry.is_last:
+        return self._close(carry.resume(_OPEN, spans), carry)
+
+    def split(self, spans: DataFrame) -> DataFrame:
+        """Replace each span by spans of a single window."""
+        if self.size == self.slide:
             return spans
-        spans = carry.cache(spans)
-        first_open = self.first_start(F.lit(carry.frontier).cast("bigint"))
-        still_open = spans.where(F.col(LAST) >= first_open)
-        carry.save("open-windows", still_open.withColumn(FIRST, F.greatest(FIRST, first_open)))
-        return spans.where(F.col(FIRST) < first_open).withColumn(LAST, F.least(LAST, first_open - self.slide))
+        starts = F.explode(F.sequence(FIRST, LAST, F.lit(self.slide)))
+        return spans.withColumn(FIRST, starts).withColumn(LAST, F.col(FIRST))
 
     def expand(self, spans: DataFrame) -> DataFrame:
         """Replace each span by one row per window, with ``window_start_ms`` and ``window_end_ms``."""
-        starts = F.explode(F.sequence(FIRST, LAST, F.lit(self.slide)))
-        rows = spans.withColumn(START, F.col(FIRST) if self.size == self.slide else starts)
         others = [name for name in spans.columns if name not in (FIRST, LAST)]
-        return rows.select(START, (F.col(START) + self.size).alias(END), *others)
+        return self.split(spans).select(F.col(FIRST).alias(START), (F.col(FIRST) + self.size).alias(END), *others)
 
     def aggregate(
         self,
@@ -77,9 +70,18 @@ class TimeWindows:
         measures: Mapping[str, Measure],
         carry: Carry = WHOLE_TABLE,
     ) -> DataFrame:
-        """Return the measures per closed window and key. Only partial results are copied or carried."""
-        panes = spans.withColumns(values(measures)).groupBy(FIRST, LAST, *keys).agg(*merged(measures))
-        return self.expand(self.closed(panes, carry)).groupBy(START, END, *keys).agg(*merged(measures))
+        """Return the measures per closed window and key. Only partial results are carried.
+
+        Where windows overlap far, rows of equal span are aggregated before they are copied.
+        """
+        is_copied_first = self.size <= _FEW_WINDOWS * self.slide
+        rows = (self.split(spans) if is_copied_first else spans).withColumns(values(measures))
+        partials = carry.resume(_OPEN, rows).groupBy(FIRST, LAST, *keys).agg(*merged(measures))
+        closed = self._close(partials, carry)
+        if is_copied_first:
+            return self.expand(closed)
+        spread = closed.repartition(task_count(spans.sparkSession), FIRST, *keys)
+        return self.expand(spread).groupBy(START, END, *keys).agg(*merged(measures))
 
     def sums(
         self,
@@ -112,6 +114,14 @@ class TimeWindows:
         )
         return self.expand(stretches.where(F.col("n") > 0))
 
+    def _close(self, spans: DataFrame, carry: Carry) -> DataFrame:
+        if carry.is_last:
+            return spans
+        spans = carry.cache(spans)
+        first_open = self.first_start(F.lit(carry.frontier).cast("bigint"))
+        carry.save(_OPEN, spans.where(F.col(LAST) >= first_open).withColumn(FIRST, F.greatest(FIRST, first_open)))
+        return spans.where(F.col(FIRST) < first_open).withColumn(LAST, F.least(LAST, first_open - self.slide))
+
 
 def cumulative_counts(
     rows: DataFrame, key: str, time_ms: Column, period: str, carry: Carry = WHOLE_TABLE
@@ -155,5 +165,5 @@ def rolling_counts(rows: DataFrame, time_ms: Column, tick: str, length: str) ->
         .groupBy(END)
         .agg(F.sum("n").alias("n"), F.sum("change").alias("change"))
     )
-    rolled = running(cut_lineage(changes), [], [END], {"n_rolling": total("change")})
+    rolled = running_over_ticks(changes, END, tick_ms, {"n_rolling": total("change")})
     return rolled.where(F.col("n") > 0).drop("change")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
+from kerbstream.operators.closings import in_open_windows
 from kerbstream.operators.graphs import connected_groups
-from kerbstream.operators.lateness import WATERMARK, with_watermark
 from kerbstream.operators.records import accepted, rejected
 from kerbstream.operators.time_windows import TimeWindows
 from kerbstream.plans.formats import CALL_RECORD
@@ -102,8 +102,7 @@ def _successful_calls_per_window(job: StreamJob, windows: TimeWindows, delay: st
 
     def step(batch: DataFrame, carry: Carry) -> DataFrame:
         # Failed calls move the watermark too, so they are filtered out only after it.
-        watermarked = with_watermark(carry.cache(batch), "seq", F.col("call_time"), delay, carry)
-        counted = windows.assign(watermarked.where("succeeded"), F.col("call_time"), F.col(WATERMARK))
+        counted = in_open_windows(batch, windows, "seq", "call_time", delay, carry).where("succeeded")
         return windows.aggregate(counted, ["sid"], totals, carry)
 
     return job.process(calls, step, ordered_by="seq").output()

@@ -2,17 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
-from kerbstream.operators.lateness import (
-    WATERMARK,
-    judge_lateness,
-    number_firings,
-    with_marker_watermark,
-    with_watermark,
-)
+from kerbstream.operators.closings import in_open_windows, lost_under_delays
+from kerbstream.operators.lateness import WATERMARK, judge_lateness, number_firings, with_watermark
 from kerbstream.operators.records import timed_words
 from kerbstream.operators.time_windows import END, START, TimeWindows
 from kerbstream.plans.inputs import pass_stream, pass_table
@@ -46,8 +41,7 @@ def out_of_order_word_count(
     windows = TimeWindows(size)
 
     def step(lines: DataFrame, carry: Carry) -> DataFrame:
-        watermarked = with_watermark(lines, "seq", F.col("event_ms"), delay, carry)
-        kept = windows.assign(watermarked, F.col("event_ms"), F.col(WATERMARK))
+        kept = in_open_windows(lines, windows, "seq", "event_ms", delay, carry)
         return windows.aggregate(kept.withColumn("word", F.explode("words")), ["word"], {"n": measures.count()}, carry)
 
     return job.process(timed_words(job.read(feeds.TIMED_LINES)), step, ordered_by="seq").output()
@@ -118,8 +112,7 @@ def marker_watermark_flow(
     is_marker = F.col("monitor_id") == trusted_monitor
 
     def step(ticks: DataFrame, carry: Carry) -> DataFrame:
-        watermarked = with_marker_watermark(ticks, "seq", "event_ms", is_marker, delay, carry)
-        kept = windows.assign(watermarked, F.col("event_ms"), F.col(WATERMARK))
+        kept = in_open_windows(ticks, windows, "seq", "event_ms", delay, carry, tick_ms=_tick_ms(), is_marker=is_marker)
         return windows.aggregate(kept, ["monitor_id"], {"flow": measures.count()}, carry)
 
     return job.process(_as_ticks(pass_stream(job, *_TICK)), step, ordered_by="seq").output()
@@ -143,8 +136,7 @@ def marker_own_watermark_ticks(
     joined_ids = F.concat(F.repeat(F.concat("monitor_id", F.lit(",")), (F.col("n") - 1).cast("int")), "monitor_id")
 
     def step(ticks: DataFrame, carry: Carry) -> DataFrame:
-        watermarked = with_marker_watermark(ticks, "seq", "event_ms", is_marker, delay, carry, markers_only=True)
-        kept = windows.assign(watermarked, F.col("event_ms"), F.col(WATERMARK))
+        kept = in_open_windows(ticks, windows, "seq", "event_ms", delay, carry, tick_ms=F.when(is_marker, _tick_ms()))
         folded = windows.aggregate(kept, ["monitor_id"], totals, carry)
         return folded.select(START, END, "monitor_id", joined_ids.alias("joined_ids"), "time_sum")
 
@@ -155,12 +147,10 @@ def watermark_delay_profile(
     spark: SparkSession, source: Source, *, size: str = "10 seconds", delays_ms: Sequence[int] = CANDIDATE_DELAYS_MS
 ) -> DataFrame:
     """Show how many passes each monitor would lose under each candidate delay, to help choose one."""
-    windows = TimeWindows(size)
-    ticks = with_watermark(_as_ticks(pass_table(spark, source, *_TICK)), "seq", F.col("event_ms"), "0 seconds")
-    overdue_ms = F.col(WATERMARK) - (windows.last_start(F.col("event_ms")) + windows.size - 1)
+    ticks = lost_under_delays(_as_ticks(pass_table(spark, source, *_TICK)), size, "seq", "event_ms", delays_ms)
     losses = (
-        F.struct(F.lit(delay).cast("bigint").alias("delay_ms"), F.count_if(overdue_ms >= delay).alias("n_lost"))
-        for delay in delays_ms
+        F.struct(F.lit(delay).cast("bigint").alias("delay_ms"), F.count_if(F.get("is_lost", place)).alias("n_lost"))
+        for place, delay in enumerate(delays_ms)
     )
     return (
         ticks.groupBy("monitor_id")
@@ -170,6 +160,11 @@ def watermark_delay_profile(
     )
 
 
+def _tick_ms() -> Column:
+    """A monitor's clock never counts as earlier than the epoch."""
+    return F.greatest("event_ms", F.lit(0))
+
+
 def _as_ticks(passes: DataFrame) -> DataFrame:
     return passes.select("seq", "monitor_id", F.unix_millis("event_time").alias("event_ms"))
 

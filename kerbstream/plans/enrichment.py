@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.functions import text
-from kerbstream.operators.lookups import Lookup, lookup_as_of
+from kerbstream.operators.as_of import lookup_as_of
+from kerbstream.operators.lookups import Lookup
 from kerbstream.operators.routing import connect, newest, union_tagged
 from kerbstream.plans.inputs import arrival_ms, pass_table, topic_stream
 from kerbstream.plans.speed import SPEED_LIMIT, SUDDEN_RISE, flag_speed_jumps

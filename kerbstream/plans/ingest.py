@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from kerbstream.functions import text
 from kerbstream.functions.times import minute_key
 from kerbstream.operators import measures
-from kerbstream.operators.lookups import rows_with_keys
 from kerbstream.operators.records import REASON, accepted, rejected
-from kerbstream.operators.routing import union_tagged
+from kerbstream.operators.routing import union_present, union_tagged
 from kerbstream.operators.running import running
 from kerbstream.plans import formats
 from kerbstream.plans.enrichment import NO_CITY, current_cities
@@ -29,9 +28,6 @@ from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.job import MAIN, REJECTED, Run, StreamJob
 from kerbstream.streaming.stateful import first_copies
 
-# Sightings that are added to the live ones, so that consumers can check their wiring.
-TEST_SIGHTINGS = (("001", "TEST-1"), ("002", "TEST-2"))
-
 
 def traffic_feed_publish(
     spark: SparkSession,
@@ -187,7 +183,7 @@ def sighting_union(
     run: Run = Run(),
     *,
     topic: str = "traffic",
-    extra_sightings: Sequence[tuple[str, str]] = TEST_SIGHTINGS,
+    extra_sightings: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Merge the sightings of the pass feed, the topic and the caller's own rows, keeping duplicates."""
     job = StreamJob(spark, source, run)
@@ -235,8 +231,7 @@ def city_minute_traffic(
         minute = minute_key(F.col("event_time")).alias("minute_key")
         passes = carry.cache_for_saving(accepted(parsed).select(*formats.CAMERA_EXPORT.fields, minute))
         carry.extend("passes", passes)
-        if (earlier := carry.history("passes")) is not None:
-            passes = passes.unionByName(rows_with_keys(earlier, "minute_key", passes.select("minute_key")))
+        passes = union_present(passes, carry.history("passes", ["minute_key"], passes))
         minutes = (
             cities.enrich(passes.distinct(), "monitor_id", "city", NO_CITY)
             .groupBy("city", "minute_key")

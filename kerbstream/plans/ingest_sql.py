@@ -44,8 +44,6 @@ SELECT 'passes' AS origin, monitor_id, car_id FROM traffic_passes
 UNION ALL
 SELECT 'topic', split_part(text, chr(9), 1), split_part(text, chr(9), 2)
 FROM {topic_texts("traffic")} WHERE contains(text, chr(9))
-UNION ALL
-VALUES ('literal', '001', 'TEST-1'), ('literal', '002', 'TEST-2')
 """
 
 SPEED_SIDE_OUTPUT = f"""

@@ -1,6 +1,6 @@
 """Dividing rows into branches and output partitions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,6 @@ from kerbstream.operators.routing import Branches, union_tagged
 from kerbstream.sinks.files import PARTITION, as_tuple_text, export_by_key, export_evenly, export_text
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
-from kerbstream.sources.generated import whole_numbers
 from kerbstream.storage import scratch_path
 
 
@@ -17,41 +16,32 @@ def _parity_tags(n: Column) -> Column:
     return F.array(F.when(n % 2 == 0, "first").otherwise("second"))
 
 
-def sequence_parity_split(
-    spark: SparkSession,
-    source: Source,
-    *,
-    first: int = 1,
-    last: int | None = None,
+def split_numbers(
+    numbers: DataFrame,
     tags_of: Callable[[Column], Column] = _parity_tags,
-    branches: tuple[str, ...] = ("first", "second"),
+    branches: Sequence[str] = ("first", "second"),
 ) -> DataFrame:
-    """Tag a range of numbers, even ones ``first`` and odd ones ``second``, and pick ``branches`` by tag.
+    """Tag the numbers ``n`` by the caller's rule, and return the ``branches`` that those tags pick.
 
-    By default the range has one number per pass.
+    By default even numbers are tagged ``first`` and odd ones ``second``.
     """
-    tagged = Branches(_numbers(spark, source, first, last), tags_of(F.col("n")))
+    tagged = Branches(numbers, tags_of(F.col("n")))
     return union_tagged({tag: tagged.pick(tag) for tag in branches}, "branch_tag").select("n", "branch_tag")
 
 
-def modulo_partitioned_files(
-    spark: SparkSession,
-    source: Source,
+def export_numbers(
+    numbers: DataFrame,
     destination: str | None = None,
-    *,
-    first: int = 1,
-    last: int | None = None,
-    placement: str = "n",
+    placement: Callable[[Column], Column] = lambda n: n,
     partitions: int = 4,
 ) -> DataFrame:
-    """Write a range of numbers as lines ``(n,1)``, one text file per partition.
+    """Write the numbers ``n`` as lines ``(n,1)``, one text file per partition, and read them back.
 
-    A number goes to the partition ``placement``, a SQL expression over ``n``, modulo ``partitions``.
-    By default the range has one number per pass.
+    A number goes to the partition that the caller's ``placement`` gives, modulo ``partitions``.
     """
-    numbers = _numbers(spark, source, first, last)
-    line = as_tuple_text(F.col("n"), F.lit(1))
-    return export_text(numbers, line, F.expr(placement), partitions, _or_scratch(spark, destination))
+    n = F.col("n")
+    path = _or_scratch(numbers.sparkSession, destination)
+    return export_text(numbers, as_tuple_text(n, F.lit(1)), placement(n), partitions, path)
 
 
 def key_partitioned_export(
@@ -76,11 +66,5 @@ def rebalanced_export(
     return export_evenly(passes, partitions, _or_scratch(spark, destination)).select("seq", "monitor_id", PARTITION)
 
 
-def _numbers(spark: SparkSession, source: Source, first: int, last: int | None) -> DataFrame:
-    if last is None:
-        last = first + feeds.read_table(spark, source, feeds.TRAFFIC_PASSES).count() - 1
-    return whole_numbers(spark, first, last)
-
-
 def _or_scratch(spark: SparkSession, destination: str | None) -> str:
     return destination or str(scratch_path(spark))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kerbstream.functions.times import millis
 from kerbstream.operators import measures
 from kerbstream.operators.graphs import hops_from
-from kerbstream.operators.lookups import Lookup, rows_with_keys
+from kerbstream.operators.lookups import Lookup
+from kerbstream.operators.routing import union_present
 from kerbstream.operators.running import concat_in_order, running
 from kerbstream.operators.sessions import sessions
 from kerbstream.operators.statistics import mean_and_median
@@ -40,8 +41,7 @@ def car_trajectory(spark: SparkSession, source: Source, run: Run = Run()) -> Dat
 
     def step(passes: DataFrame, carry: Carry) -> DataFrame:
         carry.extend("passes", passes)
-        if (earlier := carry.history("passes")) is not None:
-            passes = passes.unionByName(rows_with_keys(earlier, "car_id", passes.select("car_id")))
+        passes = union_present(passes, carry.history("passes", ["car_id"], passes))
         stops = passes.withColumn("route", F.concat("monitor_id", F.lit("\t")))
         routes = concat_in_order(stops, ["car_id"], _ROUTE_ORDER, "route", "", {"n_passes": measures.count()})
         return routes.select("car_id", "n_passes", "route")

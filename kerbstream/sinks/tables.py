@@ -1,6 +1,7 @@
 """Parquet tables that a stream fills one numbered batch at a time."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -63,19 +64,6 @@ class AppendTable:
         return self._folder / f"{BATCH_ID}={batch_id}"
 
 
-class TableFolder:
-    """The append tables in one folder, by name."""
-
-    def __init__(self, folder: SharedPath):
-        self._folder = folder
-        self._tables: dict[str, AppendTable] = {}
-
-    def __getitem__(self, name: str) -> AppendTable:
-        if name not in self._tables:
-            self._tables[name] = AppendTable(self._folder / name)
-        return self._tables[name]
-
-
 class KeyedTable:
     """A table with one row per key, for clusters without a database or a table format that can merge.
 
@@ -109,16 +97,28 @@ class KeyedTable:
             self._changes.expire_before(stored[0])
 
     def read(self) -> DataFrame:
-        stored = self._stored_ids()
-        if not stored:
+        rows = self.read_before(sys.maxsize)
+        if rows is None:
             raise FileNotFoundError("nothing has been written to this table yet")
-        rows = self._stored_rows(stored)
+        return rows
+
+    def read_before(
+        self, batch_id: int, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame | None:
+        """Return the table as it was before the latest or a future batch, if it existed.
+
+        ``select_keys`` filters the stored rows by key before their versions are merged.
+        """
+        stored = self._stored_ids(batch_id)
+        if not stored:
+            return None
+        rows = select_keys(self._stored_rows(stored))
         return (rows if len(stored) == 1 else self._newest(rows)).drop(BATCH_ID)
 
-    def _stored_ids(self) -> list[int]:
+    def _stored_ids(self, before: int = sys.maxsize) -> list[int]:
         """Return the id of the latest snapshot, followed by those of the changes since."""
-        latest = self._snapshots.batch_ids()[-1:]
-        return latest and latest + [change for change in self._changes.batch_ids() if change > latest[0]]
+        latest = [snapshot for snapshot in self._snapshots.batch_ids() if snapshot < before][-1:]
+        return latest and latest + [change for change in self._changes.batch_ids() if latest[0] < change < before]
 
     def _stored_rows(self, stored: list[int]) -> DataFrame:
         rows = self._snapshots.read_batches(stored[:1])
@@ -128,6 +128,25 @@ class KeyedTable:
         return newest(rows, self._keys, [self._version or BATCH_ID])
 
 
+class TableFolder:
+    """The tables in one folder, by name. Each is opened once, so that it knows what this run wrote."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+        self._appended: dict[str, AppendTable] = {}
+        self._keyed: dict[str, KeyedTable] = {}
+
+    def __getitem__(self, name: str) -> AppendTable:
+        if name not in self._appended:
+            self._appended[name] = AppendTable(self._folder / name)
+        return self._appended[name]
+
+    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
+        if name not in self._keyed:
+            self._keyed[name] = KeyedTable(self._folder / name, keys)
+        return self._keyed[name]
+
+
 def consume(rows: DataFrame) -> None:
     """Compute ``rows`` and discard them. A stateful query commits its state only when its batch is read."""
     rows.write.format("noop").mode("append").save()

@@ -52,9 +52,9 @@ def unseen_records(records: DataFrame, carry: Carry = WHOLE_TABLE) -> DataFrame:
     fresh = records.distinct()
     positions = carry.load("positions")
     if positions is not None:
-        suspects = _up_to_positions(records, positions, "semi").select(*RECORD_ID).distinct()
+        suspects = _up_to_positions(records, positions, "semi")
         if not suspects.isEmpty():
-            fresh = fresh.join(carry.history("record-ids").join(suspects, RECORD_ID, "semi"), RECORD_ID, "anti")
+            fresh = fresh.join(carry.history("record-ids", RECORD_ID, suspects), RECORD_ID, "anti")
     fresh = carry.cache_for_saving(fresh)
     carry.save("positions", end_positions(carry.resume("positions", fresh.select(*RECORD_ID))))
     carry.extend("record-ids", fresh.select(*RECORD_ID))

@@ -6,15 +6,25 @@ their state in Parquet tables, one version per batch. A batch reads only version
 itself, so running it again after a failure gives the same result.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstream.functions.times import END_OF_TIME_MS, START_OF_TIME_MS
-from kerbstream.sinks.tables import BATCH_ID, AppendTable, TableFolder
+from kerbstream.operators.lookups import rows_with_keys
+from kerbstream.operators.routing import union_present
+from kerbstream.sinks.tables import BATCH_ID, TableFolder
+from kerbstream.storage import cut_lineage
 
 
 class Carry:
-    """A micro-batch's access to the tables left by earlier batches, by name.
+    """A micro-batch's access to the state left by earlier batches, by name.
+
+    State is of three kinds. Rows that are only pending are replaced whole (:meth:`save`). One row
+    per key is updated for the batch's keys alone (:meth:`save_keys`). A history only grows
+    (:meth:`extend`).
 
     ``is_last`` says that no batch follows, so nothing is saved and nothing may be held back.
     ``frontier`` is the time, in epoch milliseconds, before which no later batch brings a row.
@@ -28,30 +38,44 @@ class Carry:
         self._saved: set[str] = set()
         self._cached: list[DataFrame] = []
 
+    def save(self, name: str, rows: DataFrame) -> None:
+        """Replace what later batches load under ``name``."""
+        if self._will_be_read(name):
+            table = self._tables[name]
+            table.write(rows, self._batch_id)
+            table.expire_before(max(self._earlier_ids(name), default=self._batch_id))
+
     def load(self, name: str) -> DataFrame | None:
         """Return the rows last saved under ``name`` by an earlier batch, if any."""
         return self._read(name, self._earlier_ids(name)[-1:])
 
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
-        """Return ``rows`` together with those saved under ``name``, which are null in columns they lack."""
-        saved = self.load(name)
-        return rows if saved is None else rows.unionByName(saved, allowMissingColumns=True)
-
-    def save(self, name: str, rows: DataFrame) -> None:
-        """Replace what later batches load under ``name``."""
-        if self.is_last:
-            return
-        table = self._write(name, rows)
-        table.expire_before(max(self._earlier_ids(name), default=self._batch_id))
+        """Return ``rows`` together with those saved under ``name``."""
+        return union_present(rows, self.load(name))
+
+    def save_keys(self, name: str, keys: Sequence[str], rows: DataFrame) -> None:
+        """Store ``rows``, one per key, leaving the other keys' rows as they are."""
+        if not keys:
+            self.save(name, rows)
+        elif self._will_be_read(name):
+            self._tables.keyed(name, keys).write(rows, self._batch_id)
+
+    def load_keys(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
+        """Return what earlier batches stored under ``name`` for the keys of ``rows``, if anything."""
+        if not keys or self._tables is None:
+            return self.load(name)
+        stored = self._tables.keyed(name, keys).read_before(self._batch_id, partial(self._of_keys, keys, rows))
+        return None if stored is None else self.cache(stored)
 
     def extend(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the history called ``name``, leaving its earlier rows in place."""
-        if not self.is_last:
-            self._write(name, rows)
+        """Add ``rows`` to the history called ``name``."""
+        if self._will_be_read(name):
+            self._tables[name].write(rows, self._batch_id)
 
-    def history(self, name: str) -> DataFrame | None:
-        """Return all that earlier batches added to the history called ``name``, if anything."""
-        return self._read(name, self._earlier_ids(name))
+    def history(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
+        """Return what earlier batches added to a history for the keys of ``rows``, if anything."""
+        stored = self._read(name, self._earlier_ids(name))
+        return None if stored is None else self._of_keys(keys, rows, stored)
 
     def release(self, name: str, rows: DataFrame, ready: Column) -> DataFrame:
         """Return the new and the waiting rows that are ``ready``, and keep the others waiting."""
@@ -77,9 +101,10 @@ class Carry:
         self.frontier = max(self.frontier, frontier)
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache ``rows`` until the batch is done."""
-        if self._tables is not None:
-            self._cached.append(rows.persist())
+        """Keep ``rows`` until the batch is done. A whole table has no such end, so they are checkpointed."""
+        if self._tables is None:
+            return cut_lineage(rows)
+        self._cached.append(rows.persist())
         return rows
 
     def cache_for_saving(self, rows: DataFrame) -> DataFrame:
@@ -98,12 +123,18 @@ class Carry:
     def _read(self, name: str, batch_ids: list[int]) -> DataFrame | None:
         return self._tables[name].read_batches(batch_ids).drop(BATCH_ID) if batch_ids else None
 
-    def _write(self, name: str, rows: DataFrame) -> AppendTable:
+    def _of_keys(self, keys: Sequence[str], rows: DataFrame, stored: DataFrame) -> DataFrame:
+        # Inside a struct, a null key equals a null key.
+        key = F.struct(*keys).alias("_state_key")
+        return rows_with_keys(stored.select("*", key), "_state_key", rows.select(key), keep=self.cache).drop("_state_key")
+
+    def _will_be_read(self, name: str) -> bool:
+        if self.is_last:
+            return False
         if name in self._saved:
             raise ValueError(f"two operators of one job both keep their state under {name!r}")
         self._saved.add(name)
-        self._tables[name].write(rows, self._batch_id)
-        return self._tables[name]
+        return True
 
 
 # A table is a stream of one batch: nothing comes before it and nothing after.

@@ -1,7 +1,8 @@
 """Every job whose result is stated in SQL gives that result, however its input is stored or delivered."""
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ JOBS = all_jobs()
 SQL = {
     name: sql
     for name, job in JOBS.items()
-    if (sql := getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper(), None))
+    if find_spec(f"{job.__module__}_sql") and (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 CASES = [
     (name, scenario)

@@ -6,8 +6,9 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstream.operators.as_of import lookup_as_of
 from kerbstream.operators.graphs import connected_groups, hops_from
-from kerbstream.operators.lookups import BROADCAST_BYTES, Lookup, lookup_as_of, rows_with_keys
+from kerbstream.operators.lookups import BROADCAST_BYTES, Lookup, rows_with_keys
 from kerbstream.sources.generated import literal_rows
 from tests.support import assert_same_rows, flat, plan_of, rows_of, run_in_batches
 

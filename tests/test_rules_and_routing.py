@@ -9,7 +9,7 @@ from kerbstream.operators.routing import Branches, connect, union_tagged
 from kerbstream.operators.statistics import fit_lines, mean_and_median
 from kerbstream.operators.table_functions import TableFunction
 from kerbstream.operators.tasks import iterate
-from kerbstream.plans import custom_rules, word_windows, words
+from kerbstream.plans import custom_rules, layout, word_windows, words
 from kerbstream.sources.generated import literal_rows, whole_numbers
 from tests import odd_feeds
 from tests.support import assert_same_rows, rows_of
@@ -22,6 +22,11 @@ def test_a_row_is_in_the_branch_of_each_of_its_tags(spark):
     assert rows_of(branches.pick("even", "negative")) == [(-2,), (-1,), (0,), (2,)]
 
 
+def test_numbers_split_by_parity_also_below_zero(spark):
+    split = layout.split_numbers(whole_numbers(spark, -2, 1))
+    assert sorted(rows_of(split)) == [(-2, "first"), (-1, "second"), (0, "first"), (1, "second")]
+
+
 def test_union_refuses_different_types_and_connect_takes_different_columns(spark):
     small, wide = literal_rows(spark, [(1,)], "n int"), literal_rows(spark, [(2,)], "n bigint")
     with pytest.raises(TypeError, match="different columns"):

@@ -11,7 +11,7 @@ from kerbstream.sinks.key_value import HASH, KeyValueSink
 from kerbstream.sinks.tables import AppendTable, KeyedTable
 from kerbstream.sinks.wide_column import WideColumnSink
 from kerbstream.sources import feeds
-from kerbstream.sources.generated import literal_rows
+from kerbstream.sources.generated import literal_rows, whole_numbers
 from kerbstream.storage import SharedPath
 from kerbstream.streaming.job import Run, StreamJob
 from tests import odd_feeds
@@ -136,7 +136,7 @@ def test_cells_are_put_with_their_version(spark, tmp_path):
 
 
 def test_numbers_are_written_to_one_file_per_partition(spark, tmp_path):
-    layout.modulo_partitioned_files(spark, {}, str(tmp_path / "out"), last=10)
+    layout.export_numbers(whole_numbers(spark, 1, 10), str(tmp_path / "out"))
     files = [sorted(path.read_text().split()) for path in sorted(tmp_path.glob("out/partition_no=*/part-*"))]
     assert files == [["(4,1)", "(8,1)"], ["(1,1)", "(5,1)", "(9,1)"], ["(10,1)", "(2,1)", "(6,1)"], ["(3,1)", "(7,1)"]]
 

@@ -241,6 +241,14 @@ def test_records_count_once_even_if_fetched_out_of_order(spark, tmp_path, delive
     assert sorted(row.offset_no for row in records.collect()) == [1, 2, 5, 6, 7]
 
 
+def test_literal_rows_come_once_however_often_the_job_restarts(spark, tmp_path, deliver, run):
+    deliver("topic_records", [a_record(1, "002\tB-2")])
+    for seq in (1, 2):
+        deliver("traffic_passes", [a_pass(seq, seq)])
+        sightings = ingest.sighting_union(spark, tmp_path, run, extra_sightings=[("003", "C-3")])
+    assert sorted(row.origin for row in sightings.collect()) == ["literal", "passes", "passes", "topic"]
+
+
 def test_the_live_row_count_is_emitted_after_every_batch(spark, tmp_path, deliver, run):
     deliver("score_lines", [(1, "1 a 5"), (2, "bad")])
     deliver("score_lines", [(3, "2 b 6"), (4, "2 b 6")])

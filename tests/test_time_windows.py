@@ -1,5 +1,6 @@
 """Time windows, rankings, sessions and watermarks, against brute force and worked examples."""
 
+import math
 import random
 from collections import defaultdict
 
@@ -7,14 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
-from kerbstream.operators.lateness import (
-    WATERMARK,
-    judge_lateness,
-    number_firings,
-    rows_of_firing,
-    with_marker_watermark,
-    with_watermark,
-)
+from kerbstream.operators.closings import in_open_windows
+from kerbstream.operators.lateness import judge_lateness, number_firings, rows_of_firing, with_watermark
 from kerbstream.operators.ranking import rank_in_sliding_windows
 from kerbstream.operators.sessions import sessions
 from kerbstream.operators.table_functions import TableFunction, apply_to_windows
@@ -109,12 +104,31 @@ def test_sessions_close_only_after_more_than_the_gap(spark, tmp_path):
     assert list(map(sorted, emitted)) == [[], [], [(0, 50, 7)], [(61, 61, 1), (111, 111, 1)]]
 
 
-@pytest.mark.parametrize(("markers_only", "last"), [(False, 17_000), (True, -1_000)])
-def test_marker_watermarks(spark, markers_only, last):
-    ticks = [(1, "002", 500), (2, "001", 1_000), (3, "002", 20_000), (4, "001", 2_000), (5, "002", 0)]
-    rows = literal_rows(spark, ticks, "seq int, monitor string, ms bigint")
-    marked = with_marker_watermark(rows, "seq", "ms", F.col("monitor") == "001", "3 seconds", markers_only=markers_only)
-    assert [row[WATERMARK] for row in marked.orderBy("seq").collect()] == [None, None, -2_000, -2_000, last]
+@pytest.mark.parametrize("moved_by", ["every row", "markers alone", "all rows at markers"])
+def test_rows_reach_the_windows_that_their_watermark_has_not_closed(spark, tmp_path, moved_by):
+    size, slide, delay = 10, 3, 2
+    windows = windows_of(size, slide)
+    lag = random.Random(9).choice
+    batches = [[(2 * seq, ms - lag([0, 0, 3, 8, 15]), *rest) for seq, ms, *rest in batch] for batch in BATCHES]
+    # A row from far ahead, in a batch without a marker.
+    batches.insert(2, [(batches[1][-1][0] + 1, 65, "a", 0)])
+
+    expected, newest, watermark = [], -math.inf, -math.inf
+    for seq, ms, _, value in flat(batches):
+        expected += [(start, seq) for start in starts_of(ms, size, slide) if watermark < start + size - 1]
+        if value == 7 or moved_by != "markers alone":
+            newest = max(newest, ms)
+        if value == 7 or moved_by == "every row":
+            watermark = newest - delay
+
+    is_marker = F.col("value") == 7
+    rule = {"markers alone": {"tick_ms": F.when(is_marker, F.col("ms"))}, "all rows at markers": {"is_marker": is_marker}}
+
+    def step(rows, carry):
+        kept = in_open_windows(rows, windows, "seq", "ms", f"{delay} milliseconds", carry, **rule.get(moved_by, {}))
+        return windows.expand(kept).select("window_start_ms", "seq")
+
+    assert_same_rows(flat(run_in_batches(spark, tmp_path, batches, SCHEMA, step)), expected)
 
 
 def test_a_window_fires_again_whole_for_each_tardy_row(spark):
