@@ -91,7 +91,8 @@ def accumulate(
     seeded = union_present(sliced.withColumn(_STATE, F.lit(None).cast("binary")), saved)
     if slices.hot_hashes:
         hot = union_present(_accumulate_per_task(sliced.where(slices.is_hot), [key, SLICE], value, rules), saved)
-        seeded = union_present(seeded, map_tuples(_together(hot.where(slices.is_hot), key, SLICE), merge_earlier, hot.schema))
+        seeds = map_tuples(_together(hot.where(slices.is_hot), key, SLICE), merge_earlier, hot.schema)
+        seeded = union_present(seeded, seeds)
     in_order = slices.spread(seeded).sortWithinPartitions(key, order).select(key, order, value, _STATE)
     return map_tuples(in_order, scan, _schema(rows, [order, key], rules.result_schema))
 

@@ -16,3 +16,8 @@ def as_changelog(updates: DataFrame, value: str, previous: Column) -> DataFrame:
         .where(is_add | previous.isNotNull())
         .withColumn(value, F.when(is_add, F.col(value)).otherwise(previous))
     )
+
+
+def count_changelog(counted: DataFrame, count: str) -> DataFrame:
+    """Make the changelog of a running ``count``, whose previous value is always one less."""
+    return as_changelog(counted, count, F.nullif(F.col(count) - 1, F.lit(0)))

@@ -1,9 +1,9 @@
 """Which rows reach their event-time windows before a watermark closes them.
 
 The watermark is the greatest time that has arrived, less a delay, and moves with every row. A window
-closes when the watermark reaches its last millisecond. To judge a row it is enough to know *which
-arrival closed its window*. That table has one row per window and comes from an aggregate, so the
-rows themselves are neither sorted nor shuffled.
+closes when the watermark reaches its last millisecond. To tell whether a row is late, it is enough to
+know *which arrival closed its window*. That table has one row per window and comes from an
+aggregate, so the rows themselves are neither sorted nor shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -55,8 +55,8 @@ def in_open_windows(
         closed_now = carry.raise_high_water("closed-window", table.entries(FIRST, _CLOSED_AT), F.col(FIRST))
         if closed_now is not None:
             carry.advance_to(closed_now + windows.size)
-    judged = table.enrich(spans, FIRST, _CLOSED_AT, default=F.col(arrival))
-    return judged.where(F.col(arrival) <= F.col(_CLOSED_AT)).drop(_CLOSED_AT)
+    compared = table.enrich(spans, FIRST, _CLOSED_AT, default=F.col(arrival))
+    return compared.where(F.col(arrival) <= F.col(_CLOSED_AT)).drop(_CLOSED_AT)
 
 
 def lost_under_delays(rows: DataFrame, size: str, arrival: str, time_ms: str, delays_ms: Sequence[int]) -> DataFrame:
@@ -82,9 +82,9 @@ def _closing_arrivals(
     # A row names its own window, which needs an entry, and the last window that it would close.
     closes = (event(windows.first_start(mark + 1) - windows.slide, name) for name, mark in watermarks.items())
     events = carry.resume("unmarked-ticks", spans.select(F.inline(F.array(event(F.col(FIRST), None), *closes))))
-    firsts = events.where(F.col(FIRST).isNotNull()).groupBy(FIRST).agg(*(F.min(name).alias(name) for name in watermarks))
-    # Closing a window closes all earlier ones too.
     earliest = {name: measures.least(name) for name in watermarks}
+    firsts = events.where(F.col(FIRST).isNotNull()).groupBy(FIRST).agg(*measures.merged(earliest))
+    # Closing a window closes all earlier ones too.
     backwards = firsts.withColumn("_backwards", -F.col(FIRST))
     return running_over_ticks(backwards, "_backwards", windows.slide, earliest).drop("_backwards")
 

@@ -41,7 +41,8 @@ def count_windows(
     if not carry.is_last:
         recent = carry.cache(recent)
         packed = F.collect_list(F.struct(*numbered.drop(*keys).columns)).alias("last_rows")
-        carry.save_keys(state, keys, last_rows(recent, keys, size).groupBy(*keys).agg(F.max(ROW_NO).alias(ROW_NO), packed))
+        ends = last_rows(recent, keys, size).groupBy(*keys).agg(F.max(ROW_NO).alias(ROW_NO), packed)
+        carry.save_keys(state, keys, ends)
 
     is_due = F.bool_or(F.col("_is_new") & (F.col(ROW_NO) == F.col(LAST_ROW_NO)))
     return (

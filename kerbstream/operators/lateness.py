@@ -34,7 +34,7 @@ def with_watermark(
     return running(rows, [], [arrival], {WATERMARK: measures.greatest(tick_ms - delay_ms).before()}, carry)
 
 
-def judge_lateness(rows: DataFrame, time_ms: str, size: str, lateness: str) -> DataFrame:
+def classify_lateness(rows: DataFrame, time_ms: str, size: str, lateness: str) -> DataFrame:
     """Add each watermarked row's tumbling window, and whether it ``is_tardy`` or even ``is_too_late``.
 
     A tardy row comes after its window fired. It is too late if the window's ``lateness`` is over too.
@@ -52,14 +52,14 @@ def judge_lateness(rows: DataFrame, time_ms: str, size: str, lateness: str) -> D
     )
 
 
-def number_firings(judged: DataFrame, arrival: str, lateness: str, carry: Carry = WHOLE_TABLE) -> DataFrame:
+def number_firings(classified: DataFrame, arrival: str, lateness: str, carry: Carry = WHOLE_TABLE) -> DataFrame:
     """Return the kept rows of windows that have fired, with ``firing_no`` and ``n_rows`` so far.
 
     A window fires once for its punctual rows and again for each tardy one. ``firing_no`` is the
     first firing that carries a row; all later ones carry it too. Storing the row once keeps the
     output linear where repeating it per firing would be quadratic.
     """
-    kept = judged.where(~F.col("is_too_late"))
+    kept = classified.where(~F.col("is_too_late"))
     fired = carry.release("unfired", kept, ready=F.col(END) <= carry.frontier)
     weighted = carry.resume("fired", fired.withColumns({"n_rows": F.lit(1), "n_tardy": F.col("is_tardy").cast("int")}))
     counts = {name: measures.total(name) for name in ("n_rows", "n_tardy")}

@@ -18,19 +18,32 @@ from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 KEY, TIME, ID = "key", "time_ms", "event_id"
 
 
-def bursts(events: DataFrame, min_events: int, within: str, carry: Carry = WHOLE_TABLE) -> DataFrame:
+def bursts(
+    events: DataFrame,
+    min_events: int,
+    within: str,
+    carry: Carry = WHOLE_TABLE,
+    *,
+    is_break: Column | None = None,
+    nested: bool = True,
+) -> DataFrame:
     """Find every stretch of ``min_events`` or more consecutive events that spans less than ``within``.
 
-    Overlapping and nested stretches are all returned, as ``key`` and the array ``events`` of
-    ``(time_ms, event_id)``. Repeated events count once.
+    Returns ``key`` and the array ``events`` of ``(time_ms, event_id)``. Repeated events count once.
 
     A key is cut into time cells as long as ``within``, and a stretch is found in the cell of its last
     event, which also sees the cell before. No group is larger than twice the longest stretch.
+
+    :param is_break: marks events that are part of no stretch, and that no stretch may cross.
+    :param nested: if false, each event ends only its longest stretch, and not the shorter ones too.
     """
     within_ms = millis(within)
     if min_events < 1 or within_ms < 1:
         raise ValueError("a burst needs at least one event and a positive time limit")
-    ready = _in_time_order(events.select(KEY, TIME, ID), carry)
+    if is_break is None:
+        ready = _in_time_order(events.select(KEY, TIME, ID), carry).withColumn("breaks", F.lit(0))
+    else:
+        ready = _between_breaks(events.select(KEY, TIME, ID, is_break.alias("is_break")), carry)
     recent = carry.resume("recent-events", ready.withColumn("is_new", F.lit(True)))
     matched_later = recent.where(F.col(TIME) > carry.frontier - within_ms)
     carry.save("recent-events", matched_later.withColumn("is_new", F.lit(False)))
@@ -38,7 +51,7 @@ def bursts(events: DataFrame, min_events: int, within: str, carry: Carry = WHOLE
     own_cell = floor_to(F.col(TIME), within_ms)
     cells = (
         recent.withColumn("cell", F.explode(F.array(own_cell, own_cell + within_ms)))
-        .groupBy("cell", KEY)
+        .groupBy("cell", KEY, "breaks")
         .agg(F.sort_array(F.collect_set(F.struct(TIME, ID, "is_new"))).alias("seen"))
         .where(F.size("seen") >= min_events)
     )
@@ -47,9 +60,11 @@ def bursts(events: DataFrame, min_events: int, within: str, carry: Carry = WHOLE
     longest = (
         cells.withColumn("last", F.explode("seen"))
         .where(last["is_new"] & (last[TIME] >= F.col("cell")))
-        .select(KEY, last[ID].alias(ID), F.transform(reach, lambda e: e.dropFields("is_new")).alias("events"))
+        .select(KEY, last[ID].alias(ID), F.transform(reach, lambda event: event.dropFields("is_new")).alias("events"))
         .where(F.size("events") >= min_events)
     )
+    if not nested:
+        return longest.drop(ID)
     # One long burst gives many stretches, so its events are shared among tasks before they are listed.
     return (
         longest.repartition(task_count(events.sparkSession), ID)
@@ -58,6 +73,13 @@ def bursts(events: DataFrame, min_events: int, within: str, carry: Carry = WHOLE
     )
 
 
+def _between_breaks(events: DataFrame, carry: Carry) -> DataFrame:
+    """Return the due events that aren't breaks, with the number of their key's ``breaks`` before them."""
+    ready = carry.cache(_in_time_order(events, carry).distinct())
+    counted = running(ready, [KEY], [TIME, ID], {"breaks": measures.total(F.col("is_break").cast("int"))}, carry)
+    return carry.cache_for_saving(counted.where(~F.col("is_break")).drop("is_break"))
+
+
 def streaks(events: DataFrame, min_events: int, within: str, carry: Carry = WHOLE_TABLE) -> DataFrame:
     """Find the unbroken runs of events in which some ``min_events`` in a row span less than ``within``.
 
@@ -67,7 +89,7 @@ def streaks(events: DataFrame, min_events: int, within: str, carry: Carry = WHOL
     """
     if min_events < 1:
         raise ValueError("a streak needs at least one event")
-    ready = _in_time_order(events.select(KEY, TIME, ID, "is_break").distinct(), carry)
+    ready = _in_time_order(events.select(KEY, TIME, ID, "is_break"), carry).distinct()
     recent = carry.cache(carry.resume("streak-ends", ready.withColumn("is_new", F.lit(True))))
     breaks = {"breaks": measures.total(F.col("is_break").cast("int")), ROW_NO: measures.count()}
     numbered = carry.cache_for_saving(
@@ -128,7 +150,7 @@ def deadlines(events: DataFrame, timeout: str, carry: Carry = WHOLE_TABLE) -> Da
     ``event_id`` and ``time_ms`` of each closed opening, and ``answer_ms``, which is null for a timeout.
 
     A key is always closed after an answer, so the stretches between answers are independent and
-    are judged in parallel. Of the openings at one instant in a stretch only the first can count.
+    are settled in parallel. Of the openings at one instant in a stretch only the first can count.
     """
     timeout_ms = millis(timeout)
     ready = carry.resume("unanswered", _in_time_order(events.select(KEY, TIME, ID, "is_answer"), carry))
@@ -142,7 +164,7 @@ def deadlines(events: DataFrame, timeout: str, carry: Carry = WHOLE_TABLE) -> Da
     attempts = F.col("attempts")
     openings = F.aggregate(F.slice(attempts, 2, F.size(attempts)), F.slice(attempts, 1, 1), open_unless_open)
     answer_ms = F.col("answer")[TIME]
-    judged = carry.cache(
+    settled = carry.cache(
         running(backwards, [KEY], ["_time", "_id"], {"answer": next_answer})
         .where(~F.col("is_answer"))
         .groupBy(KEY, "answer", TIME)
@@ -153,8 +175,8 @@ def deadlines(events: DataFrame, timeout: str, carry: Carry = WHOLE_TABLE) -> Da
         .select(KEY, ID, TIME, F.when(answer_ms < F.col(TIME) + timeout_ms, answer_ms).alias("answer_ms"))
     )
     is_closed = F.col("answer_ms").isNotNull() | (F.col(TIME) + timeout_ms <= carry.frontier)
-    carry.save("unanswered", judged.where(~is_closed).select(KEY, TIME, ID, F.lit(False).alias("is_answer")))
-    return judged if carry.is_last else judged.where(is_closed)
+    carry.save("unanswered", settled.where(~is_closed).select(KEY, TIME, ID, F.lit(False).alias("is_answer")))
+    return settled if carry.is_last else settled.where(is_closed)
 
 
 def _in_time_order(events: DataFrame, carry: Carry) -> DataFrame:

@@ -15,6 +15,12 @@ def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(*rows.columns)
 
 
+def use_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, ahead of heavy work. A large scan is left as it is."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores else scanned
+
+
 class Branches:
     """Rows under any number of tags each, from which consumers pick by tag.
 

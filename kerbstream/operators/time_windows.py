@@ -133,8 +133,9 @@ def cumulative_counts(
     """
     period_ms = millis(period)
     new = rows.select(key, floor_to(time_ms, period_ms).alias(START), F.lit(1).alias("n"), F.lit(True).alias("is_new"))
-    counts = carry.resume("periods", new).groupBy(key, START).agg(F.sum("n").alias("n"), F.max("is_new").alias("is_new"))
-    counts = carry.cache_for_saving(counts)
+    counts = carry.cache_for_saving(
+        carry.resume("periods", new).groupBy(key, START).agg(F.sum("n").alias("n"), F.max("is_new").alias("is_new"))
+    )
     last_settled = (carry.frontier // period_ms - 1) * period_ms
     folded = counts.withColumn(START, F.greatest(START, F.lit(last_settled)))
     carry.save("periods", folded.groupBy(key, START).agg(F.sum("n").alias("n")))

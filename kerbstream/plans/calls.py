@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
+from kerbstream.operators.changelog import count_changelog
 from kerbstream.operators.closings import in_open_windows
 from kerbstream.operators.graphs import connected_groups
 from kerbstream.operators.records import accepted, rejected
+from kerbstream.operators.running import running
 from kerbstream.operators.time_windows import TimeWindows
 from kerbstream.plans.formats import CALL_RECORD
 from kerbstream.sources import feeds
@@ -54,6 +56,18 @@ def station_call_counts(spark: SparkSession, source: Source, run: Run = Run()) -
     return job.upsert(spark.sql(query), ["sid"])
 
 
+def station_call_changelog(spark: SparkSession, source: Source, run: Run = Run()) -> DataFrame:
+    """Publish each station's number of successful calls as a changelog, with one update per call."""
+    job = _job_with_view(spark, source, run)
+
+    def step(calls: DataFrame, carry: Carry) -> DataFrame:
+        counted = running(carry.cache(calls), ["sid"], ["seq"], {"n_successful": measures.count()}, carry)
+        return count_changelog(counted, "n_successful").select("seq", "is_add", "sid", "n_successful")
+
+    successes = spark.sql(f"SELECT seq, sid FROM {VIEW} WHERE call_type = 'success'")
+    return job.process(successes, step, ordered_by="seq").output()
+
+
 def station_tumbling_calls(
     spark: SparkSession, source: Source, run: Run = Run(), *, size: str = "5 seconds", delay: str = "2 seconds"
 ) -> DataFrame:

@@ -21,6 +21,13 @@ FROM ({CALL_RECORD_LOAD})
 GROUP BY sid
 """
 
+STATION_CALL_CHANGELOG = f"""
+WITH counts AS (SELECT seq, sid, row_number() OVER (PARTITION BY sid ORDER BY seq) AS n FROM ({SUCCESSFUL_CALLS}))
+SELECT seq, true AS is_add, sid, n AS n_successful FROM counts
+UNION ALL
+SELECT seq, false, sid, n - 1 FROM counts WHERE n > 1
+"""
+
 STATION_TUMBLING_CALLS = f"""
 SELECT window_start_ms, window_end_ms, sid, count(*) AS n_calls, sum(duration)::BIGINT AS total_duration
 FROM {in_windows(_WATERMARKED_CALLS, "call_time", 5_000)}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
 from kerbstream.operators.closings import in_open_windows, lost_under_delays
-from kerbstream.operators.lateness import WATERMARK, judge_lateness, number_firings, with_watermark
+from kerbstream.operators.lateness import WATERMARK, classify_lateness, number_firings, with_watermark
 from kerbstream.operators.records import timed_words
 from kerbstream.operators.time_windows import END, START, TimeWindows
 from kerbstream.plans.inputs import pass_stream, pass_table
@@ -64,15 +64,15 @@ def allowed_lateness_firings(
     job = StreamJob(spark, source, run)
 
     def step(lines: DataFrame, carry: Carry) -> dict[str, DataFrame]:
-        judged = _judge_lines(lines, size, delay, lateness, carry)
-        fired = carry.cache(number_firings(judged, "seq", lateness, carry))
+        classified = _classify_lines(lines, size, delay, lateness, carry)
+        fired = carry.cache(number_firings(classified, "seq", lateness, carry))
         firings = fired.groupBy(START, END, "firing_no").agg(
             F.max("is_tardy").alias("is_update"), F.max("n_rows").alias("n_lines"), F.max("seq").alias("last_seq")
         )
         return {
             MAIN: fired.select(START, "firing_no", "seq", "event_ms", "payload"),
             _FIRINGS: firings,
-            LATE: _verdicts(judged, too_late=True),
+            LATE: _verdicts(classified, too_late=True),
         }
 
     return job.process(_payload_lines(job), step, ordered_by="seq").output(_FIRINGS)
@@ -91,8 +91,8 @@ def late_line_side_output(
     job = StreamJob(spark, source, run)
 
     def step(lines: DataFrame, carry: Carry) -> dict[str, DataFrame]:
-        judged = _judge_lines(lines, size, delay, lateness, carry)
-        return {MAIN: _verdicts(judged, too_late=False), LATE: _verdicts(judged, too_late=True)}
+        classified = _classify_lines(lines, size, delay, lateness, carry)
+        return {MAIN: _verdicts(classified, too_late=False), LATE: _verdicts(classified, too_late=True)}
 
     return job.process(_payload_lines(job), step, ordered_by="seq").output(LATE)
 
@@ -174,10 +174,10 @@ def _payload_lines(job: StreamJob) -> DataFrame:
     return lines.select("seq", "event_ms", F.get("words", 0).alias("payload")).where(F.col("payload").isNotNull())
 
 
-def _judge_lines(lines: DataFrame, size: str, delay: str, lateness: str, carry: Carry) -> DataFrame:
+def _classify_lines(lines: DataFrame, size: str, delay: str, lateness: str, carry: Carry) -> DataFrame:
     watermarked = with_watermark(lines, "seq", F.col("event_ms"), delay, carry)
-    return carry.cache(judge_lateness(watermarked, "event_ms", size, lateness))
+    return carry.cache(classify_lateness(watermarked, "event_ms", size, lateness))
 
 
-def _verdicts(judged: DataFrame, too_late: bool) -> DataFrame:
-    return judged.where(F.col("is_too_late") == too_late).select("seq", "event_ms", "payload", START, WATERMARK)
+def _verdicts(classified: DataFrame, too_late: bool) -> DataFrame:
+    return classified.where(F.col("is_too_late") == too_late).select("seq", "event_ms", "payload", START, WATERMARK)

@@ -40,7 +40,7 @@ def traffic_feed_publish(
 ) -> DataFrame:
     """Publish raw camera export lines as tab-separated messages of monitor, car, time and speed.
 
-    Only the number of fields is checked; judging values is left to consumers. Short lines go to the
+    Only the number of fields is checked; checking the values is left to consumers. Short lines go to the
     output ``rejected``. A message's header ``seq`` leads back to its line.
     """
     job = StreamJob(spark, source, run)
@@ -135,7 +135,8 @@ def topic_pass_feed(spark: SparkSession, source: Source, run: Run = Run(), *, to
         return numbered.select("seq", F.col("appended_at").alias("arrived_at"), *formats.TRAFFIC_MESSAGE.fields)
 
     line = text.utf8_or_null(F.col("msg_value")).alias("line")
-    return job.process(topic_stream(job, topic).select(*RECORD_ID, "appended_at", line), step, clock=appended_ms).output()
+    records = topic_stream(job, topic).select(*RECORD_ID, "appended_at", line)
+    return job.process(records, step, clock=appended_ms).output()
 
 
 def watched_folder_ingest(spark: SparkSession, source: str, run: Run = Run()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Detecting attacks from failed logins.
 
-An attempt is judged once the feed has gone ``delay`` beyond it. Attempts that come later still go to
+An attempt is taken up once the feed has gone ``delay`` beyond it. One that comes even later goes to
 the output ``late``.
 """
 
@@ -21,17 +21,24 @@ def login_failure_matches(
     *,
     min_failures: int = 3,
     within: str = "10 seconds",
+    consecutive: bool = False,
+    nested: bool = True,
     delay: str = "1 hour",
 ) -> DataFrame:
     """Report every stretch of ``min_failures`` or more failures by one user that spans less than ``within``.
 
-    A success in between doesn't break a stretch, and overlapping stretches are all reported.
+    A success in between breaks a stretch only if the failures must be ``consecutive``. Overlapping
+    stretches are all reported; without ``nested``, only the longest that ends at each failure.
     """
     job = StreamJob(spark, source, run)
 
     def step(attempts: DataFrame, carry: Carry) -> DataFrame:
+        if consecutive:
+            found = bursts(attempts, min_failures, within, carry, is_break=F.col("succeeded"), nested=nested)
+        else:
+            found = bursts(attempts.where(~F.col("succeeded")), min_failures, within, carry, nested=nested)
         ids = F.col("events")[ID]
-        return bursts(attempts.where(~F.col("succeeded")), min_failures, within, carry).select(
+        return found.select(
             F.col(KEY).alias("username"),
             F.element_at(ids, 1).alias("first_id"),
             F.element_at(ids, -1).alias("last_id"),

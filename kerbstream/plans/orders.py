@@ -21,8 +21,8 @@ def order_payment_timeouts(
 ) -> DataFrame:
     """Report orders paid within ``timeout`` in the output ``main``, and the others in ``timeouts``.
 
-    An event is judged once the log has gone ``delay`` beyond it, so an order times out without any
-    further event of its own. Events that come later still go to the output ``late``, and invalid
+    An event is taken up once the log has gone ``delay`` beyond it, so an order times out without any
+    further event of its own. Events that come even later go to the output ``late``, and invalid
     lines to ``rejected``.
     """
     job = StreamJob(spark, source, run)

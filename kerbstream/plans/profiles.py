@@ -20,14 +20,16 @@ from kerbstream.streaming.job import Run, StreamJob
 
 def wide_row_values(spark: SparkSession, source: Source) -> DataFrame:
     """Fetch the newest cells of every car seen, with one row per piece of their pipe-separated values."""
-    cells = newest(_cells_of_cars_seen(spark, source), CELL_KEY, ["cell_ts"]).where(F.col("cell_value") != "")
-    return cells.select(*CELL_KEY, F.posexplode(split_pieces(F.col("cell_value"), "|")).alias("piece_pos", "piece"))
+    cells = newest(feeds.read_table(spark, source, feeds.WIDE_CELLS), CELL_KEY, ["cell_ts"])
+    pieces = F.posexplode(split_pieces(F.col("cell_value"), "|")).alias("piece_pos", "piece")
+    return _of_cars_seen(cells.where(F.col("cell_value") != ""), source).select(*CELL_KEY, pieces)
 
 
 def wide_row_qualifiers(spark: SparkSession, source: Source) -> DataFrame:
     """List the column names of every car seen, numbered from 0 in the byte order that the store uses."""
-    names = _cells_of_cars_seen(spark, source).where(F.col("qualifier") != "").select(*CELL_KEY).distinct()
-    numbered = running(cut_lineage(names), ["row_key"], ["col_family", "qualifier"], {"n": measures.count()})
+    cells = feeds.read_table(spark, source, feeds.WIDE_CELLS).where(F.col("qualifier") != "")
+    names = cut_lineage(_of_cars_seen(cells.select(*CELL_KEY).distinct(), source))
+    numbered = running(names, ["row_key"], ["col_family", "qualifier"], {"n": measures.count()})
     return numbered.select(*CELL_KEY, (F.col("n") - 1).cast("int").alias("name_pos"))
 
 
@@ -52,6 +54,5 @@ def wide_cell_upsert(
     return None if hbase_host else table.read()
 
 
-def _cells_of_cars_seen(spark: SparkSession, source: Source) -> DataFrame:
-    cells = feeds.read_table(spark, source, feeds.WIDE_CELLS)
-    return rows_with_keys(cells, "row_key", pass_table(spark, source, "car_id"))
+def _of_cars_seen(cells: DataFrame, source: Source) -> DataFrame:
+    return rows_with_keys(cells, "row_key", pass_table(cells.sparkSession, source, "car_id"))

@@ -1,6 +1,6 @@
 """The text feed in windows of time, of word count and of activity."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.functions import text
@@ -55,21 +55,16 @@ def window_word_concat(
     spark: SparkSession, source: Source, run: Run = Run(), *, size: str = "10 seconds", separator: str = ","
 ) -> DataFrame:
     """Deliver all words of each tumbling window as one text, in order of arrival, with their number."""
-    job = StreamJob(spark, source, run)
-    windows = TimeWindows(size)
-    pieces = text.split_pieces(F.col("line"))
-    lines = job.read(feeds.TEXT_LINES).select(
-        "seq", "arrived_at", F.array_size(pieces).alias("n_words"), F.array_join(pieces, separator).alias("words")
-    )
+    texts = _concat_per_window(StreamJob(spark, source, run), size, text.split_pieces(F.col("line")), separator)
+    return texts.toDF(START, END, "n_words", "words")
 
-    def step(rows: DataFrame, carry: Carry) -> DataFrame:
-        spans = windows.assign(rows.where(F.col("n_words") > 0), arrival_ms())
-        closed = windows.expand(windows.closed(spans, carry))
-        total = {"n_words": measures.total("n_words")}
-        texts = concat_in_order(closed, [START, END], ["seq"], "words", separator, total)
-        return texts.select(START, END, "n_words", "words")
 
-    return job.process(lines, step, clock=arrival_ms()).output()
+def window_line_concat(
+    spark: SparkSession, source: Source, run: Run = Run(), *, size: str = "10 seconds", separator: str = ""
+) -> DataFrame:
+    """Deliver all lines of each tumbling window as one text, unchanged and in order of arrival."""
+    texts = _concat_per_window(StreamJob(spark, source, run), size, F.array_compact(F.array("line")), separator)
+    return texts.toDF(START, END, "n_lines", "text")
 
 
 def feed_sessions(spark: SparkSession, source: Source, run: Run = Run(), *, gap: str = "10 seconds") -> DataFrame:
@@ -133,3 +128,18 @@ def sliding_greatest_word(
 def _counts_per_window(job: StreamJob, size: str, slide: str) -> DataFrame:
     occurrences = job.watermarked(word_stream(job, "arrived_at"), "arrived_at")
     return windowed(occurrences, "arrived_at", size, slide, ["word"], n=F.count("*"))
+
+
+def _concat_per_window(job: StreamJob, size: str, pieces: Column, separator: str) -> DataFrame:
+    """Join the ``pieces`` of all lines per window. A line's own are joined first, so only lines are shuffled."""
+    windows = TimeWindows(size)
+    lines = job.read(feeds.TEXT_LINES).select(
+        "seq", "arrived_at", F.array_size(pieces).alias("n"), F.array_join(pieces, separator).alias("text")
+    )
+
+    def step(rows: DataFrame, carry: Carry) -> DataFrame:
+        closed = windows.expand(windows.closed(windows.assign(rows.where(F.col("n") > 0), arrival_ms()), carry))
+        texts = concat_in_order(closed, [START, END], ["seq"], "text", separator, {"n": measures.total("n")})
+        return texts.select(START, END, "n", "text")
+
+    return job.process(lines, step, clock=arrival_ms()).output()

@@ -30,6 +30,13 @@ FROM {in_windows(WORDS, "arrived_ms", 10_000)}
 GROUP BY window_start_ms, window_end_ms
 """
 
+WINDOW_LINE_CONCAT = f"""
+SELECT window_start_ms, window_end_ms, count(*) AS n_lines, string_agg(line, '' ORDER BY seq) AS text
+FROM {in_windows("text_lines", epoch_ms("arrived_at"), 10_000)}
+WHERE line IS NOT NULL
+GROUP BY window_start_ms, window_end_ms
+"""
+
 FEED_SESSIONS = f"""
 WITH gaps AS (
     SELECT {epoch_ms("arrived_at")} AS ms, ms - lag(ms) OVER (ORDER BY ms) AS gap_ms FROM text_lines)

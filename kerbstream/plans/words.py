@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from kerbstream.functions import text
 from kerbstream.operators import measures
-from kerbstream.operators.changelog import as_changelog
+from kerbstream.operators.changelog import count_changelog
 from kerbstream.operators.records import words
-from kerbstream.operators.routing import connect
+from kerbstream.operators.routing import connect, use_all_cores
 from kerbstream.operators.running import running
 from kerbstream.operators.statistics import frequent_items
 from kerbstream.operators.table_functions import TableFunction
@@ -36,7 +36,7 @@ def word_count_batch(spark: SparkSession, source: Source, *, text_files: bool =
     if text_files:
         lines = read_lines(spark, source)
     else:
-        documents = feeds.read_table(spark, source, feeds.DOCUMENTS)
+        documents = use_all_cores(feeds.read_table(spark, source, feeds.DOCUMENTS))
         lines = documents.select(F.explode(text.lines_of(F.col("text"))).alias("line"))
     return count_words(words(lines))
 
@@ -54,8 +54,7 @@ def word_count_changelog(
     job = StreamJob(spark, source, run)
 
     def step(occurrences: DataFrame, carry: Carry) -> DataFrame:
-        changes = as_changelog(_count_so_far(occurrences, carry), "n", F.nullif(F.col("n") - 1, F.lit(0)))
-        changes = changes.select(*WORD_ORDER, "is_add", "word", "n")
+        changes = count_changelog(_count_so_far(occurrences, carry), "n").select(*WORD_ORDER, "is_add", "word", "n")
         return changes.where("is_add") if additions_only else changes
 
     return job.process(word_stream(job, "seq"), step, ordered_by="seq").output()

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _ROWS_PER_TASK = 250_000
 
 
@@ -15,7 +17,7 @@ def build_session(app_name: str = "kerbstream", settings: Mapping[str, str] | No
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # Recording the Python line of every column doubles the time to plan a micro-batch.
+        # Recording the Python line of every column doubles the calls into the JVM that plan a micro-batch.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
@@ -24,10 +26,19 @@ def build_session(app_name: str = "kerbstream", settings: Mapping[str, str] | No
 def task_count(spark: SparkSession, n_rows: int | None = None) -> int:
     """Return how many tasks a shuffle should have: one per core at least, more as the rows grow."""
     cores = spark.sparkContext.defaultParallelism
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(cores, configured if n_rows is None else min(configured, n_rows // _ROWS_PER_TASK))
 
 
+def default_partitions(spark: SparkSession) -> int:
+    """Return the shuffle partitions for a stream whose session names none.
+
+    Spark can't adapt those of a stateful query, and its own default suits neither one machine nor a large cluster.
+    """
+    context = spark.sparkContext
+    return context.defaultParallelism if context.master.startswith("local") else task_count(spark)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``defaults`` that the session leaves unset, for the length of the block."""

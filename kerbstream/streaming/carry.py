@@ -126,7 +126,8 @@ class Carry:
     def _of_keys(self, keys: Sequence[str], rows: DataFrame, stored: DataFrame) -> DataFrame:
         # Inside a struct, a null key equals a null key.
         key = F.struct(*keys).alias("_state_key")
-        return rows_with_keys(stored.select("*", key), "_state_key", rows.select(key), keep=self.cache).drop("_state_key")
+        matching = rows_with_keys(stored.select("*", key), "_state_key", rows.select(key), keep=self.cache)
+        return matching.drop("_state_key")
 
     def _will_be_read(self, name: str) -> bool:
         if self.is_last:

@@ -1,5 +1,6 @@
 """Starting, restarting and ending a streaming job."""
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstream.functions.times import END_OF_TIME_MS, millis
-from kerbstream.session import default_settings
+from kerbstream.session import SHUFFLE_PARTITIONS, default_partitions, default_settings
 from kerbstream.sinks.tables import AppendTable, KeyedTable, Sink, TableFolder
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Feed, Source
 from kerbstream.sources.generated import literal_rows
 from kerbstream.storage import SharedPath, scratch_path
 from kerbstream.streaming.carry import Carry
+from kerbstream.streaming.checkpoint import END_OF_INPUT, FINISHED, SINGLE_BATCH, Checkpoint
 from kerbstream.streaming.progress import check_arrival_order, follow_clock
 
+log = logging.getLogger(__name__)
+
 MAIN = "main"
 LATE = "late"
 REJECTED = "rejected"
@@ -85,10 +89,9 @@ class StreamJob:
         self.destination = SharedPath(spark, run.destination) if run.destination else scratch_path(spark)
         self._source = source
         self._outputs = TableFolder(self.destination)
-        self._checkpoint = SharedPath(spark, run.checkpoint) if run.checkpoint else self.destination / "checkpoint"
-        self._end_signal = self._checkpoint / "end-of-input"
+        self._checkpoint = self._open_checkpoint()
+        self._is_single_batch = self._checkpoint.knows(SINGLE_BATCH)
         self._is_watermarked = False
-        self._open_checkpoint()
 
     def read(self, feed: Feed, *, paced: bool = True) -> DataFrame:
         """Open a feed as a stream. One that isn't ``paced`` always delivers all that has arrived."""
@@ -96,7 +99,7 @@ class StreamJob:
 
     def pin(self, name: str, rows: DataFrame) -> DataFrame:
         """Return ``rows`` as they were when the job first started."""
-        table = AppendTable(self._checkpoint / "pinned" / name)
+        table = AppendTable(self._checkpoint.folder / "pinned" / name)
         if not table.batch_ids():
             table.write(rows, 0)
         return table.read()
@@ -105,7 +108,7 @@ class StreamJob:
         """Turn a table into a stream that delivers it once, however often the job restarts."""
         schema = self.pin(name, rows).schema
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-        return reader.parquet(str(self._checkpoint / "pinned" / name))
+        return reader.parquet(str(self._checkpoint.folder / "pinned" / name))
 
     def watermarked(
         self, stream: DataFrame, time: str, delay: str | None = None, keep: Column | bool = True
@@ -116,9 +119,10 @@ class StreamJob:
         Rows that fail ``keep`` are treated alike. ``delay`` defaults to the run's arrival slack.
         """
         self._is_watermarked = True
-        self._end_signal.make_folder()
+        signal = self._checkpoint.folder / END_OF_INPUT
+        signal.make_folder()
         end_of_time = F.timestamp_millis(F.lit(END_OF_TIME_MS))
-        end = self.spark.readStream.text(str(self._end_signal)).select(end_of_time.alias(time))
+        end = self.spark.readStream.text(str(signal)).select(end_of_time.alias(time))
         is_real = F.col(time) < end_of_time
         # The end row is null in other columns, and the schema of the state may not change when it comes.
         nullable = {each.name: F.when(is_real, F.col(each.name)) for each in stream.schema if not each.nullable}
@@ -169,7 +173,7 @@ class StreamJob:
         slack: str | None = None,
         sink: Sink | None = None,
     ) -> Self:
-        """Call ``step(rows, carry)`` on every batch and write what it returns.
+        """Call ``step(rows, carry)`` on every batch of a stateless stream, and write what it returns.
 
         :param step: returns the main output, or several outputs by label.
         :param ordered_by: a column that must rise from batch to batch; the job fails if it doesn't.
@@ -178,7 +182,7 @@ class StreamJob:
         :param slack: how far the frontier trails the clock; by default the run's arrival slack.
         :param sink: takes the main output, which is otherwise appended to the destination like the others.
         """
-        state = TableFolder(self._checkpoint / "carry")
+        state = TableFolder(self._checkpoint.folder / "carry")
 
         def run_batch(rows: DataFrame, batch_id: int, is_last: bool) -> None:
             carry = Carry(state, batch_id, is_last)
@@ -197,12 +201,13 @@ class StreamJob:
                 carry.close()
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            if self._is_single_batch and batch_id > 0:
+            if (self._is_single_batch and batch_id > 0) or self._checkpoint.knows(END_OF_INPUT):
                 raise RuntimeError("rows arrived after the end of the input")
             run_batch(rows, batch_id, self._is_single_batch)
 
         self._drain(stream.writeStream.foreachBatch(on_batch))
         if self.run.until == Until.END and (self._is_idle() or not self._is_single_batch):
+            self._checkpoint.record(END_OF_INPUT)
             run_batch(literal_rows(self.spark, [], stream.schema), _CLOSING_BATCH, is_last=True)
         elif self._is_idle():
             run_batch(literal_rows(self.spark, [], stream.schema), _IDLE_BATCH, is_last=False)
@@ -219,49 +224,57 @@ class StreamJob:
         self._finish()
 
     def _drain(self, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", str(self._checkpoint / "stream"))
+        writer = writer.option("checkpointLocation", str(self._checkpoint.stream))
         if self.run.until == Until.STOPPED:
-            writer = writer.trigger(processingTime=self.run.interval)
+            self._await(writer.trigger(processingTime=self.run.interval))
+        elif self.run.until == Until.CAUGHT_UP:
+            self._await(writer.trigger(availableNow=True))
         else:
-            writer = writer.trigger(availableNow=True)
-        if self.run.until == Until.END and self._is_watermarked:
-            if not self._is_single_batch:
-                self._await(writer)
-            self._mark(self._end_signal, "end")
-        self._await(writer)
+            if self._is_watermarked:
+                if not self._is_single_batch:
+                    self._read_to_end(writer)
+                self._checkpoint.record(END_OF_INPUT)
+            self._read_to_end(writer)
+
+    def _read_to_end(self, writer: DataStreamWriter) -> None:
+        """Run until the checkpoint shows that nothing is left, since a stopped query looks like a finished one."""
+        while True:
+            before = self._checkpoint.last_finished_batch()
+            self._await(writer.trigger(availableNow=True))
+            finished = self._checkpoint.last_finished_batch()
+            if finished != self._checkpoint.last_started_batch():
+                raise InterruptedError("the job was stopped before the end of its input; run it again to resume")
+            if finished == before or self._is_single_batch:
+                return
 
     def _await(self, writer: DataStreamWriter) -> None:
-        # Spark can't adapt the partitions of a stateful query, so its default of 200 fits few clusters.
-        partitions = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        with default_settings(self.spark, {**_STATE_STORE, **partitions}):
+        with default_settings(self.spark, {**_STATE_STORE, SHUFFLE_PARTITIONS: str(default_partitions(self.spark))}):
             query = writer.start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def _open_checkpoint(self) -> None:
-        if (self._checkpoint / "finished").exists():
-            raise ValueError(f"the job with the checkpoint {self._checkpoint} has reached the end of its input")
-        if not self._checkpoint.names():
+        if self._is_watermarked and not self._is_single_batch:
+            operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+            if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+                log.warning("%d partial results came after their window had closed, and were dropped", dropped)
+
+    def _open_checkpoint(self) -> Checkpoint:
+        checkpoint = Checkpoint(SharedPath(self.spark, self.run.checkpoint or f"{self.destination}/checkpoint"))
+        if checkpoint.is_new():
             if (self.destination / MAIN).exists():
                 raise ValueError(f"{self.destination} holds the output of a job with another checkpoint")
+            # A backfill that takes all of its input at once knows that its first batch is its last.
             if self.run.until == Until.END and self.run.files_per_batch is None and feeds.is_stored(self._source):
-                self._mark(self._checkpoint, "single-batch")
-        # A backfill that takes all of its input at once knows that its first batch is its last.
-        self._is_single_batch = (self._checkpoint / "single-batch").exists()
+                checkpoint.record(SINGLE_BATCH)
+        elif checkpoint.knows(FINISHED):
+            raise ValueError(f"the job with the checkpoint {checkpoint.folder} has reached the end of its input")
+        return checkpoint
 
     def _is_idle(self) -> bool:
-        """Tell whether the job has had no batch at all, in this run or an earlier one."""
-        return not (self._checkpoint / "stream/commits").names()
+        """Tell whether the job has finished no batch at all, in this run or an earlier one."""
+        return self._checkpoint.last_finished_batch() is None
 
     def _finish(self) -> None:
         if self.run.until == Until.END:
-            self._mark(self._checkpoint, "finished")
-
-    @staticmethod
-    def _mark(folder: SharedPath, name: str) -> None:
-        if not (folder / name).exists():
-            draft = folder.draft()
-            draft.write_text(f"{name}\n")
-            draft.rename(folder / name)
+            self._checkpoint.record(FINISHED)

@@ -154,13 +154,15 @@ class _Maker:
     def wide_cells(self) -> list[tuple]:
         def version() -> tuple:
             qualifier = self._pick(["", "a", "B", "ｚ", "😀", "é"])
-            return self._pick([*_CARS[:-1], "UNSEEN"]), self._pick(["profile", "alike"]), qualifier, self._pick([1, 2, 3])
+            family = self._pick(["profile", "alike"])
+            return self._pick([*_CARS[:-1], "UNSEEN"]), family, qualifier, self._pick([1, 2, 3])
 
         values = {version(): self._pick(["x", "x|y", "|x||x|", "||", " x ", "", None]) for _ in range(150)}
         return self._with_copies([(*key, value) for key, value in values.items()])
 
     def text_lines(self) -> list[tuple]:
-        lines = self._with_copies([self._pick([self._words()] * 9 + ["", "  ", "a\nb", "a\r", None]) for _ in range(90)])
+        odd_lines = ["", "  ", "a\nb", "a\r", None]
+        lines = self._with_copies([self._pick([self._words()] * 9 + odd_lines) for _ in range(90)])
         arrivals = self._micros(self._clock(90))
         return self._numbered([(at, self._pick(["a", "a", "b", "A"]), line) for at, line in zip(arrivals, lines)])
 
@@ -186,20 +188,22 @@ class _Maker:
         def line(second: int) -> str:
             status = self._pick(["create"] * 5 + ["pay"] * 3 + ["cancel", "PAY", " pay"])
             time = self._time_text(second - self._pick([0, 0, 0, 1, 300, 900]))
-            return f"{self._pick(['probe'] * 4 + ['o1', 'o2', 'O1', ''])},{status},{self._pick(['', 'p1', 'p2'])},{time}"
+            oid = self._pick(["probe"] * 4 + ["o1", "o2", "O1", ""])
+            return f"{oid},{status},{self._pick(['', 'p1', 'p2'])},{time}"
 
-        seconds = accumulate((self._pick([0, 0, 0, 1, 299, 300, 300, 900]) for _ in range(250)), initial=START_MS // 1000)
-        return self._lines([*map(line, seconds)])
+        gaps = (self._pick([0, 0, 0, 1, 299, 300, 300, 900]) for _ in range(250))
+        return self._lines([*map(line, accumulate(gaps, initial=START_MS // 1000))])
 
     def score_lines(self) -> list[tuple]:
         ids = ["1", "001", "+1", "-1", "2", "x1", "1234567890"]
         scores = ["60", "60.0", "60.01", "+88.5", "99", "-1", "71,5", "70.", ".5", "1e3", "90 more", ""]
-        return self._lines([f"{self._pick(ids)} {self._pick(['Ann', 'é', ''])} {self._pick(scores)}" for _ in range(90)])
+        return self._lines([" ".join(map(self._pick, (ids, ["Ann", "é", ""], scores))) for _ in range(90)])
 
     def login_events(self) -> list[tuple]:
         def one(login_id: int, ms: int) -> tuple:
             kind = self._pick(["fail"] * 9 + ["success"] * 2 + ["FAIL", "locked", None])
-            return login_id, self._pick(["svc"] * 4 + ["ann", "ann", "Ann", "", None]), kind, self._pick([ms] * 20 + [None])
+            user = self._pick(["svc"] * 4 + ["ann", "ann", "Ann", "", None])
+            return login_id, user, kind, self._pick([ms] * 20 + [None])
 
         clock = self._clock(250, pauses=[590_000, 600_000, 300_000] * 8)
         ids = self._random.sample(range(-100, 1000), len(clock))

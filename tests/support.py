@@ -49,7 +49,8 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """Compare rows in any order, and floats to about nine digits."""
     extra, missing = Counter(map(_hashable, actual)), Counter(map(_hashable, expected))
     extra, missing = sorted((extra - missing).elements(), key=_exact), sorted((missing - extra).elements(), key=_exact)
-    assert len(extra) == len(missing) and all(map(_is_close, extra, missing)), f"extra {extra[:5]}, missing {missing[:5]}"
+    is_same = len(extra) == len(missing) and all(map(_is_close, extra, missing))
+    assert is_same, f"extra {extra[:5]}, missing {missing[:5]}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: Path) -> None:

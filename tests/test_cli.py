@@ -22,7 +22,8 @@ def test_every_job_has_a_command_with_help(capsys):
 
 def test_a_stream_job_takes_its_window_and_run_options(spark, source, capsys):
     paths = ["--source", str(source), "--destination", f"{source}/out", "--checkpoint", f"{source}/state"]
-    main(["car_sliding_avg_speed", *paths, "--size", "2 seconds", "--slide", "1 second", "--until", "end", "--show", "5"])
+    windows = ["--size", "2 seconds", "--slide", "1 second"]
+    main(["car_sliding_avg_speed", *paths, *windows, "--until", "end", "--show", "5"])
     written = spark.read.parquet(f"{source}/out/main").select("window_start_ms", "avg_speed")
     assert sorted(rows_of(written)) == [(-1000, 40.0), (0, 60.0), (1000, 80.0)]
     assert "avg_speed" in capsys.readouterr().out and (source / "state/stream").exists()

@@ -12,12 +12,14 @@ from kerbstream.streaming.job import Run, Until
 from tests import odd_feeds
 from tests.support import assert_matches_sql
 
+
+def sql_of(job) -> str | None:
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 JOBS = all_jobs()
-SQL = {
-    name: sql
-    for name, job in JOBS.items()
-    if find_spec(f"{job.__module__}_sql") and (sql := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
-}
+SQL = {name: sql for name, job in JOBS.items() if (sql := sql_of(job))}
 CASES = [
     (name, scenario)
     for name in SQL

@@ -39,7 +39,7 @@ def test_rows_with_keys(spark, broadcast_bytes):
 
 @both_ways
 def test_lookup_as_of(spark, tmp_path, broadcast_bytes):
-    rows = [(number, key, number // 4 * 500, number % 3 == 0, _pick([f"v{number}"] * 5 + [None])) for number, key in FACTS]
+    rows = [(n, key, n // 4 * 500, n % 3 == 0, None if n % 7 == 0 else f"v{n}") for n, key in FACTS]
 
     def value_for(key, micros):
         earlier = [row[4] for row in rows if row[3] and key and row[1] == key and row[2] <= micros and row[4]]
@@ -61,12 +61,13 @@ def test_lookup_as_of(spark, tmp_path, broadcast_bytes):
         ).select("id", "value")
 
     schema = "id int, key string, micros bigint, is_update boolean, value string"
-    found = run_in_batches(spark, tmp_path, [rows[:60], rows[60:140], rows[140:]], schema, step, F.expr("micros div 1000"))
+    batches = [rows[:60], rows[60:140], rows[140:]]
+    found = run_in_batches(spark, tmp_path, batches, schema, step, F.expr("micros div 1000"))
     assert_same_rows(flat(found), [(row[0], value_for(*row[1:3])) for row in rows if not row[3]])
 
 
 def test_hops_follow_direction_and_take_the_shortest_way(spark):
-    links = literal_rows(spark, [*pairwise("abcde"), ("a", "c"), ("e", "a"), ("x", "a"), ("b", "b")], "s string, t string")
+    links = literal_rows(spark, [*pairwise("xabbcdea"), ("a", "c")], "s string, t string")
     assert dict(rows_of(hops_from(links, "a"))) == {"a": 0, "b": 1, "c": 1, "d": 2, "e": 3}
     assert rows_of(hops_from(links, "nowhere")) == [("nowhere", 0)]
 

@@ -1,11 +1,11 @@
 """Jobs whose results SQL can't state exactly, checked against exact counts and their stated bounds."""
 
 import time
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
-from kerbstream.plans import flow, flow_sql, ingest, layout, routes, speed, words
+from kerbstream.plans import flow, ingest, layout, routes, speed, words
 from kerbstream.plans.delivery_sql import WORD_COUNT_TABLE_UPSERT
 from kerbstream.plans.formats_sql import WINDOW_IS_OPEN, in_windows, passes, with_watermark
 from kerbstream.streaming.job import Run
@@ -37,10 +37,11 @@ def test_time_stamps_keep_the_feeds_times_and_add_the_clock(spark, folder):
 def test_wall_clock_windows_count_every_pass_during_the_run(spark, folder):
     start_ms = time.time() * 1000
     totals = Counter()
-    for window_start, window_end, monitor, n in rows_of(flow.wall_clock_window_flow(spark, folder, Run(files_per_batch=1))):
+    flows = flow.wall_clock_window_flow(spark, folder, Run(files_per_batch=1))
+    for window_start, window_end, monitor, n in rows_of(flows):
         assert window_end == window_start + 10_000 > start_ms and window_start <= time.time() * 1000
         totals[monitor] += n
-    assert totals == dict(fetch(folder, f"SELECT monitor_id, sum(flow) FROM ({flow_sql.MONITOR_WINDOW_FLOW}) GROUP BY 1"))
+    assert totals == dict(fetch(folder, f"SELECT monitor_id, count(*) FROM {passes('monitor_id')} GROUP BY 1"))
 
 
 def test_live_event_time_flow_loses_only_late_passes(spark, tmp_path):
@@ -50,8 +51,8 @@ def test_live_event_time_flow_loses_only_late_passes(spark, tmp_path):
     flows = {(start, monitor): n for start, _, monitor, n in rows_of(result)}
     assert len(flows) == result.count()
 
-    judged = in_windows(with_watermark(passes("monitor_id", "event_time"), "event_ms", 3_000), "event_ms", 10_000)
-    sql = f"SELECT window_start_ms, monitor_id, count(*) FILTER ({WINDOW_IS_OPEN}), count(*) FROM {judged} GROUP BY ALL"
+    ticks = in_windows(with_watermark(passes("monitor_id", "event_time"), "event_ms", 3_000), "event_ms", 10_000)
+    sql = f"SELECT window_start_ms, monitor_id, count(*) FILTER ({WINDOW_IS_OPEN}), count(*) FROM {ticks} GROUP BY ALL"
     for start, monitor, n_in_time, n_all in fetch(tmp_path, sql):
         assert n_in_time <= flows.pop((start, monitor), 0) <= n_all
     assert not flows

@@ -125,6 +125,7 @@ def test_running_accumulator(spark, tmp_path):
     ids=["associative", "strictly from the left"],
 )
 def test_fold(spark, rule, associative):
-    rows = literal_rows(spark, [(seq, key, str(value)) for seq, key, value in SHUFFLED], "seq int, key string, v string")
+    texts = [(seq, key, str(value)) for seq, key, value in SHUFFLED]
+    rows = literal_rows(spark, texts, "seq int, key string, v string")
     expected = [(key, *reduce(rule, [(str(value),) for value in values])) for key, values in whole_histories().items()]
     assert_same_rows(rows_of(fold(rows, "key", "seq", rule, associative=associative)), expected)

@@ -20,6 +20,7 @@ EVENTS = [
     for place, event_id in enumerate(_random.sample(range(-200, 200), 400))
 ]
 BATCHES = [EVENTS[:100], EVENTS[100:104], EVENTS[104:250], EVENTS[250:]]
+BATCHES_WITH_REPEATS = [EVENTS[:100] * 2, EVENTS[95:104], EVENTS[100:250], EVENTS[245:]]
 
 
 def timelines():
@@ -30,17 +31,20 @@ def stream_through(spark, tmp_path, step, batches=BATCHES):
     return run_in_batches(spark, tmp_path, batches, SCHEMA, step, F.col(TIME), slack="6 milliseconds")
 
 
-@pytest.mark.parametrize("min_events", [1, 4])
-def test_bursts(spark, tmp_path, min_events):
-    expected = [
-        (key, [event[:2] for event in events[first:end]])
-        for key, events in timelines()
-        for first in range(len(events))
-        for end in range(first + min_events, len(events) + 1)
-        if events[end - 1][0] - events[first][0] < LIMIT_MS
-    ]
-    found = stream_through(spark, tmp_path, lambda rows, carry: bursts(rows.union(rows), min_events, LIMIT, carry))
-    assert_same_rows(flat(found), expected)
+@pytest.mark.parametrize(("min_events", "has_breaks", "nested"), [(1, False, True), (4, False, False), (3, True, True)])
+def test_bursts(spark, tmp_path, min_events, has_breaks, nested):
+    expected = []
+    for key, events in timelines():
+        for end in range(1, len(events) + 1):
+            stretches = (events[first:end] for first in range(end - min_events + 1))
+            quick = (each for each in stretches if each[-1][0] - each[0][0] < LIMIT_MS)
+            unbroken = [each for each in quick if not (has_breaks and any(event[2] for event in each))]
+            expected += [(key, [event[:2] for event in each]) for each in (unbroken if nested else unbroken[:1])]
+
+    def step(rows, carry):
+        return bursts(rows, min_events, LIMIT, carry, is_break=F.col("flag") if has_breaks else None, nested=nested)
+
+    assert_same_rows(flat(stream_through(spark, tmp_path, step, BATCHES_WITH_REPEATS)), expected)
 
 
 @pytest.mark.parametrize("min_events", [1, 4])
@@ -52,12 +56,12 @@ def test_streaks(spark, tmp_path, min_events):
                 expected.append((key, run[0][1], len(run), run[0][0], run[-1][0], run[-1] != events[-1]))
 
     def step(rows, carry):
-        return streaks(rows.union(rows).withColumnRenamed("flag", "is_break"), min_events, LIMIT, carry)
+        return streaks(rows.withColumnRenamed("flag", "is_break"), min_events, LIMIT, carry)
 
-    assert_same_rows(flat(stream_through(spark, tmp_path, step)), expected)
+    assert_same_rows(flat(stream_through(spark, tmp_path, step, BATCHES_WITH_REPEATS)), expected)
 
 
-def judge_deadlines(rows, carry):
+def find_deadlines(rows, carry):
     return deadlines(rows.withColumnRenamed("flag", "is_answer"), LIMIT, carry)
 
 
@@ -71,15 +75,15 @@ def test_deadlines(spark, tmp_path):
                 opening[3] = ms
             elif not is_answer and not is_open:
                 expected.append(opening := [key, event_id, ms, None])
-    assert_same_rows(flat(stream_through(spark, tmp_path, judge_deadlines)), expected)
+    assert_same_rows(flat(stream_through(spark, tmp_path, find_deadlines)), expected)
 
 
 def test_a_key_times_out_on_the_events_of_other_keys(spark, tmp_path):
     batches = [[("quiet", 0, 1, False)], [("other", 15, 2, True)], [("other", 16, 3, True)], []]
-    assert stream_through(spark, tmp_path, judge_deadlines, batches) == [[], [], [("quiet", 1, 0, None)], []]
+    assert stream_through(spark, tmp_path, find_deadlines, batches) == [[], [], [("quiet", 1, 0, None)], []]
 
 
 def test_an_answer_at_the_deadline_is_too_late(spark):
     events = [("in time", 0, 1, False), ("in time", 9, 2, True), ("late", 0, 3, False), ("late", 10, 4, True)]
-    judged = deadlines(literal_rows(spark, events, SCHEMA).withColumnRenamed("flag", "is_answer"), LIMIT)
-    assert sorted(rows_of(judged)) == [("in time", 1, 0, 9), ("late", 3, 0, None)]
+    settled = deadlines(literal_rows(spark, events, SCHEMA).withColumnRenamed("flag", "is_answer"), LIMIT)
+    assert sorted(rows_of(settled)) == [("in time", 1, 0, 9), ("late", 3, 0, None)]

@@ -26,7 +26,8 @@ def database_url(spark, tmp_path_factory):
 
 
 def create_tables(spark, url, table, columns):
-    JdbcTable(spark, url, table, []).execute(*(f"CREATE TABLE {name} ({columns})" for name in (table, f"{table}_staging")))
+    for name in (table, f"{table}_staging"):
+        JdbcTable(spark, url, table, []).execute(f"CREATE TABLE {name} ({columns})")
 
 
 def recording_client(folder, failing_call=None):
@@ -122,8 +123,9 @@ def test_each_task_opens_one_connection_for_all_of_its_batches(spark, tmp_path):
 
 
 def test_a_connection_is_closed_when_a_write_fails(spark, tmp_path):
+    sink = KeyValueSink(recording_client(tmp_path, failing_call="mset"), "wc")
     with pytest.raises(Exception, match="the store is down"):
-        KeyValueSink(recording_client(tmp_path, "mset"), "wc").write(literal_rows(spark, [("a", 1)], "k string, v int"), 0)
+        sink.write(literal_rows(spark, [("a", 1)], "k string, v int"), 0)
     assert [[call[0] for call in calls] for calls in recorded_calls(tmp_path)] == [["hset", "mset", "close"]]
 
 

@@ -61,7 +61,8 @@ def test_a_delimited_file_becomes_a_typed_table_beside_its_rejected_lines(spark,
     with caplog.at_level("INFO", "kerbstream"):
         scores.score_file_table(spark, str(landing), separator=";", view="marks", rejects_path=str(tmp_path / "bad"))
     assert rows_of(spark.sql("SELECT * FROM marks")) == [(1, '"Ann', 88.5), (2, "", -1.0)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("x;Bo;1", "bad person_id"), ("3;Cy", "too few fields")]
+    rejects = spark.read.parquet(str(tmp_path / "bad"))
+    assert rows_of(rejects) == [("x;Bo;1", "bad person_id"), ("3;Cy", "too few fields")]
     assert "struct<person_id:int,person_name:string,score:double>" in caplog.text
     with pytest.raises(ValueError, match="must be one of"):
         delimited_format("tags array<string>", ",")

@@ -1,5 +1,6 @@
 """When stream jobs emit, what they set aside, and how they stop, fail and restart."""
 
+import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -72,25 +73,21 @@ def test_a_warning_is_due_on_the_passes_of_other_cars(spark, tmp_path, deliver,
 
 
 def test_a_job_that_fails_halfway_through_a_batch_restarts_without_loss_or_repeats(spark, tmp_path, deliver, run):
-    def count_passes(fail):
+    def count_passes(fail=False):
         def step(passes, carry):
-            counted = running(passes, [], ["seq"], {"n": measures.count()}, carry)
-            return {"main": counted, "copy": counted.selectExpr("no_such_column") if fail == "planning" else failing(counted)}
-
-        def failing(rows):
-            return rows.where("raise_error('disk full') IS NULL") if fail == "writing" else rows
+            counted = running(passes, ["monitor_id"], ["seq"], {"n": measures.count()}, carry).drop("monitor_id")
+            return {"main": counted, "copy": counted.where("raise_error('disk full') IS NULL") if fail else counted}
 
         job = StreamJob(spark, tmp_path, run)
-        return job.process(job.read(feeds.TRAFFIC_PASSES).select("seq"), step, ordered_by="seq")
-
-    deliver("traffic_passes", [a_pass(10, 1)])
-    count_passes(fail=None)
-    deliver("traffic_passes", [a_pass(20, 2)])
-    for stage in ("planning", "writing"):
-        with pytest.raises(StreamingQueryException):
-            count_passes(fail=stage)
-    deliver("traffic_passes", [a_pass(30, 3)])
-    job = count_passes(fail=None)
+        return job.process(job.read(feeds.TRAFFIC_PASSES).select("seq", "monitor_id"), step, ordered_by="seq")
+
+    for seq in (10, 20):
+        deliver("traffic_passes", [a_pass(seq, 1)])
+        with pytest.raises(StreamingQueryException, match="disk full"):
+            count_passes(fail=True)
+        count_passes()
+    deliver("traffic_passes", [a_pass(30, 1)])
+    job = count_passes()
     for label in ("main", "copy"):
         assert sorted(rows_of(job.output(label))) == [(10, 1), (20, 2), (30, 3)]
 
@@ -119,6 +116,28 @@ def test_a_batch_that_is_delivered_twice_changes_nothing(spark, tmp_path, delive
     assert commit.exists()
 
 
+def test_a_backfill_that_is_stopped_doesnt_pass_for_finished(spark, tmp_path, deliver, run):
+    def copy_passes(step):
+        job = StreamJob(spark, tmp_path, replace(run, until=Until.END))
+        return job.process(job.read(feeds.TRAFFIC_PASSES), step).output()
+
+    def slowly(passes, carry):
+        started.set()
+        return passes.where("java_method('java.lang.Thread', 'sleep', 60000L) IS NOT NULL")
+
+    deliver("traffic_passes", [a_pass(1, 1)])
+    started = threading.Event()
+    with ThreadPoolExecutor() as pool:
+        backfill = pool.submit(copy_passes, slowly)
+        assert started.wait(60)
+        time.sleep(2)
+        for query in spark.streams.active:
+            query.stop()
+    with pytest.raises((InterruptedError, StreamingQueryException)):
+        backfill.result()
+    assert copy_passes(lambda passes, carry: passes).count() == 1
+
+
 def test_a_restart_doesnt_read_old_lines_again(spark, tmp_path, deliver, run):
     deliver("text_lines", [(1, 0, "a", "x asd y")])
     words.restartable_word_count(spark, tmp_path, run)
@@ -194,7 +213,7 @@ def test_a_destination_cant_be_reused_with_a_new_checkpoint(spark, tmp_path, del
 )
 def test_every_row_is_either_accepted_or_rejected_with_a_reason(spark, odd_dir, run, job, feed):
     rows = feeds.read_table(spark, odd_dir, feed)
-    ids = rows.where("topic = 'traffic'").select("offset_no").distinct() if "topic" in rows.columns else rows.select("seq")
+    ids = (rows.where("topic = 'traffic'") if "topic" in rows.columns else rows).select(rows.columns[0]).distinct()
     accepted, rejected = job(spark, odd_dir, run), output(spark, run, "rejected")
     assert_same_rows(rows_of(accepted.select(ids.columns).union(rejected.select(ids.columns))), rows_of(ids))
     assert "too few fields" in {row.reject_reason for row in rejected.collect()}
@@ -212,7 +231,8 @@ def test_the_main_output_holds_the_lines_of_every_firing(spark, odd_dir, run):
     lines = output(spark, run, "main").collect()
     assert any(firing.is_update for firing in firings)
     for firing in firings:
-        carried = [x.seq for x in lines if x.window_start_ms == firing.window_start_ms and x.firing_no <= firing.firing_no]
+        of_window = (line for line in lines if line.window_start_ms == firing.window_start_ms)
+        carried = [line.seq for line in of_window if line.firing_no <= firing.firing_no]
         assert (len(carried), max(carried)) == (firing.n_lines, firing.last_seq)
 
 
@@ -266,12 +286,14 @@ def test_sql_can_window_the_registered_calls_by_their_event_time(spark, tmp_path
 def test_a_feed_can_be_any_streaming_dataframe(spark, tmp_path):
     (tmp_path / "passes.json").write_text('{"seq": 2, "monitor_id": "001"}\n{"seq": 1, "monitor_id": "001"}\n')
     passes = spark.readStream.schema(feeds.TRAFFIC_PASSES.schema).json(str(tmp_path))
-    assert sorted(rows_of(flow.monitor_running_flow(spark, {"traffic_passes": passes}))) == [(1, "001", 1), (2, "001", 2)]
+    flows = flow.monitor_running_flow(spark, {"traffic_passes": passes})
+    assert sorted(rows_of(flows)) == [(1, "001", 1), (2, "001", 2)]
 
 
 def test_the_output_of_one_job_is_the_feed_of_the_next(spark, tmp_path, deliver, run):
     message = "001\tA-1\t1970-01-01 00:00:00\t{}"
-    deliver("topic_records", [a_record(9, message.format(40), second=1), a_record(1, message.format(80), partition=1, second=2)])
+    deliver("topic_records", [a_record(1, message.format(80), partition=1, second=2)])
+    deliver("topic_records", [a_record(9, message.format(40), second=1)])
     ingest.topic_pass_feed(spark, tmp_path, replace(run, until=Until.END))
     jumps = speed.car_speed_jumps(spark, {"traffic_passes": f"{run.destination}/main"})
     assert sorted(rows_of(jumps)) == [(1, "A-1", 40, None, False), (2, "A-1", 80, 40, True)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
 from kerbstream.operators.closings import in_open_windows
-from kerbstream.operators.lateness import judge_lateness, number_firings, rows_of_firing, with_watermark
+from kerbstream.operators.lateness import classify_lateness, number_firings, rows_of_firing, with_watermark
 from kerbstream.operators.ranking import rank_in_sliding_windows
 from kerbstream.operators.sessions import sessions
 from kerbstream.operators.table_functions import TableFunction, apply_to_windows
@@ -122,10 +122,14 @@ def test_rows_reach_the_windows_that_their_watermark_has_not_closed(spark, tmp_p
             watermark = newest - delay
 
     is_marker = F.col("value") == 7
-    rule = {"markers alone": {"tick_ms": F.when(is_marker, F.col("ms"))}, "all rows at markers": {"is_marker": is_marker}}
+    options = {
+        "every row": {},
+        "markers alone": {"tick_ms": F.when(is_marker, F.col("ms"))},
+        "all rows at markers": {"is_marker": is_marker},
+    }[moved_by]
 
     def step(rows, carry):
-        kept = in_open_windows(rows, windows, "seq", "ms", f"{delay} milliseconds", carry, **rule.get(moved_by, {}))
+        kept = in_open_windows(rows, windows, "seq", "ms", f"{delay} milliseconds", carry, **options)
         return windows.expand(kept).select("window_start_ms", "seq")
 
     assert_same_rows(flat(run_in_batches(spark, tmp_path, batches, SCHEMA, step)), expected)
@@ -134,11 +138,12 @@ def test_rows_reach_the_windows_that_their_watermark_has_not_closed(spark, tmp_p
 def test_a_window_fires_again_whole_for_each_tardy_row(spark):
     lines = [(1, 1_000, "a"), (2, 7_000, "b"), (3, 2_000, "c"), (4, 3_000, "d"), (5, 10_000, "e"), (6, 4_000, "f")]
     rows = literal_rows(spark, lines, "seq int, ms bigint, text string")
-    judged = judge_lateness(with_watermark(rows, "seq", F.col("ms"), "2 seconds"), "ms", "5 seconds", "3 seconds")
-    numbered = number_firings(judged, "seq", "3 seconds")
+    watermarked = with_watermark(rows, "seq", F.col("ms"), "2 seconds")
+    classified = classify_lateness(watermarked, "ms", "5 seconds", "3 seconds")
+    numbered = number_firings(classified, "seq", "3 seconds")
     firings = [sorted(row.text for row in rows_of_firing(numbered, 0, firing_no).collect()) for firing_no in (1, 2, 3)]
     assert firings == [["a"], ["a", "c"], ["a", "c", "d"]]
-    assert rows_of(judged.where("is_too_late").select("text")) == [("f",)]
+    assert rows_of(classified.where("is_too_late").select("text")) == [("f",)]
 
 
 def test_a_python_window_function_gets_key_bounds_and_counted_rows(spark):
