@@ -48,24 +48,15 @@ def running_over_ticks(rows: DataFrame, time: str, tick: int, measures: Mapping[
     Such a table is cut into slices by time alone, with no look at the data.
     """
     sliced = rows.withColumns({**values(measures), SLICE: floor_to(F.col(time), tick * _TICKS_PER_SLICE)})
-    return _scan(union_present(sliced, _seeds(sliced, [], [time], measures)), [SLICE], [time], measures).drop(SLICE)
+    seeded = union_present(sliced, _seeds(sliced, [], [time], measures))
+    return _scan(seeded, [SLICE], [time], measures).drop(SLICE)
 
 
-def _seeds(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*keys, SLICE).agg(*merged(measures, order))
-    return totals.withColumns({name: each.merge(F.col(name)).over(earlier) for name, each in measures.items()})
-
-
-def _scan(rows: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-    in_order = Window.partitionBy(*groups).orderBy(*order)
-
-    def so_far(name: str, measure: Measure) -> Column:
-        frame = in_order.rowsBetween(Window.unboundedPreceding, 0 if measure.includes_current else -1)
-        return measure.merge(F.col(name)).over(frame)
-
-    scanned = rows.withColumns({name: so_far(name, measure) for name, measure in measures.items()})
-    return scanned.where(F.col(order[0]).isNotNull())
+def running_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """As :func:`running`, for groups that are known to be small enough for one task each."""
+    return _scan(rows.withColumns(values(measures)), groups, order, measures)
 
 
 def concat_in_order(
@@ -95,3 +86,20 @@ def concat_in_order(
 def joined(text: str, order: Sequence[str], separator: str) -> Column:
     """Aggregate a group of bounded size to its ``text`` values, joined in ``order``."""
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator)
+
+
+def _seeds(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*keys, SLICE).agg(*merged(measures, order))
+    return totals.withColumns({name: each.merge(F.col(name)).over(earlier) for name, each in measures.items()})
+
+
+def _scan(rows: DataFrame, groups: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    in_order = Window.partitionBy(*groups).orderBy(*order)
+
+    def so_far(name: str, measure: Measure) -> Column:
+        frame = in_order.rowsBetween(Window.unboundedPreceding, 0 if measure.includes_current else -1)
+        return measure.merge(F.col(name)).over(frame)
+
+    scanned = rows.withColumns({name: so_far(name, measure) for name, measure in measures.items()})
+    return scanned.where(F.col(order[0]).isNotNull())

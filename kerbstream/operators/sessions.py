@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstream.functions.times import floor_to, millis
-from kerbstream.operators.measures import Measure, greatest, least, merged, values
+from kerbstream.operators.measures import Measure, greatest, least, merged, total, values
+from kerbstream.operators.running import running_over_ticks, running_per_group
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
 
@@ -21,25 +22,30 @@ def sessions(
     """Return each key's closed sessions with ``first_time``, ``last_time`` and the measures.
 
     Rows at most ``gap`` apart share a session. So do all rows of a time cell as long as the gap,
-    and these are merged first: a key, or a table without keys, is sorted as at most one row per cell.
+    and these are merged first: however many rows a key has, it is sorted as one row per cell.
     """
     gap_us = millis(gap) * 1000
     if gap_us == 0:
         raise ValueError("the gap must be positive")
     measures = {"first_time": least(time), "last_time": greatest(time), **measures}
-    first_us, last_us = F.unix_micros("first_time"), F.unix_micros("last_time")
-    in_time = Window.partitionBy(*keys).orderBy("first_time")
-    found = (
+    last_us = F.unix_micros("last_time")
+
+    def in_time(cells: DataFrame, **so_far: Measure) -> DataFrame:
+        if keys:
+            return running_per_group(cells, keys, ["_first_us"], so_far)
+        return running_over_ticks(carry.cache(cells), "_first_us", gap_us, so_far)
+
+    # A session that was left open is one cell, and may reach over the new cells that follow it.
+    cells = (
         carry.resume("open-sessions", rows.withColumns(values(measures)).select(*keys, *measures))
-        .groupBy(*keys, floor_to(last_us, gap_us))
-        .agg(*merged(measures))
-        .withColumn("_reach", F.max(last_us).over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("_session", F.count_if(first_us - F.col("_reach") > gap_us).over(in_time))
-        .groupBy(*keys, "_session")
+        .groupBy(*keys, floor_to(F.unix_micros("first_time"), gap_us).alias("_cell"))
         .agg(*merged(measures))
-        .drop("_session")
+        .withColumn("_first_us", F.unix_micros("first_time"))
     )
-    found = carry.cache_for_saving(found)
+    follows_silence = F.col("_first_us") - F.col("_reach_us") > gap_us
+    reached = in_time(cells, _reach_us=greatest(last_us).before())
+    numbered = in_time(reached, _session=total(F.when(follows_silence, 1).otherwise(0)))
+    found = carry.cache_for_saving(numbered.groupBy(*keys, "_session").agg(*merged(measures)).drop("_session"))
     is_closed = last_us + gap_us < carry.frontier * 1000
     carry.save("open-sessions", found.where(~is_closed))
     return found.where(is_closed)
