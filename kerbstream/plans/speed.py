@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbstream.functions.times import floor_to, millis
 from kerbstream.operators import measures
 from kerbstream.operators.count_windows import ROW_NO, count_windows
-from kerbstream.operators.ranking import RANK, rank_in_sliding_windows
+from kerbstream.operators.ranking import RANK, ranking_pages, read_rankings
 from kerbstream.operators.running import joined, running
 from kerbstream.operators.statistics import fit_lines
 from kerbstream.operators.time_windows import END, START, TimeWindows
@@ -64,21 +64,32 @@ def window_speed_order(
 
 
 def sliding_speed_ranking(
-    spark: SparkSession, source: Source, run: Run = Run(), *, size: str = "30 minutes", slide: str = "5 seconds"
+    spark: SparkSession,
+    source: Source,
+    run: Run = Run(),
+    *,
+    size: str = "30 minutes",
+    slide: str = "5 seconds",
+    store_rows: bool = False,
 ) -> DataFrame:
     """List all passes of each sliding window from slowest to fastest. Ties keep their order of arrival.
 
-    The result has ``size / slide`` rows for every pass.
+    The result has ``size / slide`` rows for every pass. So a batch stores the windows that it closes
+    as compact pages, which ``operators.ranking.read_rankings`` lists, unless ``store_rows`` is set.
     """
     job = StreamJob(spark, source, run)
     windows = TimeWindows(size, slide)
 
+    def as_rows(pages: DataFrame) -> DataFrame:
+        return read_rankings(pages).withColumnRenamed(RANK, "speed_rank")
+
     def step(passes: DataFrame, carry: Carry) -> DataFrame:
         closed = windows.closed(windows.assign(passes, arrival_ms()), carry)
-        ranked = rank_in_sliding_windows(closed, windows, ["speed", "seq"], ["car_id", "speed"])
-        return ranked.withColumnRenamed(RANK, "speed_rank")
+        pages = ranking_pages(closed, windows, ["speed", "seq"], ["car_id", "speed"])
+        return as_rows(pages) if store_rows else pages
 
-    return job.process(pass_stream(job, *_SIGHTING), step, clock=arrival_ms()).output()
+    stored = job.process(pass_stream(job, *_SIGHTING), step, clock=arrival_ms()).output()
+    return stored if store_rows else as_rows(stored)
 
 
 def window_speed_extremes(

@@ -58,6 +58,12 @@ def test_a_window_comes_once_when_it_closes_or_the_input_ends(spark, tmp_path, d
         window_ends(run)
 
 
+def test_a_sliding_ranking_can_be_stored_as_plain_rows(spark, tmp_path, deliver, run):
+    deliver("traffic_passes", [a_pass(1, 1, speed=90), a_pass(2, 6, speed=30), a_pass(3, 10)])
+    speed.sliding_speed_ranking(spark, tmp_path, run, size="10 seconds", store_rows=True)
+    assert sorted(rows_of(output(spark, run, "main").drop("car_id"))) == [(-5_000, 1, 90), (0, 1, 30), (0, 2, 90)]
+
+
 def test_no_state_is_held_for_closed_windows(spark, tmp_path, deliver, run):
     deliver("traffic_passes", [a_pass(1, 1), a_pass(2, 11), a_pass(3, 25)])
     assert flow.live_event_time_flow(spark, tmp_path, run).count() == 2
