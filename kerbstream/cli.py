@@ -4,7 +4,10 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Mapping, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import fields
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -30,7 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {option.name: getattr(arguments, option.name) for option in _options(job) if option.name in arguments}
     if is_stream_job(job):
         run = Run(**{field.name: getattr(arguments, field.name) for field in fields(Run)})
-        result = job(spark, source, run, **options)
+        with _stopping_on_signals(spark):
+            result = job(spark, source, run, **options)
     elif "destination" in inspect.signature(job).parameters:
         result = job(spark, source, arguments.destination, **options)
     else:
@@ -40,6 +44,29 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show, truncate=False)
 
 
+@contextmanager
+def _stopping_on_signals(spark: SparkSession) -> Iterator[None]:
+    """Let Ctrl-C and SIGTERM stop the running query, or the one about to start."""
+    is_done = threading.Event()
+
+    def stop_queries() -> None:
+        while not is_done.wait(0.2):
+            for query in spark.streams.active:
+                query.stop()
+
+    def on_signal(number, frame) -> None:
+        # The main thread is in the middle of a call into the JVM, and can't make another.
+        threading.Thread(target=stop_queries, daemon=True).start()
+
+    previous = {number: signal.signal(number, on_signal) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        yield
+    finally:
+        is_done.set()
+        for number, handler in previous.items():
+            signal.signal(number, handler)
+
+
 def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbstream", description="Run one of the event analytics jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)

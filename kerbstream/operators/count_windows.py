@@ -23,19 +23,24 @@ def count_windows(
     slide: int,
     aggregates: Mapping[str, Column],
     carry: Carry = WHOLE_TABLE,
+    *,
+    items: str | None = None,
 ) -> DataFrame:
     """At every ``slide``-th row of a key, aggregate that row and up to ``size - 1`` before it.
 
     ``aggregates`` may use ``row_no``, a row's place in its key from 1. The result has the keys,
     ``last_row_no``, ``window_no`` from 1, and the aggregates. On a stream, each key's row count
     and its last ``size`` rows are carried.
+
+    :param items: an array column whose elements count as the rows, under the same name. They are
+        numbered while they are still packed, which shuffles far fewer rows.
     """
     if size < 1 or slide < 1:
         raise ValueError("a count window needs a size and a slide of at least 1")
     state = "recent-" + "-".join(aggregates)
     saved = carry.load_keys(state, keys, rows)
     counts = None if saved is None else saved.drop("last_rows")
-    numbered = running(union_present(rows.withColumn(ROW_NO, F.lit(1)), counts), keys, order, {ROW_NO: total(ROW_NO)})
+    numbered = _number(rows, counts, keys, order, items)
     earlier = None if saved is None else saved.select(*keys, F.inline("last_rows"))
     recent = union_present(numbered.withColumn("_is_new", F.lit(True)), earlier)
     if not carry.is_last:
@@ -68,3 +73,16 @@ def last_rows(numbered: DataFrame, keys: Sequence[str], count: int) -> DataFrame
     """Keep each key's ``count`` rows with the greatest ``row_no``. Spark prunes before it shuffles."""
     from_end = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(ROW_NO)))
     return numbered.withColumn("_from_end", from_end).where(F.col("_from_end") <= count).drop("_from_end")
+
+
+def _number(
+    rows: DataFrame, counts: DataFrame | None, keys: Sequence[str], order: Sequence[str], items: str | None
+) -> DataFrame:
+    """Add ``row_no``, going on from each key's ``row_no`` in ``counts``."""
+    weight = F.lit(1) if items is None else F.array_size(items)
+    numbered = running(union_present(rows.withColumn(ROW_NO, weight), counts), keys, order, {ROW_NO: total(ROW_NO)})
+    if items is None:
+        return numbered
+    unpacked = numbered.select("*", weight.alias("_size"), F.posexplode(items).alias("_place", "_item"))
+    row_no = F.col(ROW_NO) - F.col("_size") + F.col("_place") + 1
+    return unpacked.withColumns({ROW_NO: row_no, items: F.col("_item")}).select(*numbered.columns)

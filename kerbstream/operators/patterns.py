@@ -126,10 +126,12 @@ def streaks(events: DataFrame, min_events: int, within: str, carry: Carry = WHOL
 def _streak_parts(numbered: DataFrame, min_events: int, within_ms: int) -> DataFrame:
     """Sum up every ``min_events`` neighbours of a streak. An event is counted where it is the last."""
     is_member = ~F.col("is_break")
-    is_counted = is_member & F.col("is_new") & (F.col(ROW_NO) == F.col(LAST_ROW_NO))
+    is_last = F.col(ROW_NO) == F.col(LAST_ROW_NO)
+    is_counted = is_member & is_last & F.col("is_new")
     is_dense = (F.count_if(is_member) == min_events) & (F.max(TIME) - F.min(TIME) < within_ms)
     return (
         into_count_windows(numbered, min_events, 1)
+        .where(is_member | is_last)
         .groupBy(KEY, "streak", LAST_ROW_NO)
         .agg(
             F.struct(F.min(TIME).alias(TIME), F.min_by(ID, ROW_NO).alias(ID)).alias("first"),

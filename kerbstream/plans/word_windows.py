@@ -104,11 +104,11 @@ def five_word_groups(spark: SparkSession, source: Source, run: Run = Run(), *, g
     job = StreamJob(spark, source, run)
     summary = {"words": joined("word", [ROW_NO], ","), "n_words": F.count("*")}
 
-    def step(occurrences: DataFrame, carry: Carry) -> DataFrame:
-        groups = count_windows(occurrences, [], WORD_ORDER, group_size, group_size, summary, carry)
+    def step(lines: DataFrame, carry: Carry) -> DataFrame:
+        groups = count_windows(lines, [], ["seq"], group_size, group_size, summary, carry, items="word")
         return groups.select(F.col("window_no").alias("group_no"), *summary)
 
-    return job.process(word_stream(job, "seq"), step, ordered_by="seq").output()
+    return job.process(_words_by_line(job), step, ordered_by="seq").output()
 
 
 def sliding_greatest_word(
@@ -118,11 +118,15 @@ def sliding_greatest_word(
     job = StreamJob(spark, source, run)
     summary = {"greatest_word": F.max_by("word", text.utf16_order(F.col("word")))}
 
-    def step(occurrences: DataFrame, carry: Carry) -> DataFrame:
-        greatest = count_windows(occurrences, [], WORD_ORDER, size, slide, summary, carry)
+    def step(lines: DataFrame, carry: Carry) -> DataFrame:
+        greatest = count_windows(lines, [], ["seq"], size, slide, summary, carry, items="word")
         return greatest.select(F.col(LAST_ROW_NO).alias("word_no"), *summary)
 
-    return job.process(word_stream(job, "seq"), step, ordered_by="seq").output()
+    return job.process(_words_by_line(job), step, ordered_by="seq").output()
+
+
+def _words_by_line(job: StreamJob) -> DataFrame:
+    return job.read(feeds.TEXT_LINES).select("seq", text.split_pieces(F.col("line")).alias("word"))
 
 
 def _counts_per_window(job: StreamJob, size: str, slide: str) -> DataFrame:

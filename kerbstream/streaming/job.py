@@ -8,7 +8,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbstream.functions.times import END_OF_TIME_MS, millis
 from kerbstream.session import SHUFFLE_PARTITIONS, default_partitions, default_settings
@@ -237,17 +237,17 @@ class StreamJob:
             self._read_to_end(writer)
 
     def _read_to_end(self, writer: DataStreamWriter) -> None:
-        """Run until the checkpoint shows that nothing is left, since a stopped query looks like a finished one."""
+        """Run until a query has found nothing left, since one that was stopped looks like one that finished."""
         while True:
             before = self._checkpoint.last_finished_batch()
-            self._await(writer.trigger(availableNow=True))
+            query = self._await(writer.trigger(availableNow=True))
             finished = self._checkpoint.last_finished_batch()
-            if finished != self._checkpoint.last_started_batch():
+            if finished != self._checkpoint.last_started_batch() or (finished == before and not query.lastProgress):
                 raise InterruptedError("the job was stopped before the end of its input; run it again to resume")
             if finished == before or self._is_single_batch:
                 return
 
-    def _await(self, writer: DataStreamWriter) -> None:
+    def _await(self, writer: DataStreamWriter) -> StreamingQuery:
         with default_settings(self.spark, {**_STATE_STORE, SHUFFLE_PARTITIONS: str(default_partitions(self.spark))}):
             query = writer.start()
         try:
@@ -255,9 +255,8 @@ class StreamJob:
         finally:
             query.stop()
         if self._is_watermarked and not self._is_single_batch:
-            operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-                log.warning("%d partial results came after their window had closed, and were dropped", dropped)
+            _warn_of_dropped_rows(query)
+        return query
 
     def _open_checkpoint(self) -> Checkpoint:
         checkpoint = Checkpoint(SharedPath(self.spark, self.run.checkpoint or f"{self.destination}/checkpoint"))
@@ -278,3 +277,9 @@ class StreamJob:
     def _finish(self) -> None:
         if self.run.until == Until.END:
             self._checkpoint.record(FINISHED)
+
+
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("%d partial results came after their window had closed, and were dropped", dropped)
