@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstream.functions.times import floor_to
 from kerbstream.operators import measures
 from kerbstream.operators.lookups import BROADCAST_BYTES, row_bytes
 from kerbstream.operators.routing import newest
 from kerbstream.operators.running import running
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
-# In a broadcast join, a fact is compared with every version of its key.
-_BROADCAST_VERSIONS_PER_KEY = 64
+# How many versions of its key a fact is compared with in one broadcast join.
+_FAN_OUT = 16
 
 
 def lookup_as_of(
@@ -46,19 +47,35 @@ def lookup_as_of(
     per_key = versions.groupBy(key).agg(F.count("*").alias("versions"), F.sum(row_bytes()).alias("bytes"))
     most_versions, size = per_key.agg(F.max("versions"), F.sum("bytes")).fillna(0).first()
     timed = facts.withColumn("_time", F.unix_micros(fact_time))
-    if size < broadcast_bytes and most_versions <= _BROADCAST_VERSIONS_PER_KEY:
-        found = _match_broadcast_versions(timed, versions, key, value)
+    if size < broadcast_bytes:
+        found = _match_broadcast_versions(timed, versions, key, value, most_versions)
     else:
         found = _fill_versions_forward(timed, versions, key, value, fact_id)
     return found.select(*facts.columns, F.coalesce(value, F.lit(default)).alias(value))
 
 
-def _match_broadcast_versions(facts: DataFrame, versions: DataFrame, key: str, value: str) -> DataFrame:
-    until = F.lead("_time").over(Window.partitionBy(key).orderBy("_time"))
-    periods = versions.select(key, value, "_time", until).toDF("_key", value, "_from", "_until")
-    time = F.col("_time")
-    is_valid = (F.col("_from") <= time) & ((time < F.col("_until")) | F.col("_until").isNull())
-    return facts.join(F.broadcast(periods), (F.col(key) == F.col("_key")) & is_valid, "left")
+def _match_broadcast_versions(
+    facts: DataFrame, versions: DataFrame, key: str, value: str, most_versions: int
+) -> DataFrame:
+    """Narrow each fact down to its version by a join per factor of ``_FAN_OUT``; mostly, one is enough."""
+    in_time = Window.partitionBy(key).orderBy("_time")
+    numbered = versions.withColumn("_no", F.row_number().over(in_time) - 1)
+    strides = [1]
+    while strides[-1] * _FAN_OUT < most_versions:
+        strides.append(strides[-1] * _FAN_OUT)
+
+    is_valid = F.expr("_part = _within AND _from <= _time AND (_time < _until OR _until IS NULL)")
+    found = facts.withColumn("_no", F.lit(0))
+    for stride in reversed(strides):
+        within = floor_to(F.col("_no"), stride * _FAN_OUT)
+        periods = (
+            numbered.where(F.col("_no") % stride == 0)
+            .select(key, value, "_no", within, "_time", F.lead("_time").over(in_time))
+            .toDF("_key", value, "_no", "_within", "_from", "_until")
+        )
+        narrowed = found.select(*facts.columns, F.col("_no").alias("_part"))
+        found = narrowed.join(F.broadcast(periods), (F.col(key) == F.col("_key")) & is_valid, "left")
+    return found
 
 
 def _fill_versions_forward(facts: DataFrame, versions: DataFrame, key: str, value: str, fact_id: str) -> DataFrame:

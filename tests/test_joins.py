@@ -66,6 +66,24 @@ def test_lookup_as_of(spark, tmp_path, broadcast_bytes):
     assert_same_rows(flat(found), [(row[0], value_for(*row[1:3])) for row in rows if not row[3]])
 
 
+@both_ways
+def test_lookup_as_of_among_hundreds_of_versions_of_one_key(spark, broadcast_bytes):
+    def timeline(first, step):
+        return spark.range(first, 2_000, step).selectExpr("id", "'hot' AS key", "timestamp_micros(id) AS at")
+
+    found = lookup_as_of(
+        timeline(0, 1),
+        timeline(3, 3).withColumnRenamed("id", "value"),
+        "key",
+        "value",
+        fact_time="at",
+        fact_id="id",
+        update_order=["at"],
+        broadcast_bytes=broadcast_bytes,
+    )
+    assert_same_rows(rows_of(found.select("id", "value")), [(n, n - n % 3 or None) for n in range(2_000)])
+
+
 def test_hops_follow_direction_and_take_the_shortest_way(spark):
     links = literal_rows(spark, [*pairwise("xabbcdea"), ("a", "c")], "s string, t string")
     assert dict(rows_of(hops_from(links, "a"))) == {"a": 0, "b": 1, "c": 1, "d": 2, "e": 3}
