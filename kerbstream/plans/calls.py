@@ -13,6 +13,7 @@ from kerbstream.operators.time_windows import TimeWindows
 from kerbstream.plans.formats import CALL_RECORD
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
+from kerbstream.storage import cut_lineage
 from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.job import MAIN, REJECTED, Run, StreamJob
 
@@ -92,6 +93,25 @@ def station_hopping_duration(
     return _successful_calls_per_window(job, TimeWindows(size, slide), delay).drop("n_calls")
 
 
+def station_peak_calls(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the most successful calls that each station carried at once, and when it first did, to size it by.
+
+    A call lasts from its time up to, but not including, the end of its duration.
+    """
+    calls = valid_calls(feeds.read_table(spark, source, feeds.CALL_LINES))
+    begin = F.struct(F.col("call_time").alias("ms"), F.lit(1).alias("change"))
+    end = F.struct((F.col("call_time") + F.col("duration") * 1000).alias("ms"), F.lit(-1).alias("change"))
+    changes = (
+        calls.where("call_type = 'success' AND duration > 0")
+        .select("sid", F.inline(F.array(begin, end)))
+        .groupBy("sid", "ms")
+        .agg(F.sum("change").alias("change"))
+    )
+    load = running(cut_lineage(changes), ["sid"], ["ms"], {"n_calls": measures.total("change")})
+    peak = F.min(F.struct(-F.col("n_calls"), "ms"))
+    return load.groupBy("sid").agg(F.max("n_calls").alias("peak_calls"), peak["ms"].alias("peak_ms"))
+
+
 def caller_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group phone numbers into circles that successful calls connect, directly or through others."""
     calls = valid_calls(feeds.read_table(spark, source, feeds.CALL_LINES))

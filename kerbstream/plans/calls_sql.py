@@ -42,6 +42,16 @@ WHERE call_type = 'success' AND {WINDOW_IS_OPEN}
 GROUP BY ALL
 """
 
+STATION_PEAK_CALLS = f"""
+WITH calls AS MATERIALIZED (SELECT * FROM ({CALL_RECORD_LOAD}) WHERE call_type = 'success' AND duration > 0)
+SELECT starts.sid, count(*) AS peak_calls, starts.call_time AS peak_ms
+FROM (SELECT DISTINCT sid, call_time FROM calls) starts
+JOIN calls ON starts.sid = calls.sid
+    AND starts.call_time BETWEEN calls.call_time AND calls.call_time + duration * 1000 - 1
+GROUP BY starts.sid, starts.call_time
+QUALIFY row_number() OVER (PARTITION BY starts.sid ORDER BY peak_calls DESC, peak_ms) = 1
+"""
+
 CALLER_GROUPS = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT DISTINCT unnest([call_out, call_in]) AS a, unnest([call_in, call_out]) AS b

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.functions import text
-from kerbstream.functions.times import floor_to, millis, minute_key
+from kerbstream.functions.times import minute_key
 from kerbstream.operators import measures
 from kerbstream.operators.ranking import RANK, top_per_group
 from kerbstream.operators.running import running
@@ -163,17 +163,22 @@ def rolling_year_flow(
     return counts.toDF("tick_end_ms", "tick_flow", "year_flow")
 
 
-def approx_distinct_cars(spark: SparkSession, source: Source, run: Run = Run()) -> DataFrame:
-    """Estimate how many different cars each monitor sees per hour, keeping a sketch instead of the plates."""
+def approx_distinct_cars(
+    spark: SparkSession, source: Source, run: Run = Run(), *, final_after: str | None = None
+) -> DataFrame:
+    """Estimate how many different cars each monitor sees per hour, keeping a sketch instead of the plates.
+
+    A pass counts however late it is, unless ``final_after`` lets an hour's sketch go that long after it.
+    """
     job = StreamJob(spark, source, run)
+    passes = pass_stream(job, "arrived_at", "monitor_id", "car_id")
+    if final_after is not None:
+        passes = passes.withWatermark("arrived_at", final_after)
     # The sketch would ignore an empty plate, so it is given hashes.
     cars = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("car_id"), _SKETCH_BITS))
-    hours = (
-        pass_stream(job, "arrived_at", "monitor_id", "car_id")
-        .groupBy("monitor_id", floor_to(arrival_ms(), millis("1 hour")).alias("hour_start_ms"))
-        .agg(F.count("*").alias("n_passes"), cars.alias("approx_cars"))
-    )
-    return job.upsert(hours, ["monitor_id", "hour_start_ms"])
+    hours = windowed(passes, "arrived_at", "1 hour", None, ["monitor_id"], n_passes=F.count("*"), approx_cars=cars)
+    estimates = hours.select("monitor_id", F.col(START).alias("hour_start_ms"), "n_passes", "approx_cars")
+    return job.upsert(estimates, ["monitor_id", "hour_start_ms"])
 
 
 def with_row_time(passes: DataFrame, domain: str, delay: str) -> DataFrame:

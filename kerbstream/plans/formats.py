@@ -1,6 +1,7 @@
 """The layouts of the text lines that the feeds carry."""
 
 from kerbstream.functions.text import (
+    to_double,
     to_epoch_ms,
     to_epoch_seconds,
     to_int,
@@ -52,3 +53,5 @@ CALL_RECORD = RecordFormat(
 ORDER_EVENT = RecordFormat(
     ",", {"oid": Field(0), "status": Field(1), "pay_id": Field(2), "time": Field(3, to_epoch_seconds)}
 )
+
+SCORE = RecordFormat(" ", {"person_id": Field(0, to_int), "person_name": Field(1), "score": Field(2, to_double)})

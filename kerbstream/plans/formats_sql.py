@@ -23,6 +23,10 @@ def small_int(text: str) -> str:
     return number(text, "[+-]?[0-9]{1,9}", "INTEGER")
 
 
+def decimal(text: str) -> str:
+    return number(text, "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE")
+
+
 def utc_time(text: str) -> str:
     parsed = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
     return f"CASE WHEN strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text} THEN {parsed} END"
@@ -75,3 +79,5 @@ WORDS = f"""(
 LATEST_CITY_ENTRIES = """(
     SELECT * FROM city_snapshots
     WHERE loaded_at = (SELECT max(loaded_at) FROM city_snapshots) AND city IS NOT NULL)"""
+
+CITIES = f"(SELECT monitor_id, arg_max(city, seq) AS city FROM {LATEST_CITY_ENTRIES} GROUP BY monitor_id)"

@@ -1,15 +1,6 @@
 """The results of the ingest jobs, in DuckDB SQL."""
 
-from kerbstream.plans.formats_sql import (
-    LATEST_CITY_ENTRIES,
-    number,
-    passes,
-    pieces,
-    small_int,
-    topic_texts,
-    unquoted,
-    utc_time,
-)
+from kerbstream.plans.formats_sql import CITIES, number, passes, pieces, small_int, topic_texts, unquoted, utc_time
 
 TRAFFIC_FEED_PUBLISH = f"""
 SELECT seq, '1' AS msg_key,
@@ -57,11 +48,10 @@ WITH passes AS (
     SELECT DISTINCT {unquoted("f[1]")} AS monitor_id, {unquoted("f[3]")} AS car_id,
         {utc_time(unquoted("f[5]"))} AS event_time, {small_int("f[7]")} AS speed
     FROM (SELECT string_split(line, ',') AS f FROM traffic_raw)
-    WHERE event_time IS NOT NULL AND speed IS NOT NULL),
-cities AS (SELECT monitor_id, arg_max(city, seq) AS city FROM {LATEST_CITY_ENTRIES} GROUP BY monitor_id)
+    WHERE event_time IS NOT NULL AND speed IS NOT NULL)
 SELECT coalesce(city, 'not found city') AS city, strftime(event_time, '%Y%m%d%H%M') AS minute_key,
     count(*) AS n_passes, count(DISTINCT car_id) AS n_cars, avg(speed) AS avg_speed,
     count(*) FILTER (speed > 100) AS n_overspeed
-FROM passes LEFT JOIN cities USING (monitor_id)
+FROM passes LEFT JOIN {CITIES} USING (monitor_id)
 GROUP BY ALL
 """

@@ -13,6 +13,7 @@ from kerbstream.operators.routing import union_present
 from kerbstream.operators.running import concat_in_order, running
 from kerbstream.operators.sessions import sessions
 from kerbstream.operators.statistics import mean_and_median
+from kerbstream.plans.enrichment import NO_CITY, current_cities
 from kerbstream.plans.inputs import pass_stream, pass_table
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
@@ -74,6 +75,22 @@ def car_trips(spark: SparkSession, source: Source, *, long_stop: str = LONG_STOP
     )
 
 
+def city_trip_matrix(spark: SparkSession, source: Source, *, long_stop: str = LONG_STOP) -> DataFrame:
+    """Count the trips and their cars from each city to each city, with their average length in seconds."""
+    cities = current_cities(spark, source, F.col("monitor_id"))
+    trips = car_trips(spark, source, long_stop=long_stop)
+    located = cities.enrich(trips, "first_monitor", "from_city", NO_CITY)
+    return (
+        cities.enrich(located, "last_monitor", "to_city", NO_CITY)
+        .groupBy("from_city", "to_city")
+        .agg(
+            F.count("*").alias("n_trips"),
+            F.count_distinct("car_id").alias("n_cars"),
+            (F.avg(F.col("end_ms") - F.col("start_ms")) / 1000).alias("avg_seconds"),
+        )
+    )
+
+
 def road_link_times(spark: SparkSession, source: Source, *, long_stop: str = LONG_STOP) -> DataFrame:
     """Measure the traffic and the travel time between each pair of monitors that cars pass in a row."""
     moves = cut_lineage(car_moves(pass_table(spark, source, *_STOP), long_stop).select(*_LINK, "car_id", "seconds"))
@@ -87,6 +104,23 @@ def road_link_times(spark: SparkSession, source: Source, *, long_stop: str = LON
     )
 
 
+def implausible_moves(
+    spark: SparkSession, source: Source, *, times_faster: float = 3.0, min_moves: int = 5, long_stop: str = LONG_STOP
+) -> DataFrame:
+    """List the moves that are over ``times_faster`` than their link's median: misread or cloned plates.
+
+    Links with fewer than ``min_moves`` have no median to go by.
+    """
+    moves = car_moves(pass_table(spark, source, *_STOP), long_stop).drop("left_at")
+    linked = cut_lineage(moves).withColumn("link", F.struct(*_LINK))
+    medians = Lookup(mean_and_median(linked, ["link"], "seconds").where(F.col("n") >= min_moves), "link", "median")
+    return (
+        medians.enrich(linked, "link", "median_seconds")
+        .where(F.col("seconds") * times_faster < F.col("median_seconds"))
+        .select("seq", "car_id", *_LINK, "seconds", "median_seconds")
+    )
+
+
 def monitor_hops(
     spark: SparkSession, source: Source, *, origin: str = "001", long_stop: str = LONG_STOP
 ) -> DataFrame:

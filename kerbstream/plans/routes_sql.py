@@ -1,6 +1,6 @@
 """The results of the route jobs, in DuckDB SQL."""
 
-from kerbstream.plans.formats_sql import passes
+from kerbstream.plans.formats_sql import CITIES, passes
 
 _STOPS = passes("car_id", "monitor_id", "event_time")
 
@@ -35,6 +35,15 @@ FROM trips
 GROUP BY car_id, trip
 """
 
+CITY_TRIP_MATRIX = f"""
+SELECT coalesce(origin.city, 'not found city') AS from_city, coalesce(goal.city, 'not found city') AS to_city,
+    count(*) AS n_trips, count(DISTINCT car_id) AS n_cars, avg(end_ms - start_ms) / 1000 AS avg_seconds
+FROM ({CAR_TRIPS})
+LEFT JOIN {CITIES} origin ON first_monitor = origin.monitor_id
+LEFT JOIN {CITIES} goal ON last_monitor = goal.monitor_id
+GROUP BY ALL
+"""
+
 ROAD_LINK_TIMES = f"""
 SELECT from_monitor, to_monitor, count(*) AS n_moves, count(DISTINCT car_id) AS n_cars,
     avg(seconds) AS avg_seconds, median(seconds) AS median_seconds
@@ -42,6 +51,13 @@ FROM {_MOVES}
 GROUP BY ALL
 """
 
+IMPLAUSIBLE_MOVES = f"""
+WITH links AS ({ROAD_LINK_TIMES})
+SELECT seq, car_id, from_monitor, to_monitor, seconds, median_seconds
+FROM {_MOVES} JOIN links USING (from_monitor, to_monitor)
+WHERE n_moves >= 5 AND seconds * 3 < median_seconds
+"""
+
 MONITOR_HOPS = f"""
 WITH RECURSIVE links AS MATERIALIZED (SELECT DISTINCT from_monitor, to_monitor FROM {_MOVES}),
 reached (monitor_id, hops) USING KEY (monitor_id) AS (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.operators.records import accepted, rejected
+from kerbstream.plans.formats import SCORE
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
 from kerbstream.sources.files import delimited_format, read_lines
@@ -13,14 +14,12 @@ from kerbstream.streaming.job import Run, StreamJob
 
 log = logging.getLogger(__name__)
 
-SCORE_COLUMNS = "person_id int, person_name string, score double"
-
 
 def score_file_table(
     spark: SparkSession,
     source: str,
     *,
-    columns: str = SCORE_COLUMNS,
+    columns: str = "person_id int, person_name string, score double",
     separator: str = " ",
     view: str = "scores",
     rejects_path: str | None = None,
@@ -61,7 +60,7 @@ def live_row_count(spark: SparkSession, source: Source, run: Run = Run(), *, vie
 
 
 def _register_stream(job: StreamJob, view: str) -> DataFrame:
-    parsed = delimited_format(SCORE_COLUMNS, " ").parse(job.read(feeds.SCORE_LINES))
+    parsed = SCORE.parse(job.read(feeds.SCORE_LINES))
     return _register(accepted(parsed).drop("line"), view)
 
 

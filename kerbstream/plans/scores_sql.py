@@ -1,10 +1,9 @@
 """The results of the score jobs, in DuckDB SQL."""
 
-from kerbstream.plans.formats_sql import number, small_int
+from kerbstream.plans.formats_sql import decimal, small_int
 
 VALID_SCORES = f"""(
-    SELECT seq, line, {small_int("f[1]")} AS person_id, f[2] AS person_name,
-        {number("f[3]", "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE")} AS score
+    SELECT seq, line, {small_int("f[1]")} AS person_id, f[2] AS person_name, {decimal("f[3]")} AS score
     FROM (SELECT *, string_split(line, ' ') AS f FROM score_lines)
     WHERE person_id IS NOT NULL AND score IS NOT NULL)"""
 

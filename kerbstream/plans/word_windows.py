@@ -1,5 +1,7 @@
 """The text feed in windows of time, of word count and of activity."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def word_tumbling_count(
     *,
     size: str = "5 seconds",
     jdbc_url: str | None = None,
+    jdbc_properties: Mapping[str, str] | None = None,
     table: str = "word_windows",
 ) -> DataFrame:
     """Count each word in tumbling windows of arrival time, into a database table or the destination."""
@@ -33,7 +36,7 @@ def word_tumbling_count(
     counts = _counts_per_window(job, size, size)
     if jdbc_url is None:
         return job.append(counts)
-    target = JdbcTable(spark, jdbc_url, table, [START, "word"])
+    target = JdbcTable(spark, jdbc_url, table, [START, "word"], jdbc_properties)
     job.deliver(counts, target)
     return target.read()
 

@@ -7,6 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbstream.sources.files import file_stream
 from kerbstream.storage import SharedPath
 
 # A folder that holds ``<feed name>.parquet`` for each feed, as a file or a folder of files; or a
@@ -21,6 +22,10 @@ class Feed:
     name: str
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
 
 TRAFFIC_PASSES = Feed(
     "traffic_passes",
@@ -51,7 +56,7 @@ def read_table(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     found = _locate(source, feed)
     if isinstance(found, DataFrame):
         return found.to(StructType.fromDDL(feed.schema))
-    return spark.read.schema(feed.schema).parquet(found)
+    return spark.read.schema(feed.schema).parquet(found).select(feed.columns)
 
 
 def read_stream(spark: SparkSession, source: Source, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
@@ -59,15 +64,12 @@ def read_stream(spark: SparkSession, source: Source, feed: Feed, files_per_batch
     found = _locate(source, feed)
     if isinstance(found, DataFrame):
         return found.to(StructType.fromDDL(feed.schema))
-    reader = spark.readStream.schema(feed.schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = SharedPath(spark, found)
     if path.is_file():
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         folder, _, name = str(path).rpartition("/")
-        return reader.parquet(f"{folder}/{{{name}}}")
-    return reader.parquet(found)
+        found = f"{folder}/{{{name}}}"
+    return file_stream(spark, files_per_batch).schema(feed.schema).parquet(found).select(feed.columns)
 
 
 def is_stored(source: Source) -> bool:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from kerbstream.functions import text, times
@@ -16,6 +17,12 @@ _READERS = {
 }
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """Return a reader that takes new files of any age, where Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file, or a folder of them, as one ``line`` per LF or CRLF. A lone CR is text."""
     lines = spark.read.text(path, lineSep="\n")
@@ -36,10 +43,7 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     A file is read once, so it must appear whole: write it under a name that starts with ``_`` or
     ``.``, which is skipped, and then rename it.
     """
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(folder).select(_file_name(), "value", "_metadata.file_block_start")
+    lines = file_stream(spark, files_per_batch).text(folder).select(_file_name(), "value", "_metadata.file_block_start")
     return lines.toDF("file_name", "line", "position")
 
 

@@ -19,7 +19,7 @@ from kerbstream.streaming.progress import follow_clock
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for each feed in ``folder``."""
-    database = duckdb.connect(config={"threads": 2})
+    database = duckdb.connect(config={"threads": 2, "memory_limit": "2GB", "temp_directory": ""})
     database.execute("SET TimeZone = 'UTC'")
     for path in folder.glob("*.parquet"):
         database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)

@@ -16,6 +16,7 @@ from kerbstream.sources.lines import lines_of_records, open_lines
 from kerbstream.sources.segments import read_segments
 from kerbstream.sources.topics import from_kafka_columns, subscribe_to_kafka
 from kerbstream.streaming.job import Run, Until
+from tests import odd_feeds
 from tests.support import assert_same_rows, rows_of
 
 
@@ -30,11 +31,12 @@ def run(tmp_path):
     return Run(destination=str(tmp_path / "out"), until=Until.CAUGHT_UP)
 
 
-def test_a_watched_folder_loads_each_file_once(spark, landing, run):
+def test_a_watched_folder_loads_each_file_once_however_old_it_is(spark, landing, run):
     (landing / "a b+c%20é.txt").write_text("x\n\nx\n")
     (landing / "_unfinished").write_text("not yet\n")
     ingest.watched_folder_ingest(spark, str(landing), run)
     (landing / "second").write_text(" y \n")
+    odd_feeds.backdate(landing / "second", 0)
     expected = [("a b+c%20é.txt", line) for line in ("x", "", "x")] + [("second", " y ")]
     assert_same_rows(rows_of(ingest.watched_folder_ingest(spark, str(landing), run)), expected)
 

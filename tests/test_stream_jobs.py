@@ -71,6 +71,12 @@ def test_no_state_is_held_for_closed_windows(spark, tmp_path, deliver, run):
     assert rows_of(state.selectExpr("unix_millis(key.window.start)")) == [(20_000,)]
 
 
+def test_old_sketches_can_be_let_go_while_their_estimates_stay(spark, tmp_path, deliver, run):
+    deliver("traffic_passes", [a_pass(1, 1), a_pass(2, 3_700)])
+    assert flow.approx_distinct_cars(spark, tmp_path, run, final_after="1 minute").count() == 2
+    assert spark.read.format("statestore").load(f"{run.destination}/checkpoint/stream").count() == 1
+
+
 def test_a_warning_is_due_on_the_passes_of_other_cars(spark, tmp_path, deliver, run):
     deliver("traffic_passes", [a_pass(1, 1, speed=101), a_pass(2, 2.999, car="B-2")])
     assert rows_of(speed.overspeed_delayed_warnings(spark, tmp_path, run)) == []
