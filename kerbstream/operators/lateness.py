@@ -60,7 +60,7 @@ def number_firings(classified: DataFrame, arrival: str, lateness: str, carry: Ca
     output linear where repeating it per firing would be quadratic.
     """
     kept = classified.where(~F.col("is_too_late"))
-    fired = carry.release("unfired", kept, ready=F.col(END) <= carry.frontier)
+    fired = carry.release("unfired", kept, F.col(END) - 1)
     weighted = carry.resume("fired", fired.withColumns({"n_rows": F.lit(1), "n_tardy": F.col("is_tardy").cast("int")}))
     counts = {name: measures.total(name) for name in ("n_rows", "n_tardy")}
     can_fire_again = weighted.where(F.col(END) + millis(lateness) > carry.frontier)

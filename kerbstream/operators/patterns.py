@@ -182,4 +182,4 @@ def deadlines(events: DataFrame, timeout: str, carry: Carry = WHOLE_TABLE) -> Da
 
 
 def _in_time_order(events: DataFrame, carry: Carry) -> DataFrame:
-    return carry.release("early-events", events, ready=F.col(TIME) < carry.frontier)
+    return carry.release("early-events", events, F.col(TIME))

@@ -130,7 +130,7 @@ def topic_pass_feed(spark: SparkSession, source: Source, run: Run = Run(), *, to
 
     def step(fetched: DataFrame, carry: Carry) -> DataFrame:
         passes = accepted(formats.TRAFFIC_MESSAGE.parse(unseen_records(fetched, carry))).drop("line")
-        due = carry.cache(carry.release("waiting", passes, ready=appended_ms < carry.frontier))
+        due = carry.cache(carry.release("waiting", passes, appended_ms))
         numbered = running(due, [], ["appended_at", *RECORD_ID], {"seq": measures.count()}, carry)
         return numbered.select("seq", F.col("appended_at").alias("arrived_at"), *formats.TRAFFIC_MESSAGE.fields)
 

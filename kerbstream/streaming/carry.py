@@ -22,8 +22,8 @@ from kerbstream.storage import cut_lineage
 class Carry:
     """A micro-batch's access to the state left by earlier batches, by name.
 
-    State is of three kinds. Rows that are only pending are replaced whole (:meth:`save`). One row
-    per key is updated for the batch's keys alone (:meth:`save_keys`). A history only grows
+    State is of three kinds. Partial results that are still open are replaced whole (:meth:`save`).
+    One row per key is updated for the batch's keys alone (:meth:`save_keys`). A history only grows
     (:meth:`extend`).
 
     ``is_last`` says that no batch follows, so nothing is saved and nothing may be held back.
@@ -77,14 +77,26 @@ class Carry:
         stored = self._read(name, self._earlier_ids(name))
         return None if stored is None else self._of_keys(keys, rows, stored)
 
-    def release(self, name: str, rows: DataFrame, ready: Column) -> DataFrame:
-        """Return the new and the waiting rows that are ``ready``, and keep the others waiting."""
-        rows = self.resume(name, rows)
+    def release(self, name: str, rows: DataFrame, time_ms: Column) -> DataFrame:
+        """Return the new and the waiting rows whose time the frontier has passed, and let the others wait.
+
+        A waiting row is written once, however many batches it waits for.
+        """
+        progress = self.load(f"{name}-progress")
+        released_until, oldest_id = (START_OF_TIME_MS, 0) if progress is None else progress.first()
+        batch_ids = [batch_id for batch_id in self._earlier_ids(name) if batch_id >= oldest_id]
+        waiting = self._tables[name].read_batches(batch_ids).where(time_ms >= released_until) if batch_ids else None
+        pending = union_present(rows.withColumn(BATCH_ID, F.lit(self._batch_id)), waiting)
         if self.is_last:
-            return rows
-        rows = self.cache(rows)
-        self.save(name, rows.where(~ready))
-        return rows.where(ready)
+            return pending.drop(BATCH_ID)
+
+        must_wait = time_ms >= self.frontier
+        self.extend(name, rows.where(must_wait))
+        next_oldest_id = F.coalesce(F.min(BATCH_ID), F.lit(self._batch_id)).cast("bigint")
+        progress = pending.where(must_wait).select(F.lit(self.frontier).cast("bigint"), next_oldest_id)
+        self.save(f"{name}-progress", progress.toDF("released_until", "oldest_id"))
+        self._tables[name].expire_before(oldest_id)
+        return self.cache(pending.where(~must_wait).drop(BATCH_ID))
 
     def high_water(self, name: str) -> int | None:
         """Return the greatest value that earlier batches recorded under ``name``."""
