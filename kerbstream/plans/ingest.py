@@ -40,7 +40,7 @@ def traffic_feed_publish(
 ) -> DataFrame:
     """Publish raw camera export lines as tab-separated messages of monitor, car, time and speed.
 
-    Only the number of fields is checked; checking the values is left to consumers. Short lines go to the
+    Only the number of fields is checked, and the values are left to consumers. Short lines go to the
     output ``rejected``. A message's header ``seq`` leads back to its line.
     """
     job = StreamJob(spark, source, run)
@@ -122,8 +122,9 @@ def traffic_topic_ingest(
 def topic_pass_feed(spark: SparkSession, source: Source, run: Run = Run(), *, topic: str = "traffic") -> DataFrame:
     """Merge the topic's partitions into the numbered feed ``traffic_passes`` that the traffic jobs read.
 
-    Valid messages are numbered in the order in which they were appended. Set the run's arrival slack
-    to how far one partition may lag behind the others; messages wait that long for their turn.
+    Valid messages are numbered in the order in which they were appended; ``traffic_topic_ingest``
+    keeps the others. Set the run's arrival slack to how far one partition may lag behind the rest:
+    messages wait that long for their turn.
     """
     job = StreamJob(spark, source, run)
     appended_ms = F.unix_millis("appended_at")
