@@ -1,13 +1,11 @@
 """Graph searches as loops of joins. Each step is checkpointed, so a lost executor costs one step."""
 
-from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbstream.operators.lookups import BROADCAST_BYTES, Lookup
-from kerbstream.operators.tasks import map_tuples
+from kerbstream.operators.lookups import BROADCAST_BYTES, Keep, Lookup
 from kerbstream.storage import cut_lineage
 
 
@@ -24,48 +22,40 @@ def hops_from(links: DataFrame, origin: str) -> DataFrame:
         reached = cut_lineage(reached.unionByName(found).groupBy("node").agg(F.min("hops").alias("hops")))
 
 
-def connected_groups(
-    links: DataFrame, links_per_task: int = 100_000, broadcast_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
-    """Return each ``node`` of undirected ``(a, b)`` links with ``group_id``, its least node, and ``group_size``.
+def connected_groups(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Return each ``node`` of undirected ``(a, b)`` links with ``group_id``, its least node, and ``group_size``."""
+    members = group_roots(links, broadcast_bytes).entries("node", "root")
+    summary = F.struct(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
+    groups = Lookup(members.groupBy("root").agg(summary.alias("group")), "root", "group", broadcast_bytes)
+    return groups.enrich(members, "root", "group").select("node", "group.*")
+
+
+def group_roots(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, keep: Keep = cut_lineage) -> Lookup:
+    """Map every node of undirected ``(a, b)`` links to one node that stands for its whole group.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Every node merges into the neighbour with the least hash, under a new hash in
-    each step. The graph shrinks by a constant factor per step, even if it is one long chain. Once
-    a count shows that at most ``links_per_task`` links remain, a single task does the last merges.
+    analysis", 2020) until no link is left. Every node merges into a node with a lesser hash up to two
+    links away, under a new hash in each step. A star or a clique takes one step, and any other
+    graph shrinks by a constant factor per step, even if it is one long chain.
     """
-    links = cut_lineage(_undirected(links.toDF("a", "b")))
+    links = keep(_undirected(links.toDF("a", "b")))
     merges: list[Lookup] = []
-    while not merges or links.count() > links_per_task:
-        merge = Lookup(_least_neighbours(links, seed=len(merges)), "node", "leader", broadcast_bytes)
+    while not merges or not links.isEmpty():
+        seed = len(merges)
+        nearest = Lookup(_least_neighbours(links, seed), "node", "near", broadcast_bytes, keep)
+        two_hops = nearest.enrich(nearest.entries("node", "near"), "near", "far")
+        leaders = two_hops.withColumn("leader", F.least(_by_hash("near", seed), _by_hash("far", seed))["node"])
+        merge = Lookup(leaders, "node", "leader", broadcast_bytes, keep)
         merges.append(merge)
         merged = merge.enrich(merge.enrich(links, "a", "new_a"), "b", "new_b").select("new_a", "new_b")
-        links = cut_lineage(_undirected(merged.toDF("a", "b")).where(F.col("a") != F.col("b")))
+        links = keep(_undirected(merged.toDF("a", "b")).where(F.col("a") != F.col("b")))
 
     # Going back from the smallest graph to the whole, each node takes over its leader's root.
-    roots = Lookup(map_tuples(links.coalesce(1), _union_find, links.schema), "a", "b", broadcast_bytes)
+    roots = merges.pop()
     while merges:
         members = roots.enrich(merges.pop().entries("node", "leader"), "leader", "root", F.col("leader"))
-        roots = Lookup(members, "node", "root", broadcast_bytes)
-    members = roots.entries("node", "root")
-    summary = F.struct(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    groups = Lookup(members.groupBy("root").agg(summary.alias("group")), "root", "group", broadcast_bytes)
-    return groups.enrich(members, "root", "group").select("node", "group.*")
-
-
-def _union_find(links: Iterator[tuple]) -> list[tuple]:
-    """Pair every node of the links with the root of its group."""
-    parents = {}
-
-    def root_of(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[parent]
-        return node
-
-    for a, b in links:
-        parents[root_of(a)] = root_of(b)
-    return [(node, root_of(node)) for node in parents]
+        roots = Lookup(members, "node", "root", broadcast_bytes, keep)
+    return roots
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -73,6 +63,9 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    lesser = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), lesser.alias("lesser"))
-    return ends.groupBy("node").agg(F.min("lesser")["node"].alias("leader"))
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    return both_ways.groupBy("node").agg(F.min(_by_hash("other", seed))["node"].alias("near"))
+
+
+def _by_hash(node: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))

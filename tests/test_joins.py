@@ -94,5 +94,5 @@ def test_hops_follow_direction_and_take_the_shortest_way(spark):
 def test_connected_groups_of_a_long_chain_a_star_and_a_loop(spark, broadcast_bytes):
     groups = [random.Random(8).sample(range(300), 300), range(1000, 1100), [5000]]
     links = [*pairwise(groups[0]), *((1050, leaf) for leaf in groups[1]), (5000, 5000)]
-    found = connected_groups(literal_rows(spark, links, "a int, b int"), 60, broadcast_bytes)
+    found = connected_groups(literal_rows(spark, links, "a int, b int"), broadcast_bytes)
     assert_same_rows(rows_of(found), [(node, min(group), len(group)) for group in groups for node in group])
