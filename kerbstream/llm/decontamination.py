@@ -32,18 +32,24 @@ class Winnowing:
     guarantee: int
     gram: int
 
-    def gram_hashes(self, words: Column) -> Column:
-        def hash_at(place: Column) -> Column:
-            return F.xxhash64(F.slice(words, place + 1, self.gram)).bitwiseAND(-_SEGMENT_WORDS).bitwiseOR(place)
+    def gram_hashes(self) -> dict[str, Column]:
+        """Hash the k-grams of the run at ``start``, and the one before it, from the words' ``hashes``."""
 
-        return F.transform(_places(words, self.gram), hash_at)
+        def hash_at(offset: int) -> Column:
+            words = (F.get("hashes", F.col("start") + (offset + word)) for word in range(self.gram))
+            return F.xxhash64(*words).bitwiseAND(-_SEGMENT_WORDS) + (F.col("start") + offset)
 
-    def fingerprint_at(self, hashes: Column, place: Column) -> Column:
-        """Return the fingerprint of the passage that starts at ``place``."""
-        return F.array_min(F.slice(hashes, place + 1, self._run))
+        return {f"gram_{self.gram}_{offset + 1}": hash_at(offset) for offset in range(-1, self._run)}
 
-    def fingerprints(self, hashes: Column) -> Column:
-        return F.array_distinct(F.transform(_places(hashes, self._run), lambda at: self.fingerprint_at(hashes, at)))
+    def least(self, shift: int = 0) -> Column:
+        """Choose from ``gram_hashes`` the fingerprint of the run at ``start + shift``."""
+        run = [F.col(name) for name in self.gram_hashes()][shift + 1 :][: self._run]
+        return F.least(*run) if len(run) > 1 else run[0]
+
+    def new_fingerprint(self) -> Column:
+        """Return the fingerprint of the run at ``start``, if that fits and the run before chose another."""
+        fits = F.col("start").between(0, F.size("words") - self.guarantee)
+        return F.when(fits & ((F.col("start") == 0) | (self.least() != self.least(-1))), self.least())
 
     @property
     def _run(self) -> int:
@@ -103,7 +109,7 @@ def _search(
 
         anchors = windows.groupBy("fingerprint").agg(F.collect_set(F.struct("before", "length")).alias("reaches"))
         anchors = broadcast_if_small(keep(anchors), broadcast_bytes)
-        extended = store(_extended_hits(_segments(docs, row_key(), window), schemes, anchors))
+        extended = store(_extended_hits(_segments(docs, row_key(), window), schemes, anchors, window))
 
         owners = windows.groupBy("passage").agg(F.collect_set("item_id").alias("item_ids"))
         passages = extended.where("passage IS NOT NULL")
@@ -116,12 +122,12 @@ def _segments(texts: DataFrame, key: Column, window: int) -> DataFrame:
     """Cut the words of each text into segments, so that every window lies wholly in one. No text has none."""
     words = F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
     bases = F.sequence(F.lit(0), F.greatest(F.size("all") - window, F.lit(0)), F.lit(_SEGMENT_WORDS - window + 1))
-
-    def segment_at(base: Column) -> Column:
-        return F.struct(base.alias("base"), F.slice("all", base + 1, _SEGMENT_WORDS).alias("words"))
-
-    split = texts.select(key.alias("key"), words.alias("all"))
-    return split.withColumn("n_words", F.size("all")).select("key", "n_words", F.inline(F.transform(bases, segment_at)))
+    return (
+        texts.select(key.alias("key"), words.alias("all"))
+        .withColumn("base", F.explode(bases))
+        .selectExpr("key", "size(all) AS n_words", "base", f"slice(all, base + 1, {_SEGMENT_WORDS}) AS words")
+        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    )
 
 
 def _guarantee(window: int) -> Column:
@@ -132,35 +138,39 @@ def _guarantee(window: int) -> Column:
 
 def _windows(items: DataFrame, scheme: Winnowing, window: int) -> DataFrame:
     """Return each window's ``passage`` and ``fingerprint``, and how many of its words come ``before`` the k-gram."""
-    words, start, length = F.col("words"), F.col("start"), F.col("length")
-    hashed = items.where(F.col("guarantee") == scheme.guarantee).withColumns(
-        {"hashes": scheme.gram_hashes(words), "length": F.least("n_words", F.lit(window))}
-    )
-    chosen = scheme.fingerprint_at(F.col("hashes"), start)
-    return hashed.withColumn("start", F.explode(_places(words, length))).select(
+    start, length = F.col("start"), F.least("n_words", F.lit(window))
+    starts = F.explode(F.sequence(F.lit(0), F.size("words") - length))
+    runs = items.where(F.col("guarantee") == scheme.guarantee).withColumn("start", starts)
+    return runs.withColumns(scheme.gram_hashes()).select(
         F.col("key").alias("item_id"),
-        _hash_of(chosen).alias("fingerprint"),
-        (_place_of(chosen) - start).alias("before"),
-        length,
+        _hash_of(scheme.least()).alias("fingerprint"),
+        (_place_of(scheme.least()) - start).alias("before"),
+        length.alias("length"),
         _passage(start, length).alias("passage"),
     )
 
 
-def _extended_hits(segments: DataFrame, schemes: list[Winnowing], anchors: DataFrame) -> DataFrame:
+def _extended_hits(segments: DataFrame, schemes: list[Winnowing], anchors: DataFrame, window: int) -> DataFrame:
     """Return the ``passage`` and ``start`` of every window that a shared fingerprint could belong to.
 
-    A null fingerprint takes each document through the join as one more row, without a passage.
+    The start -1 takes each document through the join as one more row, which has no passage. There
+    is no lambda in these steps, so that they compile into one loop over a segment's words.
     """
-    hashed = segments.withColumns({f"hashes_{scheme.gram}": scheme.gram_hashes(F.col("words")) for scheme in schemes})
-    marker = F.array_repeat(F.lit(None).cast("long"), (F.col("base") == 0).cast("int"))
-    selections = (scheme.fingerprints(F.col(f"hashes_{scheme.gram}")) for scheme in schemes)
-    chosen = hashed.withColumn("chosen", F.explode(F.concat(marker, *selections)))
-    joined = chosen.join(anchors, _hash_of(F.col("chosen")) == F.col("fingerprint"), "left")
+    first = F.when(F.col("base") == 0, -1).otherwise(0)
+    runs = segments.withColumn("start", F.explode(F.sequence(first, F.size("words") - 1)))
+    hashed = runs.withColumns({name: hashes for scheme in schemes for name, hashes in scheme.gram_hashes().items()})
+    choices = F.posexplode(F.array(*(scheme.new_fingerprint() for scheme in schemes))).alias("scheme", "chosen")
+    chosen = hashed.select("*", choices).where("chosen IS NOT NULL OR (start < 0 AND scheme = 0)")
+
+    # Only the words near a fingerprint enter the join, which is a shuffle if the benchmark is very large.
+    skipped = F.greatest(_place_of(F.col("chosen")) - window + 1, F.lit(0))
+    near = chosen.withColumn("words", F.slice("words", skipped + 1, 2 * window - 1))
+    joined = near.join(anchors, _hash_of(F.col("chosen")) == F.col("fingerprint"), "left")
     reached = joined.where("chosen IS NULL OR reaches IS NOT NULL").select("*", F.inline_outer("reaches"))
     start, length = _place_of(F.col("chosen")) - F.col("before"), F.col("length")
-    return reached.where(F.isnull("chosen") | start.between(0, F.size("words") - length)).select(
-        "key", "n_words", (F.col("base") + start).alias("start"), length, _passage(start, length).alias("passage")
-    )
+    fitting = reached.where(F.isnull("chosen") | (start - skipped).between(0, F.size("words") - length))
+    passage = _passage(start - skipped, length).alias("passage")
+    return fitting.select("key", "n_words", (F.col("base") + start).alias("start"), length, passage)
 
 
 def _hits(occurrences: DataFrame) -> DataFrame:
@@ -181,12 +191,6 @@ def _runs(places: Column) -> Column:
     return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
 
 
-def _places(values: Column, length: Column | int) -> Column:
-    """List the places, from 0, at which ``length`` consecutive values start."""
-    last = F.size(values) - length
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-
-
 def _passage(start: Column, length: Column) -> Column:
     return F.array_join(F.slice("words", start + 1, length), " ")
 
