@@ -71,6 +71,7 @@ class LicenseScanner:
         in_order = [shingled.of_text(number) for number in range(len(templates))]
         self._templates = templates
         self._sets = [set(hashes.tolist()) for hashes in in_order]
+        self._shingles = in_order
         self._needed = [math.ceil(round(min_containment * len(distinct), 9)) for distinct in self._sets]
         self._stretches = [math.ceil(round((2 - min_containment) * len(hashes), 9)) for hashes in in_order]
         self._index = WindowIndex(in_order, self._needed, recall)
@@ -127,7 +128,10 @@ class LicenseScanner:
                 while inside[0][0] <= place - stretch or counts[inside[0][1]] > 1:
                     counts -= Counter([inside.popleft()[1]])
                 if len(counts) >= self._needed[template]:
-                    yield _Match(len(counts) / len(wanted), len(counts), template, inside[0][0], place)
+                    first, whole = inside[0][0], self._shingles[template]
+                    # A template may end in shingles that it had before, which add nothing to the count.
+                    last = first + len(whole) - 1 if np.array_equal(hashes[first:][: len(whole)], whole) else place
+                    yield _Match(len(counts) / len(wanted), len(counts), template, first, last)
 
 
 def _best_apart(matches: list[_Match]) -> list[_Match]:
