@@ -27,19 +27,15 @@ def line_filter_and_suffix(
     return job.append(allowed.select("seq", F.concat("line", F.lit(suffix)).alias("marked_line")))
 
 
-def hourly_line_archive(
-    spark: SparkSession, source: Source, run: Run = Run(), *, file_mib: int = 256, mean_line_bytes: int = 64
-) -> DataFrame:
+def hourly_line_archive(spark: SparkSession, source: Source, run: Run = Run(), *, file_mib: int = 256) -> DataFrame:
     """Archive the text feed as text files, in one folder per UTC date and hour of arrival.
 
-    A file is finished at the end of its batch, or once it has as many lines of ``mean_line_bytes``
-    as fit into ``file_mib``.
+    A file is finished at the end of its batch, or before it would exceed ``file_mib``.
     """
     job = StreamJob(spark, source, run)
     lines = job.read(feeds.TEXT_LINES).select("line", hour_bucket(F.col("arrived_at")).alias("hour_bucket"))
     archive = str(job.destination / MAIN)
-    writer = archive_writer(lines, "hour_bucket", "line", max(1, file_mib * 2**20 // mean_line_bytes))
-    job.execute(writer.option("path", archive))
+    job.execute(archive_writer(lines, "hour_bucket", "line", file_mib * 2**20).option("path", archive))
     return read_partitioned_text(spark, archive, "hour_bucket", "string")
 
 

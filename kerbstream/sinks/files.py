@@ -4,16 +4,26 @@ An export's partition is a folder ``partition_no=<n>``. It may hold many files,
 or one hot key, don't limit how many tasks write. No export overwrites an existing folder.
 """
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstream.functions.text import is_single_line
-from kerbstream.session import task_count
+from kerbstream.session import ship_code_with_tasks, task_count
 from kerbstream.sources.files import read_partitioned_text
 
 PARTITION = "partition_no"
 
+_RECORD_BYTES = 8 * 2**20
+_PENDING_BYTES = 64 * 2**20
+
 
 def export_by_key(rows: DataFrame, key: str, partitions: int, path: str) -> DataFrame:
     """Write Parquet partitions chosen by a hash of ``key`` alone, and return them read back."""
@@ -44,14 +54,42 @@ def as_tuple_text(*columns: Column) -> Column:
     return F.format_string("(" + ",".join(["%s"] * len(columns)) + ")", *columns)
 
 
-def archive_writer(lines: DataFrame, bucket: str, line: str, lines_per_file: int) -> DataStreamWriter:
+def archive_writer(lines: DataFrame, bucket: str, line: str, file_bytes: int) -> DataStreamWriter:
     """Return a writer of text files with a folder per ``bucket``. Text that isn't one line is left out.
 
     Files are finished with each batch. Spark's readers follow the sink's manifest, so they see
-    every line once and no unfinished file.
+    every line once and no unfinished file. That sink limits files by records only, so it is given
+    records of many lines, measured to an equal share of ``file_bytes``. No line is ever cut.
     """
-    writer = lines.where(is_single_line(F.col(line))).select(line, bucket).writeStream
-    return writer.format("text").partitionBy(bucket).option("maxRecordsPerFile", lines_per_file)
+    ship_code_with_tasks()
+    records_per_file = math.ceil(file_bytes / _RECORD_BYTES)
+    single = lines.where(is_single_line(F.col(line))).select(F.make_valid_utf8(line).alias(line), bucket)
+    records = single.mapInArrow(partial(_join_lines, file_bytes // records_per_file), single.schema)
+    return records.writeStream.format("text").partitionBy(bucket).option("maxRecordsPerFile", records_per_file)
+
+
+def _join_lines(record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each bucket's lines into records of at most ``record_bytes``, with the line end that the sink adds."""
+    pending: dict[object, bytearray] = defaultdict(bytearray)
+
+    def take_record(bucket: object) -> pa.RecordBatch:
+        text = pending.pop(bucket)
+        end = max(text.rfind(b"\n", 0, record_bytes), text.index(b"\n"))
+        if end + 1 < len(text):
+            pending[bucket] = text[end + 1 :]
+        return pa.record_batch([[bytes(text[:end])], [bucket]], schema=batch.schema)
+
+    for batch in batches:
+        line, bucket = batch.schema.names
+        buckets, lists = pa.table(batch).group_by(bucket, use_threads=False).aggregate([(line, "list")]).columns
+        for name, joined in zip(buckets.to_pylist(), pc.binary_join(lists, "\n").cast(pa.binary()).to_pylist()):
+            pending[name] += joined + b"\n"
+            while len(pending.get(name, b"")) > record_bytes:
+                yield take_record(name)
+        while sum(map(len, pending.values())) > _PENDING_BYTES:
+            yield take_record(next(iter(pending)))
+    while pending:
+        yield take_record(next(iter(pending)))
 
 
 def _partition_no(number: Column, partitions: int) -> Column:

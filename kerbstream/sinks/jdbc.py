@@ -10,8 +10,9 @@ class JdbcTable:
     """A relational table with one row per key, reached over JDBC.
 
     Tasks load a batch in parallel into the table ``<table>_staging``, and the database then merges
-    it in one transaction. Both tables must exist, with the batch's columns. Give text keys a type
-    that is long enough and a collation that tells case and trailing spaces apart.
+    it in one transaction. Both tables must exist, with the batch's columns and an index on the keys,
+    without which the merge takes quadratic time. Give text keys a type that is long enough and a
+    collation that tells case and trailing spaces apart.
 
     A batch holds each key once, with its new values, so merging it twice changes nothing.
     """

@@ -5,32 +5,46 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstream.sinks.clients import send_batches
 
 CELL_KEY = ["row_key", "col_family", "qualifier"]
 
+# HBase has no null. This byte is neither valid UTF-8 nor four bytes long, so no value looks like it.
+NULL_CELL = b"\xff"
+
+
+def as_text(value: Column) -> Column:
+    return value.cast("string").cast("binary")
+
+
+def as_int32(value: Column) -> Column:
+    """Encode a number as four bytes, the highest first. A number that needs more is an error."""
+    return F.unhex(F.right(F.lpad(F.hex(value.cast("int")), 16, "0"), F.lit(8)))
+
 
 @dataclass(frozen=True)
 class WideColumnSink:
-    """Writes each row's ``value`` as UTF-8 text to the cell that its ``CELL_KEY`` columns name.
+    """Writes each row's ``value``, or ``NULL_CELL`` for null, to the cell that its ``CELL_KEY`` columns name.
 
     ``connect`` returns a connection with the interface of ``happybase.Connection``. With ``version``,
     that column is the cell's timestamp, and the store keeps the newest whatever the order of writes.
+    HBase's Thrift interface takes one timestamp per request, so each distinct version costs a request.
     """
 
     connect: Callable[[], Any]
     table: str
     value: str
     version: str | None = None
+    encode: Callable[[Column], Column] = as_text
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         puts = rows.select(
             F.col("row_key").cast("binary"),
             F.concat_ws(":", "col_family", "qualifier").cast("binary").alias("column"),
-            F.coalesce(F.col(self.value).cast("string"), F.lit("")).cast("binary").alias("value"),
+            F.coalesce(self.encode(F.col(self.value)), F.lit(NULL_CELL)).alias("value"),
             (F.col(self.version) if self.version else F.lit(None)).cast("bigint").alias("version"),
         )
         send_batches(puts, self.connect, self._send)
