@@ -104,7 +104,10 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     )
     run.add_argument("--interval", default=Run.interval, help="time between batches (default: %(default)s)")
     run.add_argument("--files-per-batch", type=int, help="most files of a feed in one batch")
-    run.add_argument("--arrival-slack", default=Run.arrival_slack, help="how far arrival times may step back")
+    run.add_argument("--arrival-slack", default=Run.arrival_slack, help="how long windows stay open past their end")
+    run.add_argument("--set-late-aside", action="store_true", help="write late rows to 'late' instead of failing")
+    run.add_argument("--close-idle-after", help="on a silent feed, close windows this long after the wall clock")
+    run.add_argument("--echo-rows", type=int, default=0, help="print so many rows of each output as batches come")
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:

@@ -1,47 +1,80 @@
-"""Aggregates, running aggregates and folds whose rules are the caller's Python functions.
+"""Aggregates, running aggregates and folds by the caller's rules.
 
-Built-in aggregates and :mod:`kerbstream.operators.measures` are faster. These operators are for
-rules that Spark's functions can't express. None of them holds a key's rows in memory.
+Rules stated as column expressions run inside the JVM. Python functions are for rules that those
+can't express; they see one value at a time, and never hold a key's rows in memory.
 """
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbstream.operators.measures import Measure, merged, values
 from kerbstream.operators.routing import union_present
-from kerbstream.operators.slicing import SLICE, plan_slices
+from kerbstream.operators.running import running
+from kerbstream.operators.slicing import SLICE, TASK, plan_slices
 from kerbstream.operators.tasks import map_tuples
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
 _STATE = "_state"
 _KEYS_IN_MEMORY = 100_000
+_BLOCK_ITEMS = 64
 
 
 @dataclass(frozen=True)
+class ColumnAccumulator:
+    """The rules of an aggregate as column expressions.
+
+    ``parts`` makes the accumulator's named measures from the value: what a value adds to each, and
+    how two of them merge. ``result`` gets those by name, and returns the result's columns.
+    """
+
+    parts: Callable[[Column], Mapping[str, Measure]]
+    result: Callable[..., Sequence[Column]]
+
+    def measures(self, value: str) -> dict[str, Measure]:
+        return {f"part_{name}": measure for name, measure in self.parts(F.col(value)).items()}
+
+    def columns(self, value: str) -> Sequence[Column]:
+        return self.result(**{name.removeprefix("part_"): F.col(name) for name in self.measures(value)})
+
+
+@dataclass(frozen=True, kw_only=True)
 class Accumulator:
-    """The rules of an aggregate. Values, accumulator and result may all differ in type.
+    """The rules of an aggregate as Python functions. Values, accumulator and result may all differ in type.
 
-    The accumulator is any picklable object, and must not depend on the order of the values.
-    ``result`` returns a tuple with the columns that ``result_schema`` declares.
+    The accumulator is any picklable object. ``result`` returns a tuple with the columns that
+    ``result_schema`` declares. Giving ``merge`` declares that the order of the values doesn't matter.
     """
 
     create: Callable[[], Any]
     add: Callable[[Any, Any], Any]
-    merge: Callable[[Any, Any], Any]
     result: Callable[[Any], tuple]
     result_schema: str
+    merge: Callable[[Any, Any], Any] | None = None
+
+
+@dataclass(frozen=True)
+class ColumnFold:
+    """An associative rule that makes one struct of an earlier and a later one. It need not be commutative."""
+
+    rule: Callable[[Column, Column], Column]
 
 
-def aggregate(rows: DataFrame, key: str, value: str, rules: Accumulator) -> DataFrame:
+def aggregate(rows: DataFrame, key: str, value: str, rules: ColumnAccumulator | Accumulator) -> DataFrame:
     """Return each key with the result over its values. Only accumulators are shuffled, not rows."""
+    if isinstance(rules, ColumnAccumulator):
+        parts = rules.measures(value)
+        return rows.withColumns(values(parts)).groupBy(key).agg(*merged(parts)).select(key, *rules.columns(value))
+    if rules.merge is None:
+        raise ValueError("an aggregate over rows in no order needs a rule to merge")
 
     def finish(partials: Iterator[tuple]) -> Iterator[tuple]:
         for group, state in _merge_neighbours(rules, partials):
@@ -52,12 +85,52 @@ def aggregate(rows: DataFrame, key: str, value: str, rules: Accumulator) -> Data
 
 
 def accumulate(
-    rows: DataFrame, key: str, order: str, value: str, rules: Accumulator, carry: Carry = WHOLE_TABLE
+    rows: DataFrame,
+    key: str,
+    order: str,
+    value: str,
+    rules: ColumnAccumulator | Accumulator,
+    carry: Carry = WHOLE_TABLE,
 ) -> DataFrame:
     """Return each row's ``order`` and ``key`` with the result over the key's values up to that row.
 
-    A hot key is sliced, and each slice starts from the merged accumulators of those before it.
+    Rules that can merge have a hot key sliced among all tasks. Other rules may depend on the order
+    and are sequential by nature, so one task streams through each key.
     """
+    if isinstance(rules, ColumnAccumulator):
+        return running(rows, [key], [order], rules.measures(value), carry).select(order, key, *rules.columns(value))
+    saved = carry.load_keys(f"accumulated-{value}", [key], rows)
+    rows = rows.select(key, order, value, F.lit(None).cast("binary").alias(_STATE))
+    schema = _schema(rows, [order, key, _STATE], rules.result_schema).toNullable()
+    if rules.merge is None:
+        in_order = _together(union_present(rows, saved), key, order)
+        scanned = carry.cache_for_saving(map_tuples(in_order, partial(_scan, rules), schema))
+        states = scanned.where(F.isnotnull(_STATE)).select(key, _STATE)
+    else:
+        in_order, states = _in_seeded_slices(rows, saved, rules)
+        scanned = map_tuples(in_order, partial(_scan, rules), schema)
+    carry.save_keys(f"accumulated-{value}", [key], states)
+    return scanned.where(F.isnull(_STATE)).drop(_STATE)
+
+
+def _scan(rules: Accumulator, sorted_rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Yield a result for each value, and after a key's last one the same again with its accumulator."""
+    for group, members in groupby(sorted_rows, itemgetter(0)):
+        state, result = rules.create(), None
+        for _, place, item, seed in members:
+            if seed is None:
+                state = rules.add(state, item)
+                result = rules.result(state)
+                yield place, group, None, *result
+            else:
+                state = pickle.loads(seed)
+        if result is not None:
+            yield None, group, pickle.dumps(state), *result
+
+
+def _in_seeded_slices(rows: DataFrame, saved: DataFrame | None, rules: Accumulator) -> tuple[DataFrame, DataFrame]:
+    """Sort the rows in slices that each begin with the accumulator of those before. Also return each key's last."""
+    key, order, value, _ = rows.columns
 
     def merge_earlier(partials: Iterator[tuple]) -> Iterator[tuple]:
         for group, of_key in groupby(partials, itemgetter(0)):
@@ -67,45 +140,38 @@ def accumulate(
                     yield group, slice_no, pickle.dumps(state)
                 state = reduce(rules.merge, (pickle.loads(member[-1]) for member in of_slice), state)
 
-    def scan(sorted_rows: Iterator[tuple]) -> Iterator[tuple]:
-        for group, members in groupby(sorted_rows, itemgetter(0)):
-            state = rules.create()
-            for _, place, item, seed in members:
-                if seed is None:
-                    state = rules.add(state, item)
-                    yield place, group, *rules.result(state)
-                else:
-                    state = pickle.loads(seed)
-
     def merge_all(partials: Iterator[tuple]) -> Iterator[tuple]:
         for group, state in _merge_neighbours(rules, partials):
             yield group, 0, pickle.dumps(state)
 
     slices = plan_slices(rows, [key], [order])
-    sliced = slices.assign(rows.select(key, order, value))
-    saved = carry.load_keys(f"accumulated-{value}", [key], rows)
-    if not carry.is_last:
-        partials = union_present(_accumulate_per_task(sliced, [key, SLICE], value, rules), saved)
-        carry.save_keys(f"accumulated-{value}", [key], map_tuples(_together(partials, key), merge_all, partials.schema))
-
-    seeded = union_present(sliced.withColumn(_STATE, F.lit(None).cast("binary")), saved)
+    sliced = slices.assign(rows)
+    partials = union_present(_accumulate_per_task(sliced, [key, SLICE], value, rules), saved)
+    seeded = union_present(sliced, saved)
     if slices.hot_hashes:
         hot = union_present(_accumulate_per_task(sliced.where(slices.is_hot), [key, SLICE], value, rules), saved)
         seeds = map_tuples(_together(hot.where(slices.is_hot), key, SLICE), merge_earlier, hot.schema)
         seeded = union_present(seeded, seeds)
-    in_order = slices.spread(seeded).sortWithinPartitions(key, order).select(key, order, value, _STATE)
-    return map_tuples(in_order, scan, _schema(rows, [order, key], rules.result_schema))
+    in_order = slices.spread(seeded).sortWithinPartitions(key, order).select(rows.columns)
+    return in_order, map_tuples(_together(partials, key), merge_all, partials.schema)
 
 
 def fold(
-    rows: DataFrame, key: str, order: str, rule: Callable[[tuple, tuple], tuple], *, associative: bool
+    rows: DataFrame,
+    key: str,
+    order: str,
+    rule: ColumnFold | Callable[[tuple, tuple], tuple],
+    *,
+    associative: bool = False,
 ) -> DataFrame:
-    """Fold each key's rows from the left, in ``order``. ``rule`` gets tuples of all other columns.
+    """Fold each key's rows from the left, in ``order``. ``rule`` gets all other columns, as structs or tuples.
 
-    The rule need not be commutative. If it is ``associative``, a hot key is folded in slices by all
-    tasks. If not, the fold is sequential by nature, and one task streams through each key.
+    A hot key is folded in slices by all tasks if the rule is a :class:`ColumnFold`, or is declared
+    ``associative``. If not, the fold is sequential by nature, and one task streams through each key.
     """
     columns = [key, *(name for name in rows.columns if name not in (key, order))]
+    if isinstance(rule, ColumnFold):
+        return _fold_columns(rows.select(key, order, F.struct(*columns[1:]).alias("_item")), rule)
     fold_values = partial(_fold_in_blocks if associative else reduce, rule)
 
     def fold_neighbours(sorted_rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -122,9 +188,31 @@ def fold(
     return fold_slices(_together(rows, key, order).withColumn(SLICE, F.lit(0))).drop(SLICE)
 
 
+def _fold_columns(rows: DataFrame, fold: ColumnFold) -> DataFrame:
+    key, order, item = rows.columns
+    item_type = rows.schema[item].dataType.toNullable()
+
+    def fold_array(items: Column) -> Column:
+        rest = F.slice(items, 2, F.size(items))
+        return F.aggregate(rest, items[0], lambda earlier, later: fold.rule(earlier, later).cast(item_type))
+
+    def fold_groups(grouped: GroupedData, place: str) -> DataFrame:
+        # In blocks first, because a growing result such as joined text is copied at every step.
+        in_order = F.sort_array(F.collect_list(F.struct(place, F.col(item).cast(item_type).alias(item))))[item]
+        width = F.greatest(F.sqrt(F.size(item)).cast("int"), F.lit(_BLOCK_ITEMS))
+        blocks = F.transform(F.sequence(F.lit(1), F.size(item), width), lambda first: F.slice(item, first, width))
+        folded = grouped.agg(in_order.alias(item)).withColumn(item, F.transform(blocks, fold_array))
+        return folded.withColumn(item, fold_array(F.col(item)))
+
+    slices = plan_slices(rows, [key], [order])
+    if slices.hot_hashes:
+        rows, order = fold_groups(slices.spread(slices.assign(rows)).groupBy(key, TASK, SLICE), order), SLICE
+    return fold_groups(rows.groupBy(key), order).select(key, f"{item}.*")
+
+
 def _fold_in_blocks(rule: Callable[[tuple, tuple], tuple], items: Iterable[tuple]) -> tuple:
     """Fold as a tree, because a growing result such as joined text is copied at every step."""
-    blocks = [reduce(rule, block) for block in batched(items, 64)]
+    blocks = [reduce(rule, block) for block in batched(items, _BLOCK_ITEMS)]
     return blocks[0] if len(blocks) == 1 else _fold_in_blocks(rule, blocks)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbstream.functions.times import floor_to
 from kerbstream.operators import measures
 from kerbstream.operators.lookups import BROADCAST_BYTES, row_bytes
-from kerbstream.operators.routing import newest
+from kerbstream.operators.routing import newest, union_present
 from kerbstream.operators.running import running
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 
@@ -32,16 +32,16 @@ def lookup_as_of(
     """Add to each fact the ``value`` of its key's last update at or before ``fact_time``.
 
     ``update_order`` names the update's timestamp and then the columns that break ties. Updates with
-    a null key or value are ignored, and an entry is never removed. On a stream, versions that were
-    replaced before the frontier are forgotten.
+    a null key or value are ignored, and an entry is never removed. On a stream, all versions are kept,
+    so a fact may come however late. A batch stores its own updates and reads those of its facts' keys.
 
     If the versions prove to be few, they are broadcast and the facts aren't shuffled. Otherwise facts
     and versions are merged into one timeline per key, along which the values are filled forward.
     """
     usable = updates.select(key, value, *update_order).dropna(subset=[key, value])
-    known = carry.resume(f"versions-{value}", usable).withColumn("_time", F.unix_micros(update_order[0]))
-    still_needed = known.withColumn("_time", F.greatest("_time", F.lit(carry.frontier * 1000)))
-    carry.save(f"versions-{value}", newest(still_needed, [key, "_time"], update_order).drop("_time"))
+    carry.extend(f"versions-{value}", [key], usable)
+    earlier = carry.history(f"versions-{value}", [key], facts)
+    known = union_present(usable, earlier).withColumn("_time", F.unix_micros(update_order[0]))
 
     versions = carry.cache(newest(known, [key, "_time"], update_order).select(key, "_time", value))
     per_key = versions.groupBy(key).agg(F.count("*").alias("versions"), F.sum(row_bytes()).alias("bytes"))

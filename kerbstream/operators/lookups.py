@@ -5,6 +5,8 @@ all. A large one is joined by a shuffle in which hot keys are shared among tasks
 """
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from kerbstream.storage import cut_lineage
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+_KEYS_IN_A_FILTER = 64
+
 # Stores rows that are read more than once: ``cut_lineage``, or within a micro-batch its carry's ``cache``.
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -71,6 +75,23 @@ def rows_with_keys(
     return keys.enrich(rows, key, "_is_wanted").where("_is_wanted").drop("_is_wanted")
 
 
+def scan_for_keys(stored: DataFrame, wanted: DataFrame, keep: Keep = cut_lineage) -> DataFrame:
+    """Keep the stored rows that equal a row of ``wanted`` in its columns, with a filter that reaches the files.
+
+    A few keys are named in the filter. Of many, it has the range, and a semi join does the rest. Null equals null.
+    """
+    plain = [name for name, data_type in wanted.dtypes if data_type in ("string", "int", "bigint")]
+    distinct = keep(wanted.distinct())
+    if plain == wanted.columns and len(few := distinct.take(_KEYS_IN_A_FILTER + 1)) <= _KEYS_IN_A_FILTER:
+        tests = (reduce(and_, (F.col(name).eqNullSafe(key[name]) for name in plain)) for key in few)
+        return stored.where(reduce(or_, tests, F.lit(False)))
+    for name in plain:
+        least, greatest = distinct.agg(F.min(name), F.max(name)).first()
+        stored = stored.where(F.col(name).between(least, greatest) | F.isnull(name))
+    key = F.struct(*wanted.columns).alias("_whole_key")
+    return rows_with_keys(stored.select("*", key), "_whole_key", distinct.select(key), keep=keep).drop("_whole_key")
+
+
 def row_bytes() -> Column:
     """Estimate the size of a row from its length as JSON."""
     return F.octet_length(F.to_json(F.struct("*")))

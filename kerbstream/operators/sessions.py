@@ -23,12 +23,18 @@ def sessions(
 
     Rows at most ``gap`` apart share a session. So do all rows of a time cell as long as the gap,
     and these are merged first: however many rows a key has, it is sorted as one row per cell.
+
+    On a stream, a row is late if a session that was already emitted, of any key, ended at or after it.
     """
     gap_us = millis(gap) * 1000
     if gap_us == 0:
         raise ValueError("the gap must be positive")
     measures = {"first_time": least(time), "last_time": greatest(time), **measures}
     last_us = F.unix_micros("last_time")
+    emitted_until = carry.high_water("sessions-emitted")
+    if emitted_until is not None:
+        is_late = F.unix_micros(time) <= emitted_until
+        rows, carry.late = rows.where(~is_late), rows.where(is_late)
 
     def in_time(cells: DataFrame, **so_far: Measure) -> DataFrame:
         if keys:
@@ -47,5 +53,7 @@ def sessions(
     numbered = in_time(reached, _session=total(F.when(follows_silence, 1).otherwise(0)))
     found = carry.cache_for_saving(numbered.groupBy(*keys, "_session").agg(*merged(measures)).drop("_session"))
     is_closed = last_us + gap_us < carry.frontier * 1000
-    carry.save("open-sessions", found.where(~is_closed))
+    if not carry.is_last:
+        carry.save("open-sessions", found.where(~is_closed))
+        carry.raise_high_water("sessions-emitted", found.where(is_closed), last_us + gap_us)
     return found.where(is_closed)

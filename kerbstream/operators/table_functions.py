@@ -45,7 +45,7 @@ def apply_to_windows(
     ``rows`` holds all of the window's rows as a sorted array of ``struct(*columns, n)``, where ``n``
     counts equal rows. Its size follows the distinct values of ``columns``, not the key's traffic.
     """
-    counted = windows.aggregate(spans, [key, *columns], {"n": measures.count()}, carry)
+    counted = windows.aggregate(spans, list(dict.fromkeys([key, *columns])), {"n": measures.count()}, carry)
     grouped = counted.groupBy(START, END, key).agg(
         F.sort_array(F.collect_list(F.struct(*columns, "n"))).alias("rows")
     )

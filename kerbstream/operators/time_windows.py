@@ -2,7 +2,7 @@
 
 A row is given a *span*: the starts of the first and the last window that hold it. Rows of equal
 span are aggregated before any window is looked at, and on a stream the part of a span that is
-still open waits for a later batch.
+still open waits for a later batch. A row counts in all of its windows that were not emitted yet.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbstream.functions.times import floor_to, millis
 from kerbstream.operators.measures import Measure, merged, total, values
+from kerbstream.operators.routing import union_present
 from kerbstream.operators.running import running_over_ticks
 from kerbstream.session import task_count
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
@@ -49,7 +50,7 @@ class TimeWindows:
 
     def closed(self, spans: DataFrame, carry: Carry) -> DataFrame:
         """Cut new and waiting spans down to the windows that close now, and carry the rest."""
-        return self._close(carry.resume(_OPEN, spans), carry)
+        return self._close_with_held(self._not_emitted(spans, carry), carry)
 
     def split(self, spans: DataFrame) -> DataFrame:
         """Replace each span by spans of a single window."""
@@ -75,9 +76,12 @@ class TimeWindows:
         Where windows overlap far, rows of equal span are aggregated before they are copied.
         """
         is_copied_first = self.size <= _FEW_WINDOWS * self.slide
+        spans = self._not_emitted(spans, carry)
         rows = (self.split(spans) if is_copied_first else spans).withColumns(values(measures))
         partials = carry.resume(_OPEN, rows).groupBy(FIRST, LAST, *keys).agg(*merged(measures))
-        closed = self._close(partials, carry)
+        partials = carry.cache_for_saving(partials)
+        carry.save(_OPEN, self._open_at(partials, carry.frontier))
+        closed = self._due(partials, carry)
         if is_copied_first:
             return self.expand(closed)
         spread = closed.repartition(task_count(spans.sparkSession), FIRST, *keys)
@@ -98,13 +102,13 @@ class TimeWindows:
         """
         sums = ["n", *columns]
         totals = [F.sum(name).alias(name) for name in sums]
-        panes = spans.withColumn("n", F.lit(1)).groupBy(*keys, FIRST, LAST).agg(*totals)
+        panes = self._not_emitted(spans, carry).withColumn("n", F.lit(1)).groupBy(*keys, FIRST, LAST).agg(*totals)
         enter = F.struct(F.col(FIRST), *sums)
         leave = F.struct((F.col(LAST) + self.slide).alias(FIRST), *((-F.col(n)).alias(n) for n in sums))
         in_time = Window.partitionBy(*keys).orderBy(FIRST)
         # The task count is fixed because Spark would size it by the changes, not by the larger result.
         stretches = (
-            self.closed(panes, carry)
+            self._close_with_held(carry.cache_for_saving(panes), carry)
             .repartition(task_count(spans.sparkSession), *keys)
             .select(*keys, F.inline(F.array(enter, leave)))
             .groupBy(*keys, FIRST)
@@ -114,34 +118,56 @@ class TimeWindows:
         )
         return self.expand(stretches.where(F.col("n") > 0))
 
-    def _close(self, spans: DataFrame, carry: Carry) -> DataFrame:
+    def _not_emitted(self, spans: DataFrame, carry: Carry) -> DataFrame:
+        """Cut the windows that earlier batches emitted out of new spans, and report their rows as late."""
+        if carry.passed is None:
+            return spans
+        carry.late = spans.where(F.col(FIRST) < self._first_open(carry.passed)).drop(FIRST, LAST)
+        return self._open_at(spans, carry.passed)
+
+    def _close_with_held(self, spans: DataFrame, carry: Carry) -> DataFrame:
+        held, reached = carry.hold(_OPEN, spans, F.col(LAST) + (self.size - 1))
+        return self._due(spans if held is None else spans.unionByName(self._open_at(held, reached)), carry)
+
+    def _open_at(self, spans: DataFrame, frontier: int) -> DataFrame:
+        first_open = self._first_open(frontier)
+        return spans.where(F.col(LAST) >= first_open).withColumn(FIRST, F.greatest(FIRST, first_open))
+
+    def _due(self, spans: DataFrame, carry: Carry) -> DataFrame:
         if carry.is_last:
             return spans
-        spans = carry.cache(spans)
-        first_open = self.first_start(F.lit(carry.frontier).cast("bigint"))
-        carry.save(_OPEN, spans.where(F.col(LAST) >= first_open).withColumn(FIRST, F.greatest(FIRST, first_open)))
+        first_open = self._first_open(carry.frontier)
         return spans.where(F.col(FIRST) < first_open).withColumn(LAST, F.least(LAST, first_open - self.slide))
 
+    def _first_open(self, frontier: int) -> Column:
+        return F.lit((frontier + self.slide - self.size) // self.slide * self.slide).cast("bigint")
+
 
 def cumulative_counts(
     rows: DataFrame, key: str, time_ms: Column, period: str, carry: Carry = WHOLE_TABLE
 ) -> DataFrame:
     """For each key and period with rows, return its start and ``n_so_far``, the key's rows up to its end.
 
-    On a stream, only totals that the batch changed are returned, and the periods behind the frontier
-    are carried as a single one.
+    On a stream, only totals that the batch changed are returned. A row counts however late it is.
+    Totals are worked out backwards from each key's grand total, so periods before the batch's first aren't read.
     """
-    period_ms = millis(period)
-    new = rows.select(key, floor_to(time_ms, period_ms).alias(START), F.lit(1).alias("n"), F.lit(True).alias("is_new"))
-    counts = carry.cache_for_saving(
-        carry.resume("periods", new).groupBy(key, START).agg(F.sum("n").alias("n"), F.max("is_new").alias("is_new"))
-    )
-    last_settled = (carry.frontier // period_ms - 1) * period_ms
-    folded = counts.withColumn(START, F.greatest(START, F.lit(last_settled)))
-    carry.save("periods", folded.groupBy(key, START).agg(F.sum("n").alias("n")))
+    n = F.sum("n").alias("n")
+    new = rows.groupBy(key, floor_to(time_ms, millis(period)).alias(START)).agg(F.count("*").alias("n"))
+    new = carry.cache_for_saving(new)
+    totals, stored = carry.load_keys("totals", [key], new), None
+    if totals is not None:
+        stored = carry.history("periods", [START], F.col(START) >= F.lit(new.agg(F.min(START)).first()[0]))
+    carry.save_keys("totals", [key], union_present(new, totals).groupBy(key).agg(n))
+    carry.extend("periods", [START], new)
+
+    # Rows without a start sort first, and add up to a key's total before the stored periods.
+    taken_off = None if stored is None else stored.select(key, (-F.col("n")).alias("n"))
+    counts = union_present(new.withColumn("is_new", F.lit(True)), stored, totals, taken_off)
     in_time = Window.partitionBy(key).orderBy(START)
     return (
-        counts.withColumns({"n_so_far": F.sum("n").over(in_time), "is_changed": F.max("is_new").over(in_time)})
+        counts.groupBy(key, START)
+        .agg(n, F.max("is_new").alias("is_new"))
+        .withColumns({"n_so_far": F.sum("n").over(in_time), "is_changed": F.max("is_new").over(in_time)})
         .where("is_changed")
         .select(key, START, "n_so_far")
     )

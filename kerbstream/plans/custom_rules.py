@@ -7,34 +7,30 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbstream.operators.accumulators import Accumulator, accumulate, aggregate, fold
+from kerbstream.operators import measures
+from kerbstream.operators.accumulators import Accumulator, ColumnAccumulator, ColumnFold, accumulate, aggregate, fold
 from kerbstream.operators.table_functions import TableFunction, apply_to_windows
 from kerbstream.operators.tasks import iterate
 from kerbstream.operators.time_windows import TimeWindows
 from kerbstream.plans.inputs import arrival_ms, pass_stream, pass_table
+from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
 from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.job import Run, StreamJob
 
-COUNT_SUM_AND_MEAN = Accumulator(
-    create=lambda: (0, 0),
-    add=lambda totals, speed: (totals[0] + 1, totals[1] + speed),
-    merge=lambda left, right: (left[0] + right[0], left[1] + right[1]),
-    result=lambda totals: (*totals, totals[1] / totals[0]),
-    result_schema="n_passes bigint, speed_sum bigint, avg_speed double",
+COUNT_SUM_AND_MEAN = ColumnAccumulator(
+    parts=lambda speed: {"n": measures.count(), "total": measures.total(speed)},
+    result=lambda n, total: [n.alias("n_passes"), total.alias("speed_sum"), (total / n).alias("avg_speed")],
 )
 
-MEAN = Accumulator(
-    create=COUNT_SUM_AND_MEAN.create,
-    add=COUNT_SUM_AND_MEAN.add,
-    merge=COUNT_SUM_AND_MEAN.merge,
-    result=lambda totals: (totals[1] / totals[0],),
-    result_schema="running_avg double",
-)
+MEAN = ColumnAccumulator(COUNT_SUM_AND_MEAN.parts, lambda n, total: [(total / n).alias("running_avg")])
+
+JOIN_AND_ADD = ColumnFold(lambda a, b: F.struct(F.concat_ws(",", a.monitors, b.monitors), a.speed_sum + b.speed_sum))
 
 
-def _count_and_median(monitor: Column, start_ms: Column, end_ms: Column, speeds: Column) -> Column:
-    n_passes = F.aggregate(speeds["n"], F.lit(0).cast("bigint"), lambda total, n: total + n)
+def _count_and_median(monitor: Column, start_ms: Column, end_ms: Column, passes: Column) -> Column:
+    n_passes = F.aggregate(passes["n"], F.lit(0).cast("bigint"), lambda total, n: total + n)
+    speeds = F.sort_array(F.transform(passes, lambda row: F.struct(row["speed"].alias("speed"), row["n"].alias("n"))))
 
     def speed_at(place: Column) -> Column:
         def walk(reached: Column, speed: Column) -> Column:
@@ -49,10 +45,6 @@ def _count_and_median(monitor: Column, start_ms: Column, end_ms: Column, speeds:
 COUNT_AND_MEDIAN = TableFunction("n_passes bigint, median_speed double", _count_and_median)
 
 
-def _join_and_add(earlier: tuple[str, int], later: tuple[str, int]) -> tuple[str, int]:
-    return f"{earlier[0]},{later[0]}", earlier[1] + later[1]
-
-
 def _count_down(rows: pa.RecordBatch) -> pa.RecordBatch:
     value, n_steps = rows["final_value"].to_numpy(), rows["n_steps"].to_numpy()
     return pa.record_batch([rows["seq"], rows["start_value"], value - (value > 0), n_steps + 1], schema=rows.schema)
@@ -63,14 +55,14 @@ def _is_positive(rows: pa.RecordBatch) -> pa.BooleanArray:
 
 
 def monitor_custom_aggregate(
-    spark: SparkSession, source: Source, *, rules: Accumulator = COUNT_SUM_AND_MEAN
+    spark: SparkSession, source: Source, *, rules: ColumnAccumulator | Accumulator = COUNT_SUM_AND_MEAN
 ) -> DataFrame:
     """Aggregate each monitor's speeds by the caller's rules; by default to their count, sum and mean."""
     return aggregate(pass_table(spark, source, "monitor_id", "speed"), "monitor_id", "speed", rules)
 
 
 def car_running_accumulator(
-    spark: SparkSession, source: Source, run: Run = Run(), *, rules: Accumulator = MEAN
+    spark: SparkSession, source: Source, run: Run = Run(), *, rules: ColumnAccumulator | Accumulator = MEAN
 ) -> DataFrame:
     """Report the caller's accumulator over a car's speeds at every pass; by default their mean so far."""
     job = StreamJob(spark, source, run)
@@ -85,17 +77,17 @@ def car_ordered_fold(
     spark: SparkSession,
     source: Source,
     *,
-    rule: Callable[[tuple, tuple], tuple] = _join_and_add,
-    associative: bool | None = None,
+    rule: ColumnFold | Callable[[tuple, tuple], tuple] = JOIN_AND_ADD,
+    associative: bool = False,
 ) -> DataFrame:
     """Fold each car's ``(monitor, speed)`` pairs in order of arrival; by default, join the one and add the other.
 
-    A caller's rule is split among tasks only if it is declared ``associative``, as the default rule is.
+    A rule in Python is split among tasks only if it is declared ``associative``.
     """
     pairs = pass_table(spark, source, "seq", "car_id", "monitor_id", "speed").select(
         "seq", "car_id", F.col("monitor_id").alias("monitors"), F.col("speed").cast("bigint").alias("speed_sum")
     )
-    return fold(pairs, "car_id", "seq", rule, associative=rule is _join_and_add if associative is None else associative)
+    return fold(pairs, "car_id", "seq", rule, associative=associative)
 
 
 def window_apply_median(
@@ -115,7 +107,9 @@ def window_apply_median(
         spans = windows.assign(passes, arrival_ms())
         return apply_to_windows(spans, windows, "monitor_id", columns, function, carry)
 
-    return job.process(pass_stream(job, "arrived_at", "monitor_id", *columns), step, clock=arrival_ms()).output()
+    usable = job.read(feeds.TRAFFIC_PASSES).where("monitor_id IS NOT NULL AND speed IS NOT NULL")
+    passes = usable.select(*dict.fromkeys(["arrived_at", "monitor_id", *columns]))
+    return job.process(passes, step, clock=arrival_ms()).output()
 
 
 def countdown_iteration(

@@ -9,10 +9,11 @@ from kerbstream.functions import text
 from kerbstream.operators.as_of import lookup_as_of
 from kerbstream.operators.lookups import Lookup
 from kerbstream.operators.routing import connect, newest, union_tagged
-from kerbstream.plans.inputs import arrival_ms, pass_table, topic_stream
+from kerbstream.plans.inputs import pass_table, topic_stream
 from kerbstream.plans.speed import SPEED_LIMIT, SUDDEN_RISE, flag_speed_jumps
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
+from kerbstream.sources.files import read_pairs
 from kerbstream.sources.topics import RECORD_ID
 from kerbstream.storage import cut_lineage
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
@@ -49,13 +50,26 @@ def city_lookup_int_key(spark: SparkSession, source: Source, run: Run = Run()) -
     return job.process(job.read(feeds.TRAFFIC_PASSES).select("seq", monitor_no.alias("monitor_no")), step).output()
 
 
-def city_lookup_refreshing(spark: SparkSession, source: Source, run: Run = Run()) -> DataFrame:
+def city_lookup_refreshing(
+    spark: SparkSession, source: Source, run: Run = Run(), *, cities_file: str | None = None
+) -> DataFrame:
     """Add the city to every pass as of its arrival, from a list that is reloaded while the job runs.
 
-    A reload adds and replaces entries. A monitor that it lacks keeps its last city.
+    A reload adds and replaces entries. A monitor that it lacks keeps its last city. The reloads are
+    a feed, or with ``cities_file`` a text file of ``monitor city`` lines that every batch reads anew.
     """
     job = StreamJob(spark, source, run)
-    return _add_changing_city(job, job.read(feeds.CITY_SNAPSHOTS, paced=False), _LOAD_ORDER)
+    if cities_file is None:
+        return _add_changing_city(job, job.read(feeds.CITY_SNAPSHOTS, paced=False), _LOAD_ORDER)
+
+    def step(passes: DataFrame, carry: Carry) -> DataFrame:
+        # Entries of earlier readings have no place in the file, and so give way to any that has.
+        entries = carry.resume("cities", read_pairs(spark, cities_file))
+        cities = Lookup(newest(entries, ["key"], ["place", "value"]), "key", "value", keep=carry.cache)
+        carry.save("cities", cities.entries("key", "value"))
+        return cities.enrich(passes, "monitor_id", "city", NO_CITY)
+
+    return job.process(job.read(feeds.TRAFFIC_PASSES).select("seq", "monitor_id"), step).output()
 
 
 def city_lookup_config_stream(
@@ -79,13 +93,13 @@ def owner_lookup_watched_file(spark: SparkSession, source: Source, run: Run = Ru
     job = StreamJob(spark, source, run)
 
     def step(rows: DataFrame, carry: Carry) -> DataFrame:
-        passes, entries = _split_sides(rows, "car_id")
+        passes, entries = _split_sides(carry.cache(rows), "car_id")
         owned = _with_owner(passes, entries, carry)
         columns = ["seq", "car_id", "owner_name"]
         return union_tagged({"loaded": entries.select(columns), "lookup": owned.select(columns)}, "kind")
 
     both = _with_passes(job, "car_id", job.read(feeds.CAR_OWNERS, paced=False).dropna())
-    return job.process(both, step, clock=arrival_ms()).output()
+    return job.process(both, step).output()
 
 
 def owner_speeding_report(
@@ -118,7 +132,7 @@ def current_cities(spark: SparkSession, snapshots_source: Source, monitor_key: C
 def _add_changing_city(job: StreamJob, updates: DataFrame, update_order: Sequence[str]) -> DataFrame:
     def step(rows: DataFrame, carry: Carry) -> DataFrame:
         located = lookup_as_of(
-            *_split_sides(rows, "monitor_id"),
+            *_split_sides(carry.cache(rows), "monitor_id"),
             "monitor_id",
             "city",
             fact_time="arrived_at",
@@ -129,7 +143,7 @@ def _add_changing_city(job: StreamJob, updates: DataFrame, update_order: Sequenc
         )
         return located.drop("arrived_at")
 
-    return job.process(_with_passes(job, "monitor_id", updates), step, clock=arrival_ms()).output()
+    return job.process(_with_passes(job, "monitor_id", updates), step).output()
 
 
 def _with_owner(passes: DataFrame, entries: DataFrame, carry: Carry = WHOLE_TABLE) -> DataFrame:

@@ -11,8 +11,8 @@ from kerbstream.operators import measures
 from kerbstream.operators.ranking import RANK, top_per_group
 from kerbstream.operators.running import running
 from kerbstream.operators.time_windows import END, START, TimeWindows, cumulative_counts, rolling_counts
-from kerbstream.plans.inputs import arrival_ms, pass_stream, pass_table, topic_stream
-from kerbstream.sinks.wide_column import CELL_KEY, WideColumnSink, connect_to_hbase
+from kerbstream.plans.inputs import arrival_ms, pass_stream, pass_table, per_arrival_window, topic_stream
+from kerbstream.sinks.wide_column import CELL_KEY, WideColumnSink, as_int32, as_text, connect_to_hbase
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
 from kerbstream.sources.topics import RECORD_ID, unseen_records
@@ -51,14 +51,14 @@ def monitor_flow_cells(
     run: Run = Run(),
     *,
     topic: str = "traffic",
-    delay: str = "1 hour",
     hbase_host: str | None = None,
     hbase_table: str = "car_flow",
+    hbase_int32: bool = False,
 ) -> DataFrame | None:
     """Keep each monitor's cumulative count of topic messages in a wide-column table, a cell per minute.
 
-    One partition of the topic may lag behind the others by up to ``delay``. With ``hbase_host`` the
-    cells go to HBase, and nothing is returned.
+    A record counts however far its partition lags. With ``hbase_host`` the cells go to HBase, as
+    decimal text or with ``hbase_int32`` as four bytes, and nothing is returned.
     """
     job = StreamJob(spark, source, run)
     monitor = F.substring_index(text.utf8_or_null(F.col("msg_value")), "\t", 1)
@@ -74,10 +74,11 @@ def monitor_flow_cells(
         )
 
     if hbase_host:
-        table = WideColumnSink(partial(connect_to_hbase, hbase_host), hbase_table, "running_total")
+        encode = as_int32 if hbase_int32 else as_text
+        table = WideColumnSink(partial(connect_to_hbase, hbase_host), hbase_table, "running_total", encode=encode)
     else:
         table = job.keyed_table(CELL_KEY)
-    job.process(records.where(F.col("row_key") != ""), step, clock=appended_ms, slack=delay, sink=table)
+    job.process(records.where(F.col("row_key") != ""), step, sink=table)
     return None if hbase_host else table.read()
 
 
@@ -86,8 +87,8 @@ def monitor_window_flow(
 ) -> DataFrame:
     """Count the vehicles at each monitor in tumbling windows of arrival time."""
     job = StreamJob(spark, source, run)
-    passes = job.watermarked(pass_stream(job, "arrived_at", "monitor_id"), "arrived_at")
-    return job.append(_flow_per_window(passes, "arrived_at", size))
+    passes = pass_stream(job, "arrived_at", "monitor_id")
+    return per_arrival_window(job, passes, TimeWindows(size), ["monitor_id"], {"flow": measures.count()}).output()
 
 
 def live_event_time_flow(

@@ -123,8 +123,9 @@ def topic_pass_feed(spark: SparkSession, source: Source, run: Run = Run(), *, to
     """Merge the topic's partitions into the numbered feed ``traffic_passes`` that the traffic jobs read.
 
     Valid messages are numbered in the order in which they were appended; ``traffic_topic_ingest``
-    keeps the others. Set the run's arrival slack to how far one partition may lag behind the rest:
-    messages wait that long for their turn.
+    keeps the others. Messages wait for their turn as long as the run's arrival slack. One from a
+    partition that lags further is numbered when it comes, and its ``arrived_at`` is the time that
+    the feed had reached by then, so that the feed never goes back in time.
     """
     job = StreamJob(spark, source, run)
     appended_ms = F.unix_millis("appended_at")
@@ -133,7 +134,8 @@ def topic_pass_feed(spark: SparkSession, source: Source, run: Run = Run(), *, to
         passes = accepted(formats.TRAFFIC_MESSAGE.parse(unseen_records(fetched, carry))).drop("line")
         due = carry.cache(carry.release("waiting", passes, appended_ms))
         numbered = running(due, [], ["appended_at", *RECORD_ID], {"seq": measures.count()}, carry)
-        return numbered.select("seq", F.col("appended_at").alias("arrived_at"), *formats.TRAFFIC_MESSAGE.fields)
+        arrived_at = F.greatest("appended_at", F.timestamp_millis(F.lit(carry.passed).cast("bigint")))
+        return numbered.select("seq", arrived_at.alias("arrived_at"), *formats.TRAFFIC_MESSAGE.fields)
 
     line = text.utf8_or_null(F.col("msg_value")).alias("line")
     records = topic_stream(job, topic).select(*RECORD_ID, "appended_at", line)
@@ -167,7 +169,8 @@ def segment_store_ingest(
     ``source`` is the caller's :class:`SegmentReader`, or the location of a :class:`LineStore`.
     """
     reader = LineStore(source) if isinstance(source, str) else source
-    return StreamJob(spark, {}, run).append(stream_segments(spark, reader, partitions))
+    job = StreamJob(spark, {}, run)
+    return job.append(stream_segments(spark, reader, job.state_folder("listings"), partitions))
 
 
 def distinct_pass_stream(spark: SparkSession, source: Source, run: Run = Run()) -> DataFrame:
@@ -231,11 +234,13 @@ def city_minute_traffic(
     def step(lines: DataFrame, carry: Carry) -> dict[str, DataFrame]:
         parsed = formats.CAMERA_EXPORT.parse(lines)
         minute = minute_key(F.col("event_time")).alias("minute_key")
-        passes = carry.cache_for_saving(accepted(parsed).select(*formats.CAMERA_EXPORT.fields, minute))
-        carry.extend("passes", passes)
-        passes = union_present(passes, carry.history("passes", ["minute_key"], passes))
+        passes = carry.cache_for_saving(accepted(parsed).select(*formats.CAMERA_EXPORT.fields, minute).distinct())
+        earlier = carry.history("passes", ["minute_key"], passes)
+        if earlier is not None:
+            passes = carry.cache_for_saving(passes.subtract(earlier))
+        carry.extend("passes", ["minute_key"], passes)
         minutes = (
-            cities.enrich(passes.distinct(), "monitor_id", "city", NO_CITY)
+            cities.enrich(union_present(passes, earlier), "monitor_id", "city", NO_CITY)
             .groupBy("city", "minute_key")
             .agg(
                 F.count("*").alias("n_passes"),

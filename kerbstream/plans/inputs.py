@@ -1,11 +1,17 @@
-"""The usual first steps of the jobs."""
+"""Steps that many jobs have in common."""
+
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbstream.operators.measures import Measure
 from kerbstream.operators.records import words
+from kerbstream.operators.time_windows import TimeWindows
+from kerbstream.sinks.tables import Sink
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
+from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.job import StreamJob
 
 WORD_ORDER = ["seq", "word_pos"]
@@ -36,6 +42,23 @@ def arrival_ms() -> Column:
     return F.unix_millis("arrived_at")
 
 
+def per_arrival_window(
+    job: StreamJob,
+    stream: DataFrame,
+    windows: TimeWindows,
+    keys: Sequence[str],
+    measures: Mapping[str, Measure],
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    sink: Sink | None = None,
+) -> StreamJob:
+    """Emit the measures of each key and window of ``arrived_at`` once, when the window closes."""
+
+    def step(rows: DataFrame, carry: Carry) -> DataFrame:
+        return finish(windows.aggregate(windows.assign(rows, arrival_ms()), keys, measures, carry))
+
+    return job.process(stream, step, clock=arrival_ms(), sink=sink)
+
+
 def _complete(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     # Unlike dropna, these conditions reach the Parquet scan.
     for name in columns:

@@ -1,17 +1,21 @@
 """Detecting attacks from failed logins.
 
-An attempt is taken up once the feed has gone ``delay`` beyond it. One that comes even later goes to
-the output ``late``.
+An attempt is taken up once the feed has gone ``delay`` beyond it. One that comes even later still
+counts: its user's attempts are gone through again, and alerts that no longer hold are repeated in
+the output ``withdrawn``. The jobs return the alerts that stand.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbstream.operators.patterns import ID, KEY, TIME, bursts, streaks
+from kerbstream.operators.revisions import revise
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
 from kerbstream.streaming.carry import Carry
-from kerbstream.streaming.job import Run, StreamJob
+from kerbstream.streaming.job import MAIN, WITHDRAWN, Run, StreamJob
 
 
 def login_failure_matches(
@@ -23,20 +27,19 @@ def login_failure_matches(
     within: str = "10 seconds",
     consecutive: bool = False,
     nested: bool = True,
-    delay: str = "1 hour",
+    delay: str = "1 minute",
 ) -> DataFrame:
     """Report every stretch of ``min_failures`` or more failures by one user that spans less than ``within``.
 
     A success in between breaks a stretch only if the failures must be ``consecutive``. Overlapping
     stretches are all reported; without ``nested``, only the longest that ends at each failure.
     """
-    job = StreamJob(spark, source, run)
 
-    def step(attempts: DataFrame, carry: Carry) -> DataFrame:
-        if consecutive:
-            found = bursts(attempts, min_failures, within, carry, is_break=F.col("succeeded"), nested=nested)
-        else:
-            found = bursts(attempts.where(~F.col("succeeded")), min_failures, within, carry, nested=nested)
+    def find(attempts: DataFrame, carry: Carry) -> DataFrame:
+        is_break = F.col("succeeded") if consecutive else None
+        return bursts(attempts, min_failures, within, carry, is_break=is_break, nested=nested)
+
+    def describe(found: DataFrame) -> DataFrame:
         ids = F.col("events")[ID]
         return found.select(
             F.col(KEY).alias("username"),
@@ -47,7 +50,8 @@ def login_failure_matches(
             F.col("events")[TIME].alias("login_times"),
         )
 
-    return job.process(_attempts(job), step, clock=F.col(TIME), slack=delay).output()
+    matters = F.lit(consecutive) | ~F.col("succeeded")
+    return _alert(StreamJob(spark, source, run), matters, find, describe, delay)
 
 
 def login_failure_streaks(
@@ -57,19 +61,34 @@ def login_failure_streaks(
     *,
     min_failures: int = 3,
     within: str = "10 minutes",
-    delay: str = "1 hour",
+    delay: str = "1 minute",
 ) -> DataFrame:
     """Raise one alert per unbroken run of failures that has ``min_failures`` inside ``within``.
 
     The alert comes when the user gets in, or when the input ends, and tells which it was.
     """
-    job = StreamJob(spark, source, run)
 
-    def step(attempts: DataFrame, carry: Carry) -> DataFrame:
-        found = streaks(attempts.withColumnRenamed("succeeded", "is_break"), min_failures, within, carry)
+    def find(attempts: DataFrame, carry: Carry) -> DataFrame:
+        return streaks(attempts.withColumnRenamed("succeeded", "is_break"), min_failures, within, carry)
+
+    def describe(found: DataFrame) -> DataFrame:
         return found.withColumnsRenamed({KEY: "username", "n_events": "n_failures", "is_broken": "then_succeeded"})
 
-    return job.process(_attempts(job), step, clock=F.col(TIME), slack=delay).output()
+    return _alert(StreamJob(spark, source, run), F.lit(True), find, describe, delay)
+
+
+def _alert(
+    job: StreamJob,
+    matters: Column,
+    find: Callable[[DataFrame, Carry], DataFrame],
+    describe: Callable[[DataFrame], DataFrame],
+    delay: str,
+) -> DataFrame:
+    def step(attempts: DataFrame, carry: Carry) -> dict[str, DataFrame | None]:
+        found, withdrawn = revise(attempts.where(matters), lambda events: find(events, carry), carry)
+        return {MAIN: describe(found), WITHDRAWN: None if withdrawn is None else describe(withdrawn)}
+
+    return job.process(_attempts(job), step, clock=F.col(TIME), slack=delay).standing(MAIN)
 
 
 def _attempts(job: StreamJob) -> DataFrame:

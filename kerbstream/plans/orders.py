@@ -6,42 +6,47 @@ from pyspark.sql import functions as F
 from kerbstream.functions.times import millis
 from kerbstream.operators.patterns import ID, KEY, TIME, deadlines
 from kerbstream.operators.records import accepted, rejected
+from kerbstream.operators.revisions import revise
 from kerbstream.plans.formats import ORDER_EVENT
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
-from kerbstream.streaming.carry import WHOLE_TABLE, Carry
-from kerbstream.streaming.job import MAIN, REJECTED, Run, StreamJob
+from kerbstream.streaming.carry import Carry
+from kerbstream.streaming.job import MAIN, REJECTED, WITHDRAWN, Run, StreamJob
 
 TIME_TO_PAY = "15 minutes"
 TIMEOUTS = "timeouts"
 
 
 def order_payment_timeouts(
-    spark: SparkSession, source: Source, run: Run = Run(), *, timeout: str = TIME_TO_PAY, delay: str = "1 hour"
+    spark: SparkSession, source: Source, run: Run = Run(), *, timeout: str = TIME_TO_PAY, delay: str = "1 minute"
 ) -> DataFrame:
     """Report orders paid within ``timeout`` in the output ``main``, and the others in ``timeouts``.
 
     An event is taken up once the log has gone ``delay`` beyond it, so an order times out without any
-    further event of its own. Events that come even later go to the output ``late``, and invalid
-    lines to ``rejected``.
+    further event of its own. An event that comes even later still counts: its order is settled again,
+    and outcomes that no longer hold are repeated in ``withdrawn``. Invalid lines go to ``rejected``.
+    Returns the outcomes that stand.
     """
     job = StreamJob(spark, source, run)
 
-    def step(parsed: DataFrame, carry: Carry) -> dict[str, DataFrame]:
-        outcomes = order_outcomes(accepted(carry.cache(parsed)), timeout, carry)
+    def step(parsed: DataFrame, carry: Carry) -> dict[str, DataFrame | None]:
+        timeline = _timeline(accepted(carry.cache(parsed)))
+        settled, withdrawn = revise(timeline, lambda events: deadlines(events, timeout, carry), carry)
         return {
-            MAIN: outcomes.where(F.col("outcome") == "paid"),
-            TIMEOUTS: outcomes.where(F.col("outcome") == "timeout"),
+            MAIN: _outcomes(settled.where("answer_ms IS NOT NULL")),
+            TIMEOUTS: _outcomes(settled.where("answer_ms IS NULL")),
+            WITHDRAWN: None if withdrawn is None else _outcomes(withdrawn),
             REJECTED: rejected(parsed, "seq", "line"),
         }
 
-    job.process(ORDER_EVENT.parse(job.read(feeds.ORDER_LINES)), step, clock=F.col("time") * 1000, slack=delay)
-    return job.output(MAIN).unionByName(job.output(TIMEOUTS))
+    clock = F.when(_creates_or_pays(), F.col("time") * 1000)
+    job.process(ORDER_EVENT.parse(job.read(feeds.ORDER_LINES)), step, clock=clock, slack=delay)
+    return job.standing(MAIN, TIMEOUTS)
 
 
 def payment_reconciliation(spark: SparkSession, source: Source, *, timeout: str = TIME_TO_PAY) -> DataFrame:
     """Match each order id's first creation with its payments, to expose late, double and stray ones."""
-    events = _creations_and_payments(accepted(ORDER_EVENT.parse(feeds.read_table(spark, source, feeds.ORDER_LINES))))
+    events = accepted(ORDER_EVENT.parse(feeds.read_table(spark, source, feeds.ORDER_LINES))).where(_creates_or_pays())
     is_payment = F.col("status") == "pay"
     wait_ms = (F.col("first_pay") - F.col("first_create")) * 1000
     verdict = (
@@ -59,15 +64,17 @@ def payment_reconciliation(spark: SparkSession, source: Source, *, timeout: str
     return orders.withColumn("verdict", verdict)
 
 
-def order_outcomes(events: DataFrame, timeout: str = TIME_TO_PAY, carry: Carry = WHOLE_TABLE) -> DataFrame:
-    """Return each opening of an order as ``paid`` or ``timeout``, from a table or micro-batch of events."""
-    timeline = _creations_and_payments(events).select(
+def _timeline(events: DataFrame) -> DataFrame:
+    return events.where(_creates_or_pays()).select(
         F.col("oid").alias(KEY),
         (F.col("time") * 1000).alias(TIME),
         F.col("seq").alias(ID),
         (F.col("status") == "pay").alias("is_answer"),
     )
-    return deadlines(timeline, timeout, carry).select(
+
+
+def _outcomes(settled: DataFrame) -> DataFrame:
+    return settled.select(
         F.col(ID).alias("create_seq"),
         F.col(KEY).alias("oid"),
         F.when(F.col("answer_ms").isNull(), "timeout").otherwise("paid").alias("outcome"),
@@ -76,8 +83,8 @@ def order_outcomes(events: DataFrame, timeout: str = TIME_TO_PAY, carry: Carry =
     )
 
 
-def _creations_and_payments(events: DataFrame) -> DataFrame:
-    return events.where(F.col("status").isin("create", "pay"))
+def _creates_or_pays() -> Column:
+    return F.col("status").isin("create", "pay")
 
 
 def _seconds(time_ms: str) -> Column:

@@ -41,7 +41,7 @@ def car_trajectory(spark: SparkSession, source: Source, run: Run = Run()) -> Dat
     table = job.keyed_table(["car_id"])
 
     def step(passes: DataFrame, carry: Carry) -> DataFrame:
-        carry.extend("passes", passes)
+        carry.extend("passes", ["car_id"], carry.cache(passes))
         passes = union_present(passes, carry.history("passes", ["car_id"], passes))
         stops = passes.withColumn("route", F.concat("monitor_id", F.lit("\t")))
         routes = concat_in_order(stops, ["car_id"], _ROUTE_ORDER, "route", "", {"n_passes": measures.count()})

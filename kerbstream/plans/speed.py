@@ -6,16 +6,15 @@ from pyspark.sql import functions as F
 from kerbstream.functions.times import floor_to, millis
 from kerbstream.operators import measures
 from kerbstream.operators.count_windows import ROW_NO, count_windows
-from kerbstream.operators.ranking import RANK, ranking_pages, read_rankings
+from kerbstream.operators.ranking import RANK, rank_in_windows
 from kerbstream.operators.running import joined, running
 from kerbstream.operators.statistics import fit_lines
 from kerbstream.operators.time_windows import END, START, TimeWindows
-from kerbstream.plans.inputs import arrival_ms, pass_stream, pass_table
+from kerbstream.plans.inputs import arrival_ms, pass_stream, pass_table, per_arrival_window
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
 from kerbstream.streaming.carry import WHOLE_TABLE, Carry
 from kerbstream.streaming.job import Run, StreamJob
-from kerbstream.streaming.stateful import windowed
 
 # In km/h: the speed above which a car is speeding, and the rise above which it accelerates suddenly.
 SPEED_LIMIT = 100
@@ -42,10 +41,13 @@ def car_window_avg_speed(
 ) -> DataFrame:
     """Report each car's average speed in tumbling windows of arrival time."""
     job = StreamJob(spark, source, run)
-    passes = job.watermarked(pass_stream(job, "arrived_at", "car_id", "speed"), "arrived_at")
-    return job.append(
-        windowed(passes, "arrived_at", size, None, ["car_id"], n_passes=F.count("*"), avg_speed=F.avg("speed"))
-    )
+    totals = {"n_passes": measures.count(), "speed_sum": measures.total("speed")}
+
+    def average(windows: DataFrame) -> DataFrame:
+        return windows.withColumn("avg_speed", F.col("speed_sum") / F.col("n_passes")).drop("speed_sum")
+
+    passes = pass_stream(job, "arrived_at", "car_id", "speed")
+    return per_arrival_window(job, passes, TimeWindows(size), ["car_id"], totals, average).output()
 
 
 def window_speed_order(
@@ -64,32 +66,21 @@ def window_speed_order(
 
 
 def sliding_speed_ranking(
-    spark: SparkSession,
-    source: Source,
-    run: Run = Run(),
-    *,
-    size: str = "30 minutes",
-    slide: str = "5 seconds",
-    store_rows: bool = False,
+    spark: SparkSession, source: Source, run: Run = Run(), *, size: str = "30 minutes", slide: str = "5 seconds"
 ) -> DataFrame:
     """List all passes of each sliding window from slowest to fastest. Ties keep their order of arrival.
 
-    The result has ``size / slide`` rows for every pass. So a batch stores the windows that it closes
-    as compact pages, which ``operators.ranking.read_rankings`` lists, unless ``store_rows`` is set.
+    The result has ``size / slide`` rows for every pass.
     """
     job = StreamJob(spark, source, run)
     windows = TimeWindows(size, slide)
 
-    def as_rows(pages: DataFrame) -> DataFrame:
-        return read_rankings(pages).withColumnRenamed(RANK, "speed_rank")
-
     def step(passes: DataFrame, carry: Carry) -> DataFrame:
-        closed = windows.closed(windows.assign(passes, arrival_ms()), carry)
-        pages = ranking_pages(closed, windows, ["speed", "seq"], ["car_id", "speed"])
-        return as_rows(pages) if store_rows else pages
+        closed = carry.cache(windows.closed(windows.assign(passes, arrival_ms()), carry))
+        ranked = rank_in_windows(closed, windows, ["speed", "seq"], ["car_id", "speed"])
+        return ranked.withColumnRenamed(RANK, "speed_rank")
 
-    stored = job.process(pass_stream(job, *_SIGHTING), step, clock=arrival_ms()).output()
-    return stored if store_rows else as_rows(stored)
+    return job.process(pass_stream(job, *_SIGHTING), step, clock=arrival_ms()).output()
 
 
 def window_speed_extremes(
@@ -107,12 +98,11 @@ def sliding_speed_extremes(
     They are the two ends of the window's ranking: on ties, the first and the last to arrive.
     """
     job = StreamJob(spark, source, run)
-    windows = TimeWindows(size, slide)
     sighting = F.struct("speed", "seq", "car_id")
     extremes = {"slowest": measures.least(sighting), "fastest": measures.greatest(sighting)}
 
-    def step(passes: DataFrame, carry: Carry) -> DataFrame:
-        return windows.aggregate(windows.assign(passes, arrival_ms()), [], extremes, carry).select(
+    def name_cars(windows: DataFrame) -> DataFrame:
+        return windows.select(
             START,
             END,
             F.col("slowest.car_id").alias("slowest_car"),
@@ -121,7 +111,8 @@ def sliding_speed_extremes(
             F.col("fastest.speed").alias("max_speed"),
         )
 
-    return job.process(pass_stream(job, *_SIGHTING), step, clock=arrival_ms()).output()
+    passes = pass_stream(job, *_SIGHTING)
+    return per_arrival_window(job, passes, TimeWindows(size, slide), [], extremes, name_cars).output()
 
 
 def car_speed_jumps(
@@ -151,15 +142,19 @@ def overspeed_delayed_warnings(
 ) -> DataFrame:
     """Warn a car ``delay`` after it is seen going faster than ``limit``.
 
-    A pending warning is a window of one millisecond under a watermark that trails by ``delay``.
-    Every pass moves that watermark, so the warning is due whether or not the car is seen again.
+    A pending warning is a window of one millisecond that ends when the warning is due. Every pass
+    moves the clock, so the warning comes whether or not the car is seen again.
     """
     job = StreamJob(spark, source, run)
-    is_speeding = F.col("car_id").isNotNull() & (F.col("speed") > limit)
-    wait = f"{max(millis(delay) - 1, millis(run.arrival_slack))} milliseconds"
-    speeding = job.watermarked(job.read(feeds.TRAFFIC_PASSES), "arrived_at", wait, keep=is_speeding)
-    due = windowed(speeding, "arrived_at", "1 millisecond", None, ["car_id"], n=F.count("*"))
-    return job.append(due.select("car_id", (F.col(START) + millis(delay)).alias("warn_ms")))
+    instants = TimeWindows("1 millisecond")
+
+    def step(passes: DataFrame, carry: Carry) -> DataFrame:
+        speeding = passes.where(F.col("car_id").isNotNull() & (F.col("speed") > limit))
+        pending = instants.assign(speeding, arrival_ms() + (millis(delay) - 1))
+        due = instants.aggregate(pending, ["car_id"], {"n": measures.count()}, carry)
+        return due.select("car_id", F.col(END).alias("warn_ms"))
+
+    return job.process(job.read(feeds.TRAFFIC_PASSES).select(*_SIGHTING), step, clock=arrival_ms()).output()
 
 
 def car_five_pass_avg_speed(

@@ -12,13 +12,13 @@ from kerbstream.operators.count_windows import LAST_ROW_NO, ROW_NO, count_window
 from kerbstream.operators.running import concat_in_order, joined
 from kerbstream.operators.sessions import sessions
 from kerbstream.operators.time_windows import END, START, TimeWindows
-from kerbstream.plans.inputs import WORD_ORDER, arrival_ms, word_stream
+from kerbstream.plans.inputs import WORD_ORDER, arrival_ms, per_arrival_window, word_stream
 from kerbstream.sinks.jdbc import JdbcTable
+from kerbstream.sinks.tables import Sink
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Source
 from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.job import Run, StreamJob
-from kerbstream.streaming.stateful import windowed
 
 
 def word_tumbling_count(
@@ -33,11 +33,10 @@ def word_tumbling_count(
 ) -> DataFrame:
     """Count each word in tumbling windows of arrival time, into a database table or the destination."""
     job = StreamJob(spark, source, run)
-    counts = _counts_per_window(job, size, size)
     if jdbc_url is None:
-        return job.append(counts)
+        return _count_per_window(job, TimeWindows(size)).output()
     target = JdbcTable(spark, jdbc_url, table, [START, "word"], jdbc_properties)
-    job.deliver(counts, target)
+    _count_per_window(job, TimeWindows(size), target)
     return target.read()
 
 
@@ -45,8 +44,7 @@ def word_sliding_count(
     spark: SparkSession, source: Source, run: Run = Run(), *, size: str = "10 seconds", slide: str = "5 seconds"
 ) -> DataFrame:
     """Count each word in sliding windows of arrival time."""
-    job = StreamJob(spark, source, run)
-    return job.append(_counts_per_window(job, size, slide))
+    return _count_per_window(StreamJob(spark, source, run), TimeWindows(size, slide)).output()
 
 
 def word_uneven_sliding_count(spark: SparkSession, source: Source, run: Run = Run()) -> DataFrame:
@@ -132,9 +130,9 @@ def _words_by_line(job: StreamJob) -> DataFrame:
     return job.read(feeds.TEXT_LINES).select("seq", text.split_pieces(F.col("line")).alias("word"))
 
 
-def _counts_per_window(job: StreamJob, size: str, slide: str) -> DataFrame:
-    occurrences = job.watermarked(word_stream(job, "arrived_at"), "arrived_at")
-    return windowed(occurrences, "arrived_at", size, slide, ["word"], n=F.count("*"))
+def _count_per_window(job: StreamJob, windows: TimeWindows, sink: Sink | None = None) -> StreamJob:
+    occurrences = word_stream(job, "arrived_at").drop("word_pos")
+    return per_arrival_window(job, occurrences, windows, ["word"], {"n": measures.count()}, sink=sink)
 
 
 def _concat_per_window(job: StreamJob, size: str, pieces: Column, separator: str) -> DataFrame:

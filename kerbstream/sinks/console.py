@@ -1,11 +1,29 @@
 """Watching the branches of a stream on the console."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbstream.operators.routing import connect
+from kerbstream.sinks.tables import Sink
+
+
+@dataclass(frozen=True)
+class EchoingSink:
+    """Passes each batch on to ``sink``, and then prints its first rows under ``label``."""
+
+    sink: Sink
+    label: str
+    rows_per_batch: int
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        try:
+            self.sink.write(rows.persist(), batch_id)
+            _show(rows, self.label, batch_id, self.rows_per_batch)
+        finally:
+            rows.unpersist()
 
 
 def console_writer(branches: Mapping[str, DataFrame], rows_per_batch: int = 20) -> DataStreamWriter:
@@ -19,9 +37,13 @@ def console_writer(branches: Mapping[str, DataFrame], rows_per_batch: int = 20)
         rows.persist().count()
         try:
             for label, names in columns.items():
-                print(f"{label}, batch {batch_id}:")
-                rows.where(rows["_label"] == label).select(names).show(rows_per_batch, truncate=False)
+                _show(rows.where(rows["_label"] == label).select(names), label, batch_id, rows_per_batch)
         finally:
             rows.unpersist()
 
     return connect(branches, "_label").writeStream.outputMode("update").foreachBatch(show)
+
+
+def _show(rows: DataFrame, label: str, batch_id: int, count: int) -> None:
+    print(f"{label}, batch {batch_id}:")
+    rows.show(count, truncate=False)

@@ -1,7 +1,7 @@
 """Parquet tables that a stream fills one numbered batch at a time."""
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,9 @@ from kerbstream.storage import SharedPath
 
 BATCH_ID = "batch_id"
 
+# In a file sorted by key, Parquet's page index lets a filter on the key read a page and skip the rest.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+
 
 class Sink(Protocol):
     """Takes a stream's batches. After a failure Spark delivers the last batch again, with the same id."""
@@ -28,12 +31,12 @@ class AppendTable:
         self._schema: StructType | None = None
         self._written: set[int] = set()
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, **options: str) -> None:
         if self._partition(batch_id).exists():
             consume(rows)
             return
         draft = self._folder.draft()
-        rows.write.parquet(str(draft))
+        rows.write.options(**options).parquet(str(draft))
         draft.rename(self._partition(batch_id))
         self._schema = StructType([*rows.schema, StructField(BATCH_ID, LongType())])
         self._written.add(batch_id)
@@ -54,47 +57,39 @@ class AppendTable:
         folders = [self._folder] if batch_ids is None else map(self._partition, batch_ids)
         return reader.parquet(*map(str, folders))
 
-    def expire_before(self, batch_id: int) -> None:
-        """Remove the earlier batches that this object wrote. Those of earlier runs are left alone."""
-        for old in [written for written in self._written if written < batch_id]:
+    def expire(self, batch_ids: Iterable[int]) -> None:
+        """Remove those of the batches that this object wrote. What earlier runs wrote is left alone."""
+        for old in self._written.intersection(batch_ids):
             self._partition(old).delete()
             self._written.remove(old)
 
+    def expire_before(self, batch_id: int) -> None:
+        self.expire([written for written in self._written if written < batch_id])
+
     def _partition(self, batch_id: int) -> SharedPath:
         return self._folder / f"{BATCH_ID}={batch_id}"
 
 
-class KeyedTable:
-    """A table with one row per key, for clusters without a database or a table format that can merge.
+class KeyedLog:
+    """A table with a partition per batch, sorted by key, so that the rows of a few keys are cheap to read.
 
-    A batch is stored as a list of changes, so writing it costs no more than its own size. Every
-    ``compact_every`` batches the changes are folded into a new snapshot. Without ``version`` a
-    batch holds each key once and the later batch wins; with it, the greatest version wins.
+    To keep the partitions few, every ``merge_every``-th batch takes in those since the last such
+    batch, and so on for each power of that number. A row is thus rewritten only logarithmically often.
     """
 
-    def __init__(
-        self, folder: SharedPath, keys: Sequence[str], version: str | None = None, compact_every: int = 16
-    ):
-        self._snapshots = AppendTable(folder / "snapshots")
-        self._changes = AppendTable(folder / "changes")
+    def __init__(self, folder: SharedPath, keys: Sequence[str], merge_every: int = 16):
+        self._batches = AppendTable(folder)
         self._keys = keys
-        self._version = version
-        self._compact_every = compact_every
+        self._merge_every = merge_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        stored = self._stored_ids()
-        if not stored:
-            self._snapshots.write(self._newest(rows) if self._version else rows, batch_id)
-        elif batch_id <= stored[-1]:
-            consume(rows)
-        elif len(stored) < self._compact_every:
-            self._changes.write(rows, batch_id)
-        else:
-            merged = self._stored_rows(stored).unionByName(rows.withColumn(BATCH_ID, F.lit(batch_id)))
-            self._snapshots.write(self._newest(merged).drop(BATCH_ID), batch_id)
-            # The snapshot just replaced stays, with its changes, for readers that are still on it.
-            self._snapshots.expire_before(stored[0])
-            self._changes.expire_before(stored[0])
+        current = self._current_ids(batch_id)
+        if taken_in := [earlier for earlier in current if earlier > batch_id - self._span(batch_id)]:
+            numbered = rows.withColumn(BATCH_ID, F.lit(batch_id))
+            rows = self._merge(self._batches.read_batches(taken_in).unionByName(numbered)).drop(BATCH_ID)
+            # What the last merge replaced has stayed until now, for readers that were still on it.
+            self._batches.expire(old for old in self._batches.batch_ids() if old < batch_id and old not in current)
+        self._batches.write(rows.sortWithinPartitions(*self._keys), batch_id, **_SMALL_PAGES)
 
     def read(self) -> DataFrame:
         rows = self.read_before(sys.maxsize)
@@ -105,26 +100,46 @@ class KeyedTable:
     def read_before(
         self, batch_id: int, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> DataFrame | None:
-        """Return the table as it was before the latest or a future batch, if it existed.
-
-        ``select_keys`` filters the stored rows by key before their versions are merged.
-        """
-        stored = self._stored_ids(batch_id)
-        if not stored:
+        """Return the table as it was before the latest or a future batch, if it existed, after ``select_keys``."""
+        current = self._current_ids(batch_id)
+        if not current:
             return None
-        rows = select_keys(self._stored_rows(stored))
-        return (rows if len(stored) == 1 else self._newest(rows)).drop(BATCH_ID)
+        rows = select_keys(self._batches.read_batches(current))
+        return (rows if len(current) == 1 else self._merge(rows)).drop(BATCH_ID)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _current_ids(self, before: int) -> list[int]:
+        """List the earlier batches that no other of them has taken in."""
+        current = []
+        for batch_id in reversed(self._batches.batch_ids()):
+            if batch_id < before:
+                current.append(batch_id)
+                before = batch_id - self._span(batch_id) + 1
+        return current
+
+    def _span(self, batch_id: int) -> int:
+        span = 1
+        while batch_id > 0 and (batch_id + 1) % (span * self._merge_every) == 0:
+            span *= self._merge_every
+        return span
+
+
+class KeyedTable(KeyedLog):
+    """A table with one row per key, for clusters without a database or a table format that can merge.
 
-    def _stored_ids(self, before: int = sys.maxsize) -> list[int]:
-        """Return the id of the latest snapshot, followed by those of the changes since."""
-        latest = [snapshot for snapshot in self._snapshots.batch_ids() if snapshot < before][-1:]
-        return latest and latest + [change for change in self._changes.batch_ids() if latest[0] < change < before]
+    Without ``version`` a batch holds each key once and the later batch wins; with it, the greatest version wins.
+    """
 
-    def _stored_rows(self, stored: list[int]) -> DataFrame:
-        rows = self._snapshots.read_batches(stored[:1])
-        return rows.unionByName(self._changes.read_batches(stored[1:])) if stored[1:] else rows
+    def __init__(self, folder: SharedPath, keys: Sequence[str], version: str | None = None, merge_every: int = 16):
+        super().__init__(folder, keys, merge_every)
+        self._version = version
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(self._merge(rows) if self._version else rows, batch_id)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame) -> DataFrame:
         return newest(rows, self._keys, [self._version or BATCH_ID])
 
 
@@ -134,16 +149,16 @@ class TableFolder:
     def __init__(self, folder: SharedPath):
         self._folder = folder
         self._appended: dict[str, AppendTable] = {}
-        self._keyed: dict[str, KeyedTable] = {}
+        self._keyed: dict[str, KeyedLog] = {}
 
     def __getitem__(self, name: str) -> AppendTable:
         if name not in self._appended:
             self._appended[name] = AppendTable(self._folder / name)
         return self._appended[name]
 
-    def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed(self, name: str, keys: Sequence[str], kind: type[KeyedLog]) -> KeyedLog:
         if name not in self._keyed:
-            self._keyed[name] = KeyedTable(self._folder / name, keys)
+            self._keyed[name] = kind(self._folder / name, keys)
         return self._keyed[name]
 
 

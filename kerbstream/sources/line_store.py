@@ -17,7 +17,6 @@ _FOLDER_PREFIX = "segment=x"
 class _Part(NamedTuple):
     segment: str
     path: str
-    lines_before: int
 
 
 @dataclass(frozen=True)
@@ -25,7 +24,7 @@ class LineStore:
     """A store with a folder ``segment=x<name in hex>`` per export file.
 
     A folder's Parquet files hold the column ``line`` and follow each other in order of their names.
-    Their footers tell where each begins, so the parts of one long segment are read in parallel.
+    A task learns from the footers of those before it where its file begins, so they are read in parallel.
     """
 
     location: str
@@ -37,17 +36,13 @@ class LineStore:
         return [bytes.fromhex(name).decode() for name in encoded]
 
     def splits(self, segment: str) -> list[_Part]:
-        files, _ = arrow_location(self.location)
         entries = self._entries(f"/{_FOLDER_PREFIX}{segment.encode().hex().upper()}")
-        parts, lines_before = [], 0
-        for path in sorted(entry.path for entry in entries if entry.extension == "parquet"):
-            parts.append(_Part(segment, path, lines_before))
-            lines_before += pq.read_metadata(path, filesystem=files).num_rows
-        return parts
+        return sorted(_Part(segment, entry.path) for entry in entries if entry.extension == "parquet")
 
     def read(self, split: _Part) -> Iterator[pa.RecordBatch]:
         files, _ = arrow_location(self.location)
-        first = split.lines_before + 1
+        earlier = (part.path for part in self.splits(split.segment) if part < split)
+        first = 1 + sum(pq.read_metadata(path, filesystem=files).num_rows for path in earlier)
         with pq.ParquetFile(split.path, filesystem=files) as part:
             for batch in part.iter_batches(columns=["line"]):
                 yield pa.record_batch(

@@ -1,8 +1,9 @@
 """Reading any outside store through the caller's reader, as a Spark data source."""
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from typing import Protocol
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from kerbstream.session import ship_code_with_tasks
+from kerbstream.storage import arrow_location
 
 
 class SegmentReader(Protocol):
@@ -32,12 +34,17 @@ def read_segments(spark: SparkSession, reader: SegmentReader, partitions: int |
     return spark.read.format(_register(spark, reader, partitions)).schema(reader.schema).load()
 
 
-def stream_segments(spark: SparkSession, reader: SegmentReader, partitions: int | None = None) -> DataFrame:
-    """Stream the store, reading in each batch the segments that are new since the last."""
-    return spark.readStream.format(_register(spark, reader, partitions)).schema(reader.schema).load()
+def stream_segments(
+    spark: SparkSession, reader: SegmentReader, listings: str, partitions: int | None = None
+) -> DataFrame:
+    """Stream the store, reading in each batch the segments that are new since the last, in whatever order they appear.
 
+    ``listings`` is a folder in which the stream notes their names. It belongs with the query's checkpoint.
+    """
+    return spark.readStream.format(_register(spark, reader, partitions, listings)).schema(reader.schema).load()
 
-def _register(spark: SparkSession, reader: SegmentReader, partitions: int | None) -> str:
+
+def _register(spark: SparkSession, reader: SegmentReader, partitions: int | None, listings: str | None = None) -> str:
     name = f"segments_{uuid.uuid4().hex}"
     partitions = partitions or spark.sparkContext.defaultParallelism
 
@@ -50,7 +57,7 @@ def _register(spark: SparkSession, reader: SegmentReader, partitions: int | None
             return _TableScan(reader, partitions)
 
         def streamReader(self, schema) -> DataSourceStreamReader:
-            return _StreamScan(reader, partitions)
+            return _StreamScan(reader, partitions, listings)
 
     ship_code_with_tasks()
     spark.dataSource.register(SegmentSource)
@@ -79,13 +86,40 @@ class _TableScan(_Scan, DataSourceReader):
 
 
 class _StreamScan(_Scan, DataSourceStreamReader):
-    """The stream's offset is the list of segments seen, so they may appear in any order."""
+    """Each look at the store that finds new segments notes them in a numbered file. An offset counts those files."""
+
+    def __init__(self, reader: SegmentReader, partitions: int, listings: str):
+        super().__init__(reader, partitions)
+        self._listings = listings
+        self._n_listings = 0
+        self._seen: set[str] = set()
 
     def initialOffset(self) -> dict:
-        return {"segments": []}
+        return {"listings": 0}
 
     def latestOffset(self) -> dict:
-        return {"segments": sorted(self._reader.segments())}
+        self._catch_up()
+        if new := sorted(set(self._reader.segments()) - self._seen):
+            files, folder = arrow_location(self._listings)
+            draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+            files.create_dir(folder)
+            with files.open_output_stream(draft) as stream:
+                stream.write(json.dumps(new).encode())
+            files.move(draft, f"{folder}/{self._n_listings}")
+            self._catch_up()
+        return {"listings": self._n_listings}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return self._deal_out(sorted(set(end["segments"]) - set(start["segments"])))
+        numbers = range(start["listings"], end["listings"])
+        return self._deal_out([segment for number in numbers for segment in self._listing(number)])
+
+    def _catch_up(self) -> None:
+        with suppress(FileNotFoundError):
+            while True:
+                self._seen.update(self._listing(self._n_listings))
+                self._n_listings += 1
+
+    def _listing(self, number: int) -> list[str]:
+        files, folder = arrow_location(self._listings)
+        with files.open_input_stream(f"{folder}/{number}") as stream:
+            return json.loads(stream.read())

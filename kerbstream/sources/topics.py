@@ -47,7 +47,7 @@ def unseen_records(records: DataFrame, carry: Carry = WHOLE_TABLE) -> DataFrame:
     """Keep one copy of each record of one topic, unless an earlier batch had it.
 
     A log is fetched in order, so nearly always the saved position per partition proves that a
-    batch is all new. Only a batch that goes back behind it is checked against the list of past ids.
+    batch is all new. Only a batch that goes back behind it looks those records up among the past ids.
     """
     fresh = records.distinct()
     positions = carry.load("positions")
@@ -57,7 +57,7 @@ def unseen_records(records: DataFrame, carry: Carry = WHOLE_TABLE) -> DataFrame:
             fresh = fresh.join(carry.history("record-ids", RECORD_ID, suspects), RECORD_ID, "anti")
     fresh = carry.cache_for_saving(fresh)
     carry.save("positions", end_positions(carry.resume("positions", fresh.select(*RECORD_ID))))
-    carry.extend("record-ids", fresh.select(*RECORD_ID))
+    carry.extend("record-ids", RECORD_ID, fresh.select(*RECORD_ID))
     return fresh
 
 

@@ -1,42 +1,45 @@
 """What one micro-batch hands on to the next.
 
-Spark's keyed state sends all rows of a key to one task, and its watermark moves only between
-batches. Operators that need more run as ordinary DataFrame code inside ``foreachBatch`` and keep
-their state in Parquet tables, one version per batch. A batch reads only versions older than
-itself, so running it again after a failure gives the same result.
+Spark's keyed state sends all rows of a key to one task, and its watermark drops late rows without
+a trace. Operators that can't accept that run as ordinary DataFrame code inside ``foreachBatch`` and
+keep their state in Parquet tables with a partition per batch. A batch reads only partitions older
+than itself, so running it again after a failure gives the same result.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbstream.functions.times import END_OF_TIME_MS, START_OF_TIME_MS
-from kerbstream.operators.lookups import rows_with_keys
+from kerbstream.operators.lookups import scan_for_keys
 from kerbstream.operators.routing import union_present
-from kerbstream.sinks.tables import BATCH_ID, TableFolder
+from kerbstream.sinks.tables import BATCH_ID, KeyedLog, KeyedTable, TableFolder
 from kerbstream.storage import cut_lineage
 
 
 class Carry:
     """A micro-batch's access to the state left by earlier batches, by name.
 
-    State is of three kinds. Partial results that are still open are replaced whole (:meth:`save`).
-    One row per key is updated for the batch's keys alone (:meth:`save_keys`). A history only grows
-    (:meth:`extend`).
+    Small partial results are replaced whole (:meth:`save`). Rows that wait for their time are written
+    once (:meth:`hold`). One row per key is updated for the batch's keys alone (:meth:`save_keys`).
+    A history only grows (:meth:`extend`).
 
     ``is_last`` says that no batch follows, so nothing is saved and nothing may be held back.
-    ``frontier`` is the time, in epoch milliseconds, before which no later batch brings a row.
+    Results are due up to the time ``frontier``, in epoch milliseconds, and earlier batches gave those
+    up to ``passed``. Operators put into ``late`` the rows that such a result should have had.
     """
 
     def __init__(self, tables: TableFolder | None, batch_id: int, is_last: bool):
         self.is_last = is_last
         self.frontier = END_OF_TIME_MS if is_last else START_OF_TIME_MS
+        self.passed: int | None = None
+        self.late: DataFrame | None = None
         self._tables = tables
         self._batch_id = batch_id
         self._saved: set[str] = set()
         self._cached: list[DataFrame] = []
+        self._forgotten: DataFrame | None = None
 
     def save(self, name: str, rows: DataFrame) -> None:
         """Replace what later batches load under ``name``."""
@@ -47,7 +50,8 @@ class Carry:
 
     def load(self, name: str) -> DataFrame | None:
         """Return the rows last saved under ``name`` by an earlier batch, if any."""
-        return self._read(name, self._earlier_ids(name)[-1:])
+        latest = self._earlier_ids(name)[-1:]
+        return self._remembered(self._tables[name].read_batches(latest).drop(BATCH_ID)) if latest else None
 
     def resume(self, name: str, rows: DataFrame) -> DataFrame:
         """Return ``rows`` together with those saved under ``name``."""
@@ -58,45 +62,48 @@ class Carry:
         if not keys:
             self.save(name, rows)
         elif self._will_be_read(name):
-            self._tables.keyed(name, keys).write(rows, self._batch_id)
+            self._tables.keyed(name, keys, KeyedTable).write(rows, self._batch_id)
 
     def load_keys(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
         """Return what earlier batches stored under ``name`` for the keys of ``rows``, if anything."""
-        if not keys or self._tables is None:
-            return self.load(name)
-        stored = self._tables.keyed(name, keys).read_before(self._batch_id, partial(self._of_keys, keys, rows))
-        return None if stored is None else self.cache(stored)
+        return self._remembered(self._read_keys(name, keys, rows, KeyedTable)) if keys else self.load(name)
 
-    def extend(self, name: str, rows: DataFrame) -> None:
+    def forget(self, keys: DataFrame) -> None:
+        """From now on, leave ``keys`` out of all loaded state that has their columns, so that they start afresh."""
+        self._forgotten = keys
+
+    def extend(self, name: str, keys: Sequence[str], rows: DataFrame) -> None:
         """Add ``rows`` to the history called ``name``."""
         if self._will_be_read(name):
-            self._tables[name].write(rows, self._batch_id)
+            self._tables.keyed(name, keys, KeyedLog).write(rows, self._batch_id)
 
-    def history(self, name: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
-        """Return what earlier batches added to a history for the keys of ``rows``, if anything."""
-        stored = self._read(name, self._earlier_ids(name))
-        return None if stored is None else self._of_keys(keys, rows, stored)
+    def history(self, name: str, keys: Sequence[str], wanted: DataFrame | Column) -> DataFrame | None:
+        """Return what earlier batches added to a history, for the keys of some rows or for a condition on the keys."""
+        return self._read_keys(name, keys, wanted, KeyedLog)
 
-    def release(self, name: str, rows: DataFrame, time_ms: Column) -> DataFrame:
-        """Return the new and the waiting rows whose time the frontier has passed, and let the others wait.
+    def hold(self, name: str, rows: DataFrame, time_ms: Column) -> tuple[DataFrame | None, int]:
+        """Keep ``rows`` until the frontier has passed their time. Each is written once, however long that takes.
 
-        A waiting row is written once, however many batches it waits for.
+        Returns the rows that the batch before this one still kept, if any, and that batch's frontier.
         """
         progress = self.load(f"{name}-progress")
-        released_until, oldest_id = (START_OF_TIME_MS, 0) if progress is None else progress.first()
+        reached, oldest_id = (START_OF_TIME_MS, 0) if progress is None else progress.first()
         batch_ids = [batch_id for batch_id in self._earlier_ids(name) if batch_id >= oldest_id]
-        waiting = self._tables[name].read_batches(batch_ids).where(time_ms >= released_until) if batch_ids else None
-        pending = union_present(rows.withColumn(BATCH_ID, F.lit(self._batch_id)), waiting)
-        if self.is_last:
-            return pending.drop(BATCH_ID)
+        held = self._tables[name].read_batches(batch_ids).where(time_ms >= reached) if batch_ids else None
+        if self._will_be_read(name):
+            must_wait = time_ms >= self.frontier
+            self._tables[name].write(rows.where(must_wait), self._batch_id)
+            waiting = union_present(rows.withColumn(BATCH_ID, F.lit(self._batch_id)), held).where(must_wait)
+            next_oldest_id = F.coalesce(F.min(BATCH_ID), F.lit(self._batch_id)).cast("bigint")
+            progress = waiting.select(F.lit(self.frontier).cast("bigint"), next_oldest_id)
+            self.save(f"{name}-progress", progress.toDF("reached", "oldest_id"))
+            self._tables[name].expire_before(oldest_id)
+        return None if held is None else held.drop(BATCH_ID), reached
 
-        must_wait = time_ms >= self.frontier
-        self.extend(name, rows.where(must_wait))
-        next_oldest_id = F.coalesce(F.min(BATCH_ID), F.lit(self._batch_id)).cast("bigint")
-        progress = pending.where(must_wait).select(F.lit(self.frontier).cast("bigint"), next_oldest_id)
-        self.save(f"{name}-progress", progress.toDF("released_until", "oldest_id"))
-        self._tables[name].expire_before(oldest_id)
-        return self.cache(pending.where(~must_wait).drop(BATCH_ID))
+    def release(self, name: str, rows: DataFrame, time_ms: Column) -> DataFrame:
+        """Return the new and the waiting rows whose time the frontier has passed, and let the others wait."""
+        pending = union_present(rows, self.hold(name, rows, time_ms)[0])
+        return pending if self.is_last else self.cache(pending.where(time_ms < self.frontier))
 
     def high_water(self, name: str) -> int | None:
         """Return the greatest value that earlier batches recorded under ``name``."""
@@ -132,14 +139,23 @@ class Carry:
             return []
         return [batch_id for batch_id in self._tables[name].batch_ids() if batch_id < self._batch_id]
 
-    def _read(self, name: str, batch_ids: list[int]) -> DataFrame | None:
-        return self._tables[name].read_batches(batch_ids).drop(BATCH_ID) if batch_ids else None
+    def _read_keys(
+        self, name: str, keys: Sequence[str], wanted: DataFrame | Column, kind: type[KeyedLog]
+    ) -> DataFrame | None:
+        def select(stored: DataFrame) -> DataFrame:
+            if isinstance(wanted, Column):
+                return stored.where(wanted)
+            return scan_for_keys(stored, wanted.select(*keys), self.cache)
 
-    def _of_keys(self, keys: Sequence[str], rows: DataFrame, stored: DataFrame) -> DataFrame:
-        # Inside a struct, a null key equals a null key.
-        key = F.struct(*keys).alias("_state_key")
-        matching = rows_with_keys(stored.select("*", key), "_state_key", rows.select(key), keep=self.cache)
-        return matching.drop("_state_key")
+        if self._tables is None:
+            return None
+        found = self._tables.keyed(name, keys, kind).read_before(self._batch_id, select)
+        return None if found is None else self.cache(found)
+
+    def _remembered(self, state: DataFrame | None) -> DataFrame | None:
+        if state is None or self._forgotten is None or not set(self._forgotten.columns) <= set(state.columns):
+            return state
+        return state.join(self._forgotten, self._forgotten.columns, "anti")
 
     def _will_be_read(self, name: str) -> bool:
         if self.is_last:

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Self
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbstream.functions.times import END_OF_TIME_MS, millis
+from kerbstream.operators.routing import union_present
 from kerbstream.session import SHUFFLE_PARTITIONS, default_partitions, default_settings
+from kerbstream.sinks.console import EchoingSink
 from kerbstream.sinks.tables import AppendTable, KeyedTable, Sink, TableFolder
 from kerbstream.sources import feeds
 from kerbstream.sources.feeds import Feed, Source
@@ -19,15 +22,16 @@ from kerbstream.sources.generated import literal_rows
 from kerbstream.storage import SharedPath, scratch_path
 from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.checkpoint import END_OF_INPUT, FINISHED, SINGLE_BATCH, Checkpoint
-from kerbstream.streaming.progress import check_arrival_order, follow_clock
+from kerbstream.streaming.progress import TICK, check_arrival_order, follow_clock, has_only_ticked, with_ticks
 
 log = logging.getLogger(__name__)
 
 MAIN = "main"
 LATE = "late"
 REJECTED = "rejected"
+WITHDRAWN = "withdrawn"
 
-Step = Callable[[DataFrame, Carry], DataFrame | Mapping[str, DataFrame]]
+Step = Callable[[DataFrame, Carry], DataFrame | Mapping[str, DataFrame | None]]
 
 # Ids of the two batches without rows: one creates the outputs of an idle job, one ends the input.
 _IDLE_BATCH = -1
@@ -62,7 +66,12 @@ class Run:
     :param until: see :class:`Until`.
     :param interval: how often a job that runs until it is stopped starts a batch.
     :param files_per_batch: most files of a feed per batch, oldest first; by default all new ones.
-    :param arrival_slack: how far arrival times may step back from one batch to the next.
+    :param arrival_slack: how long a window stays open after the feed's arrival times have passed its end.
+    :param set_late_aside: what to do with a row of which a window was already emitted. By default the job
+        fails. With this, the row counts in its windows that are still open, and goes to the output ``late``.
+    :param close_idle_after: while the feed is silent, close windows and fire timers this long after the wall
+        clock has passed them. For live feeds only. It must be given in all runs of a job, or in none.
+    :param echo_rows: print so many rows of every output of each batch, under its label.
     """
 
     destination: str | None = None
@@ -71,6 +80,9 @@ class Run:
     interval: str = "10 seconds"
     files_per_batch: int | None = None
     arrival_slack: str = "0 seconds"
+    set_late_aside: bool = False
+    close_idle_after: str | None = None
+    echo_rows: int = 0
 
     def __post_init__(self) -> None:
         Until(self.until)
@@ -97,6 +109,10 @@ class StreamJob:
         """Open a feed as a stream. One that isn't ``paced`` always delivers all that has arrived."""
         return feeds.read_stream(self.spark, self._source, feed, self.run.files_per_batch if paced else None)
 
+    def state_folder(self, name: str) -> str:
+        """Name a folder inside the checkpoint, for a source that keeps notes of its own."""
+        return str(self._checkpoint.folder / name)
+
     def pin(self, name: str, rows: DataFrame) -> DataFrame:
         """Return ``rows`` as they were when the job first started."""
         table = AppendTable(self._checkpoint.folder / "pinned" / name)
@@ -155,7 +171,7 @@ class StreamJob:
 
         Without a ``sink``, the rows are appended to the main output.
         """
-        sink = sink or self._outputs[MAIN]
+        sink = self._sink_for(MAIN, sink)
         mode = "append" if self._is_watermarked else "update"
         self._drain(stream.writeStream.outputMode(mode).foreachBatch(sink.write))
         if self._is_idle():
@@ -175,30 +191,28 @@ class StreamJob:
     ) -> Self:
         """Call ``step(rows, carry)`` on every batch of a stateless stream, and write what it returns.
 
-        :param step: returns the main output, or several outputs by label.
+        :param step: returns the main output, or several outputs by label. One that is ``None`` is not written.
         :param ordered_by: a column that must rise from batch to batch; the job fails if it doesn't.
-        :param clock: the time, in epoch milliseconds, that moves the frontier. A row that comes after
-            the frontier has passed it goes to the output ``late``.
+        :param clock: the time, in epoch milliseconds, that moves the frontier.
         :param slack: how far the frontier trails the clock; by default the run's arrival slack.
         :param sink: takes the main output, which is otherwise appended to the destination like the others.
         """
         state = TableFolder(self._checkpoint.folder / "carry")
+        if clock is not None and self.run.close_idle_after is not None:
+            stream = with_ticks(stream)
 
         def run_batch(rows: DataFrame, batch_id: int, is_last: bool) -> None:
-            carry = Carry(state, batch_id, is_last)
-            try:
+            with closing(Carry(state, batch_id, is_last)) as carry:
                 if ordered_by is not None:
+                    rows = carry.cache(rows)
                     check_arrival_order(rows, ordered_by, carry)
                 if clock is not None:
-                    rows, late = follow_clock(rows, clock, slack or self.run.arrival_slack, carry)
-                    if late is not None:
-                        self._outputs[LATE].write(late, batch_id)
+                    rows = self._keep_time(carry.cache_for_saving(rows), clock, slack or self.run.arrival_slack, carry)
                 result = step(rows, carry)
-                for label, output in (result if isinstance(result, Mapping) else {MAIN: result}).items():
-                    target = sink if sink is not None and label == MAIN else self._outputs[label]
-                    target.write(output, batch_id)
-            finally:
-                carry.close()
+                outputs = {LATE: self._late_rows(carry), **(result if isinstance(result, Mapping) else {MAIN: result})}
+                for label, output in outputs.items():
+                    if output is not None:
+                        self._sink_for(label, sink).write(output, batch_id)
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             if (self._is_single_batch and batch_id > 0) or self._checkpoint.knows(END_OF_INPUT):
@@ -218,11 +232,39 @@ class StreamJob:
         """Read all that :meth:`process` has appended under ``label``, in this and earlier runs."""
         return self._outputs[label].read()
 
+    def standing(self, *labels: str) -> DataFrame:
+        """Read the outputs with these labels as one, less the rows that were later written to ``withdrawn``."""
+        announced = union_present(*map(self.output, labels))
+        return announced.exceptAll(self.output(WITHDRAWN)) if self._outputs[WITHDRAWN].batch_ids() else announced
+
     def execute(self, writer: DataStreamWriter) -> None:
         """Run a configured stream writer for as long as the run lasts."""
         self._drain(writer)
         self._finish()
 
+    def _sink_for(self, label: str, main_sink: Sink | None) -> Sink:
+        sink = main_sink if main_sink is not None and label == MAIN else self._outputs[label]
+        return EchoingSink(sink, label, self.run.echo_rows) if self.run.echo_rows else sink
+
+    def _keep_time(self, batch: DataFrame, clock: Column, slack: str, carry: Carry) -> DataFrame:
+        """Move the frontier by the batch's rows, or by its tick if it has no other. Return it without the tick."""
+        rows = batch.where(F.isnull(TICK)).drop(TICK) if TICK in batch.columns else batch
+        if TICK in batch.columns and rows.isEmpty():
+            follow_clock(batch, F.col(TICK), self.run.close_idle_after, carry)
+        else:
+            follow_clock(rows, clock, slack, carry)
+        return rows
+
+    def _late_rows(self, carry: Carry) -> DataFrame | None:
+        if self.run.set_late_aside:
+            return carry.late
+        if carry.late is not None and not carry.late.isEmpty():
+            raise ValueError(
+                "a row belongs to a window that was already emitted; run the job again with set_late_aside "
+                "to carry on, and with a longer arrival_slack to keep windows open for such rows"
+            )
+        return None
+
     def _drain(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", str(self._checkpoint.stream))
         if self.run.until == Until.STOPPED:
@@ -244,7 +286,7 @@ class StreamJob:
             finished = self._checkpoint.last_finished_batch()
             if finished != self._checkpoint.last_started_batch() or (finished == before and not query.lastProgress):
                 raise InterruptedError("the job was stopped before the end of its input; run it again to resume")
-            if finished == before or self._is_single_batch:
+            if finished == before or self._is_single_batch or has_only_ticked(query):
                 return
 
     def _await(self, writer: DataStreamWriter) -> StreamingQuery:

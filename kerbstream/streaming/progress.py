@@ -2,10 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbstream.functions.times import millis
+from kerbstream.operators.routing import union_present
 from kerbstream.streaming.carry import Carry
 
+TICK = "_tick_ms"
+
 
 def check_arrival_order(rows: DataFrame, arrival: str, carry: Carry) -> None:
     """Fail if the batch has a row that should have come earlier, since results would be silently wrong."""
@@ -16,19 +20,22 @@ def check_arrival_order(rows: DataFrame, arrival: str, carry: Carry) -> None:
         carry.raise_high_water("arrival", rows, F.col(arrival))
 
 
-def follow_clock(
-    rows: DataFrame, time_ms: Column, slack: str, carry: Carry
-) -> tuple[DataFrame, DataFrame | None]:
-    """Move the carry's frontier to the greatest time so far, less ``slack``.
-
-    Returns the rows that are in time and those that an earlier frontier had already passed; before
-    there is a frontier, the latter is ``None``. Rows without a time are always in time.
-    """
-    passed = carry.high_water("frontier")
+def follow_clock(rows: DataFrame, time_ms: Column, slack: str, carry: Carry) -> None:
+    """Tell the carry how far earlier batches came, and move its frontier to the greatest time so far less ``slack``."""
+    carry.passed = carry.high_water("frontier")
     if not carry.is_last:
         frontier = carry.raise_high_water("frontier", rows, time_ms - millis(slack))
         if frontier is not None:
             carry.advance_to(frontier)
-    if passed is None:
-        return rows, None
-    return rows.where(time_ms.isNull() | (time_ms >= passed)), rows.where(time_ms < passed)
+
+
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """Add to every batch a row that has only its time, in ``TICK``, so that batches run while a feed is silent."""
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return union_present(stream, ticks.select(F.unix_millis(F.current_timestamp()).alias(TICK)))
+
+
+def has_only_ticked(query: StreamingQuery) -> bool:
+    """Tell whether a query's recent batches took nothing from its feeds."""
+    sources = (source for batch in query.recentProgress for source in batch.sources)
+    return all("RatePerMicroBatch" in each.description or each.startOffset == each.endOffset for each in sources)

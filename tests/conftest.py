@@ -1,9 +1,11 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from kerbstream.session import build_session
+from kerbstream.streaming.job import Run, Until
 from tests import odd_feeds
 
 pytest.register_assert_rewrite("tests.support")
@@ -36,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def generated_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
 
 
@@ -53,3 +57,13 @@ def empty_dir(tmp_path_factory) -> Path:
     for name, table in odd_feeds.tables().items():
         odd_feeds.deliver(folder, name, table.slice(0, 0))
     return folder
+
+
+@pytest.fixture
+def deliver(tmp_path):
+    return partial(odd_feeds.deliver, tmp_path)
+
+
+@pytest.fixture
+def run(tmp_path):
+    return Run(destination=str(tmp_path / "out"), until=Until.CAUGHT_UP)

@@ -1,5 +1,6 @@
 """Helpers for comparing results and for driving operators batch by batch."""
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
@@ -10,12 +11,15 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from kerbstream.sinks.tables import TableFolder
+from kerbstream.sinks.tables import AppendTable, TableFolder
 from kerbstream.sources.generated import literal_rows
 from kerbstream.storage import SharedPath
 from kerbstream.streaming.carry import Carry
+from kerbstream.streaming.job import Run
 from kerbstream.streaming.progress import follow_clock
 
+SECOND = 1_000_000
+
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """Open DuckDB with a view for each feed in ``folder``."""
@@ -37,6 +41,39 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def records_read(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """Count the records that tasks read during ``action``, from an event log in a new ``folder``."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def output(spark: SparkSession, run: Run, label: str) -> DataFrame:
+    return AppendTable(SharedPath(spark, run.destination) / label).read()
+
+
+def a_pass(seq: int, second: float, monitor: str | None = "001", car: str | None = "A-1", speed: int | None = 50):
+    return seq, round(second * SECOND), monitor, car, round(second * SECOND), speed
+
+
+def a_record(offset: int, text: str, topic: str = "traffic", partition: int = 0, second: int = 0):
+    return offset, topic, partition, second * SECOND, None, text.encode()
+
+
 def flat(batches: Iterable[Iterable[tuple]]) -> list[tuple]:
     return [row for batch in batches for row in batch]
 
@@ -78,7 +115,7 @@ def run_in_batches(
         carry = Carry(tables, batch_id, is_last=batch_id == len(batches) - 1)
         rows = literal_rows(spark, batch, schema)
         if clock is not None:
-            rows, _ = follow_clock(rows, clock, slack, carry)
+            follow_clock(rows, clock, slack, carry)
         results.append(rows_of(step(rows, carry)))
         carry.close()
     return results

@@ -32,7 +32,7 @@ def test_a_batch_writes_the_state_of_its_own_keys_only(spark, tmp_path):
 
     batches = [[(seq, f"k{seq}") for seq in range(50)], [(50, "k7")], []]
     assert run_in_batches(spark, tmp_path, batches, "seq int, key string", step)[1] == [(50, "k7", 2)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "carry/running-n/changes/batch_id=1"))) == [("k7", 2)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "carry/running-n/batch_id=1"))) == [("k7", 2)]
 
 
 def test_only_the_versions_that_a_restart_needs_are_kept(spark, tmp_path):

@@ -26,6 +26,22 @@ CASES = [
     for scenario in ("generated", "odd", "empty", "restarted")
     if scenario != "restarted" or is_stream_job(JOBS[name])
 ]
+# These jobs accept a row however late it comes.
+CASES += [
+    (name, "disordered")
+    for name in (
+        "car_trajectory",
+        "city_lookup_config_stream",
+        "city_lookup_refreshing",
+        "city_minute_traffic",
+        "login_failure_matches",
+        "login_failure_streaks",
+        "monitor_flow_cells",
+        "order_payment_timeouts",
+        "owner_lookup_watched_file",
+        "traffic_topic_ingest",
+    )
+]
 
 # Some jobs load these once, at the start.
 LISTS = ("car_owners", "city_snapshots")
@@ -46,16 +62,25 @@ def check_restarted(spark, name: str, folder: Path, seed: int = 0) -> None:
     assert_matches_sql(result, SQL[name], folder)
 
 
+def check_disordered(spark, name: str, folder: Path) -> None:
+    """Deal the rows of each odd feed in turn into three batches, so that each covers the whole time."""
+    for feed, table in odd_feeds.tables().items():
+        for first in range(3):
+            odd_feeds.deliver(folder, feed, table[first::3])
+    assert_matches_sql(JOBS[name](spark, str(folder), Run(files_per_batch=1)), SQL[name], folder)
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory, generated_dir, odd_dir, empty_dir):
     """Start all selected cases at once, since a single job on so few rows leaves most cores idle."""
     folders = {"generated": generated_dir, "odd": odd_dir, "empty": empty_dir}
+    deliveries = {"restarted": check_restarted, "disordered": check_disordered}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)
 
     def start(name: str, scenario: str):
-        if scenario == "restarted":
-            return pool.submit(check_restarted, spark.newSession(), name, tmp_path_factory.mktemp(name))
+        if scenario in deliveries:
+            return pool.submit(deliveries[scenario], spark.newSession(), name, tmp_path_factory.mktemp(name))
         return pool.submit(check_stored, spark.newSession(), name, folders[scenario])
 
     yield {(case["name"], case["scenario"]): start(**case) for case in selected}

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
-from kerbstream.operators.accumulators import Accumulator, accumulate, aggregate, fold
+from kerbstream.operators.accumulators import Accumulator, ColumnFold, accumulate, aggregate, fold
 from kerbstream.operators.changelog import as_changelog
 from kerbstream.operators.count_windows import count_windows
 from kerbstream.operators.running import concat_in_order, running
@@ -119,6 +119,24 @@ def test_running_accumulator(spark, tmp_path):
     assert_same_rows(flat(run_in_batches(spark, tmp_path, BATCHES, SCHEMA, step)), expected)
 
 
+def test_an_accumulator_without_merge_sees_a_hot_keys_values_in_order(spark, tmp_path):
+    rules = Accumulator(create=str, add="{}{},".format, result=lambda text: (text,), result_schema="text string")
+
+    def step(rows, carry):
+        return accumulate(rows.repartition(2), "key", "seq", "value", rules, carry)
+
+    expected = [(*row[:2], "".join(f"{value}," for value in values)) for row, values in histories()]
+    assert_same_rows(flat(run_in_batches(spark, tmp_path, BATCHES, SCHEMA, step)), expected)
+    with pytest.raises(ValueError, match="needs a rule to merge"):
+        aggregate(literal_rows(spark, ROWS, SCHEMA), "key", "value", rules)
+
+
+def test_a_fold_in_columns_keeps_the_order_of_a_hot_key(spark):
+    rows = spark.range(20_000).selectExpr("-id AS seq", "least(id, 2) AS key", "string(id) AS v")
+    folded = fold(rows, "key", "seq", ColumnFold(lambda a, b: F.struct(F.concat_ws(",", a.v, b.v))))
+    assert dict(rows_of(folded)) == {0: "0", 1: "1", 2: ",".join(map(str, range(19_999, 1, -1)))}
+
+
 @pytest.mark.parametrize(
     ("rule", "associative"),
     [(lambda a, b: (f"{a[0]},{b[0]}",), True), (lambda a, b: (f"({a[0]},{b[0]})",), False)],

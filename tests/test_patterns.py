@@ -1,13 +1,16 @@
 """Event patterns, against sequential Python over feeds that arrive out of order."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbstream.operators.patterns import ID, KEY, TIME, bursts, deadlines, streaks
+from kerbstream.operators.revisions import revise
 from kerbstream.sources.generated import literal_rows
+from kerbstream.streaming.carry import WHOLE_TABLE
 from tests.support import assert_same_rows, flat, rows_of, run_in_batches
 
 SCHEMA = f"{KEY} string, {TIME} bigint, {ID} bigint, flag boolean"
@@ -87,3 +90,18 @@ def test_an_answer_at_the_deadline_is_too_late(spark):
     events = [("in time", 0, 1, False), ("in time", 9, 2, True), ("late", 0, 3, False), ("late", 10, 4, True)]
     settled = deadlines(literal_rows(spark, events, SCHEMA).withColumnRenamed("flag", "is_answer"), LIMIT)
     assert sorted(rows_of(settled)) == [("in time", 1, 0, 9), ("late", 3, 0, None)]
+
+
+def test_revising_gives_the_ordered_feeds_bursts_when_breaks_come_late(spark, tmp_path):
+    def find(rows, carry):
+        return bursts(rows, 3, LIMIT, carry, is_break=F.col("flag"))
+
+    def step(rows, carry):
+        found, taken_back = revise(rows, lambda events: find(events, carry), carry)
+        withdrawn.extend([] if taken_back is None else rows_of(taken_back))
+        return found
+
+    withdrawn, shuffled = [], random.Random(1).sample(EVENTS, len(EVENTS))
+    announced = flat(stream_through(spark, tmp_path, step, [shuffled[:250], shuffled[200:390], shuffled[390:], []]))
+    standing = rows_of(find(literal_rows(spark, EVENTS, SCHEMA), WHOLE_TABLE))
+    assert withdrawn and Counter(map(repr, announced)) == Counter(map(repr, standing + withdrawn))

@@ -5,6 +5,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from kerbstream.operators.accumulators import Accumulator
 from kerbstream.operators.routing import Branches, connect, union_tagged
 from kerbstream.operators.statistics import fit_lines, mean_and_median
 from kerbstream.operators.table_functions import TableFunction
@@ -12,7 +13,7 @@ from kerbstream.operators.tasks import iterate
 from kerbstream.plans import custom_rules, layout, word_windows, words
 from kerbstream.sources.generated import literal_rows, whole_numbers
 from tests import odd_feeds
-from tests.support import assert_same_rows, rows_of
+from tests.support import a_pass, assert_same_rows, rows_of
 
 
 def test_a_row_is_in_the_branch_of_each_of_its_tags(spark):
@@ -73,3 +74,19 @@ def test_a_callers_fold_is_strictly_from_the_left_unless_declared_associative(sp
     odd_feeds.deliver(tmp_path, "traffic_passes", [(seq, 0, str(seq), "A-1", 0, 1) for seq in range(100)])
     folded = custom_rules.car_ordered_fold(spark, tmp_path, rule=lambda a, b: (b[0], a[1] - b[1]))
     assert rows_of(folded) == [("A-1", "99", -98)]
+
+
+def test_a_rule_that_depends_on_order_carries_on_after_a_restart(spark, tmp_path, deliver, run):
+    smoothed = Accumulator(
+        create=float, add=lambda mean, speed: (mean + speed) / 2, result=lambda mean: (mean,), result_schema="v double"
+    )
+    for passes in ([a_pass(2, 0, speed=20), a_pass(1, 0, speed=80)], [a_pass(3, 0, speed=90)]):
+        deliver("traffic_passes", passes)
+        result = custom_rules.car_running_accumulator(spark, tmp_path, run, rules=smoothed)
+    assert sorted(rows_of(result)) == [(1, "A-1", 40), (2, "A-1", 30), (3, "A-1", 60)]
+
+
+def test_a_window_rule_gets_every_pass_whichever_columns_it_asks_for(spark, tmp_path, deliver):
+    deliver("traffic_passes", [a_pass(1, 0, car=None, speed=90), a_pass(2, 0, speed=10), a_pass(3, 0, car="B")])
+    windows = custom_rules.window_apply_median(spark, tmp_path, columns=("car_id", "monitor_id", "speed"))
+    assert rows_of(windows) == [(0, 10_000, "001", 3, 50.0)]

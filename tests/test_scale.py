@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
+from kerbstream.operators.accumulators import accumulate
 from kerbstream.operators.running import running
 from kerbstream.operators.slicing import SLICE, Slices, plan_slices
 from kerbstream.operators.time_windows import TimeWindows
-from kerbstream.plans import disorder, orders, routes, speed, speed_sql, words
+from kerbstream.plans import custom_rules, disorder, orders, routes, speed, speed_sql, words
 from kerbstream.plans.inputs import pass_table
 from kerbstream.sinks.files import export_by_key
 from tests.support import assert_matches_sql, plan_of, rows_of
@@ -72,9 +73,15 @@ def test_the_sliding_average_reads_three_columns_and_expands_only_after_its_last
         orders.payment_reconciliation,
         speed.speed_flow_model,
         disorder.watermark_delay_profile,
+        custom_rules.monitor_custom_aggregate,
+        custom_rules.car_ordered_fold,
     ],
 )
 def test_table_jobs_stay_in_the_jvm_and_aggregate_before_they_shuffle(spark, odd_dir, job):
     plan = plan_of(job(spark, odd_dir))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
     assert "partial_" in plan
+
+
+def test_the_default_running_accumulator_stays_in_the_jvm(skewed):
+    assert not re.search("Python|Arrow|Pandas", plan_of(accumulate(skewed, "key", "seq", "speed", custom_rules.MEAN)))

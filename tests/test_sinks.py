@@ -9,7 +9,7 @@ from kerbstream.sinks.console import console_writer
 from kerbstream.sinks.jdbc import JdbcTable
 from kerbstream.sinks.key_value import HASH, KeyValueSink
 from kerbstream.sinks.tables import AppendTable, KeyedTable
-from kerbstream.sinks.wide_column import WideColumnSink
+from kerbstream.sinks.wide_column import WideColumnSink, as_int32
 from kerbstream.sources import feeds
 from kerbstream.sources.generated import literal_rows, whole_numbers
 from kerbstream.storage import SharedPath
@@ -78,7 +78,7 @@ def test_a_table_expires_only_batches_that_it_wrote_itself(spark, tmp_path):
 
 @pytest.mark.parametrize("version", [None, "version"])
 def test_a_keyed_table_is_right_before_and_after_each_compaction(spark, tmp_path, version):
-    table = KeyedTable(SharedPath(spark, tmp_path), ["key"], version, compact_every=2)
+    table = KeyedTable(SharedPath(spark, tmp_path), ["key"], version, merge_every=2)
     expected = {}
     for batch_id, stamp in enumerate([3, 1, 5, 2, 4]):
         keys = ["always", None, f"only {batch_id}"]
@@ -129,14 +129,21 @@ def test_a_connection_is_closed_when_a_write_fails(spark, tmp_path):
     assert [[call[0] for call in calls] for calls in recorded_calls(tmp_path)] == [["hset", "mset", "close"]]
 
 
-def test_cells_are_put_with_their_version(spark, tmp_path):
-    cells = literal_rows(spark, [("A-1", "profile", "", 7, None)], feeds.WIDE_CELLS.schema)
+@pytest.mark.parametrize(("value", "stored"), [(None, b"\xff"), ("", b""), ("é", b"\xc3\xa9")])
+def test_cells_are_put_with_their_version_and_null_apart_from_empty(spark, tmp_path, value, stored):
+    cells = literal_rows(spark, [("A-1", "profile", "", 7, value)], feeds.WIDE_CELLS.schema)
     WideColumnSink(recording_client(tmp_path), "cars", "cell_value", "cell_ts").write(cells, 0)
     assert recorded_calls(tmp_path) == [
-        [("table", "'cars'"), ("batch", "7"), ("put", "b'A-1'", "{b'profile:': b''}"), ("send",), ("close",)]
+        [("table", "'cars'"), ("batch", "7"), ("put", "b'A-1'", repr({b"profile:": stored})), ("send",), ("close",)]
     ]
 
 
+def test_a_count_can_be_a_four_byte_integer(spark):
+    numbers = [0, 258, -1, 2**31 - 1]
+    encoded = literal_rows(spark, [(n,) for n in numbers], "n bigint").select(as_int32(F.col("n")))
+    assert rows_of(encoded) == [(n.to_bytes(4, signed=True),) for n in numbers]
+
+
 def test_numbers_are_written_to_one_file_per_partition(spark, tmp_path):
     layout.export_numbers(whole_numbers(spark, 1, 10), str(tmp_path / "out"))
     files = [sorted(path.read_text().split()) for path in sorted(tmp_path.glob("out/partition_no=*/part-*"))]
@@ -145,11 +152,20 @@ def test_numbers_are_written_to_one_file_per_partition(spark, tmp_path):
 
 def test_archive_files_are_limited_in_size(spark, tmp_path):
     odd_feeds.deliver(tmp_path, "text_lines", [(seq, 0, "a", "x" * 1023) for seq in range(2500)])
-    delivery.hourly_line_archive(spark, tmp_path, Run(str(tmp_path / "out")), file_mib=1, mean_line_bytes=1024)
+    delivery.hourly_line_archive(spark, tmp_path, Run(str(tmp_path / "out")), file_mib=1)
     sizes = [path.stat().st_size // 1024 for path in tmp_path.glob("out/main/hour_bucket=1970-01-01--00/part-*")]
     assert sorted(sizes) == [452, 1024, 1024]
 
 
+def test_archive_files_stay_near_their_limit_whatever_the_lengths_of_lines(spark, tmp_path):
+    lines = [*["", "é" * 40] * 15_000, *["x" * 300_000] * 90, "y" * 2**24, ""]
+    odd_feeds.deliver(tmp_path, "text_lines", [(seq, 0, "a", line) for seq, line in enumerate(lines)])
+    archived = delivery.hourly_line_archive(spark, tmp_path, Run(str(tmp_path / "out")), file_mib=10)
+    sizes = [path.stat().st_size / 2**20 for path in sorted(tmp_path.glob("out/main/*/part-*"))]
+    assert all(9 < size <= 10 for size in sizes[:2])
+    assert sorted(rows_of(archived.select(F.length("line")))) == sorted((len(line),) for line in lines)
+
+
 def test_branches_are_printed_under_their_labels(spark, tmp_path, capsys):
     odd_feeds.deliver(tmp_path, "text_lines", [(4711, 0, "a", "hello")])
     job = StreamJob(spark, tmp_path, Run())

@@ -1,3 +1,5 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
@@ -15,7 +17,6 @@ from kerbstream.sources.line_store import LineStore
 from kerbstream.sources.lines import lines_of_records, open_lines
 from kerbstream.sources.segments import read_segments
 from kerbstream.sources.topics import from_kafka_columns, subscribe_to_kafka
-from kerbstream.streaming.job import Run, Until
 from tests import odd_feeds
 from tests.support import assert_same_rows, rows_of
 
@@ -26,11 +27,6 @@ def landing(tmp_path):
     return tmp_path / "landing zone"
 
 
-@pytest.fixture
-def run(tmp_path):
-    return Run(destination=str(tmp_path / "out"), until=Until.CAUGHT_UP)
-
-
 def test_a_watched_folder_loads_each_file_once_however_old_it_is(spark, landing, run):
     (landing / "a b+c%20é.txt").write_text("x\n\nx\n")
     (landing / "_unfinished").write_text("not yet\n")
@@ -113,6 +109,40 @@ def test_a_callers_reader_is_read_in_parallel_and_closed_on_failure(spark, landi
     assert (landing / "closed-True-0").exists()
 
 
+def test_a_streams_offset_doesnt_grow_with_its_segments(spark, tmp_path, landing, run):
+    for number in range(30):
+        add_segment(landing, f"export-{number}", ["a"])
+    assert ingest.segment_store_ingest(spark, str(landing), run).count() == 30
+    assert (tmp_path / "out/checkpoint/stream/offsets/0").read_text().splitlines()[-1] == '{"listings": 1}'
+
+
+def test_a_cancelled_stream_stops_and_is_read_whole_by_the_next_run(spark, landing, run):
+    class Endless:
+        schema = "n int"
+
+        def segments(self):
+            return ["only"]
+
+        def splits(self, segment):
+            return [0]
+
+        def read(self, split):
+            (landing / "started").touch()
+            while not (landing / "may-end").exists():
+                time.sleep(0.01)
+                yield pa.record_batch({"n": pa.array([0], pa.int32())})
+            yield pa.record_batch({"n": pa.array([1], pa.int32())})
+
+    with ThreadPoolExecutor() as pool:
+        reading = pool.submit(ingest.segment_store_ingest, spark, Endless(), run)
+        while not (landing / "started").exists() and not reading.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.stop()
+    (landing / "may-end").touch()
+    assert rows_of(ingest.segment_store_ingest(spark, Endless(), run)) == [(1,)]
+
+
 def test_kafka_columns_become_topic_records_and_lines(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     fetched = literal_rows(spark, [(None, b"caf\xe9", "words", 2, 41, datetime.now(UTC))], schema)

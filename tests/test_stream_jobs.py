@@ -12,36 +12,11 @@ from pyspark.errors import StreamingQueryException
 from kerbstream.operators import measures
 from kerbstream.operators.running import running
 from kerbstream.plans import calls, delivery, disorder, enrichment, flow, ingest, orders, scores, speed, words
-from kerbstream.sinks.tables import AppendTable
 from kerbstream.sources import feeds
 from kerbstream.storage import SharedPath
 from kerbstream.streaming.job import Run, StreamJob, Until
 from tests import odd_feeds
-from tests.support import assert_same_rows, rows_of
-
-SECOND = 1_000_000
-
-
-@pytest.fixture
-def deliver(tmp_path):
-    return partial(odd_feeds.deliver, tmp_path)
-
-
-@pytest.fixture
-def run(tmp_path):
-    return Run(destination=str(tmp_path / "out"), until=Until.CAUGHT_UP)
-
-
-def a_pass(seq, second, monitor="001", car="A-1", speed=50):
-    return seq, int(second * SECOND), monitor, car, int(second * SECOND), speed
-
-
-def a_record(offset, text, topic="traffic", partition=0, second=0):
-    return offset, topic, partition, second * SECOND, None, text.encode()
-
-
-def output(spark, run, label):
-    return AppendTable(SharedPath(spark, run.destination) / label).read()
+from tests.support import SECOND, a_pass, a_record, assert_same_rows, output, rows_of
 
 
 @pytest.mark.parametrize("job", [flow.monitor_window_flow, speed.window_speed_extremes])
@@ -58,10 +33,11 @@ def test_a_window_comes_once_when_it_closes_or_the_input_ends(spark, tmp_path, d
         window_ends(run)
 
 
-def test_a_sliding_ranking_can_be_stored_as_plain_rows(spark, tmp_path, deliver, run):
+def test_a_sliding_ranking_is_stored_as_plain_rows(spark, tmp_path, deliver, run):
     deliver("traffic_passes", [a_pass(1, 1, speed=90), a_pass(2, 6, speed=30), a_pass(3, 10)])
-    speed.sliding_speed_ranking(spark, tmp_path, run, size="10 seconds", store_rows=True)
-    assert sorted(rows_of(output(spark, run, "main").drop("car_id"))) == [(-5_000, 1, 90), (0, 1, 30), (0, 2, 90)]
+    speed.sliding_speed_ranking(spark, tmp_path, run, size="10 seconds")
+    stored = spark.read.parquet(f"{run.destination}/main").select("window_start_ms", "speed_rank", "speed")
+    assert sorted(rows_of(stored)) == [(-5_000, 1, 90), (0, 1, 30), (0, 2, 90)]
 
 
 def test_no_state_is_held_for_closed_windows(spark, tmp_path, deliver, run):
@@ -200,12 +176,21 @@ def test_a_feed_that_goes_back_in_seq_fails_the_job(spark, tmp_path, deliver):
         flow.monitor_running_flow(spark, tmp_path, Run(files_per_batch=1))
 
 
-def test_rows_behind_the_arrival_slack_are_set_aside(spark, tmp_path, deliver, run):
-    deliver("traffic_passes", [a_pass(1, 25)])
-    deliver("traffic_passes", [a_pass(2, 15), a_pass(3, 9)])
-    run = replace(run, until=Until.END, files_per_batch=1, arrival_slack="10 seconds")
-    assert sorted(row.seq for row in speed.window_speed_order(spark, tmp_path, run).collect()) == [1, 2]
-    assert [row.seq for row in output(spark, run, "late").collect()] == [3]
+def test_a_live_warning_fires_while_the_feed_is_silent_and_is_printed(spark, tmp_path, deliver, run, capsys):
+    now = round(time.time(), 3)
+    deliver("traffic_passes", [a_pass(1, now, speed=101)])
+    run = replace(run, until=Until.STOPPED, interval="1 second", close_idle_after="0 seconds", echo_rows=5)
+    with ThreadPoolExecutor() as pool:
+        live = pool.submit(speed.overspeed_delayed_warnings, spark, tmp_path, run)
+        printed, deadline = "", time.monotonic() + 120
+        while "A-1" not in printed and time.monotonic() < deadline and not live.done():
+            time.sleep(0.1)
+            printed += capsys.readouterr().out
+        for query in spark.streams.active:
+            query.stop()
+    assert "main, batch 0:" in printed and "A-1" in printed
+    warnings = speed.overspeed_delayed_warnings(spark, tmp_path, replace(run, until=Until.END))
+    assert rows_of(warnings) == [("A-1", round(now * 1000) + 2_000)]
 
 
 def test_a_destination_cant_be_reused_with_a_new_checkpoint(spark, tmp_path, deliver, run):
@@ -309,3 +294,12 @@ def test_the_output_of_one_job_is_the_feed_of_the_next(spark, tmp_path, deliver,
     ingest.topic_pass_feed(spark, tmp_path, replace(run, until=Until.END))
     jumps = speed.car_speed_jumps(spark, {"traffic_passes": f"{run.destination}/main"})
     assert sorted(rows_of(jumps)) == [(1, "A-1", 40, None, False), (2, "A-1", 80, 40, True)]
+
+
+def test_a_text_file_that_is_rewritten_feeds_a_lookup_and_removes_no_entry(spark, tmp_path, deliver, run):
+    for seq, listing in ((0, "001 Oak\r\n002 Elm\r\nbad\r\n001 Ash"), (10, "002 Birch\n")):
+        (tmp_path / "cities").write_bytes(listing.encode())
+        deliver("traffic_passes", [a_pass(seq + number, 0, f"00{number}") for number in (1, 2, 3)])
+        located = enrichment.city_lookup_refreshing(spark, tmp_path, run, cities_file=str(tmp_path / "cities"))
+    cities = [row.city for row in located.orderBy("seq").collect()]
+    assert cities == ["Ash", "Elm", "not found city", "Ash", "Birch", "not found city"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kerbstream.operators import measures
 from kerbstream.operators.closings import in_open_windows
 from kerbstream.operators.lateness import classify_lateness, number_firings, rows_of_firing, with_watermark
-from kerbstream.operators.ranking import ranking_pages, read_rankings
+from kerbstream.operators.ranking import rank_in_windows
 from kerbstream.operators.sessions import sessions
 from kerbstream.operators.table_functions import TableFunction, apply_to_windows
 from kerbstream.operators.time_windows import TimeWindows, cumulative_counts, rolling_counts
@@ -63,7 +63,7 @@ def test_sliding_ranks(spark, tmp_path, size, slide):
 
     def step(rows, carry):
         closed = windows.closed(windows.assign(rows, F.col("ms")), carry)
-        return read_rankings(ranking_pages(closed, windows, ["value", "seq"], ["seq"]))
+        return rank_in_windows(closed, windows, ["value", "seq"], ["seq"])
 
     members = defaultdict(list)
     for seq, ms, _, value in ROWS:
@@ -73,14 +73,14 @@ def test_sliding_ranks(spark, tmp_path, size, slide):
     assert_same_rows(flat(run_in_batches(spark, tmp_path, BATCHES, SCHEMA, step, clock=F.col("ms"))), expected)
 
 
-def test_sliding_ranks_continue_across_pages_and_arrow_batches(spark):
+def test_sliding_ranks_continue_across_arrow_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
     windows = windows_of(24, 2)
     spans = windows.assign(session.range(5_000).withColumn("value", F.hash("id") % 9), F.col("id") % 61)
     rank = F.row_number().over(Window.partitionBy("window_start_ms").orderBy("value", "id"))
     expected = windows.expand(spans).select("window_start_ms", rank, "id")
-    assert_same_rows(rows_of(read_rankings(ranking_pages(spans, windows, ["value", "id"], ["id"]))), rows_of(expected))
+    assert_same_rows(rows_of(rank_in_windows(spans, windows, ["value", "id"], ["id"])), rows_of(expected))
 
 
 def test_a_slide_longer_than_the_window_is_refused():
