@@ -26,6 +26,8 @@ from kerbstream.llm.udfs import map_blocks, share
 
 # Taken off the count of each word that shares a unit, and given to the unit's unseen words.
 DISCOUNT = 0.5
+# That mass is shared by this many unseen words for each seen one, so that gibberish is never likelier than rare words.
+UNSEEN_PER_SEEN = 2
 # Added to every count in the unigram model that scores are compared with.
 BASE_SMOOTHING = 0.1
 
@@ -41,12 +43,14 @@ class ClassTables:
 
     ``emissions`` has, for a frequent word's unit, that word's chance in its class. For a unit of
     endings it lacks one factor: the word's discounted count, or ``unseen`` if it has no count.
+    The unit is taken to have ``n_unseen`` such words.
     """
 
     classes: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
     unseen: np.ndarray
+    n_unseen: np.ndarray
 
     @classmethod
     def smooth(
@@ -60,7 +64,9 @@ class ClassTables:
         emissions = np.where(np.arange(len(classes)) < n_frequent, weights, 1) / class_weights[classes]
         # No word leads to an empty class, so its logarithm is never used.
         transitions[:, class_weights == 0] = 1
-        return cls(classes, np.log10(transitions), np.log10(emissions), np.log10(DISCOUNT * unit_words + 1))
+        n_unseen = UNSEEN_PER_SEEN * (unit_words + 1)
+        unseen = (DISCOUNT * unit_words + 1) / n_unseen
+        return cls(classes, np.log10(transitions), np.log10(emissions), np.log10(unseen), n_unseen)
 
 
 @dataclass(frozen=True)
@@ -99,9 +105,9 @@ class ClassLanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` for every row.
 
-        ``n_known`` counts the tokens seen in training. ``score`` is the text's log10 probability, in
-        which all unseen words of a unit are one event. ``base_score`` is the same under a unigram
-        model that adds ``BASE_SMOOTHING`` to each count. A model fitted on nothing scores too.
+        ``n_known`` counts the tokens seen in training. ``score`` is the text's log10 probability, and
+        ``base_score`` the same under a unigram model that adds ``BASE_SMOOTHING`` to each count. Both are
+        finite for any text, also if the model was fitted on nothing.
         """
         lexicon, tables = self.lexicon, self.tables
         texts = docs.select(doc_id(), whole_text())

@@ -8,7 +8,7 @@ import pytest
 
 from kerbstream.llm.class_lm import DISCOUNT, ClassLanguageModel
 from kerbstream.llm.exchange import best_class, log_likelihood
-from tests.llm.corpus import ascii_lower, documents, odd_rows
+from tests.llm.corpus import ascii_lower, documents, odd_rows, prose
 from tests.support import assert_same_rows, rows_of
 
 # A made-up grammar in which the three kinds of word always follow each other in turn.
@@ -65,15 +65,15 @@ def test_the_chances_of_all_next_words_add_up_to_one(model):
     classes, emitted = log_chances(model, list(COUNTS))
     seen = 10 ** (tables.transitions[:, classes] + emitted)
     unseen = 10 ** (tables.transitions[:, tables.classes[endings]] + (tables.emissions + tables.unseen)[endings])
-    assert seen.sum(axis=1) + unseen.sum(axis=1) == pytest.approx(1)
+    assert seen.sum(axis=1) + unseen @ tables.n_unseen[endings] == pytest.approx(1)
 
 
 def test_clustering_tells_the_kinds_of_word_apart(spark, model):
     first, second, third = (set(log_chances(model, [word.encode() for word in kind])[0]) for kind in KINDS)
     assert not (first & second or second & third or first & third)
-    rows = [(1, sentences(999)), (2, " ".join(reversed(sentences(999).split())))]
-    fluent, backwards = model.score(documents(spark, rows)).orderBy("doc_id").collect()
-    assert fluent.score > fluent.base_score > backwards.score and fluent.perplexity < 8
+    rows = [(1, sentences(999)), (2, " ".join(reversed(sentences(999).split()))), (3, prose(1, 90, "cc"))]
+    fluent, backwards, unknown = model.score(documents(spark, rows)).orderBy("doc_id").collect()
+    assert fluent.score > fluent.base_score > backwards.score and fluent.perplexity < 8 < 100 < unknown.perplexity
 
 
 def test_a_move_is_the_one_that_recounting_finds_best():
