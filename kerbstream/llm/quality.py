@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kerbstream.llm.calibration import sigmoid
 from kerbstream.llm.documents import doc_id, whole_text
-from kerbstream.llm.quality_features import FEATURES, text_statistics
+from kerbstream.llm.quality_features import FEATURES, has_words, text_statistics
 from kerbstream.llm.tables import temporary_tables
 from kerbstream.llm.udfs import map_blocks, text_udf
 from kerbstream.operators.lookups import Lookup
@@ -91,8 +91,13 @@ class QualityClassifier:
         return sigmoid(self.prior_log_odds + self.good.log_density(features) - self.poor.log_density(features))
 
     def score(self, text: Column | str) -> Column:
-        """Return the chance, from 0 to 1, that a text is good. A null text scores as an empty one."""
-        return text_udf(lambda texts: pa.array(self.probability(text_statistics(texts))), "double")(text)
+        """Return the chance, from 0 to 1, that a text is good. A null text, or one without words, scores 0."""
+
+        def score_block(texts: pa.Array) -> pa.Array:
+            features = text_statistics(texts)
+            return pa.array(self.probability(features) * has_words(features))
+
+        return text_udf(score_block, "double")(text)
 
 
 def _moment_cells(block: pa.RecordBatch) -> Sequence[dict]:

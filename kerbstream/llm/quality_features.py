@@ -1,10 +1,12 @@
 """Statistics of whole texts that tell prose from menus, shouting, symbol noise and repetition.
 
-Lengths are taken as logarithms and shares as smoothed log-odds, which makes them roughly normal
-within a class, and finite for any text.
+Lengths are taken as logarithms and shares as log-odds, which makes them roughly normal within a
+class. Each text is counted together with a sentence of typical prose, so that a few words alone
+can't give an extreme value.
 """
 
 import string
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +15,16 @@ from kerbstream.llm import ragged
 from kerbstream.llm.strings import Strings, shingles
 
 _PROSE_MARKS = ".,;:'\"()-"
+# Each class of bytes with its typical share of prose.
 _BYTE_CLASSES = {
-    "capitals": string.ascii_uppercase,
-    "digits": string.digits,
-    "prose_marks": _PROSE_MARKS,
-    "symbols": "".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS),
+    "capitals": (string.ascii_uppercase, 0.02),
+    "digits": (string.digits, 0.0),
+    "prose_marks": (_PROSE_MARKS, 0.03),
+    "symbols": ("".join(mark for mark in string.punctuation if mark not in _PROSE_MARKS), 0.0),
 }
 _NOT_LINE_END = bytes(byte not in b"\r\n" for byte in range(256))
 _SHORT_WORD_BYTES = 3
+_TYPICAL_WORDS, _TYPICAL_WORD_BYTES, _TYPICAL_SHORT_SHARE = 20, 6, 0.35
 # Keeps the share of something rare from swinging with a text's length.
 _LEAST_SHARE = 0.01
 
@@ -40,18 +44,22 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     """Return a row of ``FEATURES`` for each text. A null text is empty."""
     block = Strings.of(texts)
     (words, word_offsets), (lines, line_offsets) = block.lower().words(), block.words(_NOT_LINE_END)
-    n_words, hashes = np.diff(word_offsets), words.hashes()
+    n_words, hashes = np.diff(word_offsets) + _TYPICAL_WORDS, words.hashes()
 
-    def share_of_bytes(characters: str) -> np.ndarray:
+    def share_of_bytes(characters: str, typical: float) -> np.ndarray:
         is_member = block.classify(bytes(chr(byte) in characters for byte in range(256)))
-        return _log_odds(ragged.sums(is_member, block.offsets, np.int64), block.lengths)
+        added = _TYPICAL_WORDS * _TYPICAL_WORD_BYTES
+        return _log_odds((ragged.sums(is_member, block.offsets, np.int64) + added * typical) / (block.lengths + added))
+
+    def per_word(values: np.ndarray, typical: float) -> np.ndarray:
+        return (ragged.sums(values, word_offsets) + _TYPICAL_WORDS * typical) / n_words
 
     columns = [
-        np.log1p(n_words),
-        np.log((ragged.sums(words.lengths, word_offsets) + 1) / (n_words + 1)),
-        np.log((n_words + 1) / (np.diff(line_offsets) + 1)),
-        *map(share_of_bytes, _BYTE_CLASSES.values()),
-        _log_odds(ragged.sums(words.lengths <= _SHORT_WORD_BYTES, word_offsets), n_words),
+        np.log(n_words / _TYPICAL_WORDS),
+        np.log(per_word(words.lengths, _TYPICAL_WORD_BYTES)),
+        np.log(n_words / (np.diff(line_offsets) + 1)),
+        *starmap(share_of_bytes, _BYTE_CLASSES.values()),
+        _log_odds(per_word(words.lengths <= _SHORT_WORD_BYTES, _TYPICAL_SHORT_SHARE)),
         _repeated(hashes, word_offsets),
         _repeated(*shingles(hashes, word_offsets, 3)),
         _repeated(lines.hashes(), line_offsets),
@@ -59,11 +67,14 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack(columns)
 
 
+def has_words(statistics: np.ndarray) -> np.ndarray:
+    return statistics[:, FEATURES.index("words")] > 0
+
+
 def _repeated(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     totals, (_, distinct_offsets) = np.diff(offsets), ragged.sorted_sets(hashes, offsets)
-    return _log_odds(totals - np.diff(distinct_offsets), totals)
+    return _log_odds((totals - np.diff(distinct_offsets)) / (totals + _TYPICAL_WORDS))
 
 
-def _log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    shares = counts / np.maximum(totals, 1)
+def _log_odds(shares: np.ndarray) -> np.ndarray:
     return np.log((shares + _LEAST_SHARE) / (1 - shares + _LEAST_SHARE))

@@ -32,14 +32,14 @@ def test_unseen_junk_is_told_from_prose_in_spite_of_odd_rows_and_labels(spark):
 
     texts, truths = zip(*map(example, range(1000, 1200)))
     assert np.mean((np.array(scores(spark, classifier, texts)) >= 0.3) == truths) >= 0.98
-    null, empty, *others = scores(spark, classifier, [text for _, text in odd_rows()])
-    assert null == pytest.approx(empty) and all(0 <= score <= 1 for score in [null, *others])
+    null, empty, blank, *others = scores(spark, classifier, [text for _, text in odd_rows()])
+    assert null == empty == blank == 0 and all(0 <= score <= 1 for score in others)
 
 
 @pytest.mark.parametrize(("labels", "share"), [([], 1 / 2), ([(1, 1)], 2 / 3), ([(1, 0), (2, 0)], 1 / 4)])
 def test_without_both_classes_the_score_is_the_smoothed_share_of_good_labels(spark, labels, share):
     classifier = QualityClassifier.fit(documents(spark, [(1, "a b"), (2, "C!")]), documents(spark, labels, LABELS))
-    assert scores(spark, classifier, ["a b", None, example(1)[0]]) == pytest.approx([share] * 3)
+    assert scores(spark, classifier, ["a b", "!", example(1)[0]]) == pytest.approx([share] * 3)
 
 
 def test_the_cholesky_factor_gives_the_normal_density():
