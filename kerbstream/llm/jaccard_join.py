@@ -24,7 +24,7 @@ from kerbstream.llm import ragged
 from kerbstream.llm.documents import keep_leaders, with_groups
 from kerbstream.llm.shingle_sets import SET_KEY, owned_texts, set_keys, shingle_sets, take_census
 from kerbstream.llm.tables import broadcast_if_small, store, temporary_tables
-from kerbstream.llm.tiles import links_in_tiles
+from kerbstream.llm.tiles import LINKS, links_in_tiles
 from kerbstream.llm.udfs import map_blocks
 from kerbstream.operators.graphs import group_roots
 from kerbstream.operators.lookups import BROADCAST_BYTES, Keep, Lookup, rows_with_keys
@@ -69,14 +69,41 @@ class JaccardJoin:
         """Keep one row of each component, the one with the least id, with all its columns."""
         return keep_leaders(docs, self._grouped(docs), self.broadcast_bytes)
 
+    def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Return all links between different sets, and which set each row has.
+
+        The links are ``first_id``, ``second_id`` and ``similarity``. The rows are ``doc_id`` and
+        ``set_id``, the least id with an equal set, by which the links name it. Unlike the components,
+        the links of a group of near copies grow with the square of its size.
+        """
+        with temporary_tables(docs.sparkSession) as keep:
+            rows, sets, members = self._gather(docs, keep)
+            equals = with_groups(rows, "set_key", self.broadcast_bytes).withColumn("set_id", F.col("leader.doc_id"))
+            named = equals.select("set_key", "set_id").distinct().join(sets, "set_key")
+            names = self._lookup(named, "id", "set_id", keep)
+            crowded = members.where("n_blocks > 1").withColumn("label", F.col("id"))
+            across = _tiles_of_two_blocks(crowded, _dealt(F.col("n_blocks")), F.col("n_blocks"))
+            found = self._compare(sets, _tiles_with_pivot(members).union(across), keep, spanning=False)
+            links = keep(found.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "similarity").distinct())
+            ends = F.array_sort(F.array("a", "b"))
+            links = names.enrich(names.enrich(links, "a", "a"), "b", "b").select(ends[0], ends[1], "similarity")
+            return store(links.toDF("first_id", "second_id", "similarity")), equals.select("key.doc_id", "set_id")
+
     def _grouped(self, docs: DataFrame) -> DataFrame:
         with temporary_tables(docs.sparkSession) as keep:
-            rows = take_census(docs, self.width, self.broadcast_bytes, keep)
-            sets = keep(self._contending_sets(docs, rows, keep))
-            labelled = self._label(sets, keep(self._neighbourhoods(sets, keep)), keep)
-            labels = self._lookup(labelled, "set_key", "label", store)
+            rows, sets, members = self._gather(docs, keep)
+            labels = self._lookup(self._label(sets, members, keep), "set_key", "label", store)
         return with_groups(labels.enrich(rows, "set_key", "label"), "label", self.broadcast_bytes)
 
+    def _gather(self, docs: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Return the census of all rows, the contending sets, and their neighbourhoods with ``n_blocks``."""
+        rows = take_census(docs, self.width, self.broadcast_bytes, keep)
+        sets = keep(self._contending_sets(docs, rows, keep))
+        members = keep(self._neighbourhoods(sets, keep))
+        sizes = members.groupBy("pivot").agg(self._blocks_for(F.sum("weight")).alias("n_blocks"))
+        large = self._lookup(sizes.where("n_blocks > 1"), "pivot", "n_blocks", keep)
+        return rows, sets, large.enrich(members, "pivot", "n_blocks", F.lit(1))
+
     def _contending_sets(self, docs: DataFrame, rows: DataFrame, keep: Keep) -> DataFrame:
         """Read one document for each distinct set that shares enough, and number the sets."""
         contenders = rows.where(f"n_shingles > 0 AND 100 * n_shared >= {self.percent} * n_shingles")
@@ -126,10 +153,6 @@ class JaccardJoin:
 
     def _label(self, sets: DataFrame, members: DataFrame, keep: Keep) -> DataFrame:
         """Give every ``set_key`` the ``label`` of its component."""
-        sizes = members.groupBy("pivot").agg(self._blocks_for(F.sum("weight")).alias("n_blocks"))
-        members = self._lookup(sizes.where("n_blocks > 1"), "pivot", "n_blocks", keep).enrich(
-            members, "pivot", "n_blocks", F.lit(1)
-        )
         within = self._connect(sets, _tiles_with_pivot(members), keep)
         labelled = within.enrich(sets.select("set_key", "id"), "id", "label", F.col("id"))
 
@@ -150,22 +173,25 @@ class JaccardJoin:
         layouts = self._lookup(parts.groupBy("pivot").agg(layout.alias("layout")), "pivot", "layout", keep)
         is_main, n_main, n_other = F.expr("label = layout.main"), F.col("layout.n_main"), F.col("layout.n_other")
         block = F.when(is_main, n_other + _dealt(n_main)).otherwise(_dealt(n_other))
-        partners = F.sequence(F.lit(0), F.when(is_main, n_other).otherwise(n_other + n_main) - 1)
-        paired = layouts.enrich(members, "pivot", "layout").where(n_other > 0).withColumn("other", F.explode(partners))
-        tile = F.array("pivot", F.least(block, "other"), F.greatest(block, "other"))
-        return paired.select(tile.alias("tile"), "id", "label")
+        unsettled = layouts.enrich(members, "pivot", "layout").where(n_other > 0)
+        return _tiles_of_two_blocks(unsettled, block, F.when(is_main, n_other).otherwise(n_other + n_main))
 
     def _connect(self, sets: DataFrame, placements: DataFrame, keep: Keep) -> Lookup:
-        """Compare the sets that are placed in the same ``tile``, and map linked labels to a common one."""
+        """Map the labels that are linked inside any tile to a common one."""
+        links = self._compare(sets, placements, keep, spanning=True)
+        return group_roots(links.select("a", "b"), self.broadcast_bytes, keep)
+
+    def _compare(self, sets: DataFrame, placements: DataFrame, keep: Keep, spanning: bool) -> DataFrame:
+        """Find the links among the sets that are placed in the same ``tile``, starting from its pivot."""
         placed = sets.join(broadcast_if_small(keep(placements), self.broadcast_bytes), "id")
         is_not_pivot = F.col("id") != F.col("tile")[0]
         members = F.sort_array(F.collect_list(F.struct(is_not_pivot, "id", "label", "shingles")))
         tiles = placed.repartition("tile").groupBy("tile").agg(members.alias("members")).select("members")
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch(links_in_tiles(batch["members"], self.percent), ["a", "b"]) for batch in batches)
+        def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (links_in_tiles(batch["members"], self.percent, spanning) for batch in batches)
 
-        return group_roots(tiles.mapInArrow(compare, "a long, b long"), self.broadcast_bytes, keep)
+        return tiles.mapInArrow(run_task, LINKS)
 
     def _blocks_for(self, weight: Column) -> Column:
         return F.ceil(weight / self.block_shingles)
@@ -180,5 +206,12 @@ def _tiles_with_pivot(members: DataFrame) -> DataFrame:
     return placements.withColumn("label", F.col("id"))
 
 
+def _tiles_of_two_blocks(members: DataFrame, block: Column, n_partners: Column) -> DataFrame:
+    """Place each member in the tiles that its ``block`` makes with the first ``n_partners`` blocks."""
+    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    tile = F.array("pivot", F.least(block, "other"), F.greatest(block, "other"))
+    return paired.select(tile.alias("tile"), "id", "label")
+
+
 def _dealt(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "id"), n_blocks)

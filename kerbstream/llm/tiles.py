@@ -5,13 +5,15 @@ which two bitmaps differ is at most the number of elements that only one set has
 and Melo, "Bitmap filter", 2020). That bounds the overlap from above, and never loses a pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from kerbstream.llm import ragged
 
+LINKS = "a long, b long, similarity double"
+
 _BITS_PER_ELEMENT = 2
 
 
@@ -34,12 +36,12 @@ def overlap(first: np.ndarray, second: np.ndarray) -> int:
     return np.count_nonzero(merged[1:] == merged[:-1])
 
 
-def spanning_links(
-    labels: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Yield just enough pairs of labels to connect all sets whose Jaccard similarity is at least ``percent``.
+def similar_pairs(
+    labels: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, percent: int, spanning: bool
+) -> Iterator[tuple[int, int, float]]:
+    """Yield the labels and the Jaccard similarity of the pairs of sets for which that is at least ``percent``.
 
-    Sets with the same label, or connected by earlier pairs, are not compared.
+    Sets with the same label are not compared. If ``spanning``, neither are those that earlier pairs connect.
     """
     sizes, sets = np.diff(offsets), np.split(hashes, offsets[1:-1])
     signatures, groups = bitmaps(hashes, sizes), labels.copy()
@@ -52,18 +54,23 @@ def spanning_links(
         others = others[is_enough(np.minimum(sizes[one], sizes[others]), sizes[one] + sizes[others])]
         totals = sizes[one] + sizes[others]
         for other in others[is_enough(overlap_bounds(signatures[one], signatures[others], totals), totals)]:
-            if groups[other] != groups[one] and is_enough(overlap(sets[one], sets[other]), sizes[one] + sizes[other]):
-                groups[groups == groups[other]] = groups[one]
-                yield labels[one], labels[other]
+            if groups[other] == groups[one]:
+                continue
+            common, total = overlap(sets[one], sets[other]), sizes[one] + sizes[other]
+            if is_enough(common, total):
+                yield labels[one], labels[other], common / (total - common)
+                if spanning:
+                    groups[groups == groups[other]] = groups[one]
 
 
-def links_in_tiles(tiles: pa.ListArray, percent: int) -> Sequence[np.ndarray]:
-    """Return both ends of the links in tiles that are lists of ``label`` and ``shingles``."""
+def links_in_tiles(tiles: pa.ListArray, percent: int, spanning: bool) -> pa.RecordBatch:
+    """Return the ``LINKS`` in tiles that are lists of ``label`` and ``shingles``."""
     members = tiles.flatten()
     labels, (hashes, offsets) = members.field("label").to_numpy(), ragged.from_lists(members.field("shingles"))
     bounds = ragged.offsets_of(tiles.value_lengths().to_numpy())
     links = []
     for start, stop in zip(bounds[:-1], bounds[1:]):
         own = offsets[start : stop + 1]
-        links.extend(spanning_links(labels[start:stop], hashes[own[0] : own[-1]], own - own[0], percent))
-    return list(np.array(links, np.int64).reshape(-1, 2).T)
+        links.extend(similar_pairs(labels[start:stop], hashes[own[0] : own[-1]], own - own[0], percent, spanning))
+    found = np.array(links, [("a", np.int64), ("b", np.int64), ("similarity", np.float64)])
+    return pa.record_batch({name: found[name] for name in found.dtype.names})

@@ -34,11 +34,14 @@ TEXTS = [
 ROWS = [*odd_rows(), *zip(random.Random(0).sample(range(1000), len(TEXTS)), TEXTS)]
 
 
+def shingle_sets(width: int) -> list[frozenset]:
+    split = [ascii_lower(text).encode().split() for _, text in ROWS]
+    return [frozenset(zip(*(own[at:] for at in range(min(width, len(own)))))) for own in split]
+
+
 def expected(width: int = 5, percent: int = 75) -> tuple[list[tuple], list[int | None]]:
     """Compare all pairs. Return the rows of the result, and each component's least id."""
-    split = [ascii_lower(text).encode().split() for _, text in ROWS]
-    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, bool(own)))} for own in split]
-    labels = list(range(len(ROWS)))
+    sets, labels = shingle_sets(width), list(range(len(ROWS)))
     for a, b in combinations(range(len(ROWS)), 2):
         common = len(sets[a] & sets[b])
         if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
@@ -57,6 +60,15 @@ def test_components_are_those_of_comparing_all_pairs(spark, join):
     assert_same_rows(rows_of(join.components(documents(spark, ROWS))), expected(join.width, join.percent)[0])
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    sets = shingle_sets(5)
+    names = {own: least_id(row[0] for row, other in zip(ROWS, sets) if other == own) for own in sets if own}
+    similar = [(a, b) for a, b in combinations(names, 2) if (n := len(a & b)) and 7 * n >= 3 * (len(a) + len(b))]
+    links, members = JaccardJoin(block_sets=8).pairs(documents(spark, ROWS))
+    assert_same_rows(rows_of(links), [(*sorted([names[a], names[b]]), len(a & b) / len(a | b)) for a, b in similar])
+    assert_same_rows(rows_of(members), [(row[0], names.get(own, row[0])) for row, own in zip(ROWS, sets)])
+
+
 def test_one_whole_row_of_each_component_stays(spark):
     docs = documents(spark, ROWS)
     kept = JaccardJoin().drop_duplicates(docs)
