@@ -17,21 +17,28 @@ from kerbstream.storage import cut_lineage
 from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.job import MAIN, REJECTED, Run, StreamJob
 
-# The temporary view under which the stream jobs expose the valid calls.
+# The temporary view under which the stream jobs expose the valid calls, with the call time also as ``row_time``.
 VIEW = "calls"
 
+HOPPING_TALK_TIME = f"""
+    SELECT unix_millis(window.start) AS window_start_ms, unix_millis(window.end) AS window_end_ms, sid,
+        sum(duration) FILTER (WHERE call_type = 'success') AS total_duration
+    FROM {VIEW}
+    GROUP BY window(row_time, '10 seconds', '5 seconds'), sid
+    HAVING total_duration IS NOT NULL
+"""
+
 
 def call_record_load(
     spark: SparkSession, source: Source, run: Run = Run(), *, delay: str = "2 seconds"
 ) -> DataFrame:
     """Load call records into a typed table, sending bad lines to the output ``rejected`` with a reason.
 
-    The view ``calls`` has the call time as ``row_time`` too, under a watermark that trails by ``delay``.
+    In the view ``calls``, ``row_time`` is under a watermark that trails by ``delay``.
     """
     job = StreamJob(spark, source, run)
     lines = job.read(feeds.CALL_LINES)
-    timed = valid_calls(lines).withColumn("row_time", F.timestamp_millis("call_time"))
-    timed.withWatermark("row_time", delay).createOrReplaceTempView(VIEW)
+    _timed_calls(lines).withWatermark("row_time", delay).createOrReplaceTempView(VIEW)
 
     def step(batch: DataFrame, _: Carry) -> dict[str, DataFrame]:
         return {MAIN: valid_calls(batch), REJECTED: rejected(CALL_RECORD.parse(batch), "seq", "line")}
@@ -93,6 +100,19 @@ def station_hopping_duration(
     return _successful_calls_per_window(job, TimeWindows(size, slide), delay).drop("n_calls")
 
 
+def call_window_query(
+    spark: SparkSession, source: Source, run: Run = Run(), *, query: str | None = None, delay: str = "2 seconds"
+) -> DataFrame:
+    """Run SQL that groups the view ``calls`` by windows of ``row_time``; by default, talk time in hopping windows.
+
+    Each window is emitted once, under Spark's own watermark. That moves between batches, so a call
+    more than ``delay`` behind may still be counted.
+    """
+    job = StreamJob(spark, source, run)
+    job.watermarked(_timed_calls(job.read(feeds.CALL_LINES)), "row_time", delay).createOrReplaceTempView(VIEW)
+    return job.append(spark.sql(query or HOPPING_TALK_TIME))
+
+
 def station_peak_calls(spark: SparkSession, source: Source) -> DataFrame:
     """Find the most successful calls that each station carried at once, and when it first did, to size it by.
 
@@ -124,9 +144,13 @@ def valid_calls(lines: DataFrame) -> DataFrame:
     return accepted(CALL_RECORD.parse(lines)).drop("line")
 
 
+def _timed_calls(lines: DataFrame) -> DataFrame:
+    return valid_calls(lines).withColumn("row_time", F.timestamp_millis("call_time"))
+
+
 def _job_with_view(spark: SparkSession, source: Source, run: Run) -> StreamJob:
     job = StreamJob(spark, source, run)
-    valid_calls(job.read(feeds.CALL_LINES)).createOrReplaceTempView(VIEW)
+    _timed_calls(job.read(feeds.CALL_LINES)).createOrReplaceTempView(VIEW)
     return job
 
 

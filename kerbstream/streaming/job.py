@@ -126,13 +126,11 @@ class StreamJob:
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(str(self._checkpoint.folder / "pinned" / name))
 
-    def watermarked(
-        self, stream: DataFrame, time: str, delay: str | None = None, keep: Column | bool = True
-    ) -> DataFrame:
+    def watermarked(self, stream: DataFrame, time: str, delay: str) -> DataFrame:
         """Set Spark's watermark on ``time``, such that the end of the input closes every window.
 
         The end is a row at the end of time, which is removed again once it has moved the watermark.
-        Rows that fail ``keep`` are treated alike. ``delay`` defaults to the run's arrival slack.
+        This is for jobs whose purpose is to leave out late rows: Spark drops them, and only counts them.
         """
         self._is_watermarked = True
         signal = self._checkpoint.folder / END_OF_INPUT
@@ -142,13 +140,8 @@ class StreamJob:
         is_real = F.col(time) < end_of_time
         # The end row is null in other columns, and the schema of the state may not change when it comes.
         nullable = {each.name: F.when(is_real, F.col(each.name)) for each in stream.schema if not each.nullable}
-        # As one condition on the time column, the filter can't be pushed below the watermark.
-        return (
-            stream.withColumns(nullable)
-            .unionByName(end, allowMissingColumns=True)
-            .withWatermark(time, delay or self.run.arrival_slack)
-            .where(F.when(is_real, keep))
-        )
+        timed = stream.withColumns(nullable).unionByName(end, allowMissingColumns=True)
+        return timed.withWatermark(time, delay).where(is_real)
 
     def append(self, stream: DataFrame) -> DataFrame:
         """Append the stream's rows, exactly once, to the main output and return that table."""

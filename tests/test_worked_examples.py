@@ -161,6 +161,12 @@ EXAMPLES = [
         [(1, True, 1), (3, False, 1), (3, True, 2), (4, False, 2), (4, True, 3)],
         call_lines=CALLS,
     ),
+    example(
+        calls.call_window_query,
+        "window_end_ms, total_duration",
+        [(5_000, 8), (10_000, 9), (15_000, 1)],
+        call_lines=CALLS,
+    ),
     example(calls.station_peak_calls, "*", [("s", 2, 4_000)], call_lines=CALLS),
     example(
         health.monitor_silences,
