@@ -18,7 +18,7 @@ class Calibration:
 
     @classmethod
     def fit(cls, positives: np.ndarray, negatives: np.ndarray) -> "Calibration":
-        """Fit by Newton's method. The targets are softened by the sample sizes, so few examples give a cautious curve."""
+        """Fit by Newton's method. Targets are softened by the sample sizes, so few examples give a flat curve."""
         sizes = [len(positives), len(negatives)]
         targets = np.repeat([(sizes[0] + 1) / (sizes[0] + 2), 1 / (sizes[1] + 2)], sizes)
         inputs = np.column_stack([np.concatenate([positives, negatives]), np.ones(len(targets))])

@@ -66,7 +66,7 @@ def best_class(counts: np.ndarray, own: int, after: np.ndarray, before: np.ndarr
 def _contexts(bigrams: DataFrame, n_units: int) -> DataFrame:
     """Gather a row per unit, of at most twice ``n_units`` neighbours. Those before it are numbered from ``n_units``."""
     sides = bigrams.selectExpr(f"stack(2, first, second, second, first + {n_units}) AS (unit, neighbour)", "count")
-    gathered = sides.repartition("unit").groupBy("unit").agg(F.collect_list(F.struct("neighbour", "count")).alias("all"))
+    gathered = sides.repartition("unit").groupBy("unit").agg(F.expr("collect_list(struct(neighbour, count)) AS all"))
     return gathered.selectExpr("unit", "all.neighbour AS neighbours", "all.count AS counts")
 
 

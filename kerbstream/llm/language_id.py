@@ -149,4 +149,5 @@ def _count_grams(sample: DataFrame, order: int) -> DataFrame:
         return [{"lang": languages.dictionary.take(group // 2), "gram": gram, "n": counts, "is_aside": group % 2 == 1}]
 
     counted = map_blocks(sample, count_block, "lang string, gram binary, n long, is_aside boolean")
-    return counted.groupBy("lang", "gram").agg(F.expr("sum(n) AS n_all"), F.expr("sum(if(is_aside, 0, n)) AS n_training"))
+    n_training = F.sum(F.when(F.col("is_aside"), 0).otherwise(F.col("n")))
+    return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n_all"), n_training.alias("n_training"))

@@ -44,19 +44,17 @@ class WindowIndex:
     """Retrieves a copy of a template that has ``n_intact`` of its shingles with a chance of at least ``recall``."""
 
     def __init__(self, templates: Sequence[np.ndarray], n_intact: Sequence[int], recall: float):
-        self.rows = np.array(
-            [rows_per_band(least_similarity(len(hashes), intact), recall) for hashes, intact in zip(templates, n_intact)]
-        )
+        similarities = map(least_similarity, map(len, templates), n_intact)
+        band_rows = np.array([rows_per_band(similarity, recall) for similarity in similarities])
         filled = (np.resize(hashes, max(len(hashes), WINDOW)).astype(np.uint32) for hashes in templates)
         windows = [np.lib.stride_tricks.sliding_window_view(hashes, WINDOW) for hashes in filled]
         owners = ragged.row_numbers(np.array([len(own) for own in windows]))
         signatures = (np.concatenate(windows) * _MULTIPLIERS[:, None, None]).min(axis=2)
-        self._bands = [
-            _Band(slice(first, first + rows), signatures[:, is_own], owners[is_own])
-            for rows in np.unique(self.rows)
-            for is_own in [self.rows[owners] == rows]
-            for first in range(0, N_HASHES, rows)
-        ]
+        self._bands: list[_Band] = []
+        for rows in np.unique(band_rows):
+            is_own = band_rows[owners] == rows
+            bands = (slice(first, first + rows) for first in range(0, N_HASHES, rows))
+            self._bands += (_Band(band, signatures[:, is_own], owners[is_own]) for band in bands)
 
     def search(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Return the distinct rows of (text, template, first shingle of the window) that collide, in that order."""

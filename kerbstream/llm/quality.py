@@ -83,7 +83,8 @@ class QualityClassifier:
 
         def distribution(count: float, mean: np.ndarray, scatter: np.ndarray) -> Gaussian:
             blended = (1 - pooling) * (scatter + n_features * pooled) / (count + n_features) + pooling * pooled
-            return Gaussian.of(mean, (1 - shrinkage) * blended + np.diag(shrinkage * np.diag(blended) + _LEAST_VARIANCE))
+            diagonal = np.diag(shrinkage * np.diag(blended) + _LEAST_VARIANCE)
+            return Gaussian.of(mean, (1 - shrinkage) * blended + diagonal)
 
         return cls(*map(distribution, counts, means, scatters), math.log((counts[1] + 1) / (counts[0] + 1)))
 

@@ -24,7 +24,9 @@ passages AS (
            unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM docs, (SELECT DISTINCT size FROM windows)
 ),
-places AS (SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM passages JOIN windows USING (passage)),
+places AS (
+    SELECT doc_id, item_id, unnest(range(start, start + size)) AS place FROM passages JOIN windows USING (passage)
+),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS item_ids
     FROM places GROUP BY doc_id
@@ -42,7 +44,8 @@ shingles AS (
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common FROM shingles x JOIN shingles y USING (shingle) GROUP BY a, b
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY a, b
 ),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b

@@ -65,7 +65,10 @@ class MinedRule:
 
 @dataclass(frozen=True)
 class RuleMiner:
-    """A rule has up to ``max_tokens`` tokens, and fits ``min_support`` of all labelled URLs, and ``min_count`` at least.
+    """Mines rules of up to ``max_tokens`` tokens.
+
+    The blocked URLs that a rule fits must be ``min_support`` of all labelled ones, ``min_count`` in
+    number, and ``min_confidence`` of all that it fits.
 
     A URL brings its ``mined_tokens`` most telling tokens to FP-growth, since a repeated URL makes all
     subsets of them frequent. That bounds the candidates by 2**mined_tokens / min_support. Support,
@@ -112,7 +115,8 @@ class RuleMiner:
         n_baskets = baskets.count()
         if not n_baskets:
             return []
-        growth = FPGrowth(minSupport=(least - 0.5) / n_baskets, numPartitions=task_count(baskets.sparkSession, n_baskets))
+        n_tasks = task_count(baskets.sparkSession, n_baskets)
+        growth = FPGrowth(minSupport=min((least - 0.5) / n_baskets, 1.0), numPartitions=n_tasks)
         short = growth.fit(baskets).freqItemsets.where(F.size("items") <= self.max_tokens)
         return sorted(tuple(sorted(row.items)) for row in short.collect())
 

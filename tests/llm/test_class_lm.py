@@ -9,7 +9,7 @@ import pytest
 from kerbstream.llm.class_lm import DISCOUNT, ClassLanguageModel
 from kerbstream.llm.exchange import best_class, log_likelihood
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 # A made-up grammar in which the three kinds of word always follow each other in turn.
 KINDS = [[f"{kind}{number}" for number in range(6)] for kind in ("who", "does", "what")]
@@ -39,10 +39,9 @@ def log_chances(model: ClassLanguageModel, tokens: list[bytes]) -> tuple[np.ndar
     """Return each token's class, and the log10 of its chance in that class."""
     lexicon, tables = model.lexicon.value, model.tables
     units, _ = lexicon.look_up(pa.array(tokens))
-    factors = [
-        0 if unit < lexicon.n_frequent else math.log10(COUNTS[token] - DISCOUNT) if COUNTS[token] else tables.unseen[unit]
-        for token, unit in zip(tokens, units)
-    ]
+    counts = np.array([COUNTS[token] for token in tokens])
+    factors = np.where(counts > 0, np.log10(np.maximum(counts, 1) - DISCOUNT), tables.unseen[units])
+    factors[units < lexicon.n_frequent] = 0
     return tables.classes[units], tables.emissions[units] + factors
 
 
