@@ -19,10 +19,10 @@ _SIGN = "_sign"
 def revise(
     events: DataFrame, pattern: Callable[[DataFrame], DataFrame], carry: Carry
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Apply one of ``patterns``, which must use the same ``carry``. Return new results, and those to withdraw if any."""
+    """Apply one of ``patterns``, which must use the same ``carry``. Return new results, and any to withdraw."""
     carry.extend("events", [KEY], events)
-    late = None if carry.passed is None else carry.cache(events.where(F.col(TIME) < carry.passed).select(KEY).distinct())
-    if late is None or late.isEmpty():
+    late = events.where(F.col(TIME) < F.lit(carry.passed)).select(KEY).distinct()
+    if carry.passed is None or carry.cache(late).isEmpty():
         found = carry.cache_for_saving(pattern(events))
         carry.extend("results", [KEY], found.withColumn(_SIGN, F.lit(1)))
         return found, None

@@ -33,7 +33,8 @@ def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Read the ``key`` and ``value`` of each line that has two words, and a ``place`` that rises along the file."""
     pieces = text.split_pieces(F.col("value"))
     place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return spark.read.text(path).select(F.get(pieces, 0), F.get(pieces, 1), place).toDF("key", "value", "place").dropna()
+    pairs = spark.read.text(path).select(F.get(pieces, 0), F.get(pieces, 1), place)
+    return pairs.toDF("key", "value", "place").dropna()
 
 
 def read_partitioned_text(spark: SparkSession, path: str, partition: str, data_type: str) -> DataFrame:
