@@ -1,12 +1,13 @@
 """Documents as sets of word shingles, and a census of how much of each set occurs elsewhere.
 
 A set can only be similar to another if most of its shingles occur in other documents. The census
-counts those for all documents in one shuffle of a few bytes per shingle, so that the join itself
+counts those for all documents by shuffling a few bytes per shingle, so that the join itself
 handles only the small part of a corpus that can have partners.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,12 @@ _CENSUS = (
     f"bucket long, key struct<doc_id: long, text_hash: long>, owner long, {SET_KEY}, n_shingles long, "
     "n_seen_in_block long, owners array<long>, codes binary"
 )
-_TEXT_BYTES_PER_BUCKET = 12 * 1024 * 1024
 # The lowest bit of a code says that the shingle is already known to be shared.
 _IS_SHARED = 1
 
+# Makes rows of the census from the codes and owners of some entries.
+_Step = Callable[[np.ndarray, np.ndarray], dict]
+
 
 def owned_texts(docs: DataFrame) -> DataFrame:
     """Select ``key``, ``text``, and as ``owner`` an id that is never null. Rows may share an owner."""
@@ -52,33 +55,53 @@ def set_keys(hashes: np.ndarray, offsets: np.ndarray) -> pa.StructArray:
     return pa.StructArray.from_arrays(halves, ["first", "second"], mask=pa.array(np.diff(offsets) == 0))
 
 
-def take_census(docs: DataFrame, width: int, broadcast_bytes: int, keep: Keep) -> DataFrame:
+def take_census(
+    docs: DataFrame, width: int, broadcast_bytes: int, keep: Keep, bucket_bytes: int = 12 * 2**20, fan_out: int = 4096
+) -> DataFrame:
     """Store every row's ``key``, ``owner``, ``set_key``, ``n_shingles`` and ``n_shared``.
 
     ``n_shared`` is at least the number of its shingles that any other row has. Codes that collide
     and rows with the same owner can only raise it. A block of texts sends each shingle once, so a
     passage that a third of all documents share weighs no more than any other.
+
+    Equal shingles meet in buckets that take ``bucket_bytes`` of text each. They travel packed, in a
+    row per block and bucket. To keep those rows full, no step deals into more than ``fan_out``
+    buckets, so a very large corpus goes through coarser buckets first.
     """
-    n_buckets = max(task_count(docs.sparkSession), math.ceil(corpus_bytes(docs) / _TEXT_BYTES_PER_BUCKET))
-    to_batch = batch_maker(_CENSUS)
-
-    def tally(bucket: pa.Table) -> pa.Table:
-        is_document = pc.is_null(bucket["owners"])
-        documents = [dict(zip(rows.column_names, rows.columns)) for rows in bucket.filter(is_document).to_batches()]
-        sharing = _sharing_owners(bucket.filter(pc.invert(is_document)))
-        return pa.Table.from_batches(map(to_batch, [*documents, {"owners": sharing}]))
-
-    entries = map_blocks(owned_texts(docs), lambda block: _entries(block, width, n_buckets), _CENSUS)
-    # The documents' own rows only ride along, which saves a second scan, so any bucket will do for them.
-    bucket = F.coalesce("bucket", F.pmod(F.xxhash64("key", F.spark_partition_id()), F.lit(n_buckets)))
-    tallied = keep(entries.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(tally, _CENSUS))
+    levels = [max(task_count(docs.sparkSession), math.ceil(corpus_bytes(docs) / bucket_bytes))]
+    while levels[0] > fan_out:
+        levels.insert(0, math.ceil(levels[0] / fan_out))
+    first, *later = (partial(_deal, n_buckets=n_buckets, is_last=n_buckets == levels[-1]) for n_buckets in levels)
+    entries = map_blocks(owned_texts(docs), lambda block: _entries(block, width, first), _CENSUS)
+    for n_buckets, step in zip(levels, [*later, _sharing_owners]):
+        entries = _per_bucket(entries, n_buckets, levels[-1], step)
+
+    tallied = keep(entries)
     counts = tallied.select(F.explode("owners").alias("owner")).groupBy("owner").count()
     rows = tallied.where("n_shingles IS NOT NULL")
     counted = Lookup(counts, "owner", "count", broadcast_bytes, keep).enrich(rows, "owner", "count", F.lit(0))
     return store(counted.selectExpr("key", "owner", "set_key", "n_shingles", "n_seen_in_block + count AS n_shared"))
 
 
-def _entries(block: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[dict]:
+def _per_bucket(entries: DataFrame, n_buckets: int, n_groups: int, step: _Step) -> DataFrame:
+    """Apply ``step`` to the entries of each bucket. Coarse buckets are split, so that there are ``n_groups`` in all."""
+    to_batch, code_type = batch_maker(_CENSUS), np.uint32 if n_buckets == n_groups else np.uint64
+
+    def run_group(group: pa.Table) -> pa.Table:
+        documents = group.filter(pc.is_null(group["owners"])).drop_columns("group")
+        codes = np.frombuffer(Strings.of(group["codes"].combine_chunks()).data, code_type)
+        result = to_batch(step(codes, pc.list_flatten(group["owners"]).to_numpy()))
+        return pa.concat_tables([pa.table(result), documents.cast(result.schema)])
+
+    # The documents' own rows only ride along, which saves a second scan, so any group will do for them.
+    n_parts = math.ceil(n_groups / n_buckets)
+    part = F.pmod(F.xxhash64("codes", "owners"), F.lit(n_parts)) if n_parts > 1 else F.lit(0)
+    anywhere = F.pmod(F.xxhash64("key", F.spark_partition_id()), F.lit(n_groups))
+    grouped = entries.withColumn("group", F.coalesce(F.col("bucket") * n_parts + part, anywhere)).groupBy("group")
+    return grouped.applyInArrow(run_group, _CENSUS)
+
+
+def _entries(block: pa.RecordBatch, width: int, deal: _Step) -> Iterator[dict]:
     hashes, offsets = shingle_sets(block["text"], width)
     has_next, has_previous = _repeats(hashes)
     yield {
@@ -88,24 +111,25 @@ def _entries(block: pa.RecordBatch, width: int, n_buckets: int) -> Iterator[dict
         "n_shingles": np.diff(offsets),
         "n_seen_in_block": ragged.sums(has_previous, offsets),
     }
+    codes = (hashes & ~_IS_SHARED | has_next).view(np.uint64)
+    yield deal(codes[~has_previous], np.repeat(block["owner"].to_numpy(), np.diff(offsets))[~has_previous])
+
 
-    sent = np.flatnonzero(~has_previous)
-    buckets = ((hashes[sent].view(np.uint64) >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
-    sent = sent[np.argsort(buckets, kind="stable")]
+def _deal(codes: np.ndarray, owners: np.ndarray, n_buckets: int, is_last: bool) -> dict:
+    """Pack entries by the bucket that the upper half of a code chooses. The last buckets need only the lower half."""
+    buckets = ((codes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
     used, counts = np.unique(buckets, return_counts=True)
-    codes = hashes[sent].astype(np.uint32) << 1 | has_next[sent]
-    owners = np.repeat(block["owner"].to_numpy(), np.diff(offsets))[sent]
+    codes, owners = codes[order].astype(np.uint32 if is_last else np.uint64), owners[order]
     bounds = ragged.offsets_of(counts)
-    yield {"bucket": used, "owners": ragged.to_lists(owners, bounds), "codes": ragged.to_binaries(codes, bounds)}
+    return {"bucket": used, "owners": ragged.to_lists(owners, bounds), "codes": ragged.to_binaries(codes, bounds)}
 
 
-def _sharing_owners(entries: pa.Table) -> pa.ListArray:
+def _sharing_owners(codes: np.ndarray, owners: np.ndarray) -> dict:
     """List the owner of every entry whose shingle is shared, in rows of bounded length."""
-    codes = np.frombuffer(Strings.of(entries["codes"].combine_chunks()).data, np.uint32)
     has_next, has_previous = _repeats(codes | _IS_SHARED)
-    is_shared = has_next | has_previous | (codes & _IS_SHARED).astype(bool)
-    owners = pc.list_flatten(entries["owners"]).filter(is_shared).combine_chunks()
-    return ragged.to_lists(owners, np.append(np.arange(0, len(owners), 1024), len(owners)))
+    sharing = owners[has_next | has_previous | (codes & _IS_SHARED).astype(bool)]
+    return {"owners": ragged.to_lists(sharing, np.append(np.arange(0, len(sharing), 1024), len(sharing)))}
 
 
 def _repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

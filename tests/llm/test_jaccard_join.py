@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -7,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbstream.llm.jaccard_join import JaccardJoin
+from kerbstream.llm.shingle_sets import take_census
+from kerbstream.llm.tables import store
 from kerbstream.llm.tiles import bitmaps, overlap, overlap_bounds
 from tests.llm.corpus import ascii_lower, documents, least_id, odd_rows, prose, words
 from tests.support import assert_same_rows, rows_of
@@ -76,6 +79,15 @@ def test_one_whole_row_of_each_component_stays(spark):
     assert_same_rows(rows_of(kept.select("doc_id")), [(doc_id,) for doc_id in expected()[1]])
 
 
+@pytest.mark.parametrize("options", [{}, {"bucket_bytes": 30_000, "fan_out": 3}], ids=["one level", "three levels"])
+def test_the_census_counts_the_shingles_that_other_rows_have(spark, options):
+    sets, ids = shingle_sets(5), Counter(doc_id for doc_id, _ in ROWS)
+    counts = Counter(shingle for own in sets for shingle in own)
+    shared = {row[0]: sum(counts[shingle] > 1 for shingle in own) for row, own in zip(ROWS, sets) if ids[row[0]] == 1}
+    census = take_census(documents(spark, ROWS), 5, 2**20, store, **options)
+    assert shared.items() <= dict(rows_of(census.select("key.doc_id", "n_shared"))).items()
+
+
 @settings(deadline=None)
 @given(*[st.sets(st.integers(-300, 300), min_size=1)] * 2)
 def test_bitmaps_never_bound_an_overlap_too_low(first, second):
