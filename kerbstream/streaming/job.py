@@ -22,7 +22,7 @@ from kerbstream.sources.generated import literal_rows
 from kerbstream.storage import SharedPath, scratch_path
 from kerbstream.streaming.carry import Carry
 from kerbstream.streaming.checkpoint import END_OF_INPUT, FINISHED, SINGLE_BATCH, Checkpoint
-from kerbstream.streaming.progress import TICK, check_arrival_order, follow_clock, has_only_ticked, with_ticks
+from kerbstream.streaming.progress import Clock, check_arrival_order, has_only_ticked
 
 log = logging.getLogger(__name__)
 
@@ -191,8 +191,9 @@ class StreamJob:
         :param sink: takes the main output, which is otherwise appended to the destination like the others.
         """
         state = TableFolder(self._checkpoint.folder / "carry")
-        if clock is not None and self.run.close_idle_after is not None:
-            stream = with_ticks(stream)
+        if clock is not None:
+            timekeeper = Clock(clock, slack or self.run.arrival_slack, self.run.close_idle_after)
+            stream = timekeeper.attach(stream)
 
         def run_batch(rows: DataFrame, batch_id: int, is_last: bool) -> None:
             with closing(Carry(state, batch_id, is_last)) as carry:
@@ -200,7 +201,7 @@ class StreamJob:
                     rows = carry.cache(rows)
                     check_arrival_order(rows, ordered_by, carry)
                 if clock is not None:
-                    rows = self._keep_time(carry.cache_for_saving(rows), clock, slack or self.run.arrival_slack, carry)
+                    rows = timekeeper.follow(carry.cache_for_saving(rows), carry)
                 result = step(rows, carry)
                 outputs = {LATE: self._late_rows(carry), **(result if isinstance(result, Mapping) else {MAIN: result})}
                 for label, output in outputs.items():
@@ -239,15 +240,6 @@ class StreamJob:
         sink = main_sink if main_sink is not None and label == MAIN else self._outputs[label]
         return EchoingSink(sink, label, self.run.echo_rows) if self.run.echo_rows else sink
 
-    def _keep_time(self, batch: DataFrame, clock: Column, slack: str, carry: Carry) -> DataFrame:
-        """Move the frontier by the batch's rows, or by its tick if it has no other. Return it without the tick."""
-        rows = batch.where(F.isnull(TICK)).drop(TICK) if TICK in batch.columns else batch
-        if TICK in batch.columns and rows.isEmpty():
-            follow_clock(batch, F.col(TICK), self.run.close_idle_after, carry)
-        else:
-            follow_clock(rows, clock, slack, carry)
-        return rows
-
     def _late_rows(self, carry: Carry) -> DataFrame | None:
         if self.run.set_late_aside:
             return carry.late

@@ -1,5 +1,7 @@
 """Following how far a stream has come, in arrival order and in time."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,7 +10,7 @@ from kerbstream.functions.times import millis
 from kerbstream.operators.routing import union_present
 from kerbstream.streaming.carry import Carry
 
-TICK = "_tick_ms"
+_NOW, _IS_TICK = "_now_ms", "_is_tick"
 
 
 def check_arrival_order(rows: DataFrame, arrival: str, carry: Carry) -> None:
@@ -29,10 +31,34 @@ def follow_clock(rows: DataFrame, time_ms: Column, slack: str, carry: Carry) ->
             carry.advance_to(frontier)
 
 
-def with_ticks(stream: DataFrame) -> DataFrame:
-    """Add to every batch a row that has only its time, in ``TICK``, so that batches run while a feed is silent."""
-    ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return union_present(stream, ticks.select(F.unix_millis(F.current_timestamp()).alias(TICK)))
+@dataclass(frozen=True)
+class Clock:
+    """Moves a stream's frontier to ``slack`` behind its rows' ``time_ms``.
+
+    No time counts as later than the wall clock, so one row from the far future can't end all windows
+    of a live job. With ``idle_after``, a batch without rows moves the frontier to that far behind the wall clock.
+    """
+
+    time_ms: Column
+    slack: str
+    idle_after: str | None = None
+
+    def attach(self, stream: DataFrame) -> DataFrame:
+        """Add the batch's time, which a retry repeats, and if need be a tick that makes batches run in silence."""
+        stream = stream.withColumn(_IS_TICK, F.lit(False))
+        if self.idle_after is not None:
+            ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+            stream = union_present(stream, ticks.load().select(F.lit(True).alias(_IS_TICK)))
+        return stream.withColumn(_NOW, F.unix_millis(F.current_timestamp()))
+
+    def follow(self, batch: DataFrame, carry: Carry) -> DataFrame:
+        """Move the carry's frontier, and return the batch without what :meth:`attach` added."""
+        rows, now = batch.where(~F.col(_IS_TICK)), F.col(_NOW)
+        if self.idle_after is not None and rows.isEmpty():
+            follow_clock(batch, now, self.idle_after, carry)
+        else:
+            follow_clock(rows, F.when(self.time_ms > now, now).otherwise(self.time_ms), self.slack, carry)
+        return rows.drop(_NOW, _IS_TICK)
 
 
 def has_only_ticked(query: StreamingQuery) -> bool:

@@ -1,5 +1,6 @@
 """No job ends well with a row missing, unless the caller chose to have late rows set aside."""
 
+import time
 from dataclasses import replace
 
 import pytest
@@ -63,6 +64,11 @@ def test_a_line_from_the_far_future_changes_no_other_orders_outcome(spark, tmp_p
     assert (rows_of(output(spark, run, "withdrawn")) if (tmp_path / "out/withdrawn").exists() else None) == withdrawn
 
 
+def test_a_line_from_the_future_times_out_no_live_order(spark, tmp_path, deliver, run):
+    deliver("order_lines", [(1, f"a,create,,{int(time.time())}"), (2, "z,pay,p,9999999999")])
+    assert rows_of(orders.order_payment_timeouts(spark, tmp_path, replace(run, until=Until.CAUGHT_UP))) == []
+
+
 def test_a_lagging_partitions_passes_are_numbered_when_they_come(spark, tmp_path, deliver, run):
     message = "001\tA-1\t1970-01-01 00:00:00\t{}"
     deliver("topic_records", [a_record(second, message.format(second), second=second) for second in (10, 30)])
