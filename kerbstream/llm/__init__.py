@@ -1,5 +1,11 @@
 """Preparing text corpora for the training of language models.
 
+Filtering:      ``url_filter``, ``language_id``, ``quality``, ``class_lm``, ``license_scan``
+Deduplicating:  ``exact_dedup``, ``jaccard_join``, ``decontamination``
+Delivering:     ``packing``, ``token_files``
+
+``queries`` runs each of these over a folder of tables. The other modules are their parts.
+
 Operators take a DataFrame with an integer ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - Every input row counts as a document, also one whose id is null or repeated.
