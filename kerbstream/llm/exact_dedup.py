@@ -16,8 +16,8 @@ from kerbstream.llm import ragged
 from kerbstream.llm.documents import keep_leaders, row_key, whole_text, with_groups
 from kerbstream.llm.fingerprints import PRIMES, ChunkHasher
 from kerbstream.llm.tables import broadcast_if_small, store, temporary_tables
+from kerbstream.llm.udfs import prepare_session
 from kerbstream.operators.lookups import BROADCAST_BYTES, Lookup, rows_with_keys
-from kerbstream.session import ship_code_with_tasks
 
 CHUNK_BYTES = 64 * 1024
 
@@ -70,6 +70,7 @@ def fingerprints(
     A text's first chunk is hashed where it is read, so that only long texts are shuffled. Their
     other chunks are dealt out among all tasks.
     """
+    prepare_session(docs.sparkSession)
     term_of = _term_udf(ChunkHasher(max(chunk_bytes, _HASHED_AT_ONCE), primes))
     text = F.col("text")
     asked_for = (detail(text).alias(name) for name, detail in (details or {}).items())
@@ -139,8 +140,6 @@ def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _term_udf(hasher: ChunkHasher) -> Callable[[Column | str, Column | str], Column]:
-    ship_code_with_tasks()
-
     def term_of(chunks: pa.Array, starts: pa.Array) -> pa.Array:
         terms = np.empty((len(chunks), len(hasher.primes)), np.int64)
         for block in ragged.blocks(pc.binary_length(chunks).fill_null(0).to_numpy(), hasher.block_bytes):

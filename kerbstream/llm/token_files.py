@@ -39,6 +39,7 @@ def write_token_files(docs: DataFrame, folder: str, encoder: Encoder, shard_toke
     The folder must not hold a corpus yet, and PyArrow must be able to reach it from the executors.
     """
     spark = docs.sparkSession
+    prepare_session(spark)
     root = SharedPath(spark, folder)
     root.make_folder()
     location, shared, to_batch = str(root), share(spark, encoder), batch_maker(_MANIFEST)

@@ -18,12 +18,25 @@ from kerbstream.session import ship_code_with_tasks
 # Working arrays are some tens of times the size of their block. A longer text is a block by itself.
 BLOCK_BYTES = 2 * 1024 * 1024
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package's code with the tasks, and keep Arrow batches to about two blocks, unless that is set.
+
+    Spark's default suits narrow rows. With whole texts, each task would hold several copies of 64 MiB
+    outside the heap. The setting has to stay, as it is read only when a result is computed.
+    """
+    ship_code_with_tasks()
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES * 15 // 8)
+
 
 def text_udf(
     function: Callable[[pa.Array], pa.Array], result_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
     """Make a column function of one that gives a value for each text of a block."""
-    ship_code_with_tasks()
+    prepare_session(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply_to_blocks(texts: pa.Array) -> pa.Array:
@@ -37,12 +50,14 @@ def map_blocks(
     docs: DataFrame, function: Callable[[pa.RecordBatch], Iterable[dict[str, Any]]], schema: str
 ) -> DataFrame:
     """Turn each block of rows, measured by its ``text``, into any number of batches, given as columns by name."""
-    ship_code_with_tasks()
+    prepare_session(docs.sparkSession)
     to_batch = batch_maker(schema)
 
     def run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             yield from map(to_batch, function(block))
+        # The worker lives on, idle, through steps in which the JVM needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run_task, schema)
 
