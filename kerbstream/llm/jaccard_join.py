@@ -140,13 +140,11 @@ class JaccardJoin:
         """
         # Bands are a little wider than the ratio of similar sizes, so rounding can't put a pair two apart.
         band = F.floor(F.log(100 / self.percent + 0.001, "size"))
-        prefixes = keep(self._prefixes(sets, keep))
-        smaller = prefixes.where("reach >= size").groupBy(F.xxhash64("shingle", band).alias("meeting"))
+        both_bands = F.posexplode(F.array(F.xxhash64("shingle", band), F.xxhash64("shingle", band - 1)))
+        visits = keep(self._prefixes(sets, keep).select("*", both_bands.alias("step_down", "meeting")).drop("shingle"))
+        smaller = visits.where("step_down = 0 AND reach >= size").groupBy("meeting")
         summary = F.expr("struct(min_by(id, struct(position, id)) AS pivot, min(size) AS size, max(reach) AS reach)")
         meetings = self._lookup(smaller.agg(summary.alias("met")), "meeting", "met", keep)
-
-        both_bands = F.array(F.xxhash64("shingle", band), F.xxhash64("shingle", band - 1))
-        visits = prefixes.select("id", "size", "reach", F.explode(both_bands).alias("meeting"))
         met = meetings.enrich(visits, "meeting", "met").where("reach >= met.size AND size <= met.reach")
         weight = F.greatest("size", F.lit(self.block_shingles // self.block_sets))
         return met.where("id != met.pivot").select("met.pivot", "id", weight.alias("weight")).distinct()
