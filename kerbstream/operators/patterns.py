@@ -1,7 +1,7 @@
 """Patterns in each key's events, taken in order of event time.
 
 On a stream, events wait until the frontier has passed them, so they are matched in time order
-however they arrived.
+however they arrived. One that comes after that is reported as late, unless ``revisions`` handles it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -182,4 +182,7 @@ def deadlines(events: DataFrame, timeout: str, carry: Carry = WHOLE_TABLE) -> Da
 
 
 def _in_time_order(events: DataFrame, carry: Carry) -> DataFrame:
+    if carry.passed is not None:
+        is_late = F.col(TIME) < carry.passed
+        events, carry.late = events.where(~is_late), events.where(is_late)
     return carry.release("early-events", events, F.col(TIME))

@@ -69,8 +69,8 @@ class Carry:
         return self._remembered(self._read_keys(name, keys, rows, KeyedTable)) if keys else self.load(name)
 
     def forget(self, keys: DataFrame) -> None:
-        """From now on, leave ``keys`` out of all loaded state that has their columns, so that they start afresh."""
-        self._forgotten = keys
+        """Let ``keys`` start afresh: leave them out of loaded state that has their columns, and call nothing late."""
+        self._forgotten, self.passed = keys, None
 
     def extend(self, name: str, keys: Sequence[str], rows: DataFrame) -> None:
         """Add ``rows`` to the history called ``name``."""
