@@ -132,6 +132,7 @@ def judge_urls(
     """
     url = F.col("url").cast("string")
     first = F.get(InvertedIndex([rule.tokens for rule in mined_rules]).matches(urls.tokens(url)), 0)
+    # One literal for all names, where an array would need a call into the JVM for each.
     names = F.split(F.lit(",".join(" ".join(rule.tokens) for rule in mined_rules)), ",")
     parts = pages.select(
         "page_id",
