@@ -36,14 +36,14 @@ class Winnowing:
         """Hash the k-grams of the run at ``start``, and the one before it, from the words' ``hashes``."""
 
         def hash_at(offset: int) -> Column:
-            words = (F.get("hashes", F.col("start") + (offset + word)) for word in range(self.gram))
-            return F.xxhash64(*words).bitwiseAND(-_SEGMENT_WORDS) + (F.col("start") + offset)
+            words = ", ".join(f"get(hashes, start + {offset + word})" for word in range(self.gram))
+            return F.expr(f"(xxhash64({words}) & -{_SEGMENT_WORDS}) + (start + {offset})")
 
-        return {f"gram_{self.gram}_{offset + 1}": hash_at(offset) for offset in range(-1, self._run)}
+        return {self._column(offset): hash_at(offset) for offset in range(-1, self._run)}
 
     def least(self, shift: int = 0) -> Column:
         """Choose from ``gram_hashes`` the fingerprint of the run at ``start + shift``."""
-        run = [F.col(name) for name in self.gram_hashes()][shift + 1 :][: self._run]
+        run = [F.col(self._column(shift + offset)) for offset in range(self._run)]
         return F.least(*run) if len(run) > 1 else run[0]
 
     def new_fingerprint(self) -> Column:
@@ -51,6 +51,9 @@ class Winnowing:
         fits = F.col("start").between(0, F.size("words") - self.guarantee)
         return F.when(fits & ((F.col("start") == 0) | (self.least() != self.least(-1))), self.least())
 
+    def _column(self, offset: int) -> str:
+        return f"gram_{self.gram}_{offset + 1}"
+
     @property
     def _run(self) -> int:
         return self.guarantee - self.gram + 1
