@@ -18,7 +18,7 @@ from kerbstream.llm import ragged
 from kerbstream.llm.documents import doc_id, whole_text
 from kerbstream.llm.encoder import Encoder
 from kerbstream.llm.token_shards import Shard, ShardWriter
-from kerbstream.llm.udfs import batch_maker, share, text_blocks
+from kerbstream.llm.udfs import batch_maker, prepare_session, share, text_blocks
 from kerbstream.session import ship_code_with_tasks, task_count
 from kerbstream.storage import SharedPath
 
