@@ -97,8 +97,10 @@ def _per_bucket(entries: DataFrame, n_buckets: int, n_groups: int, step: _Step)
     n_parts = math.ceil(n_groups / n_buckets)
     part = F.pmod(F.xxhash64("codes", "owners"), F.lit(n_parts)) if n_parts > 1 else F.lit(0)
     anywhere = F.pmod(F.xxhash64("key", F.spark_partition_id()), F.lit(n_groups))
-    grouped = entries.withColumn("group", F.coalesce(F.col("bucket") * n_parts + part, anywhere)).groupBy("group")
-    return grouped.applyInArrow(run_group, _CENSUS)
+    grouped = entries.withColumn("group", F.coalesce(F.col("bucket") * n_parts + part, anywhere).cast("int"))
+    # Groups are few and large, so hashing them would give some tasks several times their share.
+    dealt = grouped.repartitionById(task_count(entries.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(run_group, _CENSUS)
 
 
 def _entries(block: pa.RecordBatch, width: int, deal: _Step) -> Iterator[dict]:
