@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbstream.llm import ragged, urls
@@ -70,28 +70,30 @@ class RuleMiner:
     The blocked URLs that a rule fits must be ``min_support`` of all labelled ones, ``min_count`` in
     number, and ``min_confidence`` of all that it fits.
 
-    A URL brings its ``mined_tokens`` most telling tokens to FP-growth, since a repeated URL makes all
-    subsets of them frequent. That bounds the candidates by 2**mined_tokens / min_support. Support,
-    confidence and matching use all tokens.
+    FP-growth has no limit on length, and a repeated URL makes all subsets of its tokens frequent. So
+    a long URL enters it as overlapping pieces of ``max_tokens`` blocks of ``block_tokens``, which
+    changes the cost but never the result. The candidates are bounded by the length of URLs and by
+    ``min_support``, however many URLs there are.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
     max_tokens: int = 3
-    mined_tokens: int = 8
+    block_tokens: int = 3
 
     def mine(self, examples: DataFrame) -> list[MinedRule]:
         """Learn from all rows of ``url`` and boolean ``blocked``. Return the rules, the most confident first.
 
         A row with a null label teaches nothing, and a repeated row counts each time. A rule that
-        contains another is left out, as it would block nothing more.
+        contains another is left out, as it would block nothing more. In rules of several tokens, the
+        first by name stands for all tokens that occur in exactly the same rows.
         """
         labelled = examples.where("blocked IS NOT NULL").select(urls.tokens(F.col("url")).alias("tokens"), "blocked")
         with temporary_tables(examples.sparkSession) as keep:
             labelled = keep(labelled.withColumn("row", F.monotonically_increasing_id()))
             least = max(self.min_count, math.ceil(self.min_support * labelled.count()), 1)
-            candidates = self._frequent_combinations(keep(self._baskets(labelled, least, keep)), least)
+            candidates = self._frequent_combinations(keep(self._pieces(self._baskets(labelled, least, keep))), least)
             fitted = labelled.select(F.explode(InvertedIndex(candidates).matches(F.col("tokens"))), "blocked")
             measured = _measure(fitted.toDF("number", "blocked"), "number", least)
             strong = measured.where(F.col("confidence") >= self.min_confidence).collect()
@@ -105,11 +107,30 @@ class RuleMiner:
         return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
     def _baskets(self, labelled: DataFrame, least: int, keep: Keep) -> DataFrame:
+        """Gather each blocked URL's frequent tokens as ``items``. One that is a rule by itself stays alone."""
         tokens = labelled.select("row", F.explode("tokens").alias("token"), "blocked")
-        confidences = Lookup(_measure(tokens, "token", least), "token", "confidence", keep=keep)
-        frequent = confidences.enrich(tokens.where("blocked"), "token", "confidence").dropna()
-        ranked = F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False)
-        return frequent.groupBy("row").agg(F.slice(ranked["token"], 1, self.mined_tokens).alias("items"))
+        frequent = _measure(tokens, "token", least, F.bit_xor(F.xxhash64("row")).alias("rows_digest"))
+        in_same_rows = Window.partitionBy("rows_digest", "support", "confidence").orderBy("token")
+        useful = frequent.select(
+            "token",
+            (F.col("confidence") >= self.min_confidence).alias("is_rule"),
+            F.row_number().over(in_same_rows).alias("place"),
+        ).where("is_rule OR place = 1")
+        marked = Lookup(useful, "token", "is_rule", keep=keep).enrich(tokens.where("blocked"), "token", "is_rule")
+        baskets = marked.dropna().groupBy("row", F.when(F.col("is_rule"), F.col("token")))
+        return baskets.agg(F.sort_array(F.collect_list("token")).alias("items"))
+
+    def _pieces(self, baskets: DataFrame) -> DataFrame:
+        """Unite every ``max_tokens`` blocks of a basket, so that each short combination lies in at least one piece."""
+        block, start = self.block_tokens, F.col("start")
+        pieces = baskets.select(F.array().cast("array<string>"), "items").toDF("items", "rest")
+        for n_to_come in reversed(range(self.max_tokens)):
+            last_start = F.greatest(F.size("rest") - n_to_come * block, F.lit(1))
+            pieces = pieces.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(block)))).select(
+                F.concat("items", F.slice("rest", start, block)).alias("items"),
+                F.slice("rest", start + block, F.size("rest")).alias("rest"),
+            )
+        return pieces.select("items")
 
     def _frequent_combinations(self, baskets: DataFrame, least: int) -> list[tuple[str, ...]]:
         n_baskets = baskets.count()
@@ -145,7 +166,7 @@ def judge_urls(
     return parts.select("page_id", "host", "path", listed["rule"].alias("rule"), verdict.alias("verdict"), "mined_rule")
 
 
-def _measure(fitted: DataFrame, key: str, least: int) -> DataFrame:
+def _measure(fitted: DataFrame, key: str, least: int, *more: Column) -> DataFrame:
     support = F.count_if("blocked")
-    measured = fitted.groupBy(key).agg(support.alias("support"), (support / F.count("*")).alias("confidence"))
+    measured = fitted.groupBy(key).agg(support.alias("support"), (support / F.count("*")).alias("confidence"), *more)
     return measured.where(F.col("support") >= least)

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 
@@ -37,30 +38,55 @@ def test_the_longest_listed_rule_decides_and_mined_rules_judge_the_rest(spark):
     assert "Exchange" not in plan_of(judge_urls(spark.createDataFrame(rows, PAGES), URL_LIST, []))
 
 
-def test_mined_rules_are_those_of_trying_every_combination(spark):
-    chance, examples = random.Random(0), []
-    for _ in range(1500):
-        own = set(chance.sample(["free", "bets", "news", "pills", "shop", "win", "now", "blog"], 4))
-        is_bad = {"free", "bets"} <= own or {"win", "now", "shop"} <= own
-        examples.append((sorted(own), is_bad != (chance.random() < 0.03)))
+def rules_by_brute_force(examples: list[tuple[list[str], bool]]) -> set[MinedRule]:
     fitted, blocked = Counter(), Counter()
     for own, is_blocked in examples:
-        parts = [part for size in (1, 2, 3) for part in combinations([f"path:{token}" for token in own], size)]
+        parts = [part for size in (1, 2, 3) for part in combinations([f"path:{token}" for token in sorted(own)], size)]
         fitted.update(parts)
         blocked.update(parts * is_blocked)
     strong = [part for part, support in blocked.items() if support >= 10 and support >= 0.8 * fitted[part]]
     shortest = [part for part in strong if not any(set(other) < set(part) for other in strong)]
+    return {MinedRule(part, blocked[part], blocked[part] / fitted[part]) for part in shortest}
+
+
+def as_urls(examples: list[tuple[list[str], bool]]) -> list[tuple[str, bool]]:
+    return [(f"x:///{'/'.join(own)}", is_blocked) for own, is_blocked in examples]
+
+
+def test_mined_rules_are_those_of_trying_every_combination(spark):
+    chance, examples = random.Random(0), []
+    for _ in range(1500):
+        own = set(chance.sample(["free", "bets", "news", "pills", "shop", "win", "now", "blog"], 4))
+        is_bad = {"free", "bets"} <= own or {"win", "now", "shop"} <= own
+        examples.append((sorted(own), is_bad != (chance.random() < 0.03)))
+
+    rules = RuleMiner().mine(documents(spark, [*as_urls(examples), (None, True), ("x:///bets", None)], EXAMPLES))
+    assert len(rules) == 2
+    assert set(rules) == rules_by_brute_force(examples)
+
+
+def test_long_urls_lose_no_rule_whose_tokens_say_nothing_alone(spark):
+    chance, examples = random.Random(0), []
+    for _ in range(600):
+        own = chance.sample(ascii_lowercase, 14)
+        examples.append((own, sum(token in own for token in "amz") % 2 == 1))
+
+    rules = RuleMiner().mine(documents(spark, as_urls(examples), EXAMPLES))
+    assert ("path:a", "path:m", "path:z") in [rule.tokens for rule in rules]
+    assert set(rules) == rules_by_brute_force(examples)
+
 
-    rows = [*((f"x:///{'/'.join(own)}", is_blocked) for own, is_blocked in examples), (None, True), ("x:///bets", None)]
-    rules = RuleMiner().mine(documents(spark, rows, EXAMPLES))
-    assert len(shortest) == 2
-    assert set(rules) == {MinedRule(part, blocked[part], blocked[part] / fitted[part]) for part in shortest}
+def test_every_telling_token_of_a_repeated_url_is_a_rule_by_itself(spark):
+    own = [a + b for a, b in combinations("abcdefghijkl", 2)]
+    rules = RuleMiner().mine(documents(spark, as_urls([(own, True)] * 50 + [(["ab"], False)] * 100), EXAMPLES))
+    assert rules == [MinedRule((f"path:{token}",), 50, 1.0) for token in own if token != "ab"]
 
 
-def test_a_repeated_url_with_many_tokens_gives_few_rules(spark):
-    url = "x://spam/" + "/".join(a + b for a, b in combinations("abcdefghijkl", 2))
-    rules = RuleMiner().mine(documents(spark, [(url, True)] * 50 + [("x://fine/ab", False)] * 100, EXAMPLES))
-    assert [len(rule.tokens) for rule in rules] == [1] * RuleMiner.mined_tokens
+def test_tokens_that_always_come_together_count_as_one_in_a_combination(spark):
+    together = ["".join(letters) for letters in combinations(ascii_lowercase, 3)]
+    examples = [([*together, "z"], True), (together, False), (["z"], False)] * 12
+    rules = RuleMiner().mine(documents(spark, as_urls(examples), EXAMPLES))
+    assert rules == [MinedRule(("path:abc", "path:z"), 12, 1.0)]
 
 
 @pytest.mark.parametrize("rows", [[], [("x://a/", False)] * 20, [("x://a/", True)] * 9])
