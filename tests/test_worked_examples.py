@@ -41,6 +41,7 @@ def example(job, columns, expected, **feeds):
 
 ONE_CAR = passes_at(50, 80, 111, 0, 90, 130)
 TIMED = numbered("1000 a", "7000 b", "2000 c", "3000 d", "10000 e", "4000 f")
+TWO_CLOCKS = [a_pass(1, 1, "001"), a_pass(2, 20, "002"), a_pass(3, 2, "001"), a_pass(4, 3, "002")]
 CALLS = numbered("s,1,2,success,0,5", "s,1,2,busy,1000,9", "s,1,2,success,4000,3", "s,1,2,success,5000,1")
 
 # All names, plates and login attempts are made up for the test.
@@ -155,6 +156,19 @@ EXAMPLES = [
             *((login, "too slow", "fail", ms) for login, ms in [(10, 0), (11, 1), (12, 10_000)]),
         ],
     ),
+    # The trusted monitor's second pass moves the watermark to 17 s by all clocks, but to -1 s by its own.
+    example(
+        disorder.marker_watermark_flow,
+        "window_start_ms, monitor_id, flow",
+        [(0, "001", 2), (20_000, "002", 1)],
+        traffic_passes=TWO_CLOCKS,
+    ),
+    example(
+        disorder.marker_own_watermark_ticks,
+        "window_start_ms, joined_ids, time_sum",
+        [(0, "001,001", 3_000), (0, "002", 3_000), (20_000, "002", 20_000)],
+        traffic_passes=TWO_CLOCKS,
+    ),
     example(
         calls.station_call_changelog,
         "seq, is_add, n_successful",
