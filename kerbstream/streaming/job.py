@@ -71,7 +71,8 @@ class Run:
         fails. With this, the row counts in its windows that are still open, and goes to the output ``late``.
     :param close_idle_after: while the feed is silent, close windows and fire timers this long after the wall
         clock has passed them. For live feeds only. It must be given in all runs of a job, or in none.
-    :param echo_rows: print so many rows of every output of each batch, under its label.
+    :param echo_rows: print so many rows of every output of each batch, under its label. Jobs that write
+        through Spark's file sink never see their batches, and warn instead.
     """
 
     destination: str | None = None
@@ -233,6 +234,8 @@ class StreamJob:
 
     def execute(self, writer: DataStreamWriter) -> None:
         """Run a configured stream writer for as long as the run lasts."""
+        if self.run.echo_rows:
+            log.warning("this job can't echo its rows; read them from %s", self.destination / MAIN)
         self._drain(writer)
         self._finish()
 

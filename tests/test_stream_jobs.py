@@ -193,6 +193,12 @@ def test_a_live_warning_fires_while_the_feed_is_silent_and_is_printed(spark, tmp
     assert rows_of(warnings) == [("A-1", round(now * 1000) + 2_000)]
 
 
+def test_a_job_that_cant_echo_says_where_its_rows_are(spark, tmp_path, deliver, run, caplog):
+    deliver("text_lines", [(1, 0, "a", "kept")])
+    assert delivery.line_filter_and_suffix(spark, tmp_path, replace(run, echo_rows=5)).count() == 1
+    assert "can't echo" in caplog.text and f"{run.destination}/main" in caplog.text
+
+
 def test_a_destination_cant_be_reused_with_a_new_checkpoint(spark, tmp_path, deliver, run):
     deliver("text_lines", [(1, 0, "a", "x")])
     delivery.line_filter_and_suffix(spark, tmp_path, run)
