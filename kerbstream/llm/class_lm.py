@@ -3,7 +3,7 @@
 The chance of a word is that of its class after the class before it, times that of the word within
 its class. Words and bigrams are counted over all training texts, and the classes come from ``exchange``.
 
-The counts of frequent words travel with the model. The long tail stays in a table and is joined
+The counts of the commonest words travel with the model. The long tail stays in a table and is joined
 to the words that need it, so every count is exact however large the vocabulary grows.
 """
 
@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbstream.llm import ragged
+from kerbstream.llm.contexts import count_contexts
 from kerbstream.llm.documents import doc_id, whole_text
 from kerbstream.llm.exchange import exchange_classes
-from kerbstream.llm.lexicon import Lexicon, Tokens, count_words
+from kerbstream.llm.lexicon import Lexicon, Overflow, Tokens, count_words, look_up_all, overflows
 from kerbstream.llm.tables import store
 from kerbstream.llm.udfs import map_blocks, share
 
@@ -44,6 +45,8 @@ class ClassTables:
     ``emissions`` has, for a frequent word's unit, that word's chance in its class. For a unit of
     endings it lacks one factor: the word's discounted count, or ``unseen`` if it has no count.
     The unit is taken to have ``n_unseen`` such words.
+
+    Only ``classes`` covers the units of the overflow. Their chances follow from ``class_weights``.
     """
 
     classes: np.ndarray
@@ -51,6 +54,7 @@ class ClassTables:
     emissions: np.ndarray
     unseen: np.ndarray
     n_unseen: np.ndarray
+    class_weights: np.ndarray
 
     @classmethod
     def smooth(
@@ -58,15 +62,15 @@ class ClassTables:
     ) -> "ClassTables":
         """Add one to every unit's count, and blend each class's transitions with the classes' overall shares."""
         n_classes, weights = len(bigrams), unit_tokens + 1.0
-        class_weights = np.bincount(classes, weights, n_classes)
+        class_weights = bigrams.sum(axis=1) + np.bincount(classes, minlength=n_classes)
         blended = bigrams + n_classes * class_weights / class_weights.sum()
         transitions = blended / blended.sum(axis=1, keepdims=True)
-        emissions = np.where(np.arange(len(classes)) < n_frequent, weights, 1) / class_weights[classes]
+        emissions = np.where(np.arange(len(weights)) < n_frequent, weights, 1) / class_weights[classes[: len(weights)]]
         # No word leads to an empty class, so its logarithm is never used.
         transitions[:, class_weights == 0] = 1
         n_unseen = UNSEEN_PER_SEEN * (unit_words + 1)
         unseen = (DISCOUNT * unit_words + 1) / n_unseen
-        return cls(classes, np.log10(transitions), np.log10(emissions), np.log10(unseen), n_unseen)
+        return cls(classes, np.log10(transitions), np.log10(emissions), np.log10(unseen), n_unseen, class_weights)
 
 
 @dataclass(frozen=True)
@@ -75,6 +79,7 @@ class ClassLanguageModel:
 
     vocabulary: DataFrame
     lexicon: Broadcast
+    overflow: Overflow
     tables: ClassTables
     n_tokens: int
     n_words: int
@@ -85,7 +90,6 @@ class ClassLanguageModel:
         docs: DataFrame,
         n_classes: int = 64,
         n_steps: int = 12,
-        max_frequent: int = 4000,
         n_endings: int = 1000,
         lexicon_bytes: int = 24 * 1024 * 1024,
     ) -> "ClassLanguageModel":
@@ -95,12 +99,15 @@ class ClassLanguageModel:
         one end token. A null or empty text is that token alone. See ``lexicon`` for the units.
         """
         vocabulary = store(count_words(docs))
-        head = Lexicon.of(vocabulary, max_frequent, n_endings, lexicon_bytes)
-        lexicon = share(docs.sparkSession, head)
-        classes, bigrams = exchange_classes(_count_bigrams(docs, lexicon), head.n_units, n_classes, n_steps)
-        unit_tokens, unit_words = _unit_totals(vocabulary, lexicon, head.n_units)
+        n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        head = Lexicon.of(vocabulary, n_endings, lexicon_bytes)
+        lexicon, overflow = share(docs.sparkSession, head), Overflow.of(vocabulary, head)
+        texts = overflow.attach(docs.select(whole_text()), lexicon)
+        contexts = count_contexts(texts, lambda block: _token_units(block, lexicon.value), n_tokens)
+        classes, bigrams = exchange_classes(contexts, head.n_units + overflow.n_words, n_classes, n_steps)
+        unit_tokens, unit_words = _unit_totals(vocabulary.where(~overflows(head)), lexicon, head.n_units)
         tables = ClassTables.smooth(classes, bigrams, unit_tokens, unit_words, head.n_frequent)
-        return cls(vocabulary, lexicon, tables, int(unit_tokens.sum()), int(unit_words.sum()))
+        return cls(vocabulary, lexicon, overflow, tables, n_tokens, n_words)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` for every row.
@@ -109,9 +116,9 @@ class ClassLanguageModel:
         ``base_score`` the same under a unigram model that adds ``BASE_SMOOTHING`` to each count. Both are
         finite for any text, also if the model was fitted on nothing.
         """
-        lexicon, tables = self.lexicon, self.tables
-        texts = docs.select(doc_id(), whole_text())
-        partial = map_blocks(texts, lambda block: [_score_block(block, lexicon.value, tables)], _PARTIAL)
+        lexicon, tables = self.lexicon, share(docs.sparkSession, self.tables)
+        texts = self.overflow.attach(docs.select(doc_id(), whole_text()), lexicon)
+        partial = map_blocks(texts, lambda block: [_score_block(block, lexicon.value, tables.value)], _PARTIAL)
         rows = store(partial.withColumn("row", F.monotonically_increasing_id()))
 
         count = F.col("count")
@@ -135,16 +142,9 @@ class ClassLanguageModel:
         )
 
 
-def _count_bigrams(docs: DataFrame, lexicon: Broadcast) -> DataFrame:
-    def count_block(block: pa.RecordBatch) -> Iterator[dict]:
-        tokens = Tokens.of(block["text"])
-        units = lexicon.value.look_up(tokens.distinct)[0][tokens.numbers]
-        # Each text follows the end token of the one before it, and the first that of the last.
-        pairs, counts = np.unique(np.roll(units, 1) << 32 | units, return_counts=True)
-        yield {"first": pairs >> 32, "second": pairs & 0xFFFFFFFF, "count": counts}
-
-    counted = map_blocks(docs.select(whole_text()), count_block, "first int, second int, count long")
-    return counted.groupBy("first", "second").agg(F.sum("count").alias("count"))
+def _token_units(block: pa.RecordBatch, lexicon: Lexicon) -> np.ndarray:
+    tokens = Tokens.of(block["text"])
+    return look_up_all(tokens.distinct, lexicon, block)[0][tokens.numbers]
 
 
 def _unit_totals(vocabulary: DataFrame, lexicon: Broadcast, n_units: int) -> np.ndarray:
@@ -161,14 +161,16 @@ def _unit_totals(vocabulary: DataFrame, lexicon: Broadcast, n_units: int) -> np.
 
 
 def _score_block(block: pa.RecordBatch, lexicon: Lexicon, tables: ClassTables) -> dict:
-    """Score all but the counts of the words that the lexicon lacks, which are listed as the ``tail``."""
+    """Score all but the counts of the rare words that the lexicon lacks, which are listed as the ``tail``."""
     tokens = Tokens.of(block["text"])
-    units, counts = lexicon.look_up(tokens.distinct)
-    is_listed = counts > 0
+    units, counts = look_up_all(tokens.distinct, lexicon, block)
+    is_listed, is_overflow = counts > 0, units >= lexicon.n_units
     own_factors = np.where(is_listed & (units >= lexicon.n_frequent), counts - DISCOUNT, 1)
+    emitted = tables.emissions.take(units, mode="clip") + np.log10(own_factors)
+    overflow_weights = tables.class_weights[tables.classes[units[is_overflow]]]
+    emitted[is_overflow] = np.log10((counts[is_overflow] + 1) / overflow_weights)
     classes = tables.classes[units][tokens.numbers]
-    logs = tables.transitions[np.roll(classes, 1), classes]
-    logs += (tables.emissions[units] + np.log10(own_factors))[tokens.numbers]
+    logs = tables.transitions[np.roll(classes, 1), classes] + emitted[tokens.numbers]
 
     in_tail = np.flatnonzero(~is_listed[tokens.numbers])
     missing = tokens.numbers[in_tail]

@@ -12,20 +12,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbstream.llm import ragged
+from kerbstream.llm.contexts import neighbours
 from kerbstream.llm.tables import temporary_tables
 from kerbstream.session import ship_code_with_tasks
 
+_UNITS_AT_ONCE = 256
 
-def exchange_classes(bigrams: DataFrame, n_units: int, n_classes: int, n_steps: int) -> tuple[np.ndarray, np.ndarray]:
-    """Cluster the units of ``first``, ``second`` and ``count``. Return each unit's class, and the class bigram counts.
+
+def exchange_classes(contexts: DataFrame, n_units: int, n_classes: int, n_steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster the units of ``count_contexts``. Return each unit's class, and the class bigram counts.
 
     Every unit must come first as often as it comes second, as it does when texts begin and end in one word.
     """
     ship_code_with_tasks()
-    with temporary_tables(bigrams.sparkSession) as keep:
-        contexts = keep(_contexts(bigrams, n_units))
-        classes = np.arange(n_units) % n_classes
+    with temporary_tables(contexts.sparkSession) as keep:
+        contexts = keep(contexts)
+        classes = np.resize(np.arange(n_classes, dtype=np.min_scalar_type(n_classes)), n_units)
         counts = _class_counts(contexts, classes, n_classes)
         n_shares = 2
         for step in range(n_steps):
@@ -49,63 +51,88 @@ def best_class(counts: np.ndarray, own: int, after: np.ndarray, before: np.ndarr
 
     ``after`` and ``before`` count the other units next to it by class, and ``n_loops`` its bigrams with itself.
     """
-    rest = counts.copy()
-    rest[own, :] -= after
-    rest[:, own] -= before
-    rest[own, own] -= n_loops
+    return int(best_classes(counts, np.array([own]), after[None], before[None], np.array([n_loops]))[0])
+
+
+def best_classes(
+    counts: np.ndarray, own: np.ndarray, after: np.ndarray, before: np.ndarray, n_loops: np.ndarray
+) -> np.ndarray:
+    """Apply ``best_class`` to a row for each of many units, each as if it alone moved."""
+    rows, is_own = np.arange(len(own)), own[:, None] == np.arange(len(counts))
+    to_others, from_others = after * ~is_own, before * ~is_own
+    own_row, own_column = counts[own] - after, counts.T[own] - before
+
+    gains = _row_growth(counts, to_others) + _row_growth(counts.T, from_others)
+    gains += _growth(own_column, after[rows, own, None]) + _growth(own_row, before[rows, own, None])
+    gains[rows, own] = (_growth(own_row, to_others) + _growth(own_column, from_others)).sum(axis=1)
 
-    def growth(old: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _x_log_x(old + added) - _x_log_x(old)
+    within, sizes = after + before + n_loops[:, None], (after.sum(axis=1) + n_loops)[:, None]
+    gains += _growth(np.diag(counts) - within * is_own, within)
+    gains -= 2 * _growth(counts.sum(axis=1) - sizes * is_own, sizes)
+    return np.where(gains.max(axis=1) > gains[rows, own], gains.argmax(axis=1), own)
 
-    gains = growth(rest, after) + growth(rest.T, before)
-    np.fill_diagonal(gains, growth(np.diag(rest), after + before + n_loops))
-    totals = gains.sum(axis=1) - 2 * growth(rest.sum(axis=1) + before, after.sum() + n_loops)
-    return int(totals.argmax()) if totals.max() > totals[own] else own
 
+def _row_growth(counts: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """Sum the growth of each row of ``counts`` by each profile, leaving out the diagonal.
 
-def _contexts(bigrams: DataFrame, n_units: int) -> DataFrame:
-    """Gather a row per unit, of at most twice ``n_units`` neighbours. Those before it are numbered from ``n_units``."""
-    sides = bigrams.selectExpr(f"stack(2, first, second, second, first + {n_units}) AS (unit, neighbour)", "count")
-    gathered = sides.repartition("unit").groupBy("unit").agg(F.expr("collect_list(struct(neighbour, count)) AS all"))
-    return gathered.selectExpr("unit", "all.neighbour AS neighbours", "all.count AS counts")
+    Profiles are mostly small numbers, so each distinct pair of a class and a number is worked out once.
+    """
+    rows, classes = np.divmod(np.flatnonzero(profiles > 0), len(counts))
+    pairs = pa.array(profiles[rows, classes].astype(np.int64) * len(counts) + classes).dictionary_encode()
+    added, columns = np.divmod(pairs.dictionary.to_numpy(), len(counts))
+    grown = _growth(counts[:, columns], added)
+    grown[columns, np.arange(len(columns))] = 0
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    totals = np.zeros(profiles.shape)
+    totals[rows[starts]] = np.add.reduceat(grown.take(pairs.indices.to_numpy(), axis=1), starts, axis=1).T
+    return totals
 
 
 def _class_counts(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        counts = np.zeros((n_classes, n_classes))
-        for unit, after, _, n_loops in _profiles(batch, classes, n_classes):
-            counts[classes[unit]] += after
-            counts[classes[unit], classes[unit]] += n_loops
-        return np.arange(counts.size), counts.ravel()
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(n_classes**2)
+        for batch in batches:
+            lengths, near, often = neighbours(batch, "after")
+            places = np.repeat(classes[batch["unit"].to_numpy()].astype(np.intp) * n_classes, lengths)
+            places += classes.take(near)
+            totals += np.bincount(places, often, len(totals))
+        yield pa.record_batch({"place": np.arange(len(totals)), "value": totals.astype(np.int64)})
 
     counts = np.zeros((n_classes, n_classes))
-    cells = _map_pairs(contexts, count_batch).groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    counted = contexts.select("unit", "after", "after_counts").mapInArrow(count_task, "place long, value long")
+    cells = counted.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     counts.flat[cells["place"].to_numpy()] = cells["value"].to_numpy()
     return counts
 
 
 def _propose(movers: DataFrame, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    def move_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, list[int]]:
-        profiles = _profiles(batch, classes, len(counts))
-        return batch["unit"].to_numpy(), [best_class(counts, classes[unit], *profile) for unit, *profile in profiles]
+    def move_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        units = batch["unit"].to_numpy()
+        best = classes[units]
+        for start in range(0, len(units), _UNITS_AT_ONCE):
+            part = slice(start, start + _UNITS_AT_ONCE)
+            best[part] = best_classes(counts, *_profiles(batch[part], classes, len(counts)))
+        has_moved = best != classes[units]
+        return units[has_moved], best[has_moved]
 
     moves, proposed = _map_pairs(movers, move_batch).toArrow(), classes.copy()
     proposed[moves["place"].to_numpy()] = moves["value"].to_numpy()
     return proposed
 
 
-def _profiles(
-    batch: pa.RecordBatch, classes: np.ndarray, n_classes: int
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
-    """Yield each unit with the last three arguments of ``best_class``."""
-    (neighbours, offsets), (counts, _) = ragged.from_lists(batch["neighbours"]), ragged.from_lists(batch["counts"])
-    slots = np.concatenate([classes, classes + n_classes])
-    for unit, start, stop in zip(batch["unit"].to_pylist(), offsets[:-1], offsets[1:]):
-        near, often = neighbours[start:stop], counts[start:stop]
-        sides = np.bincount(slots[near], often, 2 * n_classes).reshape(2, n_classes)
-        n_loops = often[near == unit].sum()
-        sides[:, classes[unit]] -= n_loops
-        yield unit, sides[0], sides[1], n_loops
+def _profiles(batch: pa.RecordBatch, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+    """Return the last four arguments of ``best_classes``."""
+    units, sides = batch["unit"].to_numpy(), []
+    for side in ("after", "before"):
+        lengths, near, often = neighbours(batch, side)
+        places = np.repeat(np.arange(len(units)) * n_classes, lengths)
+        loops = np.flatnonzero(near == np.repeat(units, lengths))
+        n_loops = np.bincount(places[loops] // n_classes, often[loops], len(units))
+        places += classes.take(near)
+        by_class = np.bincount(places, often, len(units) * n_classes).reshape(-1, n_classes)
+        by_class[np.arange(len(units)), classes[units]] -= n_loops
+        sides.append(by_class)
+    return classes[units], *sides, n_loops
 
 
 def _map_pairs(contexts: DataFrame, function: Callable[[pa.RecordBatch], Iterable]) -> DataFrame:
@@ -116,5 +143,10 @@ def _map_pairs(contexts: DataFrame, function: Callable[[pa.RecordBatch], Iterabl
     return contexts.mapInArrow(run_task, "place long, value long")
 
 
+def _growth(old: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(old + added) - _x_log_x(old)
+
+
 def _x_log_x(values: np.ndarray) -> np.ndarray:
-    return values * np.log(np.maximum(values, 1))
+    logs = np.maximum(values, 1.0)
+    return np.multiply(np.log(logs, out=logs), values, out=logs)

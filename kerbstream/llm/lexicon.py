@@ -1,7 +1,8 @@
 """The words of a corpus, their counts, and the units in which they are clustered.
 
-A frequent word is a unit by itself. All other words, seen or not, fall into a fixed number of
-units by their endings. So the model's size is bounded, and yet every word of every text has a unit.
+Every frequent word is a unit by itself, however many there are. Rare and unseen words fall into a
+fixed number of units by their endings. Tasks look the commonest words up in a lexicon of bounded
+size. The frequent words that it has no room for stay in a table, which is joined to the texts.
 """
 
 from collections.abc import Iterator
@@ -9,11 +10,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbstream.llm import ragged
 from kerbstream.llm.documents import whole_text
 from kerbstream.llm.strings import StringIndex, Strings
+from kerbstream.llm.tables import broadcast_if_small, store
 from kerbstream.llm.udfs import map_blocks
 
 _ENDING_BYTES = 3
@@ -59,7 +64,7 @@ class Lexicon:
     n_endings: int
 
     @classmethod
-    def of(cls, vocabulary: DataFrame, max_frequent: int, n_endings: int, max_bytes: int) -> "Lexicon":
+    def of(cls, vocabulary: DataFrame, n_endings: int, max_bytes: int) -> "Lexicon":
         """Take the most frequent words of ``count_words`` that fit into ``max_bytes``, as measured beforehand."""
         # One row per distinct count, of which n tokens can have no more than the root of 2n.
         sizes = vocabulary.groupBy("count").agg(F.sum(F.octet_length("word") + 24).alias("bytes"))
@@ -69,17 +74,75 @@ class Lexicon:
         head = head.sort_by([("count", "descending"), ("word", "ascending")])
         index, counts = StringIndex(), head["count"].to_numpy()
         index.add(head["word"].combine_chunks().cast(pa.binary()))
-        return cls(index, counts, min(max_frequent, int(np.count_nonzero(counts >= _FREQUENT_COUNT))), n_endings)
+        return cls(index, counts, int(np.count_nonzero(counts >= _FREQUENT_COUNT)), n_endings)
 
     @property
     def n_units(self) -> int:
         return self.n_frequent + self.n_endings
 
     def look_up(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's unit, and its count if the lexicon has it, or else 0."""
+        """Return each word's unit, and its count if the lexicon has it, or else 0. See also ``look_up_all``."""
         ranks, whole = self.index.find(words), Strings.of(words)
         endings = Strings(whole.data, np.maximum(whole.starts, whole.ends - _ENDING_BYTES), whole.ends)
         by_ending = self.n_frequent + (endings.hashes() % self.n_endings).astype(np.int64)
         counts = np.zeros(len(words), np.int64)
         counts[ranks >= 0] = self.counts[ranks[ranks >= 0]]
         return np.where((ranks >= 0) & (ranks < self.n_frequent), ranks, by_ending), counts
+
+
+@dataclass(frozen=True)
+class Overflow:
+    """The ``word``, ``count`` and ``unit`` of the ``n_words`` frequent words that a lexicon has no room for."""
+
+    table: DataFrame
+    n_words: int
+
+    @classmethod
+    def of(cls, vocabulary: DataFrame, lexicon: Lexicon) -> "Overflow":
+        """Number the words in ascending order, after the lexicon's own units."""
+        words = vocabulary.where(overflows(lexicon))
+        if words.isEmpty():
+            return cls(words.withColumn("unit", F.lit(None).cast("long")), 0)
+        # Such an id is the number of the partition, and then 33 bits for the place in it.
+        ordered = store(words.orderBy("word").withColumn("id", F.monotonically_increasing_id()))
+        ordered = ordered.withColumn("part", F.shiftright("id", 33))
+        parts = ordered.groupBy("part").agg(F.count("*").alias("size"), F.max("id").alias("last_id"))
+        last_unit = lexicon.n_units - 1 + F.sum("size").over(Window.orderBy("part"))
+        shifts = parts.select("part", (last_unit - F.col("last_id")).alias("shift"))
+        table = store(ordered.join(F.broadcast(shifts), "part").selectExpr("word", "count", "id + shift AS unit"))
+        return cls(table, table.count())
+
+    def attach(self, texts: DataFrame, lexicon: Broadcast) -> DataFrame:
+        """Add the entries of the words in each ``text`` as ``overflow``, unless the table is empty."""
+        if not self.n_words:
+            return texts
+
+        def list_missing(block: pa.RecordBatch) -> Iterator[dict]:
+            tokens = Tokens.of(block["text"])
+            is_missing = (lexicon.value.index.find(tokens.distinct) < 0)[tokens.numbers]
+            pairs = np.unique((ragged.row_numbers(np.diff(tokens.offsets)) << 32 | tokens.numbers)[is_missing])
+            yield {"digest": block["digest"].take(pairs >> 32), "word": tokens.distinct.take(pairs & 0xFFFFFFFF)}
+
+        # Entries name their words, so texts that share a digest merely get some that they don't need.
+        keyed = texts.withColumn("digest", F.xxhash64("text"))
+        missing = map_blocks(keyed.select("digest", "text"), list_missing, "digest long, word binary")
+        found = missing.join(broadcast_if_small(self.table), "word").distinct()
+        entries = found.groupBy("digest").agg(F.collect_list(F.struct("word", "count", "unit")).alias("overflow"))
+        return keyed.join(entries.hint("merge"), "digest", "left").drop("digest")
+
+
+def overflows(lexicon: Lexicon) -> Column:
+    """Tell by its ``count`` whether a word is frequent and yet not in the lexicon."""
+    is_frequent = F.col("count") >= _FREQUENT_COUNT
+    return is_frequent & (F.col("count") < int(lexicon.counts[-1])) if len(lexicon.counts) else is_frequent
+
+
+def look_up_all(words: pa.BinaryArray, lexicon: Lexicon, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Complete ``Lexicon.look_up`` with what ``Overflow.attach`` has added to the block that the words are from."""
+    units, counts = lexicon.look_up(words)
+    if "overflow" in block.schema.names:
+        entries = block["overflow"].flatten()
+        places = pc.index_in(words, entries.field("word"))
+        found, is_found = entries.take(places.drop_null()), places.is_valid().to_numpy(zero_copy_only=False)
+        units[is_found], counts[is_found] = found.field("unit").to_numpy(), found.field("count").to_numpy()
+    return units, counts

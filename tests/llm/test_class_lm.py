@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from kerbstream.llm.class_lm import DISCOUNT, ClassLanguageModel
-from kerbstream.llm.exchange import best_class, log_likelihood
+from kerbstream.llm.contexts import count_contexts
+from kerbstream.llm.exchange import best_class, exchange_classes, log_likelihood
 from tests.llm.corpus import ascii_lower, documents, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -90,3 +91,42 @@ def test_a_move_is_the_one_that_recounting_finds_best():
         profile = bigrams[unit] @ others, bigrams[:, unit] @ others, bigrams[unit, unit]
         likelihoods = [log_likelihood(counts_if(unit, new)) for new in range(4)]
         assert likelihoods[best_class(counts_if(unit, own), own, *profile)] == pytest.approx(max(likelihoods))
+
+
+def test_very_common_bigrams_keep_their_whole_counts(spark):
+    units = np.repeat([0, 1, 2], [65_536, 65_537, 200_000])
+    contexts = count_contexts(documents(spark, [(1, "")]).select("text"), lambda block: units, len(units))
+    assert exchange_classes(contexts, 3, 3, 0)[1].tolist() == [[65_535, 1, 0], [0, 65_536, 1], [1, 0, 199_999]]
+
+
+def test_every_frequent_word_is_a_unit_however_many_there_are(spark):
+    words = [f"{number}ing" for number in range(4500)]
+    rows = [*((number, " ".join(words)) for number in range(10)), (10, "rare " * 9)]
+    lexicon = ClassLanguageModel.fit(documents(spark, rows), n_steps=0).lexicon.value
+    *units, rare = lexicon.look_up(pa.array([*words, "rare"], pa.binary()))[0]
+    assert len(set(units)) == len(words) and max(units) < lexicon.n_frequent <= rare
+
+
+@pytest.mark.parametrize("lexicon_bytes", [0, 300])
+def test_frequent_words_beyond_the_lexicon_keep_their_own_units_and_bigrams(spark, lexicon_bytes):
+    model = ClassLanguageModel.fit(documents(spark, TRAINING), 6, 2, n_endings=8, lexicon_bytes=lexicon_bytes)
+    lexicon, classes = model.lexicon.value, model.tables.classes
+    units = dict(zip(COUNTS, lexicon.look_up(pa.array(list(COUNTS)))[0]))
+    units |= {bytes(row.word): row.unit for row in model.overflow.table.collect()}
+    sharing = Counter(units.values())
+    assert model.overflow.n_words and all(sharing[units[word]] == 1 for word in COUNTS if COUNTS[word] >= 10)
+
+    stream = classes[[units[token] for _, text in TRAINING for token in tokens_of(text)]]
+    weights = np.bincount(stream, minlength=6) + np.bincount(classes, minlength=6)
+    bigrams = np.tile(6 * weights / weights.sum(), (6, 1))
+    np.add.at(bigrams, (np.roll(stream, 1), stream), 1)
+
+    def by_word(doc_id: int | None, text: str | None) -> tuple:
+        own, counts = np.array([(classes[units[token]], COUNTS[token]) for token in tokens_of(text)]).T
+        chances = (bigrams / bigrams.sum(axis=1, keepdims=True))[np.roll(own, 1), own]
+        chances *= np.where(counts >= 10, counts + 1, counts - DISCOUNT) / weights[own]
+        return doc_id, len(own), round(float(np.log10(chances).sum()), 4)
+
+    scored = model.score(documents(spark, TRAINING)).collect()
+    found = [(row.doc_id, row.n_known, round(row.score, 4)) for row in scored]
+    assert_same_rows(found, [by_word(*row) for row in TRAINING])
