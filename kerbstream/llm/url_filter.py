@@ -1,13 +1,14 @@
 """Blocking URLs by combinations of their tokens, mined from labelled URLs as association rules.
 
-FP-growth finds the combinations that are frequent among blocked URLs. Each is then counted against
-all labelled URLs, and kept if it has enough support and confidence (Liu, Hsu and Ma, 1998).
+FP-growth finds the short combinations that are frequent among blocked URLs. Each is then counted
+against all labelled URLs, and kept if it has enough support and confidence (Liu, Hsu and Ma, 1998).
+Those that lack only confidence grow by a token at a time, until none is left.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,23 @@ from kerbstream.operators.lookups import Keep, Lookup
 from kerbstream.session import ship_code_with_tasks, task_count
 
 _URLS_AT_ONCE = 500
+_BITMAP_SIDE = 2048
 
 
 class InvertedIndex:
-    """Finds the combinations that a list of distinct tokens contains, by counting along each token's postings."""
+    """Finds the combinations that a list of tokens contains, by counting along each token's postings.
 
-    def __init__(self, combinations: Sequence[Sequence[str]]):
-        entries = pa.array(combinations, pa.list_(pa.string()))
-        encoded = entries.flatten().dictionary_encode()
+    A combination is a list of slots, each of which any one of its tokens fills.
+    """
+
+    def __init__(self, combinations: Sequence[Sequence[Sequence[str]]]):
+        entries = pa.array(combinations, pa.list_(pa.list_(pa.string())))
+        slots = entries.flatten()
+        encoded = slots.flatten().dictionary_encode()
         self._tokens = encoded.dictionary
         self._sizes = entries.value_lengths().to_numpy()
-        postings = ragged.row_numbers(self._sizes)[np.argsort(encoded.indices, kind="stable")]
+        self._owners = ragged.row_numbers(self._sizes)
+        postings = ragged.row_numbers(slots.value_lengths().to_numpy())[np.argsort(encoded.indices, kind="stable")]
         self._postings = ragged.to_lists(postings, ragged.offsets_of(np.bincount(encoded.indices)))
 
     def matches(self, tokens: Column) -> Column:
@@ -46,9 +53,10 @@ class InvertedIndex:
         return F.arrow_udf(match_all, "array<long>")(tokens)
 
     def _match(self, lists: pa.ListArray) -> pa.ListArray:
-        numbers, offsets = ragged.from_lists(self._postings.take(pc.index_in(lists.flatten(), self._tokens)))
+        slots, offsets = ragged.from_lists(self._postings.take(pc.index_in(lists.flatten(), self._tokens)))
         rows = np.repeat(ragged.row_numbers(lists.value_lengths().fill_null(0).to_numpy()), np.diff(offsets))
-        pairs, n_present = np.unique(rows << 32 | numbers, return_counts=True)
+        rows, slots = np.divmod(np.unique(rows << 32 | slots), 2**32)
+        pairs, n_present = np.unique(rows << 32 | self._owners[slots], return_counts=True)
         rows, numbers = np.divmod(pairs, 2**32)
         is_whole = n_present == self._sizes[numbers]
         return ragged.to_lists(numbers[is_whole], np.searchsorted(rows[is_whole], np.arange(len(lists) + 1)))
@@ -56,75 +64,111 @@ class InvertedIndex:
 
 @dataclass(frozen=True)
 class MinedRule:
-    """Blocks URLs that have all of ``tokens``. It fitted ``support`` blocked URLs, a share ``confidence`` of all."""
+    """Blocks URLs that have all of ``tokens``. It fitted ``support`` blocked URLs, a share ``confidence`` of all.
+
+    Each of ``groups`` starts with one of ``tokens``, and goes on with others that do as well in its place.
+    """
 
     tokens: tuple[str, ...]
     support: int
     confidence: float
+    groups: tuple[tuple[str, ...], ...] = ()
+
+    @property
+    def slots(self) -> list[tuple[str, ...]]:
+        groups = {group[0]: group for group in self.groups}
+        return [groups.get(token, (token,)) for token in self.tokens]
+
+    @property
+    def name(self) -> str:
+        return " ".join(map("|".join, self.slots))
 
 
 @dataclass(frozen=True)
 class RuleMiner:
-    """Mines rules of up to ``max_tokens`` tokens.
+    """Mines rules of any number of tokens.
 
     The blocked URLs that a rule fits must be ``min_support`` of all labelled ones, ``min_count`` in
     number, and ``min_confidence`` of all that it fits.
 
     FP-growth has no limit on length, and a repeated URL makes all subsets of its tokens frequent. So
-    a long URL enters it as overlapping pieces of ``max_tokens`` blocks of ``block_tokens``, which
-    changes the cost but never the result. The candidates are bounded by the length of URLs and by
-    ``min_support``, however many URLs there are.
+    it is asked for up to ``seed_tokens`` only, and a long URL enters it as overlapping pieces of that
+    many blocks of ``block_tokens``. Both change the cost but never the result. The candidates are
+    bounded by the length of URLs and by ``min_support``, however many URLs there are.
     """
 
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
-    max_tokens: int = 3
+    seed_tokens: int = 3
     block_tokens: int = 3
 
     def mine(self, examples: DataFrame) -> list[MinedRule]:
         """Learn from all rows of ``url`` and boolean ``blocked``. Return the rules, the most confident first.
 
         A row with a null label teaches nothing, and a repeated row counts each time. A rule that
-        contains another is left out, as it would block nothing more. In rules of several tokens, the
-        first by name stands for all tokens that occur in exactly the same rows.
+        contains another is left out, as it would block nothing more. In rules of several tokens, those
+        that occur in exactly the same rows form a group, of which a URL needs any one.
         """
         labelled = examples.where("blocked IS NOT NULL").select(urls.tokens(F.col("url")).alias("tokens"), "blocked")
         with temporary_tables(examples.sparkSession) as keep:
             labelled = keep(labelled.withColumn("row", F.monotonically_increasing_id()))
             least = max(self.min_count, math.ceil(self.min_support * labelled.count()), 1)
-            candidates = self._frequent_combinations(keep(self._pieces(self._baskets(labelled, least, keep))), least)
-            fitted = labelled.select(F.explode(InvertedIndex(candidates).matches(F.col("tokens"))), "blocked")
-            measured = _measure(fitted.toDF("number", "blocked"), "number", least)
-            strong = measured.where(F.col("confidence") >= self.min_confidence).collect()
-
-        rules = {candidates[row.number]: row for row in strong}
-        shortest = (
-            MinedRule(tokens, row.support, row.confidence)
-            for tokens, row in rules.items()
-            if not any(part in rules for size in range(1, len(tokens)) for part in combinations(tokens, size))
-        )
-        return sorted(shortest, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
-
-    def _baskets(self, labelled: DataFrame, least: int, keep: Keep) -> DataFrame:
-        """Gather each blocked URL's frequent tokens as ``items``. One that is a rule by itself stays alone."""
-        tokens = labelled.select("row", F.explode("tokens").alias("token"), "blocked")
+            tokens = labelled.select("row", F.explode("tokens").alias("token"), "blocked")
+            frequent = keep(self._frequent_tokens(tokens, least))
+            seeds = self._frequent_combinations(keep(self._pieces(self._baskets(tokens, frequent, keep))), least)
+            members = frequent.where("NOT is_rule").groupBy("leader").agg(F.collect_list("token").alias("all"))
+            groups = {row.leader: tuple(sorted(row.all)) for row in members.where(F.size("all") > 1).collect()}
+            rules = [
+                MinedRule(own, support, confidence, tuple(groups[token] for token in own if token in groups))
+                for own, support, confidence in self._shortest_rules(labelled, seeds, least)
+            ]
+        return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+
+    def _shortest_rules(
+        self, labelled: DataFrame, seeds: list[tuple[str, ...]], least: int
+    ) -> Iterator[tuple[tuple[str, ...], int, float]]:
+        """Yield tokens, support and confidence, in order of length.
+
+        Each token of a combination must shut out an allowed URL that the others fit. If not, the
+        combination and all that contain it would be at least as confident without that token.
+        """
+        counts, size = _count_fits(labelled, seeds, least), 1
+        unconfident = {(): math.inf}
+        while unconfident:
+            if size > self.seed_tokens:
+                counts = _count_fits(labelled, list(_one_longer(unconfident)), least)
+            shorter, unconfident = unconfident, {}
+            for tokens, (support, n_allowed) in counts.items():
+                parts = combinations(tokens, size - 1)
+                if len(tokens) == size and all(shorter.get(part, 0) > n_allowed for part in parts):
+                    if (confidence := support / (support + n_allowed)) >= self.min_confidence:
+                        yield tokens, support, confidence
+                    else:
+                        unconfident[tokens] = n_allowed
+            size += 1
+
+    def _frequent_tokens(self, tokens: DataFrame, least: int) -> DataFrame:
+        """Tell whether each frequent token ``is_rule``, and its ``leader``: the first of those in the same rows."""
         frequent = _measure(tokens, "token", least, F.bit_xor(F.xxhash64("row")).alias("rows_digest"))
-        in_same_rows = Window.partitionBy("rows_digest", "support", "confidence").orderBy("token")
-        useful = frequent.select(
+        return frequent.select(
             "token",
             (F.col("confidence") >= self.min_confidence).alias("is_rule"),
-            F.row_number().over(in_same_rows).alias("place"),
-        ).where("is_rule OR place = 1")
+            F.min("token").over(Window.partitionBy("rows_digest", "support", "confidence")).alias("leader"),
+        )
+
+    def _baskets(self, tokens: DataFrame, frequent: DataFrame, keep: Keep) -> DataFrame:
+        """Gather each blocked URL's frequent tokens as ``items``. One that is a rule by itself stays alone."""
+        useful = frequent.where("is_rule OR token = leader")
         marked = Lookup(useful, "token", "is_rule", keep=keep).enrich(tokens.where("blocked"), "token", "is_rule")
         baskets = marked.dropna().groupBy("row", F.when(F.col("is_rule"), F.col("token")))
         return baskets.agg(F.sort_array(F.collect_list("token")).alias("items"))
 
     def _pieces(self, baskets: DataFrame) -> DataFrame:
-        """Unite every ``max_tokens`` blocks of a basket, so that each short combination lies in at least one piece."""
+        """Unite every ``seed_tokens`` blocks of a basket, so that each short combination lies in some piece."""
         block, start = self.block_tokens, F.col("start")
         pieces = baskets.select(F.array().cast("array<string>"), "items").toDF("items", "rest")
-        for n_to_come in reversed(range(self.max_tokens)):
+        for n_to_come in reversed(range(self.seed_tokens)):
             last_start = F.greatest(F.size("rest") - n_to_come * block, F.lit(1))
             pieces = pieces.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(block)))).select(
                 F.concat("items", F.slice("rest", start, block)).alias("items"),
@@ -138,7 +182,7 @@ class RuleMiner:
             return []
         n_tasks = task_count(baskets.sparkSession, n_baskets)
         growth = FPGrowth(minSupport=min((least - 0.5) / n_baskets, 1.0), numPartitions=n_tasks)
-        short = growth.fit(baskets).freqItemsets.where(F.size("items") <= self.max_tokens)
+        short = growth.fit(baskets).freqItemsets.where(F.size("items") <= self.seed_tokens)
         return sorted(tuple(sorted(row.items)) for row in short.collect())
 
 
@@ -152,9 +196,9 @@ def judge_urls(
     ones and those without ``://``. Nothing is shuffled, and other columns are ignored.
     """
     url = F.col("url").cast("string")
-    first = F.get(InvertedIndex([rule.tokens for rule in mined_rules]).matches(urls.tokens(url)), 0)
+    first = F.get(InvertedIndex([rule.slots for rule in mined_rules]).matches(urls.tokens(url)), 0)
     # One literal for all names, where an array would need a call into the JVM for each.
-    names = F.split(F.lit(",".join(" ".join(rule.tokens) for rule in mined_rules)), ",")
+    names = F.split(F.lit(",".join(rule.name for rule in mined_rules)), ",")
     parts = pages.select(
         "page_id",
         urls.host(url).alias("host"),
@@ -166,6 +210,44 @@ def judge_urls(
     return parts.select("page_id", "host", "path", listed["rule"].alias("rule"), verdict.alias("verdict"), "mined_rule")
 
 
+def _one_longer(known: Collection[tuple[str, ...]]) -> Iterator[tuple[str, ...]]:
+    """Yield the sorted combinations that are ``known`` whichever token is taken away."""
+    for prefix, siblings in groupby(sorted(known), lambda tokens: tokens[:-1]):
+        for ending in combinations([tokens[-1] for tokens in siblings], 2):
+            if all(part in known for part in combinations(prefix + ending, len(prefix) + 1)):
+                yield prefix + ending
+
+
+def _count_fits(
+    labelled: DataFrame, candidates: list[tuple[str, ...]], least: int
+) -> dict[tuple[str, ...], tuple[int, int]]:
+    """Count the blocked and the allowed URLs of each frequent candidate, by intersecting a bitmap for each token."""
+    if not candidates:
+        return {}
+    width = max(map(len, candidates))
+    encoded = pa.array([token for own in candidates for token in (own * width)[:width]]).dictionary_encode()
+    known, members = encoded.dictionary, encoded.indices.to_numpy().reshape(-1, width)
+
+    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        support, fitted = np.zeros((2, len(members)), np.int64)
+        for rows in (batch[at : at + _BITMAP_SIDE] for batch in batches for at in range(0, len(batch), _BITMAP_SIDE)):
+            numbers = pc.index_in(rows["tokens"].flatten(), known).fill_null(len(known)).to_numpy()
+            has_token = np.zeros((len(known) + 1, len(rows)), bool)
+            has_token[numbers, ragged.row_numbers(rows["tokens"].value_lengths().fill_null(0).to_numpy())] = True
+            bitmaps, blocked = np.packbits(has_token, 1), np.packbits(rows["blocked"].to_numpy(zero_copy_only=False))
+            for part in (slice(at, at + _BITMAP_SIDE) for at in range(0, len(members), _BITMAP_SIDE)):
+                fits = np.bitwise_and.reduce(bitmaps[members[part]], axis=1)
+                fitted[part] += np.bitwise_count(fits).sum(axis=1, dtype=np.int64)
+                support[part] += np.bitwise_count(fits & blocked).sum(axis=1, dtype=np.int64)
+        met = np.flatnonzero(fitted)
+        yield pa.record_batch({"number": met, "support": support[met], "n_allowed": (fitted - support)[met]})
+
+    ship_code_with_tasks()
+    counted = labelled.select("tokens", "blocked").mapInArrow(count_task, "number long, support long, n_allowed long")
+    totals = counted.groupBy("number").agg(F.sum("support").alias("support"), F.sum("n_allowed"))
+    return {candidates[row.number]: row[1:] for row in totals.where(F.col("support") >= least).collect()}
+
+
 def _measure(fitted: DataFrame, key: str, least: int, *more: Column) -> DataFrame:
     support = F.count_if("blocked")
     measured = fitted.groupBy(key).agg(support.alias("support"), (support / F.count("*")).alias("confidence"), *more)

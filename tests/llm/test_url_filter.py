@@ -40,12 +40,17 @@ def test_the_longest_listed_rule_decides_and_mined_rules_judge_the_rest(spark):
 
 def rules_by_brute_force(examples: list[tuple[list[str], bool]]) -> set[MinedRule]:
     fitted, blocked = Counter(), Counter()
-    for own, is_blocked in examples:
-        parts = [part for size in (1, 2, 3) for part in combinations([f"path:{token}" for token in sorted(own)], size)]
-        fitted.update(parts)
-        blocked.update(parts * is_blocked)
-    strong = [part for part, support in blocked.items() if support >= 10 and support >= 0.8 * fitted[part]]
-    shortest = [part for part in strong if not any(set(other) < set(part) for other in strong)]
+    tokens = sorted({token for own, _ in examples for token in own})
+    rows_with = {f"path:{token}": {row for row, (own, _) in enumerate(examples) if token in own} for token in tokens}
+    blocked_rows = {row for row, (_, is_blocked) in enumerate(examples) if is_blocked}
+    waiting = [((token,), rows) for token, rows in rows_with.items()]
+    while waiting:
+        part, rows = waiting.pop()
+        if len(rows & blocked_rows) >= 10:
+            fitted[part], blocked[part] = len(rows), len(rows & blocked_rows)
+            waiting += [((*part, token), rows & own) for token, own in rows_with.items() if token > part[-1]]
+    strong = {part for part, support in blocked.items() if support / fitted[part] >= 0.8}
+    shortest = [part for part in strong if all(strong.isdisjoint(combinations(part, n)) for n in range(len(part)))]
     return {MinedRule(part, blocked[part], blocked[part] / fitted[part]) for part in shortest}
 
 
@@ -86,7 +91,22 @@ def test_tokens_that_always_come_together_count_as_one_in_a_combination(spark):
     together = ["".join(letters) for letters in combinations(ascii_lowercase, 3)]
     examples = [([*together, "z"], True), (together, False), (["z"], False)] * 12
     rules = RuleMiner().mine(documents(spark, as_urls(examples), EXAMPLES))
-    assert rules == [MinedRule(("path:abc", "path:z"), 12, 1.0)]
+    assert rules == [MinedRule(("path:abc", "path:z"), 12, 1.0, (tuple(f"path:{token}" for token in together),))]
+
+
+def test_any_of_the_tokens_that_always_came_together_fits_their_rule(spark):
+    # All addresses are made up for the test.
+    examples = [("x://free.bets/x", True), ("x://free.bets/", False), ("x:///x", False)] * 12
+    rules = RuleMiner().mine(documents(spark, examples, EXAMPLES))
+    pages = enumerate(["x://free.org/x", "x://bets.org/x", "x://free.bets/x", "x://free.bets/y"])
+    judged = judge_urls(documents(spark, pages, PAGES), [], rules).orderBy("page_id").collect()
+    assert [row[-2:] for row in judged] == [("block", "host:bets|host:free path:x")] * 3 + [("allow", None)]
+
+
+def test_a_rule_is_as_long_as_it_has_to_be(spark):
+    examples = [(list("abcdef"), True), *((list(part), False) for part in combinations("abcdef", 5))] * 10
+    rules = RuleMiner().mine(documents(spark, as_urls(examples), EXAMPLES))
+    assert rules == [MinedRule(tuple(f"path:{token}" for token in "abcdef"), 10, 1.0)]
 
 
 @pytest.mark.parametrize("rows", [[], [("x://a/", False)] * 20, [("x://a/", True)] * 9])
