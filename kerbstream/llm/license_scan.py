@@ -1,7 +1,8 @@
 """Finding licence notices anywhere in a text, also when they are slightly reworded.
 
 MinHash bands retrieve the templates that a window of the text may belong to (see ``minhash``).
-Each is verified by counting its shingles in the text around the window.
+Each is verified by counting its shingles in the text around the window. Short templates are also
+matched word by word (see ``short_notices``).
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from kerbstream.llm.documents import doc_id, whole_text
 from kerbstream.llm.license_templates import CATEGORIES, TEMPLATES, Template
 from kerbstream.llm.minhash import WINDOW, WindowIndex
+from kerbstream.llm.short_notices import ShortNotice, plain_words
 from kerbstream.llm.strings import LETTER_OR_DIGIT, Strings, shingles
 from kerbstream.llm.udfs import text_udf
 
@@ -28,13 +30,14 @@ _MATCHES = "array<struct<license: string, category: string, containment: double,
 
 @dataclass(frozen=True)
 class _Match:
-    """A stretch of shingles, from ``first`` to ``last``, that has ``n_found`` of a template's."""
+    """A stretch of shingles, from ``first`` to ``last``, that has ``n_found`` of a template's, or of its words."""
 
     containment: float
     n_found: int
     template: int
     first: int
     last: int
+    by_words: bool = False
 
 
 class _Shingled:
@@ -43,11 +46,21 @@ class _Shingled:
     def __init__(self, texts: pa.Array):
         self._texts = Strings.of(texts).lower()
         self._words, self.word_offsets = self._texts.words(LETTER_OR_DIGIT)
-        self.hashes, self.offsets = shingles(self._words.hashes(), self.word_offsets, SHINGLE_WORDS)
+        self.word_hashes = self._words.hashes()
+        self.hashes, self.offsets = shingles(self.word_hashes, self.word_offsets, SHINGLE_WORDS)
 
     def of_text(self, text: int) -> np.ndarray:
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
+    def around(self, word_hash: np.uint64, reach: int) -> Iterator[tuple[int, int, str]]:
+        """Yield the text, the place of the first word, and the passage within ``reach`` of each use of a word."""
+        places = np.flatnonzero(self.word_hashes == word_hash)
+        for place, text in zip(places, (np.searchsorted(self.word_offsets, places, "right") - 1).tolist()):
+            origin, end = self.word_offsets[text : text + 2]
+            first, last = max(origin, place - reach), min(end - 1, place + reach)
+            passage = self._texts.data[self._words.starts[first] : self._words.ends[last]]
+            yield text, int(first - origin), passage.decode(errors="replace")
+
     def byte_span(self, text: int, match: _Match) -> dict[str, int]:
         first_word, origin = self.word_offsets[text], self._texts.starts[text]
         return {
@@ -62,6 +75,9 @@ class LicenseScanner:
     Shingles are three words long. Case (A to Z), punctuation and line breaks don't count. The stretch
     may be longer than the template by the share that it may lack. A copy with changed words is found
     with a chance of at least ``recall``, and whatever is found is verified exactly.
+
+    A template so short that one changed word would lose it also matches as a ``ShortNotice``, where
+    no template matches by shingles. ``containment`` is then the share of its words.
     """
 
     def __init__(self, templates: Sequence[Template] = TEMPLATES, min_containment: float = 0.8, recall: float = 0.999):
@@ -75,6 +91,11 @@ class LicenseScanner:
         self._needed = [math.ceil(round(min_containment * len(distinct), 9)) for distinct in self._sets]
         self._stretches = [math.ceil(round((2 - min_containment) * len(hashes), 9)) for hashes in in_order]
         self._index = WindowIndex(in_order, self._needed, recall)
+        short = (number for number, own in enumerate(self._sets) if len(own) - SHINGLE_WORDS < self._needed[number])
+        notices = ((number, ShortNotice(templates[number], min_containment)) for number in short)
+        self._short = {number: notice for number, notice in notices if notice.anchor}
+        self._anchors = Strings.of(pa.array([notice.anchor for notice in self._short.values()], pa.string())).hashes()
+        self._name_words = {word for notice in self._short.values() for word in notice.name_words}
 
     def matches(self, text: Column | str) -> Column:
         """List a text's notices in order: ``license``, ``category``, ``containment``, ``start`` and ``end``.
@@ -105,6 +126,8 @@ class LicenseScanner:
         collisions = self._index.search(shingled.hashes, shingled.offsets).tolist()
         for (text, template), windows in groupby(collisions, lambda row: row[:2]):
             verified[text].extend(self._verify(shingled.of_text(text), template, [row[2] for row in windows]))
+        for text, match in self._reworded(shingled):
+            verified[text].append(match)
 
         results: list[list[dict]] = [[] for _ in range(len(texts))]
         for text, matches in verified.items():
@@ -114,6 +137,15 @@ class LicenseScanner:
                 results[text].append(named | shingled.byte_span(text, match))
         return results
 
+    def _reworded(self, shingled: _Shingled) -> Iterator[tuple[int, _Match]]:
+        """Try each short notice wherever its anchor stands, as a rewording may have none of its shingles."""
+        for (template, notice), anchor in zip(self._short.items(), self._anchors):
+            for text, start, passage in shingled.around(anchor, notice.stretch):
+                for n_found, first, last in notice.find(plain_words(passage), self._name_words):
+                    if n_found >= SHINGLE_WORDS:
+                        span = start + first, start + last - SHINGLE_WORDS + 1
+                        yield text, _Match(n_found / len(notice.words), n_found, template, *span, by_words=True)
+
     def _verify(self, hashes: np.ndarray, template: int, windows: list[int]) -> Iterator[_Match]:
         """Slide a stretch over the template's shingles near the windows, and yield it wherever it holds enough."""
         wanted, stretch = self._sets[template], self._stretches[template]
@@ -136,8 +168,12 @@ class LicenseScanner:
 
 def _best_apart(matches: list[_Match]) -> list[_Match]:
     """Choose matches that don't overlap, the best first, and return them in the order of the text."""
+
+    def rank(one: _Match) -> tuple:
+        return one.by_words, -one.containment, -one.n_found, one.last - one.first, one.first
+
     chosen, taken = [], set()
-    for match in sorted(matches, key=lambda one: (-one.containment, -one.n_found, one.last - one.first, one.first)):
+    for match in sorted(matches, key=rank):
         places = range(match.first, match.last + 1)
         if taken.isdisjoint(places):
             taken.update(places)

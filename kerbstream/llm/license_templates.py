@@ -5,18 +5,34 @@ from dataclasses import dataclass
 # From the least restrictive to the most.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "non-commercial", "proprietary")
 
+# Words that a licence's name may have or lack.
+FILLERS = frozenset({"the", "version", "software", "is", "are"})
+SYNONYMS = {
+    "licence": "license",
+    "v": "version",
+    **dict.fromkeys(("licenced", "released", "distributed", "published", "provided", "available"), "licensed"),
+}
+
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a ``license``, which is named by its SPDX identifier where it has one."""
+    """One wording of a ``license``, which is named by its SPDX identifier where it has one.
+
+    ``name`` is the part of a short ``text`` that tells it from other licences. If empty, all of it does.
+    """
 
     license: str
     category: str
     text: str
+    name: str = ""
 
 
 def _wordings(license: str, category: str, *texts: str) -> list[Template]:
-    return [Template(license, category, text) for text in texts]
+    """Make a template of each text, in which square brackets may mark the name."""
+    return [
+        Template(license, category, text.replace("[", "").replace("]", ""), text.partition("[")[2].partition("]")[0])
+        for text in texts
+    ]
 
 
 # Short notices, and the opening of the headers that the licences themselves prescribe.
@@ -24,9 +40,9 @@ TEMPLATES = (
     *_wordings(
         "MIT",
         "permissive",
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Distributed under the MIT License",
+        "Released under the [MIT License]",
+        "Licensed under the [MIT License]",
+        "Distributed under the [MIT License]",
         "SPDX-License-Identifier: MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
@@ -36,7 +52,7 @@ TEMPLATES = (
     *_wordings(
         "Apache-2.0",
         "permissive",
-        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the [Apache License, Version 2.0]",
         "SPDX-License-Identifier: Apache-2.0",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is "
         'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. '
@@ -57,63 +73,63 @@ TEMPLATES = (
     *_wordings(
         "GPL-2.0",
         "copyleft",
-        "Licensed under the GNU General Public License, version 2",
+        "Licensed under the [GNU General Public License, version 2]",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation; either version 2 of the License",
     ),
     *_wordings(
         "GPL-3.0",
         "copyleft",
-        "Licensed under the GNU General Public License, version 3",
+        "Licensed under the [GNU General Public License, version 3]",
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
         "the Free Software Foundation, either version 3 of the License",
     ),
     *_wordings(
         "LGPL",
         "copyleft",
-        "Licensed under the GNU Lesser General Public License",
+        "Licensed under the [GNU Lesser General Public License]",
         "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
         "published by the Free Software Foundation",
     ),
     *_wordings(
         "AGPL-3.0",
         "copyleft",
-        "Licensed under the GNU Affero General Public License",
+        "Licensed under the [GNU Affero General Public License]",
         "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
         "published by the Free Software Foundation",
     ),
     *_wordings(
         "MPL-2.0",
         "copyleft",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]",
     ),
     *_wordings(
         "CC-BY-4.0",
         "permissive",
-        "Licensed under CC BY 4.0",
-        "Creative Commons Attribution 4.0 International License",
+        "Licensed under [CC BY 4.0]",
+        "[Creative Commons Attribution 4.0] International License",
     ),
     *_wordings(
         "CC-BY-SA-4.0",
         "copyleft",
-        "Licensed under CC BY-SA 4.0",
-        "Creative Commons Attribution-ShareAlike 4.0 International License",
+        "Licensed under [CC BY-SA 4.0]",
+        "[Creative Commons Attribution-ShareAlike 4.0] International License",
     ),
     *_wordings(
         "CC-BY-NC-4.0",
         "non-commercial",
-        "Licensed under CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "Licensed under [CC BY-NC 4.0]",
+        "[Creative Commons Attribution-NonCommercial 4.0] International License",
     ),
     *_wordings(
         "CC-BY-NC-SA-4.0",
         "non-commercial",
-        "Licensed under CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Licensed under [CC BY-NC-SA 4.0]",
+        "[Creative Commons Attribution-NonCommercial-ShareAlike 4.0] International License",
     ),
     *_wordings("CC0-1.0", "public-domain", "CC0 1.0 Universal"),
     *_wordings(
-        "Unlicense", "public-domain", "This is free and unencumbered software released into the public domain"
+        "Unlicense", "public-domain", "This is free and unencumbered software released into the [public domain]"
     ),
     *_wordings("All-Rights-Reserved", "proprietary", "All rights reserved"),
 )

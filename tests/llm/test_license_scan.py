@@ -48,6 +48,35 @@ def test_reworded_copies_match_just_if_their_exact_containment_suffices():
     assert [[match["containment"] for match in own] for own in found] == [[c] * (c >= 0.8) for c in containments]
 
 
+# These notices are made up for the test.
+REWORDED = {
+    "Licensed under the Apache License 2.0": "Apache-2.0",
+    "Licensed under the terms of the MIT License": "MIT",
+    "Licensed under MIT License": "MIT",
+    "Released under an MIT licence": "MIT",
+    "Distributed under the terms of the Apache Software License 2.0": "Apache-2.0",
+    "Licensed under the terms of the GNU General Public License v. 3": "GPL-3.0",
+    "Licensed under GNU Lesser General Public License": "LGPL",
+    "Licensed under a CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+    "This is free and unencumbered code released into the public domain": "Unlicense",
+    "All rights are reserved": "All-Rights-Reserved",
+    "Licensed under the Zlib License": None,
+    "Licensed under the Apache License 1.0": None,
+    "Licensed under CC BY-ND 4.0": None,
+    "Licensed under CC BY-SA 3.0": None,
+    "Released under the MIT dome": None,
+    "All rights not reserved": None,
+}
+
+
+@pytest.mark.parametrize(("notice", "license"), REWORDED.items())
+def test_a_short_notice_may_gain_lose_or_change_words_outside_its_name(notice, license):
+    texts = [f"{prose(seed, seed, 'bb')} {notice} {prose(seed, seed % 3 * 9)}" for seed in range(12)]
+    for text, matches in zip(texts, SCANNER.scan_block(pa.array(texts))):
+        found = [(match["license"], text.encode()[match["start"] : match["end"]].decode()) for match in matches]
+        assert found == ([(license, notice)] if license else [])
+
+
 def test_scattered_parts_and_neighbouring_texts_make_no_notice():
     texts = [f"Released under the {prose(1, 30)} under the MIT License", "All", "rights reserved"]
     assert SCANNER.scan_block(pa.array(texts)) == [[], [], []]
