@@ -1,5 +1,6 @@
 """The shape of the work: that hot keys are shared among tasks, and that plans stay lean."""
 
+import random
 import re
 
 import pytest
@@ -7,13 +8,15 @@ from pyspark.sql import functions as F
 
 from kerbstream.operators import measures
 from kerbstream.operators.accumulators import accumulate
+from kerbstream.operators.ranking import rank_in_windows
 from kerbstream.operators.running import running
 from kerbstream.operators.slicing import SLICE, Slices, plan_slices
 from kerbstream.operators.time_windows import TimeWindows
 from kerbstream.plans import custom_rules, disorder, orders, routes, speed, speed_sql, words
 from kerbstream.plans.inputs import pass_table
 from kerbstream.sinks.files import export_by_key
-from tests.support import assert_matches_sql, plan_of, rows_of
+from kerbstream.streaming.job import Run
+from tests.support import a_pass, assert_matches_sql, plan_of, rows_of
 
 N_ROWS = 60_000
 
@@ -65,6 +68,29 @@ def test_the_sliding_average_reads_three_columns_and_expands_only_after_its_last
     assert_matches_sql(averages, speed_sql.CAR_SLIDING_AVG_SPEED, odd_dir)
 
 
+def test_sliding_ranks_copy_a_row_into_its_blocks_only_after_the_shuffle(skewed):
+    windows = TimeWindows("10 seconds", "1 second")
+    plan = plan_of(rank_in_windows(windows.assign(skewed, F.col("seq")), windows, ["speed", "seq"], ["key"]))
+    assert plan.index("explode(sequence") < plan.index("Exchange")
+
+
+def test_the_sliding_ranking_stores_all_its_rows_in_under_two_bits_each(spark, tmp_path, deliver):
+    # The plates are made up for the test.
+    pick = random.Random(3).randrange
+    passes = [a_pass(seq, seq / 100, car=f"{pick(16**8):08X}", speed=pick(60, 70)) for seq in range(10_000)]
+    deliver("traffic_passes", passes)
+    speed.sliding_speed_ranking(spark, tmp_path, Run(str(tmp_path / "out")))
+
+    stored = spark.read.parquet(str(tmp_path / "out/main"))
+    assert stored.count() == 360 * len(passes)
+    by_speed = sorted(passes, key=lambda each: each[-1])
+    expected = [(rank, car, km_h) for rank, (*_, car, _, km_h) in enumerate(by_speed, 1)]
+    assert sorted(rows_of(stored.where("window_start_ms = 0").select("speed_rank", "car_id", "speed"))) == expected
+    assert stored.where(F.col("car_id") == expected[0][1]).count() == 360
+    n_bytes = sum(path.stat().st_size for path in (tmp_path / "out").rglob("*") if path.is_file())
+    assert n_bytes * 8 < 2 * 360 * len(passes)
+
+
 @pytest.mark.parametrize(
     "job",
     [
