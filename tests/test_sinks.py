@@ -161,7 +161,9 @@ def test_archive_files_stay_near_their_limit_whatever_the_lengths_of_lines(spark
     lines = [*["", "é" * 40] * 15_000, *["x" * 300_000] * 90, "y" * 2**24, ""]
     odd_feeds.deliver(tmp_path, "text_lines", [(seq, 0, "a", line) for seq, line in enumerate(lines)])
     archived = delivery.hourly_line_archive(spark, tmp_path, Run(str(tmp_path / "out")), file_mib=10)
-    sizes = [path.stat().st_size / 2**20 for path in sorted(tmp_path.glob("out/main/*/part-*"))]
+    # Each name holds a random id. The order of writing is in the suffix: .c000, .c001 and so on.
+    files = sorted(tmp_path.glob("out/main/*/part-*"), key=lambda path: path.suffixes)
+    sizes = [path.stat().st_size / 2**20 for path in files]
     assert all(9 < size <= 10 for size in sizes[:2])
     assert sorted(rows_of(archived.select(F.length("line")))) == sorted((len(line),) for line in lines)
 
